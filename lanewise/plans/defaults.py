@@ -1,0 +1,27 @@
+"""What the jobs assume where they are given no argument.
+
+Dates are counted from the day on which the data folder's history was taken.
+"""
+
+from datetime import datetime
+
+from lanewise.periods import DAY, WEEK
+
+SNAPSHOT_DATE = datetime(2024, 7, 1)
+
+# The weekly runs that follow the snapshot.
+FIRST_RUN = SNAPSHOT_DATE + WEEK
+LAST_RUN = SNAPSHOT_DATE + 8 * WEEK
+
+# The feed still serves the last two weeks of the history.
+FEED_START = SNAPSHOT_DATE - 2 * WEEK
+
+# The first Monday on which a year's history has a full look-back behind it.
+FIRST_FULL_LOOKBACK = SNAPSHOT_DATE - 47 * WEEK
+
+# Ranges are tried on the last month of the history, and models on the last two.
+LAST_MONTH = (SNAPSHOT_DATE - DAY).replace(day=1)
+TRAINING_END = (LAST_MONTH - DAY).replace(day=1)
+
+RANGE_CONSUMERS = ("site", "erp")
+CHART_CONSUMERS = ("charts",)
