@@ -20,7 +20,20 @@ from lanewise.plans import (
 )
 from lanewise.streaming import jobs as streams
 
-_MODULES = (reports, history, ingest, studies, inspection, audits, lead_times, promises, estimates, network, learning, streams)
+_MODULES = (
+    reports,
+    history,
+    ingest,
+    studies,
+    inspection,
+    audits,
+    lead_times,
+    promises,
+    estimates,
+    network,
+    learning,
+    streams,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

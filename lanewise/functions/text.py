@@ -13,7 +13,7 @@ from lanewise.schemas import RECORD, RECORD_COLUMNS
 # One RFC 4180 field. The quantifiers are possessive, so that long fields need no backtracking stack.
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
 def csv_tokens(line: ColumnOrName) -> Column:
@@ -33,18 +33,20 @@ def csv_value(token: Column) -> Column:
 def json_records(body: ColumnOrName) -> Column:
     """The delivery records of a feed page; null unless the whole text is a JSON array of objects.
 
-    On its own, ``from_json`` takes a lone object for an array and ignores whatever follows the first value. So
-    the body is read as the first of two arrays, the second holding a seal that depends on the body. Only a
-    body that is exactly one array lets the reader arrive at the seal in second place.
+    On its own, ``from_json`` takes a lone object for an array, ignores whatever follows the first value and reads
+    on past some errors. So the body is put between two seals that depend on its text. Only a body that is
+    exactly one array lets the reader find them in first and third place without noting any damage.
     """
     body = as_column(body)
     seal_key, seal = RECORD_COLUMNS[0], F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit("["), body, F.lit(f',[{{"{seal_key}":"'), seal, F.lit('"}]]'))
+    seal_page = F.concat(F.lit(f'[{{"{seal_key}":"'), seal, F.lit('"}]'))
+    sealed = F.concat(F.lit('{"pages":['), seal_page, F.lit(","), body, F.lit(","), seal_page, F.lit("]}"))
 
-    def records_if_intact(pair: Column) -> Column:
-        records = F.get(pair, 0)
-        return F.when((F.get(F.get(pair, 1), 0)[seal_key] == seal) & F.forall(records, F.isnotnull), records)
+    def records_if_intact(parsed: Column) -> Column:
+        before, records, after = (F.get(parsed["pages"], place) for place in range(3))
+        unbroken = (F.get(before, 0)[seal_key] == seal) & (F.get(after, 0)[seal_key] == seal)
+        return F.when(unbroken & parsed["damage"].isNull() & F.forall(records, F.isnotnull), records)
 
     # Passing the parsed value to a lambda keeps Spark from parsing the page once per use.
-    parsed = F.from_json(sealed, f"array<array<struct<{RECORD}>>>", _STRICT_JSON)
+    parsed = F.from_json(sealed, f"pages array<array<struct<{RECORD}>>>, damage string", _STRICT_JSON)
     return F.transform(F.array(parsed), records_if_intact)[0]

@@ -1,5 +1,7 @@
 """Splitting lane lead times into the part due to the supplier and the part due to the destination."""
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def adjusted_lead_times(lanes: DataFrame, tolerance: float = 5e-4, max_steps: in
         F.struct(F.lit(role).alias("role"), F.col(column).alias("guid"))
         for role, column in (("origin", "fabricator_guid"), ("destination", "warehouse_guid"))
     )
-    both_ways = [F.struct(near.alias("near"), far.alias("far")) for near, far in ((origin, destination), (destination, origin))]
+    both_ways = [F.struct(near.alias("near"), far.alias("far")) for near, far in permutations((origin, destination))]
     links = saved.rows.select("actual_days", F.inline(F.array(*both_ways))).select("near.*", "far", "actual_days")
 
     residual, scaled = F.col("residual"), F.col("scaled")

@@ -1,6 +1,7 @@
 """Finding the days on which a lane's lead time moved to a new level and stayed there."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,11 +35,16 @@ def level_shifts(histogram: Checkpoint, min_days: int, min_change: float) -> Dat
     This is binary segmentation, on all lanes at once: every stretch of a lane's days is split where that best
     explains its lead times, if it does so beyond chance, until no stretch splits any more.
     """
-    days = checkpoint(_daily_levels(histogram))
-    while days.measures.get("splits", 1):
-        days = checkpoint(_split_once(days.rows, min_days, min_change), splits=F.count_if("split"))
-
-    stretches = days.rows.groupBy(*_STRETCH).agg(F.median("typical").alias("days_after"), total_deliveries())
+    unsettled, settled = _daily_levels(histogram), []
+    while True:
+        tried = checkpoint(_split_once(unsettled, min_days, min_change), splits=F.count_if("was_split"))
+        settled.append(tried.rows.where(~F.col("was_split")))
+        unsettled = tried.rows.where("was_split").drop("was_split")
+        if not tried.measures["splits"]:
+            break
+
+    days = reduce(DataFrame.unionByName, settled)
+    stretches = days.groupBy(*_STRETCH).agg(F.median("typical").alias("days_after"), total_deliveries())
     in_time = Window.partitionBy(*LANE_CHANNEL).orderBy("since")
     shifts = stretches.select(
         *LANE_CHANNEL,
@@ -78,9 +84,8 @@ def _daily_levels(histogram: Checkpoint) -> DataFrame:
     # Differences between neighbouring days measure the noise without being thrown by a shift.
     jumps = levels.withColumn("jump", F.col("level") - F.lag("level").over(lane.orderBy("day")))
     noise = F.avg(F.pow("jump", 2) / 2).over(lane) + _LEAST_NOISE
-    return jumps.select(
-        *LANE_CHANNEL, "day", "typical", "deliveries", "level", noise.alias("noise"), F.min("day").over(lane).alias("since")
-    )
+    since = F.min("day").over(lane).alias("since")
+    return jumps.select(*LANE_CHANNEL, "day", "typical", "deliveries", "level", noise.alias("noise"), since)
 
 
 def _split_once(days: DataFrame, min_days: int, min_change: float) -> DataFrame:
@@ -105,6 +110,5 @@ def _split_once(days: DataFrame, min_days: int, min_change: float) -> DataFrame:
         & (explained > _PENALTY * F.col("noise") * F.log("count"))
     )
     best = sums.withColumn("best", F.max(F.when(good_enough, F.struct(explained, day))).over(stretch)["day"])
-    moves = F.coalesce(day >= F.col("best"), F.lit(False))
-    moved = best.withColumns({"since": F.when(moves, F.col("best")).otherwise(F.col("since")), "split": moves})
-    return moved.select(*days.drop("split").columns, "split")
+    moved = best.withColumn("since", F.when(day >= F.col("best"), F.col("best")).otherwise(F.col("since")))
+    return moved.select(*days.columns, F.isnotnull("best").alias("was_split"))

@@ -13,7 +13,8 @@ _CHANNEL = ["is_from_supplier"]
 def point_errors(predictions: DataFrame, training: DataFrame) -> DataFrame:
     """The mean absolute error of ``predicted_days``, and that of predicting each channel's training median."""
     baseline = medians(lead_histogram(training, *_CHANNEL), _CHANNEL, "baseline_days")
-    return absolute_errors(lookup(predictions, baseline, _CHANNEL, "left"), "lead", "predicted_days", F.col("baseline_days"))
+    compared = lookup(predictions, baseline, _CHANNEL, "left")
+    return absolute_errors(compared, "lead", "predicted_days", F.col("baseline_days"))
 
 
 def absolute_errors(rows: DataFrame, actual: str, predicted: str, baseline: Column) -> DataFrame:
@@ -26,7 +27,7 @@ def absolute_errors(rows: DataFrame, actual: str, predicted: str, baseline: Colu
 
 
 def band_errors(predictions: DataFrame, training: DataFrame) -> DataFrame:
-    """Per channel and bound, the share of lead times within it and its pinball loss beside the training percentile's."""
+    """Per channel and bound, its coverage, and its pinball loss beside that of the training percentile."""
     fixed = bounds(lead_histogram(training, *_CHANNEL), _CHANNEL).select(
         *_CHANNEL, F.col("days_from").alias("fixed_days_from"), F.col("days_to").alias("fixed_days_to")
     )

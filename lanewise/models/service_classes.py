@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.functions.percentiles import percentiles
+from lanewise.functions.percentiles import mean, percentiles
 from lanewise.operators.joins import lookup
 from lanewise.operators.percentiles import lead_histogram, total_deliveries
 from lanewise.schemas import LANE_CHANNEL
@@ -27,7 +27,7 @@ def service_classes(usable: DataFrame, classes: int, min_deliveries: int) -> tup
     lanes = checkpoint(histograms.agg(total_deliveries(), tenths).where(F.col("deliveries") >= min_deliveries)).rows
     grouped = checkpoint(_k_means(lanes.groupBy("tenths").count(), classes))
 
-    coordinates = [F.sum(F.col("tenths")[place] * F.col("count")) / F.sum("count") / 10 for place in range(len(_LEVELS))]
+    coordinates = [mean(F.col("tenths")[place], "count") / 10 for place in range(len(_LEVELS))]
     groups = grouped.rows.groupBy("group").agg(F.sum("count").alias("lanes"), F.array(*coordinates).alias("centre"))
     quickest_first = Window.orderBy(F.col("centre")[_LEVELS.index(50)], "centre")
     centres = checkpoint(groups.withColumn("cluster", F.row_number().over(quickest_first) - 1))
@@ -43,11 +43,12 @@ def _k_means(profiles: DataFrame, classes: int) -> DataFrame:
     if distinct.count <= classes:
         return distinct.rows.withColumn("group", F.row_number().over(Window.orderBy("tenths")))
     # The starting centres depend on the order of the rows, so that order is made to depend on their content alone.
-    arranged = distinct.rows.repartition(distinct.count // _PROFILES_PER_TASK + 1, "tenths").sortWithinPartitions("tenths")
-    points = checkpoint(arranged).rows.withColumn("features", array_to_vector(F.col("tenths")))
+    tasks = distinct.count // _PROFILES_PER_TASK + 1
+    arranged = checkpoint(distinct.rows.repartition(tasks, "tenths").sortWithinPartitions("tenths")).rows
+    points = arranged.withColumn("features", array_to_vector(F.col("tenths")))
+    search = KMeans(k=classes, initSteps=5, maxIter=500, tol=0.0, weightCol="count", predictionCol="group")
     for seed in range(_SEEDS):
-        search = KMeans(k=classes, seed=seed, initSteps=5, maxIter=500, tol=0.0, weightCol="count", predictionCol="group")
-        model = search.fit(points)
+        model = search.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == classes:
             return model.transform(points).drop("features")
     raise RuntimeError(f"No start led to {classes} non-empty clusters")

@@ -60,7 +60,7 @@ def expected_arrivals(usable: DataFrame, open_orders: DataFrame, as_of: datetime
 
 
 def _waits(usable: DataFrame, open_orders: DataFrame, as_of: datetime) -> DataFrame:
-    """Per lane and number of ``days``, the deliveries ``received`` after so long and the lines ``outstanding`` so long."""
+    """Per lane and number of ``days``, the lines ``received`` after so long and those still ``outstanding``."""
     return copy_counts(
         [*LANE_CHANNEL, "days"],
         received=usable.withColumn("days", F.col("lead")),

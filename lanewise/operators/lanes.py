@@ -129,7 +129,7 @@ def order_completion(usable: DataFrame) -> DataFrame:
 
 
 def weekday_profile(usable: DataFrame) -> DataFrame:
-    """Per origin and weekday of ordering (1 is Monday), the mean lead time and its mean excess over the lane's median."""
+    """Per origin and weekday of ordering (1 is Monday), the mean lead time and excess over the lane's median."""
     weekday = (F.weekday(day_of("date_orders")) + 1).alias("weekday")
     excess = F.col("lead") - median().over(Window.partitionBy(*LANE_CHANNEL))
     histogram = lead_histogram(usable, *LANE_CHANNEL, weekday).withColumn("excess", excess)

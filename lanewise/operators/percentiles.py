@@ -88,8 +88,9 @@ def fine_percentiles(rows: DataFrame, keys: Sequence[str], value: str, **levels:
         hit = parts.where((skip >= 0) & (skip < F.col("count")))
         return hit.select(*keys, "_count", "_rank", F.col("_part").alias("_range"), skip.alias("_skip"))
 
-    top = split(rows.withColumn("_range", F.lit(0)), _UNDECIDED_BITS[0]).withColumn("_count", key_total("count", within))
-    found = descend(top.withColumn("_rank", F.explode(wanted)).withColumn("_skip", F.col("_rank")))
+    top = split(rows.withColumn("_range", F.lit(0)), _UNDECIDED_BITS[0])
+    ranks = top.withColumn("_count", key_total("count", within)).withColumn("_rank", F.explode(wanted))
+    found = descend(ranks.withColumn("_skip", F.col("_rank")))
     for known, bits in zip(_UNDECIDED_BITS, _UNDECIDED_BITS[1:]):
         ranges = checkpoint(found)
         in_range = rows.withColumn("_range", F.shiftright(F.col(value).cast("long"), known))

@@ -1,0 +1,53 @@
+"""The searches of :mod:`lanewise.operators.graphs` for one graph that is known to fit in memory."""
+
+import heapq
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+
+
+def quickest_routes(legs: Iterable[tuple[str, str, bool, float]]) -> Iterator[tuple[str, float, int, str]]:
+    """Dijkstra's search over ``(from, to, starts a route, days)``, giving ``(place, days, legs, origin)``."""
+    onward, queue = defaultdict(list), []
+    for origin, place, starts_route, days in legs:
+        if starts_route:
+            heapq.heappush(queue, (days, 1, origin, place))
+        else:
+            onward[origin].append((place, days))
+    reached = set()
+    while queue:
+        total, count, origin, place = heapq.heappop(queue)
+        if place not in reached:
+            reached.add(place)
+            yield place, total, count, origin
+            for next_place, days in onward[place]:
+                heapq.heappush(queue, (total + days, count + 1, origin, next_place))
+
+
+def loops(edges: Iterable[tuple[str, str]]) -> Iterator[tuple[str, str, int]]:
+    """Kosaraju's search over ``(from, to)``, giving ``(node, least member, size)`` for every node on a cycle."""
+    successors, predecessors = defaultdict(list), defaultdict(list)
+    for node, next_node in edges:
+        successors[node].append(next_node)
+        predecessors[next_node].append(node)
+
+    finished, visited = [], set()
+    for root in list(successors):
+        path = [] if root in visited else [root]
+        while path:
+            visited.add(path[-1])
+            if not successors[path[-1]]:
+                finished.append(path.pop())
+            elif (next_node := successors[path[-1]].pop()) not in visited:
+                path.append(next_node)
+
+    unassigned = visited
+    for root in reversed(finished):
+        members, waiting = [], [root]
+        while waiting:
+            if (node := waiting.pop()) in unassigned:
+                unassigned.remove(node)
+                members.append(node)
+                waiting += predecessors[node]
+        if len(members) > 1:
+            least = min(members)
+            yield from ((member, least, len(members)) for member in members)

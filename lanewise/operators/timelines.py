@@ -13,18 +13,19 @@ from lanewise.functions.times import day_of, monday_of
 from lanewise.operators.percentiles import bounds, lead_histogram, regroup, running_total, with_comparable_bounds
 from lanewise.rules import LOOKBACK_DAYS, SUPPLIER
 from lanewise.schemas import LANE_CHANNEL
+from lanewise.session import shuffle_partitions
 from lanewise.storage.scratch import checkpoint
 
 
 def rolling_ranges(usable: DataFrame, window_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Each lane's range on every day with a receipt, over the ``window_days`` days that end with that day."""
     keys = [*LANE_CHANNEL, "receipt_day"]
-    # Once a lane's counts are together, the two aggregations and the window between them need no further shuffle.
-    daily = _daily_histogram(usable).repartition(*LANE_CHANNEL)
+    # Once a lane's counts are together, the aggregations and the window between them need no further shuffle.
+    daily = _daily_histogram(usable).repartition(shuffle_partitions(usable.sparkSession), *LANE_CHANNEL)
     days = daily.groupBy(*keys).agg(F.collect_list(F.struct("lead", "deliveries")).alias("counts"))
     trailing = Window.partitionBy(*LANE_CHANNEL).orderBy(F.unix_date("receipt_day")).rangeBetween(1 - window_days, 0)
     windows = days.withColumn("counts", F.flatten(F.collect_list("counts").over(trailing)))
-    return bounds(windows.select(*keys, F.inline("counts")), keys)
+    return bounds(regroup(windows.select(*keys, F.inline("counts")), *keys), keys)
 
 
 def range_versions(usable: DataFrame, first_monday: date, last_monday: date) -> DataFrame:
@@ -84,9 +85,9 @@ def outstanding_lines(usable: DataFrame) -> DataFrame:
     and running totals over those changes give the level from one change to the next.
     """
     ordered, received = (F.unix_date(day_of(time)) for time in ("date_orders", "date_receipt"))
-    steps = F.array(*[F.struct(day.alias("since"), F.lit(step).alias("step")) for day, step in ((ordered, 1), (received, -1))])
+    steps = usable.select("*", F.stack(F.lit(2), ordered, F.lit(1), received, F.lit(-1)).alias("since", "step"))
     step = F.col("step")
-    changes = usable.select("*", F.inline(steps)).groupBy("warehouse_guid", "since").agg(
+    changes = steps.groupBy("warehouse_guid", "since").agg(
         F.sum(step).alias("outstanding"),
         F.sum(F.when(F.col("is_from_supplier") == SUPPLIER, step).otherwise(0)).alias("from_suppliers"),
         F.sum(step * ordered).alias("order_days"),

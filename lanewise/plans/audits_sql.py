@@ -51,7 +51,8 @@ runs(run, mark) AS (
     SELECT TIMESTAMP '2024-07-08', max(received) FROM {HISTORY}
     UNION ALL
     SELECT run + INTERVAL 7 DAY, coalesce(
-        (SELECT max(received) FROM feed WHERE received BETWEEN mark + INTERVAL 24 HOUR AND run AND posted_at <= run), mark)
+        (SELECT max(received) FROM feed WHERE received BETWEEN mark + INTERVAL 24 HOUR AND run AND posted_at <= run),
+        mark)
     FROM runs WHERE run < TIMESTAMP '2024-08-26')
 SELECT {DELIVERY},
     if(EXISTS (FROM runs WHERE received BETWEEN mark + INTERVAL 24 HOUR AND run), 'late', 'gap') AS reason

@@ -30,7 +30,7 @@ def approx_distinct_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_lane_offers(spark: SparkSession, data_dir: str, *, share: float = 0.001) -> DataFrame:
-    """Find the combinations of lane and offer that hold a large share of all deliveries, and whose ranges matter most."""
+    """Find the pairs of lane and offer with a large share of all deliveries: those whose ranges matter most."""
     history = read_table(spark, data_dir, "delivery_history")
     frequent = sketches.heavy_hitters(history, [*LANE, "item_guid", "item_charac_guid"], share)
     return frequent.withColumnRenamed("rows", "estimated_rows")

@@ -19,7 +19,8 @@ WHERE received BETWEEN {_bound("period_start")} AND {_bound("period_end")}
 FEED_JSON_INGEST = f"""
 SELECT response_id, (place - 1)::INT AS position, {_RECORD_FIELDS}, is_from_supplier
 FROM (
-    SELECT response_id, {CHANNEL} AS is_from_supplier, unnest(records) AS record, generate_subscripts(records, 1) AS place
+    SELECT response_id, {CHANNEL} AS is_from_supplier,
+        unnest(records) AS record, generate_subscripts(records, 1) AS place
     FROM {PAGES} JOIN feed_requests USING (request_id))
 WHERE is_from_supplier IS NOT NULL
 """
@@ -52,7 +53,8 @@ UNION ALL BY NAME SELECT line_id, status FROM judged WHERE status <> 'ok'
 
 CSV_TYPE_INFERENCE = f"""
 WITH kinds AS (
-    SELECT place, CASE WHEN field IS NULL THEN 'null' WHEN regexp_full_match(field, ' *[+-]?\\d{{1,18}} *') THEN 'integer'
+    SELECT place, CASE WHEN field IS NULL THEN 'null'
+        WHEN regexp_full_match(field, ' *[+-]?\\d{{1,18}} *') THEN 'integer'
         WHEN regexp_full_match(field, ' *[+-]?\\d+\\.\\d+ *') THEN 'decimal' ELSE 'other' END AS kind
     FROM (SELECT unnest(fields) AS field, generate_subscripts(fields, 1) AS place FROM {CSV_LINES} WHERE well_formed))
 SELECT place::INT AS position, count(*) FILTER (kind = 'null') AS nulls, count(*) FILTER (kind = 'integer') AS integers,

@@ -7,7 +7,8 @@ def _scope(name: str, rows: str) -> str:
     return f"""
     SELECT '{name}' AS scope, count(*) AS deliveries,
         count(DISTINCT fabricator_guid) AS origins, count(DISTINCT warehouse_guid) AS destinations,
-        count(DISTINCT (fabricator_guid, warehouse_guid)) FILTER (fabricator_guid || warehouse_guid IS NOT NULL) AS lanes,
+        count(DISTINCT (fabricator_guid, warehouse_guid)) FILTER (fabricator_guid || warehouse_guid IS NOT NULL)
+            AS lanes,
         count(DISTINCT (item_guid, item_charac_guid)) FILTER (item_guid || item_charac_guid IS NOT NULL) AS offers
     FROM delivery_history WHERE {rows}"""
 

@@ -37,7 +37,7 @@ _NOTABLE_CHANGE = 0.2
 def lead_time_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, training_end: datetime = TRAINING_END
 ) -> DataFrame:
-    """Predict the lead time of every delivery received since ``training_end`` from what was known when it was ordered."""
+    """Predict the lead time of every delivery received since ``training_end`` from what was known at ordering."""
     out = workspace(spark, out_dir)
     training, predictions = _fit_and_predict(LeadTimeModel, data_dir, out, training_end)
     predictions = save_table(predictions, out / "predictions")
@@ -69,7 +69,7 @@ def late_delivery_classifier(
 
 
 def unseen_lane_estimates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimate every supplier lane as if it were new, which shows how far estimates for really new ones can be trusted."""
+    """Estimate every supplier lane as if it were new, which shows how good estimates for new ones will be."""
     out = workspace(spark, out_dir)
     lanes = checkpoint(supplier_lane_medians(read_usable(spark, data_dir))).rows
     model = _saved_and_reloaded(NewLaneModel.fit(lanes), out)
@@ -80,7 +80,7 @@ def unseen_lane_estimates(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def supplier_destination_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate slow suppliers from remote destinations, so that suppliers serving different warehouses compare fairly."""
+    """Separate slow suppliers from remote destinations, to compare suppliers that serve different warehouses."""
     return adjusted_lead_times(supplier_lane_medians(read_usable(spark, data_dir)))
 
 

@@ -12,7 +12,7 @@ def item_replenishment_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hub_transfer_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the quickest transfer path from the busiest sender to every warehouse, and where it beats the direct lane."""
+    """Find the quickest transfer path from the busiest sender to every warehouse, beside the direct lane."""
     return network.hub_routes(read_usable(spark, data_dir))
 
 

@@ -5,7 +5,8 @@ from lanewise.plans.shared_sql import LANE, USABLE
 # Both searches find the quickest walk of each length, up to the number of places, and then the best length.
 ITEM_REPLENISHMENT_ROUTES = f"""
 WITH RECURSIVE steps AS MATERIALIZED (
-    SELECT item_guid, {LANE}, median(lead) AS days, count(DISTINCT warehouse_guid) OVER (PARTITION BY item_guid) AS places
+    SELECT item_guid, {LANE}, median(lead) AS days,
+        count(DISTINCT warehouse_guid) OVER (PARTITION BY item_guid) AS places
     FROM {USABLE} WHERE item_guid IS NOT NULL GROUP BY item_guid, {LANE}),
 walks(item_guid, warehouse_guid, total_days, legs, supplier_guid) AS (
     SELECT item_guid, warehouse_guid, days, 1, fabricator_guid FROM steps WHERE is_from_supplier = 1
@@ -44,7 +45,8 @@ WITH RECURSIVE links AS MATERIALIZED (
 reach AS (
     SELECT * FROM links
     UNION
-    SELECT r.item_guid, r.sender, l.receiver FROM reach r JOIN links l ON l.item_guid = r.item_guid AND l.sender = r.receiver)
+    SELECT r.item_guid, r.sender, l.receiver
+    FROM reach r JOIN links l ON l.item_guid = r.item_guid AND l.sender = r.receiver)
 SELECT a.item_guid, a.sender AS warehouse_guid, min(a.receiver) AS loop_guid, count(*) AS loop_size
 FROM reach a JOIN reach b ON b.item_guid = a.item_guid AND b.sender = a.receiver AND b.receiver = a.sender
 GROUP BY ALL

@@ -25,7 +25,7 @@ from lanewise.rules import LOOKBACK_DAYS
 from lanewise.service.chart_summary import ChartSummary
 from lanewise.service.weekly import chart_edition, range_edition
 from lanewise.sinks.files import DOCUMENT_SIZE
-from lanewise.sinks.publisher import PublicationError, Publisher
+from lanewise.sinks.publisher import Editions, PublicationError, Publisher
 from lanewise.sinks.quarantine import quarantining
 from lanewise.sinks.targets import OfflineTarget, folder_targets, held_records
 from lanewise.sources.feed import fetch_batch, read_feed
@@ -52,10 +52,10 @@ def delivery_ranges(
     """
     out, edition = workspace(spark, out_dir), range_edition(report_date)
     recent = read_history(spark, data_dir, recent_period(report_date, lookback_days))
-    publisher = Publisher(out / "ranges", RANGE_REPORT)
+    editions = Editions(out / "ranges", RANGE_REPORT)
     with quarantining(malformed_times(read_history(spark, data_dir)), out, strict):
-        publisher.publish(range_report(recent, report_date, lookback_days), edition)
-    return publisher.read(edition)
+        editions.issue(edition, range_report(recent, report_date, lookback_days))
+    return editions.read(edition)
 
 
 def chart_statistics(
@@ -74,13 +74,15 @@ def chart_statistics(
     """
     out, edition = workspace(spark, out_dir), chart_edition(report_date)
     history = read_history(spark, data_dir)
-    publisher = Publisher(out / "chart", CHART_REPORT)
+    editions = Editions(out / "chart", CHART_REPORT)
     with quarantining(malformed_supplier_rows(history), out, strict):
-        publisher.publish(chart_report(history, report_date, zone), edition)
-    return publisher.read(edition)
+        editions.issue(edition, chart_report(history, report_date, zone))
+    return editions.read(edition)
 
 
-def lead_time_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False) -> DataFrame:
+def lead_time_facts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Store every delivery of a day or more with parsed times, offer and lead time, as a base for further analysis."""
     out, history = workspace(spark, out_dir), read_history(spark, data_dir)
     with quarantining(malformed_times(history), out, strict):
@@ -117,14 +119,14 @@ def incremental_chart_update(
     """Carry the chart statistics through one refresh using only the rows that it adds and removes."""
     history = read_history(spark, data_dir)
     summary = ChartSummary(workspace(spark, out_dir) / f"chart_summary-{stamp(report_date)}")
-    summary.start_from(history)
+    summary.start_from("whole-history", history)
     extent = Extent.of(history)
     batch = fetch_batch(read_feed(spark, data_dir), next_period(extent.last, report_date), posted_by=report_date)
     cutoff = Slide.plan(extent, batch).cutoff
     # Undated rows leave as well, but they were never in the summary.
     removed = read_history(spark, data_dir, Period.before(cutoff or datetime.min))
     summary.apply(stamp(report_date), batch, removed)
-    return summary.report(report_date)
+    return summary.report(stamp(report_date), report_date)
 
 
 def publish_with_resume(
@@ -146,9 +148,10 @@ def publish_with_resume(
     report = range_report(read_history(spark, data_dir, recent_period(report_date)), report_date)
     folders = folder_targets(out, targets)
     during_outage = [OfflineTarget(folder.name) if folder.name in offline_at_first else folder for folder in folders]
+    editions = Editions(out / "ranges", RANGE_REPORT, document_size)
     try:
-        Publisher(out / "ranges", RANGE_REPORT, during_outage, document_size).publish(report, edition)
+        Publisher(editions, during_outage).publish(edition, report)
     except PublicationError as error:
         log.warning("%s. Trying again.", error)
-        Publisher(out / "ranges", RANGE_REPORT, folders, document_size).publish(report, edition)
+        Publisher(editions, folders).publish(edition, report)
     return held_records(folders, edition, RANGE_REPORT)

@@ -23,7 +23,8 @@ SELECT PlacementFromId, PlacementToId, IsFromSupplier, Offer,
         ELSE 'updated' END AS change,
     round(o.DaysFrom, 6) AS previous_from, round(o.DaysTo, 6) AS previous_to
 FROM {RANGES} n
-FULL JOIN {ranges("known_then", "TIMESTAMP '2024-06-24'")} o USING (PlacementFromId, PlacementToId, IsFromSupplier, Offer)
+FULL JOIN {ranges("known_then", "TIMESTAMP '2024-06-24'")} o
+    USING (PlacementFromId, PlacementToId, IsFromSupplier, Offer)
 """
 
 INCREMENTAL_CHART_UPDATE = f"""{FIRST_REFRESH} SELECT * FROM {chart("refreshed", "TIMESTAMP '2024-07-08'")}"""

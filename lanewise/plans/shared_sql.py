@@ -122,7 +122,8 @@ def with_promise(rows: str) -> str:
     """Rows with a lane, channel and ``offer``, joined to ``basis``, ``days_from`` and ``days_to``."""
     return f"""(
     WITH report AS {RANGES}
-    SELECT r.*, CASE WHEN o.Offer IS NOT NULL THEN 'offer' WHEN l.Offer IS NOT NULL THEN 'lane' ELSE 'none' END AS basis,
+    SELECT r.*,
+        CASE WHEN o.Offer IS NOT NULL THEN 'offer' WHEN l.Offer IS NOT NULL THEN 'lane' ELSE 'none' END AS basis,
         round(coalesce(o.DaysFrom, l.DaysFrom), 6) AS days_from, round(coalesce(o.DaysTo, l.DaysTo), 6) AS days_to
     FROM {rows} r
     LEFT JOIN report o ON o.PlacementFromId = r.fabricator_guid AND o.PlacementToId = r.warehouse_guid

@@ -5,24 +5,36 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from lanewise.operators.chart import CHART_SUMMARY, chart_from_summary, chart_summary, updated_summary
+from lanewise.storage.history import HistoryStore
 from lanewise.storage.location import Location
 from lanewise.storage.versioned import VersionedTable
 
 
 class ChartSummary:
-    """A stored histogram of supplier lead times. It is exact, yet grows with lanes and not with deliveries."""
+    """A stored histogram of supplier lead times. It is exact, yet grows with lanes and not with deliveries.
+
+    Every change is recorded under a label and applied once.
+    """
 
     def __init__(self, location: Location):
         self._table = VersionedTable(location, CHART_SUMMARY)
 
-    def start_from(self, history: DataFrame) -> None:
-        """Summarise a whole typed history, unless that was done before."""
-        self._table.replace(chart_summary(history), "initial")
+    def start_from(self, label: str, history: DataFrame) -> None:
+        """Summarise a whole typed history."""
+        self._table.replace(chart_summary(history), label)
 
     def apply(self, label: str, added: DataFrame, removed: DataFrame) -> None:
-        """Take in the typed deliveries that one refresh added and removed, once per ``label``."""
+        """Take in the typed deliveries that were added to the history and removed from it."""
         self._table.replace(updated_summary(self._table.read(), added, removed), label)
 
-    def report(self, report_date: datetime, zone: str = "UTC") -> DataFrame:
-        """The chart report of the summarised history, with the number of deliveries behind each row."""
-        return chart_from_summary(self._table.read(), report_date, zone)
+    def follow(self, history: HistoryStore, revision: str) -> None:
+        """Catch up with a revision of a stored history, over however many revisions lie in between."""
+        latest = self._table.version()
+        if latest is None:
+            self.start_from(revision, history.read(label=revision))
+        elif not self._table.has(revision):
+            self.apply(revision, *history.difference(latest.label, revision))
+
+    def report(self, label: str, report_date: datetime, zone: str = "UTC") -> DataFrame:
+        """The chart report as of the change with this label, with the number of deliveries behind each row."""
+        return chart_from_summary(self._table.read(self._table.version(label).folders), report_date, zone)

@@ -72,7 +72,7 @@ def slide_history(store: HistoryStore, batch: DataFrame, label: str, period: Per
 
 def refresh_history(store: HistoryStore, feed: Feed, report_date: datetime, step: timedelta = DAY) -> Refresh:
     """Fetch what was received and posted since the latest stored receipt, and slide. Applies once per report date."""
-    label = f"refresh-{stamp(report_date)}"
+    label = _refresh_label(report_date)
     if done := Refresh.recorded(store, label):
         return done
     period = next_period(store.extent().last, report_date, step)
@@ -91,9 +91,13 @@ def backfill_history(
 
 
 def bootstrap_history(store: HistoryStore, feed: Feed, start: datetime, report_date: datetime) -> None:
-    """Make the first history from the feed. If a complete one exists, nothing happens."""
+    """Make the first history from the feed. If a complete one exists, nothing happens.
+
+    This counts as the refresh of ``report_date``, so a run of the service for that date goes on to publish.
+    """
     if not store.exists():
-        store.revise("bootstrap", add=fetch_batch(feed, Period(start, report_date), posted_by=report_date))
+        period = Period(start, report_date)
+        slide_history(store, fetch_batch(feed, period, posted_by=report_date), _refresh_label(report_date), period)
 
 
 def merge_late_rows(store: HistoryStore, feed: Feed, period: Period) -> int:
@@ -131,3 +135,7 @@ def refresh_database(database: HistoryDatabase, feed: Feed, report_date: datetim
     slide = Slide.plan(extent, batch)
     if slide.is_new_data:
         database.replace(as_text(slide.apply(history, batch)), load_number)
+
+
+def _refresh_label(report_date: datetime) -> str:
+    return f"refresh-{stamp(report_date)}"

@@ -7,13 +7,14 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from lanewise.functions.times import format_period_bound
-from lanewise.operators.chart import CHART_REPORT, chart_report
+from lanewise.operators.chart import CHART_REPORT
 from lanewise.operators.ranges import RANGE_REPORT, range_report, recent_period
 from lanewise.periods import DAY, stamp, today_midnight
+from lanewise.service.chart_summary import ChartSummary
 from lanewise.service.maintenance import refresh_history
 from lanewise.session import literal_table, run_together
 from lanewise.sinks.files import DOCUMENT_SIZE
-from lanewise.sinks.publisher import Publisher
+from lanewise.sinks.publisher import Editions, Publisher
 from lanewise.sinks.targets import Target
 from lanewise.sources.feed import Feed
 from lanewise.storage.history import HistoryStore
@@ -74,8 +75,9 @@ class Service:
     ):
         self.location = location
         self.history = HistoryStore(location / "history", seed)
-        self.ranges = Publisher(location / "ranges", RANGE_REPORT, range_targets, document_size)
-        self.chart = Publisher(location / "chart", CHART_REPORT, chart_targets, document_size)
+        self.ranges = Publisher(Editions(location / "ranges", RANGE_REPORT, document_size), range_targets)
+        self.chart = Publisher(Editions(location / "chart", CHART_REPORT, document_size), chart_targets)
+        self._chart_summary = ChartSummary(location / "chart_summary")
         self._ledger = VersionedTable(location / "ledger", LEDGER)
         self._zone = zone
         self._step = step
@@ -106,14 +108,21 @@ class Service:
         )
 
     def publish(self, revision: str, report_date: datetime) -> list[int]:
-        """Publish both reports from a revision of the history, and return their numbers of rows."""
-        ranges = range_report(self.history.read(recent_period(report_date), revision), report_date)
-        chart = chart_report(self.history.read(label=revision), report_date, self._zone)
-        return run_together(
-            self.location.spark,
-            lambda: self.ranges.publish(ranges, range_edition(report_date)),
-            lambda: self.chart.publish(chart, chart_edition(report_date)),
-        )
+        """Publish both reports from a revision of the history, and return their numbers of rows.
+
+        Neither reads the whole history: ranges need its last weeks, and the chart what changed since the last one.
+        """
+
+        def publish_ranges() -> int:
+            recent = self.history.read(recent_period(report_date), revision)
+            return self.ranges.publish(range_edition(report_date), range_report(recent, report_date))
+
+        def publish_chart() -> int:
+            self._chart_summary.follow(self.history, revision)
+            chart = self._chart_summary.report(revision, report_date, self._zone).drop("deliveries")
+            return self.chart.publish(chart_edition(report_date), chart)
+
+        return run_together(self.location.spark, publish_ranges, publish_chart)
 
     def catch_up(self, feed: Feed, report_dates: Sequence[datetime]) -> None:
         """Make the runs that the ledger lacks, in order, and enter each once it is finished."""

@@ -27,60 +27,67 @@ class PublicationError(RuntimeError):
         self.failures = failures
 
 
+class Editions:
+    """The named editions of one report, each stored both as a table and as JSON arrays of records."""
+
+    def __init__(self, location: Location, schema: str, document_size: int | None = DOCUMENT_SIZE):
+        self.location = location
+        self._table = VersionedTable(location / "editions", schema)
+        self._document_size = document_size
+
+    def issue(self, edition: str, report: DataFrame) -> None:
+        """Compute ``report`` and store it, in place of any earlier edition of this name."""
+        base, written = self._table.version(), Observation()
+        folders = self._table.stage(report.observe(written, F.count("*").alias("rows")))
+        rows = written.get["rows"]
+        documents = (self.location / "documents").fresh(edition)
+        write_documents(record_documents(self._table.read(folders), rows, self._document_size), documents)
+        self._table.commit(base, folders, edition, {"rows": rows, "documents": documents.name})
+
+    def size(self, edition: str) -> int | None:
+        """The number of rows of an edition; ``None`` if it was never issued."""
+        version = self._table.version(edition)
+        return version.notes["rows"] if version else None
+
+    def read(self, edition: str) -> DataFrame:
+        """The rows of an edition."""
+        return self._table.read(self._table.version(edition).folders)
+
+    def documents(self, edition: str) -> DataFrame:
+        """The documents of an edition."""
+        return read_documents(self.location / "documents" / self._table.version(edition).notes["documents"])
+
+
 class Publisher:
-    """The editions of one report, and the record of what each target has accepted.
+    """Delivers the editions of a report, and records what each target has accepted.
 
-    An edition is computed once, and stored both as a table and as JSON documents. Publishing it again sends the
-    stored documents that a target has not accepted yet, and nothing else.
+    An edition is computed once. Publishing it again sends the stored documents that a target has not accepted
+    yet, and nothing else.
     """
 
-    def __init__(
-        self,
-        location: Location,
-        schema: str,
-        targets: Sequence[Target] = (),
-        document_size: int | None = DOCUMENT_SIZE,
-    ):
+    def __init__(self, editions: Editions, targets: Sequence[Target]):
         if len({target.name for target in targets}) < len(targets):
             raise ValueError("Targets need different names, as their receipts are kept by name")
-        self._location = location
-        self._editions = VersionedTable(location / "editions", schema)
+        self.editions = editions
         self._targets = targets
-        self._document_size = document_size
 
-    def publish(self, report: DataFrame, edition: str) -> int:
-        """Store ``report`` as an edition unless that exists, deliver it, and return its number of rows.
+    def publish(self, edition: str, report: DataFrame) -> int:
+        """Issue ``report`` unless the edition exists, deliver it, and return its number of rows.
 
         Every target is tried whatever the others do. :class:`PublicationError` then names those that failed.
         """
-        if not self._editions.has(edition):
-            self._issue(report, edition)
+        if self.editions.size(edition) is None:
+            self.editions.issue(edition, report)
         deliveries = [partial(self._deliver, edition, target) for target in self._targets]
-        reasons = run_together(self._location.spark, *deliveries)
+        reasons = run_together(self.editions.location.spark, *deliveries)
         failures = {target.name: reason for target, reason in zip(self._targets, reasons) if reason}
         if failures:
             raise PublicationError(edition, failures)
-        return self._editions.version(edition).notes["rows"]
-
-    def read(self, edition: str) -> DataFrame:
-        """The rows of an edition."""
-        return self._editions.read(self._editions.version(edition).folders)
-
-    def documents(self, edition: str) -> DataFrame:
-        """The documents of an edition."""
-        return read_documents(self._location / "documents" / self._editions.version(edition).notes["documents"])
+        return self.editions.size(edition)
 
     def receipts(self, edition: str, target_name: str) -> VersionedTable:
         """Every answer that a target has given to the documents of an edition."""
-        return VersionedTable(self._location / "receipts" / edition / target_name, RECEIPT)
-
-    def _issue(self, report: DataFrame, edition: str) -> None:
-        base, written = self._editions.version(), Observation()
-        folders = self._editions.stage(report.observe(written, F.count("*").alias("rows")))
-        rows = written.get["rows"]
-        documents = (self._location / "documents").fresh(edition)
-        write_documents(record_documents(self._editions.read(folders), rows, self._document_size), documents)
-        self._editions.commit(base, folders, edition, {"rows": rows, "documents": documents.name})
+        return VersionedTable(self.editions.location / "receipts" / edition / target_name, RECEIPT)
 
     def _deliver(self, edition: str, target: Target) -> str | None:
         """Send what the target lacks, and return why that did not succeed, if it did not."""
@@ -88,16 +95,16 @@ class Publisher:
         earlier = receipts.version()
         if earlier and not earlier.notes["rejected"]:
             return None
-        accepted = receipts.read().where(F.isnull("error")).select("document_id")
-        due = self.documents(edition).join(accepted, "document_id", "left_anti")
+        due = self.editions.documents(edition)
+        if earlier:
+            due = due.join(receipts.read().where(F.isnull("error")), "document_id", "left_anti")
         outcome = Observation()
+        measures = F.count("error").alias("rejected"), F.min("error").alias("example")
         try:
-            answers = target.deliver(edition, due)
-            measures = F.count("error").alias("rejected"), F.min("error").alias("example")
-            folders = receipts.stage(answers.observe(outcome, *measures))
+            folders = receipts.stage(target.deliver(edition, due).observe(outcome, *measures))
         except (Py4JJavaError, PySparkException) as error:
             log.exception("Delivery of %s to %s broke off", edition, target.name)
-            return f"could not be reached: {str(error).splitlines()[0]}"
+            return f"could not be reached: {' '.join(str(error).splitlines()[:2])}"
         notes = outcome.get
         receipts.commit(earlier, (earlier.folders if earlier else []) + folders, notes=notes)
         if notes["rejected"]:

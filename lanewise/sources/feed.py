@@ -139,7 +139,7 @@ def fetch_batch(feed: Feed, period: Period, posted_by: datetime | None = None) -
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add the parsed ``start`` and ``end`` to written requests, and the ``problem`` of those that cannot be put."""
-    parsed = requests.withColumns({"start": parse_period_bound("period_start"), "end": parse_period_bound("period_end")})
+    parsed = requests.withColumns({bound: parse_period_bound(f"period_{bound}") for bound in ("start", "end")})
     problem = first_that_applies(
         bad_period_start=F.isnull("start"),
         bad_period_end=F.isnull("end"),

@@ -64,6 +64,11 @@ class HistoryStore:
         folders = [folder for folder, part in _extents(version).items() if _reaches_into(part, received)]
         return (self._table.read(folders) if version else self._seed).where(received.holds("date_receipt"))
 
+    def difference(self, earlier: str, later: str) -> tuple[DataFrame, DataFrame]:
+        """The rows to add to one revision, and those to take from it, to get another. A few may be in both."""
+        old, new = (set(self._version(label).folders) for label in (earlier, later))
+        return self._table.read(sorted(new - old)), self._table.read(sorted(old - new))
+
     def revise(
         self,
         label: str,

@@ -47,7 +47,7 @@ class VersionedTable:
     def version(self, label: str | None = None) -> Version | None:
         """The version with this label, or the latest one; ``None`` if there is no such version."""
         name = self._versions.last_name(f"*.{_checked(label)}.json" if label else "*.json")
-        return Version(**json.loads((self._versions / name).read_text())) if name else None
+        return _read_version(self._versions / name) if name else None
 
     def has(self, label: str | None) -> bool:
         """Whether a write with this label was completed."""
@@ -137,7 +137,8 @@ class KeyedTable:
     def exchange(self, old: DataFrame, new: DataFrame, label: str | None = None, notes: dict | None = None) -> None:
         """Put ``new`` in place of the stored rows ``old``: upsert what differs and delete keys that are gone."""
         row = F.struct(*self._columns)
-        sides = old.select(*self.keys, row.alias("old")).join(new.select(*self.keys, row.alias("new")), self.keys, "full")
+        before, after = old.select(*self.keys, row.alias("old")), new.select(*self.keys, row.alias("new"))
+        sides = before.join(after, self.keys, "full")
         changes = sides.where(~F.col("old").eqNullSafe(F.col("new"))).select(
             F.coalesce("new", "old").alias("row"), F.isnull("new").alias("_deleted")
         )
@@ -184,6 +185,24 @@ def load_table(location: Location) -> DataFrame:
     return load_tables(location)["rows"]
 
 
+def unused_folders(location: Location, keep: int) -> list[Location]:
+    """The data folders of a table that none of its last ``keep`` versions names, for housekeeping to remove.
+
+    A write in progress looks unused too, so ask only while no job is writing to the table.
+    """
+    if keep < 1:
+        raise ValueError("At least the latest version has to be kept")
+    versions = [_read_version(location / "versions" / name) for name in (location / "versions").names("*.json")[-keep:]]
+    used = {folder for version in versions for folder in version.folders}
+    partitions = {name: (location / name).names("*=*") for name in location.names("data-*")}
+    folders = [folder for name, parts in partitions.items() for folder in [f"{name}/{p}" for p in parts] or [name]]
+    return [location / folder for folder in folders if folder not in used]
+
+
+def _read_version(file: Location) -> Version:
+    return Version(**json.loads(file.read_text()))
+
+
 def _checked(label: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
         raise ValueError(f"A label may hold only letters, digits, '-' and '_': {label!r}")

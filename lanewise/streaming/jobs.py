@@ -88,7 +88,12 @@ def stream_late_delivery_alerts(
 
 
 def stream_lane_windows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, weeks: int = 4, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    weeks: int = 4,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Monitor each lane's volume and lead time over sliding windows of receipt time."""
     out = workspace(spark, out_dir)
@@ -144,4 +149,5 @@ def stream_receiving_sessions(
 
 
 def _usable_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    return usable_deliveries(parse_times(tag_channel(stream_table(spark, data_dir, "feed_deliveries", files_per_batch))))
+    feed = stream_table(spark, data_dir, "feed_deliveries", files_per_batch)
+    return usable_deliveries(parse_times(tag_channel(feed)))

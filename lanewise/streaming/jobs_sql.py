@@ -75,7 +75,8 @@ GROUP BY order_line_id, date_orders
 
 STREAM_RECEIVING_SESSIONS = f"""
 WITH marked AS (
-    SELECT *, received > lag(received) OVER (PARTITION BY warehouse_guid ORDER BY received) + INTERVAL 30 MINUTE AS opens
+    SELECT *,
+        received > lag(received) OVER (PARTITION BY warehouse_guid ORDER BY received) + INTERVAL 30 MINUTE AS opens
     FROM {timed("feed_deliveries")} WHERE received IS NOT NULL AND warehouse_guid IS NOT NULL)
 SELECT warehouse_guid, min(received) AS session_start, max(received) AS session_end, count(*) AS deliveries,
     count(DISTINCT fabricator_guid) AS origins

@@ -62,7 +62,8 @@ class SmoothedLeadTimes:
             F.lit(True).alias("fresh"),
         )
         stored = self.table.read().withColumns({"as_of": F.col("last_receipt"), "fresh": F.lit(False)})
-        parts = fresh.unionByName(stored).withColumn("now", F.max("last_receipt").over(Window.partitionBy(*LANE_CHANNEL)))
+        now = F.max("last_receipt").over(Window.partitionBy(*LANE_CHANNEL))
+        parts = fresh.unionByName(stored).withColumn("now", now)
         weight = F.col("total_weight") * self._fading("as_of", "now")
         merged = parts.groupBy(*LANE_CHANNEL).agg(
             total_deliveries(),

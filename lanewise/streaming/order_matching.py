@@ -45,14 +45,16 @@ class OrderMatching:
             return
         is_line = F.isnotnull("order_line_id")
         self._lines.append(batch.where(is_line).drop("first_receipt"), label, compact=lambda lines: lines)
-        self._receipts.append(_totalled(batch.where(~is_line).withColumn("receipts", F.lit(1))), label, compact=_totalled)
+        receipts = batch.where(~is_line).withColumn("receipts", F.lit(1))
+        self._receipts.append(_totalled(receipts), label, compact=_totalled)
 
         touched = checkpoint(batch.select(*_MATCH).distinct())
         totals = _totalled(lookup(self._receipts.read(), touched, _MATCH, "left_semi"))
         unmatchable = batch.where(is_line & F.concat(*_MATCH).isNull()).drop("first_receipt")
         lines = lookup(self._lines.read(), touched, _MATCH, "left_semi").unionByName(unmatchable)
         status = lookup(lines, totals, _MATCH, "left").fillna({"receipts": 0})
-        self.table.upsert(status.withColumn("lead", whole_days_between(parse_time("date_orders"), "first_receipt")), label)
+        lead = whole_days_between(parse_time("date_orders"), "first_receipt")
+        self.table.upsert(status.withColumn("lead", lead), label)
 
 
 def _totalled(receipts: DataFrame) -> DataFrame:
