@@ -22,7 +22,7 @@ from lanewise.sinks.files import DOCUMENT_SIZE
 from lanewise.sinks.targets import FolderTarget, Target, WebTarget
 from lanewise.sources.csv_export import read_export_files
 from lanewise.sources.feed import WebFeed, read_feed
-from lanewise.sources.tables import read_history
+from lanewise.sources.tables import read_table
 from lanewise.storage.location import Location
 from lanewise.storage.versioned import unused_folders
 
@@ -140,7 +140,7 @@ def _run_service(spark: SparkSession, arguments: argparse.Namespace) -> None:
     feed = WebFeed(spark, _endpoint(arguments.feed)) if _is_web(arguments.feed) else read_feed(spark, arguments.feed)
     service = Service(
         Location(spark, arguments.state_dir),
-        seed=read_history(spark, arguments.seed) if arguments.seed else None,
+        seed=read_table(spark, arguments.seed, "delivery_history") if arguments.seed else None,
         range_targets=[target(*named) for named in arguments.ranges_to],
         chart_targets=[target(*named) for named in arguments.chart_to],
         document_size=arguments.document_size,

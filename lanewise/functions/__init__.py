@@ -14,3 +14,12 @@ def as_column(value: ColumnOrName) -> Column:
 def first_that_applies(otherwise: str | None = None, **tests: Column) -> Column:
     """The name of the first keyword whose test is true, or ``otherwise``."""
     return F.coalesce(*[F.when(test, name) for name, test in tests.items()], F.lit(otherwise))
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` as a generator of one row, for use as a whole new column.
+
+    Spark copies an ordinary column's expression into every filter on it. Filters cannot pass a generator, so a
+    costly value is then computed once per row however many steps test it.
+    """
+    return F.explode(F.array(value))

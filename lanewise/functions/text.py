@@ -16,18 +16,24 @@ _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
-def csv_tokens(line: ColumnOrName) -> Column:
-    """The fields of an RFC 4180 line with their quotes still on; null if the line is null or badly quoted."""
+def is_csv_record(line: ColumnOrName, fields: int) -> Column:
+    """Whether a line consists of exactly so many RFC 4180 fields; false for null."""
     line = as_column(line)
-    quoted_tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
-    well_quoted = line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_tokens)
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    well_quoted = line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{fields - 1}}}\z")
+    return F.when(line.contains('"'), well_quoted).otherwise(commas.eqNullSafe(fields - 1))
 
 
-def csv_value(token: Column) -> Column:
-    """The text of one of :func:`csv_tokens`; null if it is empty, quoted or not."""
-    unquoted = F.replace(F.substring(token, 2, F.length(token) - 2), F.lit('""'), F.lit('"'))
-    return F.when(token.isin("", '""'), None).when(token.startswith('"'), unquoted).otherwise(token)
+def csv_fields(line: ColumnOrName) -> Column:
+    """The text of the fields of a line that passes :func:`is_csv_record`."""
+    line = as_column(line)
+    tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
+
+    def unquoted(token: Column) -> Column:
+        inside = F.replace(F.substring(token, 2, F.length(token) - 2), F.lit('""'), F.lit('"'))
+        return F.when(token.startswith('"'), inside).otherwise(token)
+
+    return F.when(line.contains('"'), F.transform(tokens, unquoted)).otherwise(F.split(line, ","))
 
 
 def json_records(body: ColumnOrName) -> Column:

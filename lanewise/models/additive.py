@@ -25,7 +25,7 @@ class Factor:
     name: str
     keys: Sequence[str]
     prior: float = 0.0
-    weight: str | None = None
+    weight: str = "deliveries"
     reach: float = float("inf")
 
 
@@ -42,7 +42,7 @@ class AdditiveModel:
         for factor in factors:
             left_over = F.col(target) - F.col("_fitted")
             pull = F.greatest(F.least(left_over, F.lit(factor.reach)), F.lit(-factor.reach))
-            weight = F.col(factor.weight) if factor.weight else F.lit(1.0)
+            weight = F.col(factor.weight)
             effect = F.try_divide(F.sum(weight * pull), F.sum(weight) + factor.prior).alias("effect")
             groups = model.apply(rows, "_fitted").dropna(subset=list(factor.keys)).groupBy(*factor.keys)
             model = cls([*model._effects, (factor, checkpoint(groups.agg(effect)))])
@@ -63,6 +63,6 @@ class AdditiveModel:
         """Add the sum of each row's effects as column ``name``."""
         summed = rows.withColumn(name, F.lit(0.0))
         for factor, effects in self._effects:
-            joined = lookup(summed, effects, factor.keys, "left")
+            joined = lookup(summed, effects, factor.keys, "left", crowding_from=rows)
             summed = joined.withColumn(name, F.col(name) + F.coalesce("effect", F.lit(0.0))).drop("effect")
         return summed

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from lanewise.functions.times import day_of, days_between, time_literal
 from lanewise.models.additive import AdditiveModel, Factor
 from lanewise.operators.joins import lookup
-from lanewise.operators.percentiles import bounds, key_total, lead_histogram, running_total, with_comparable_bounds
+from lanewise.operators.percentiles import (
+    bounds,
+    key_total,
+    regroup,
+    running_total,
+    total_deliveries,
+    with_comparable_bounds,
+)
 from lanewise.periods import Period
 from lanewise.schemas import LANE_CHANNEL
 from lanewise.storage.scratch import checkpoint
@@ -46,16 +53,15 @@ _LEAST_SPREAD = 0.02
 
 
 def training_rows(usable: DataFrame, before: datetime) -> DataFrame:
-    """What the models learn from: the usable deliveries received before a time, saved for reading many times."""
-    rows = usable.where(Period.before(before).holds("date_receipt")).select(
-        *LANE_CHANNEL,
-        "item_guid",
-        "lead",
-        _order_weekday(),
-        F.log("lead").alias("log_lead"),
-        F.pow(0.5, days_between("date_receipt", time_literal(before)) / _HALF_LIFE_DAYS).alias("recency"),
-    )
-    return checkpoint(rows).rows
+    """What the models learn from: a histogram of the usable deliveries received before a time.
+
+    Deliveries that the models cannot tell apart are one weighted row, so the deliveries are read only once.
+    """
+    recency = F.pow(0.5, days_between("date_receipt", time_literal(before)) / _HALF_LIFE_DAYS)
+    known = usable.where(Period.before(before).holds("date_receipt"))
+    alike = known.groupBy(*LANE_CHANNEL, "item_guid", _order_weekday(), "lead")
+    histogram = checkpoint(alike.agg(F.count("*").alias("deliveries"), F.sum(recency).alias("recency"))).rows
+    return histogram.withColumn("log_lead", F.log("lead"))
 
 
 @dataclass(frozen=True)
@@ -102,11 +108,11 @@ class RangeModel:
         """Learn from :func:`training_rows`."""
         level = LeadTimeModel.fit(training).level
         error = F.col("log_lead") - F.col("level")
-        fitted = level.apply(training, "level").select(*LANE_CHANNEL, error.alias("error"), F.abs(error).alias("miss"))
-        misses = checkpoint(fitted).rows
+        fitted = level.apply(training, "level").select(*LANE_CHANNEL, "deliveries", error.alias("error"))
+        misses = checkpoint(fitted).rows.withColumn("miss", F.abs("error"))
         spread = AdditiveModel.fit(misses, "miss", _SPREAD_FACTORS)
         steps = spread.apply(misses, "spread").groupBy(*_CHANNEL, _in_steps(F.col("error")).alias("step"))
-        return cls(level, spread, steps.agg(F.count("*").alias("deliveries")))
+        return cls(level, spread, steps.agg(total_deliveries()))
 
     @classmethod
     def from_tables(cls, tables: Mapping[str, DataFrame]) -> RangeModel:
@@ -155,7 +161,7 @@ class LatenessModel:
     @classmethod
     def fit(cls, training: DataFrame) -> LatenessModel:
         """Learn from :func:`training_rows`."""
-        lanes = with_comparable_bounds(bounds(lead_histogram(training, *LANE_CHANNEL), LANE_CHANNEL))
+        lanes = with_comparable_bounds(bounds(regroup(training, *LANE_CHANNEL), LANE_CHANNEL))
         return cls(RangeModel.fit(training), lanes.select(*LANE_CHANNEL, "days_to"))
 
     @classmethod

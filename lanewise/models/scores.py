@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.percentiles import band_levels, pick_band
 from lanewise.operators.joins import lookup
-from lanewise.operators.percentiles import bounds, lead_histogram, medians, running_total
+from lanewise.operators.percentiles import bounds, medians, regroup
+from lanewise.session import literal_table
 
 _CHANNEL = ["is_from_supplier"]
 
 
 def point_errors(predictions: DataFrame, training: DataFrame) -> DataFrame:
     """The mean absolute error of ``predicted_days``, and that of predicting each channel's training median."""
-    baseline = medians(lead_histogram(training, *_CHANNEL), _CHANNEL, "baseline_days")
+    baseline = medians(regroup(training, *_CHANNEL), _CHANNEL, "baseline_days")
     compared = lookup(predictions, baseline, _CHANNEL, "left")
     return absolute_errors(compared, "lead", "predicted_days", F.col("baseline_days"))
 
@@ -28,7 +29,7 @@ def absolute_errors(rows: DataFrame, actual: str, predicted: str, baseline: Colu
 
 def band_errors(predictions: DataFrame, training: DataFrame) -> DataFrame:
     """Per channel and bound, its coverage, and its pinball loss beside that of the training percentile."""
-    fixed = bounds(lead_histogram(training, *_CHANNEL), _CHANNEL).select(
+    fixed = bounds(regroup(training, *_CHANNEL), _CHANNEL).select(
         *_CHANNEL, F.col("days_from").alias("fixed_days_from"), F.col("days_to").alias("fixed_days_to")
     )
     sides = [
@@ -50,15 +51,15 @@ def band_errors(predictions: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def ranking_quality(scored: DataFrame, label: str, chance: str) -> DataFrame:
-    """One row with the area under the ROC curve of a chance from 0 to 1, read to four decimals. Guessing gives 0.5."""
-    grades = scored.groupBy(F.round(chance, 4).alias("grade")).agg(
-        F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
-    )
-    # The window has no partition, but there are at most 10,001 grades.
-    ranked = grades.withColumn("beaten", running_total("negatives", [], "grade") - F.col("negatives") / 2)
-    pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    return ranked.agg(
-        F.sum("positives").alias("positives"),
-        F.sum("negatives").alias("negatives"),
-        F.try_divide(F.sum(F.col("positives") * F.col("beaten")), pairs).alias("area_under_curve"),
-    )
+    """One row with the area under the ROC curve of a chance from 0 to 1. Guessing gives 0.5.
+
+    Chances are read to four decimals, which leaves at most 10,001 grades to go through.
+    """
+    grades = scored.groupBy(F.round(chance, 4)).agg(F.count_if(label), F.count_if(~F.col(label)))
+    positives = negatives = wins = 0
+    for _, hits, misses in sorted(grades.collect()):
+        wins += hits * (negatives + misses / 2)
+        positives, negatives = positives + hits, negatives + misses
+    area = wins / (positives * negatives) if positives and negatives else None
+    quality = {"positives": positives, "negatives": negatives, "area_under_curve": area}
+    return literal_table(scored.sparkSession, "positives bigint, negatives bigint, area_under_curve double", [quality])

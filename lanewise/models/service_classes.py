@@ -2,18 +2,20 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.percentiles import mean, percentiles
 from lanewise.operators.joins import lookup
 from lanewise.operators.percentiles import lead_histogram, total_deliveries
 from lanewise.schemas import LANE_CHANNEL
+from lanewise.session import literal_table
 from lanewise.storage.scratch import checkpoint
 
 _LEVELS = list(range(10, 100, 10))
 _PROFILES_PER_TASK = 100_000
 _SEEDS = 20
+_CENTRES = "group bigint, cluster int, lanes bigint, centre array<double>"
 
 
 def service_classes(usable: DataFrame, classes: int, min_deliveries: int) -> tuple[DataFrame, DataFrame]:
@@ -29,19 +31,20 @@ def service_classes(usable: DataFrame, classes: int, min_deliveries: int) -> tup
 
     coordinates = [mean(F.col("tenths")[place], "count") / 10 for place in range(len(_LEVELS))]
     groups = grouped.rows.groupBy("group").agg(F.sum("count").alias("lanes"), F.array(*coordinates).alias("centre"))
-    quickest_first = Window.orderBy(F.col("centre")[_LEVELS.index(50)], "centre")
-    centres = checkpoint(groups.withColumn("cluster", F.row_number().over(quickest_first) - 1))
+    quickest_first = sorted(groups.collect(), key=lambda group: (group.centre[_LEVELS.index(50)], group.centre))
+    numbered = [{**group.asDict(), "cluster": number} for number, group in enumerate(quickest_first)]
+    centres = literal_table(usable.sparkSession, _CENTRES, numbered)
 
-    members = lookup(lookup(lanes, grouped, ["tenths"]), centres, ["group"])
+    members = lookup(lanes, grouped, ["tenths"]).join(F.broadcast(centres), "group")
     deciles = [(F.col("tenths")[_LEVELS.index(level)] / 10).alias(f"p{level}") for level in (50, 90)]
-    return members.select(*LANE_CHANNEL, *deciles, "cluster"), centres.rows.select("cluster", "lanes", "centre")
+    return members.select(*LANE_CHANNEL, *deciles, "cluster"), centres.drop("group")
 
 
 def _k_means(profiles: DataFrame, classes: int) -> DataFrame:
     """Give each distinct profile one of exactly ``classes`` groups, or a group of its own if there are no more."""
     distinct = checkpoint(profiles)
     if distinct.count <= classes:
-        return distinct.rows.withColumn("group", F.row_number().over(Window.orderBy("tenths")))
+        return distinct.rows.withColumn("group", F.monotonically_increasing_id())
     # The starting centres depend on the order of the rows, so that order is made to depend on their content alone.
     tasks = distinct.count // _PROFILES_PER_TASK + 1
     arranged = checkpoint(distinct.rows.repartition(tasks, "tenths").sortWithinPartitions("tenths")).rows

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.functions import computed_once
 from lanewise.functions.deliveries import warehouse_number
 from lanewise.functions.percentiles import mean, named_percentiles
 from lanewise.operators.percentiles import lead_histogram, regroup, total_deliveries
@@ -29,7 +30,7 @@ def coded_histogram(deliveries: DataFrame) -> DataFrame:
     Codes are read after counting, which is once per distinct code and lead time instead of once per delivery.
     """
     counted = lead_histogram(deliveries, *CHART_KEYS)
-    return counted.withColumn("warehouse_id", F.explode(F.array(warehouse_number()))).dropna()
+    return counted.withColumn("warehouse_id", computed_once(warehouse_number())).dropna()
 
 
 def chart_summary(deliveries: DataFrame) -> DataFrame:

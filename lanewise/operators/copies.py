@@ -22,9 +22,17 @@ def copy_counts(columns: Sequence[str], **tables: DataFrame) -> DataFrame:
 
 
 def surplus(rows: DataFrame, other: DataFrame) -> DataFrame:
-    """``rows`` minus ``other``, copy for copy. Unlike ``exceptAll``, no one task has to make all copies of a row."""
-    counts = copy_counts(rows.columns, _own=rows, _other=other)
-    return repeat_rows(counts.select(*rows.columns, (F.col("_own") - F.col("_other")).alias("_times")), "_times")
+    """``rows`` minus ``other``, copy for copy.
+
+    Unlike in ``exceptAll``, no one task has to make all copies of a row, and of ``other``, which may be a whole
+    history, only a SHA-256 digest per distinct row is shuffled.
+    """
+    as_text = F.array(*[F.col(column).cast("string") for column in rows.columns])
+    digest = F.unhex(F.sha2(F.to_json(as_text), 256)).alias("_digest")
+    own = rows.groupBy(*rows.columns).agg(F.count("*").alias("_own")).select("*", digest)
+    counts = own.join(other.groupBy(digest).agg(F.count("*").alias("_other")), "_digest", "left")
+    times = F.col("_own") - F.coalesce("_other", F.lit(0))
+    return repeat_rows(counts.select(*rows.columns, times.alias("_times")), "_times")
 
 
 def repeat_rows(rows: DataFrame, times: str, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:

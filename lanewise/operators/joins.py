@@ -5,7 +5,7 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.session import literal_table, shuffle_partitions
@@ -14,14 +14,26 @@ from lanewise.storage.scratch import Checkpoint, checkpoint
 # Keys are hashed into this many buckets to find the crowded ones, which bounds the work of looking for them.
 KEY_BUCKETS = 1 << 16
 
+# Parts are hashed to tasks, and even out only if each is well below a task's share.
+_PARTS_PER_TASK = 4
 
-def lookup(rows: DataFrame, table: DataFrame | Checkpoint, keys: Sequence[str], how: str = "inner") -> DataFrame:
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame | Checkpoint,
+    keys: Sequence[str],
+    how: str = "inner",
+    crowding_from: DataFrame | None = None,
+) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has only a few rows per key.
 
     The table is computed and measured first. Within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast
     and ``rows`` are not shuffled at all. Beyond that both sides are shuffled, with crowded keys salted. Spark
     does neither by itself when the table is an aggregate: it cannot foresee the size, and it splits skewed
     partitions only if both sides come straight from a shuffle.
+
+    Finding the crowded keys takes a pass over the keys of ``rows``, or of ``crowding_from`` if that is given: any
+    rows that are cheaper to read and have about the same keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how!r} join")
@@ -29,7 +41,8 @@ def lookup(rows: DataFrame, table: DataFrame | Checkpoint, keys: Sequence[str],
         table = checkpoint(table)
     if table.size_in_bytes <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table.rows), list(keys), how)
-    return _salted_join(rows, table.rows, keys, how)
+    crowded = _crowded_buckets(rows if crowding_from is None else crowding_from, keys)
+    return _salted_join(rows, table.rows, keys, how, crowded) if crowded else rows.join(table.rows, list(keys), how)
 
 
 def combine_measures(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -37,22 +50,27 @@ def combine_measures(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFr
     return reduce(lambda combined, table: combined.join(table, list(keys), "left"), tables)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Spread every bucket of keys over as many tasks as its rows would fill, repeating its table rows for each."""
-    spark = rows.sparkSession
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).alias("_bucket")
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    rows_per_task = sum(sizes.values()) / shuffle_partitions(spark)
-    crowded = [
-        {"_bucket": number, "_ways": math.ceil(2 * size / rows_per_task)}
-        for number, size in sizes.items()
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).alias("_bucket")
+
+
+def _crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
+    """The buckets that hold more than one task's share of the rows, so fewer than there are tasks."""
+    sizes = dict(rows.groupBy(_bucket(keys)).count().collect())
+    rows_per_task = sum(sizes.values()) / shuffle_partitions(rows.sparkSession)
+    return [
+        {"_bucket": bucket, "_ways": math.ceil(_PARTS_PER_TASK * size / rows_per_task)}
+        for bucket, size in sizes.items()
         if size > rows_per_task
     ]
-    if not crowded:
-        return rows.join(table, list(keys), how)
 
-    # There are fewer crowded buckets than shuffle partitions.
-    spread = F.broadcast(literal_table(spark, "_bucket bigint, _ways int", crowded))
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, crowded: list[dict]) -> DataFrame:
+    """Divide the rows of every crowded bucket so many ways, and repeat its table rows for each part."""
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"The keys {list(keys)} must have the same types on both sides to fall into the same buckets")
+    bucket = _bucket(keys)
+    spread = F.broadcast(literal_table(rows.sparkSession, "_bucket bigint, _ways int", crowded))
     ways = F.coalesce("_ways", F.lit(1))
 
     def salted(side: DataFrame, salt) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.functions import computed_once
 from lanewise.functions.deliveries import channel_of, is_real_lane, offer_key
 from lanewise.functions.times import format_time, parse_time, seconds_between, whole_days_between
 from lanewise.rules import DELIVERY_TYPES, PLACEHOLDER_GUID
@@ -23,8 +24,7 @@ def parse_times(rows: DataFrame) -> DataFrame:
     """Turn the text of the time columns into timestamps. Malformed text gives null and is kept beside it."""
     columns = rows.columns
     times = [column for column in TIME_COLUMNS if column in columns]
-    # Filters cannot be pushed through a generator, so each time is parsed once however many steps test it.
-    parsed = rows.select("*", F.inline(F.array(F.struct(*[parse_time(time).alias(f"_{time}") for time in times]))))
+    parsed = rows.select("*", *[computed_once(parse_time(time)).alias(f"_{time}") for time in times])
     return parsed.select(
         *[F.col(f"_{column}").alias(column) if column in times else column for column in columns],
         *[F.when(F.isnull(f"_{time}"), F.col(time)).alias(UNPARSED_COLUMNS[time]) for time in times],

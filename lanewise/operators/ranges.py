@@ -97,8 +97,9 @@ class Promises:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``offer``, ``days_from``, ``days_to`` and their ``basis``: ``offer``, ``lane`` or ``none``."""
-        found = lookup(rows.withColumn("offer", offer_key()), self._lanes, LANE_CHANNEL, "left")
-        found = lookup(found, self._offers, RANGE_KEYS, "left")
+        keyed = rows.withColumn("offer", offer_key())
+        found = lookup(keyed, self._lanes, LANE_CHANNEL, "left")
+        found = lookup(found, self._offers, RANGE_KEYS, "left", crowding_from=keyed)
         basis = F.when(F.isnotnull("days_to"), "offer").when(F.isnotnull("_to"), "lane").otherwise("none")
         return found.withColumns(
             {"basis": basis, "days_from": F.coalesce("days_from", "_from"), "days_to": F.coalesce("days_to", "_to")}

@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.operators.prepare import parse_times
 from lanewise.periods import DAY, Period, moved
 from lanewise.rules import SUPPLIER
 
@@ -31,6 +32,11 @@ class Extent:
         """Measure typed deliveries."""
         return cls(*deliveries.agg(*cls.aggregates()).first())
 
+    @classmethod
+    def of_text(cls, deliveries: DataFrame) -> Extent:
+        """Measure deliveries whose times are still text, reading only the receipt column."""
+        return cls.of(parse_times(deliveries.select("date_receipt")))
+
     @classmethod
     def spanning(cls, extents: Iterable[Extent]) -> Extent:
         """The extent of several sets of deliveries together."""

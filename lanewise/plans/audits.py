@@ -50,10 +50,10 @@ def skipped_deliveries(
 ) -> DataFrame:
     """List the deliveries that weekly runs never fetch, because they fall between two periods or are posted late."""
     feed = parse_times(tag_channel(read_table(spark, data_dir, "feed_deliveries")))
-    last_receipt = Extent.of(read_history(spark, data_dir)).last
+    last_receipt = Extent.of_text(read_table(spark, data_dir, "delivery_history")).last
     return as_text(audits.never_fetched(feed, last_receipt, weekly(first_run, last_run), step), "reason")
 
 
 def posting_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long each warehouse takes to enter its receipts, which says how far back a refresh has to look."""
-    return audits.posting_delays(parse_times(read_table(spark, data_dir, "feed_deliveries")))
+    return audits.posting_delays(parse_times(read_table(spark, data_dir, "feed_deliveries").drop("date_orders")))

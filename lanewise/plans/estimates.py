@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators import lanes, sketches
+from lanewise.operators.prepare import parse_times
 from lanewise.operators.ranges import recent_period
 from lanewise.plans.defaults import SNAPSHOT_DATE
 from lanewise.schemas import LANE
-from lanewise.sources.tables import read_history, read_table, read_usable
+from lanewise.sources.tables import read_table, read_usable
 from lanewise.storage.scratch import workspace
 from lanewise.storage.versioned import save_table
 
@@ -26,7 +27,7 @@ def merged_monthly_quantiles(spark: SparkSession, data_dir: str, out_dir: str |
 
 def approx_distinct_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how wide a range of offers each warehouse receives, per month and over the whole history."""
-    return sketches.distinct_offers(read_history(spark, data_dir))
+    return sketches.distinct_offers(parse_times(read_table(spark, data_dir, "delivery_history").drop("date_orders")))
 
 
 def frequent_lane_offers(spark: SparkSession, data_dir: str, *, share: float = 0.001) -> DataFrame:

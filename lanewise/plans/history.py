@@ -15,7 +15,7 @@ from lanewise.operators.chart import CHART_REPORT
 from lanewise.operators.prepare import as_text
 from lanewise.operators.ranges import RANGE_REPORT
 from lanewise.operators.retention import Extent, Slide, next_period
-from lanewise.periods import DAY, WEEK, Period, weekly
+from lanewise.periods import DAY, WEEK, Period, today_midnight, weekly
 from lanewise.plans.defaults import CHART_CONSUMERS, FEED_START, FIRST_RUN, LAST_RUN, RANGE_CONSUMERS, SNAPSHOT_DATE
 from lanewise.rules import SUPPLIER
 from lanewise.service import maintenance
@@ -24,7 +24,7 @@ from lanewise.session import literal_table
 from lanewise.sinks.targets import folder_targets, held_records
 from lanewise.sources.database import HistoryDatabase, embedded_database_url
 from lanewise.sources.feed import fetch_batch, read_feed
-from lanewise.sources.tables import read_history, read_table
+from lanewise.sources.tables import read_table
 from lanewise.storage.history import HistoryStore, receipt_month
 from lanewise.storage.scratch import workspace
 
@@ -39,17 +39,19 @@ def weekly_service_run(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    report_date: datetime = FIRST_RUN,
+    report_date: datetime | None = FIRST_RUN,
     range_targets: Sequence[str] = RANGE_CONSUMERS,
     chart_targets: Sequence[str] = CHART_CONSUMERS,
 ) -> DataFrame:
     """Make one run of the service with folders as consumers, and return every record that they received.
 
-    See :class:`~lanewise.service.weekly.Service` for web consumers and for running as of today.
+    A ``report_date`` of ``None`` is today's midnight. :class:`~lanewise.service.weekly.Service` and the command
+    ``lanewise service`` take web addresses for the feed and the consumers as well.
     """
-    out = workspace(spark, out_dir)
+    out, report_date = workspace(spark, out_dir), report_date or today_midnight()
     to_ranges, to_chart = folder_targets(out, range_targets), folder_targets(out, chart_targets)
-    service = Service(out, seed=read_history(spark, data_dir), range_targets=to_ranges, chart_targets=to_chart)
+    seed = read_table(spark, data_dir, "delivery_history")
+    service = Service(out, seed=seed, range_targets=to_ranges, chart_targets=to_chart)
     service.run(read_feed(spark, data_dir), report_date)
     ranges = held_records(to_ranges, range_edition(report_date), RANGE_REPORT).withColumnsRenamed(
         {"PlacementFromId": "origin", "PlacementToId": "destination"}
@@ -70,7 +72,7 @@ def weekly_run_ledger(
     step: timedelta = DAY,
 ) -> DataFrame:
     """Run the service week after week, and return the ledger of what each run fetched, removed and reported."""
-    service = Service(workspace(spark, out_dir), seed=read_history(spark, data_dir), step=step)
+    service = Service(workspace(spark, out_dir), seed=read_table(spark, data_dir, "delivery_history"), step=step)
     service.catch_up(read_feed(spark, data_dir), weekly(first_run, last_run))
     return service.ledger()
 
@@ -83,7 +85,7 @@ def new_data_gate(
     step: timedelta = DAY,
 ) -> DataFrame:
     """Tell, without changing anything, what a refresh on each date would ask for, find and cut."""
-    history, feed = Extent.of(read_history(spark, data_dir)), read_feed(spark, data_dir)
+    history, feed = Extent.of_text(read_table(spark, data_dir, "delivery_history")), read_feed(spark, data_dir)
 
     def preview(report_date: datetime) -> dict:
         period = next_period(history.last, report_date, step)
@@ -118,6 +120,20 @@ def history_refresh(
     return as_text(store.read())
 
 
+def overlapping_history_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    report_date: datetime = FIRST_RUN,
+    overlap: timedelta = 2 * WEEK,
+) -> DataFrame:
+    """Refresh without skipping deliveries, by asking again for the history's last days. New rows are ``added``."""
+    store = _seeded_store(spark, data_dir, out_dir)
+    refresh = maintenance.refresh_history(store, read_feed(spark, data_dir), report_date, step=-overlap)
+    return as_text(store.read(), (F.col("load_id") == refresh.label).alias("added"))
+
+
 def history_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -202,4 +218,4 @@ def history_database_replace(
 
 
 def _seeded_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> HistoryStore:
-    return HistoryStore(workspace(spark, out_dir) / "history", seed=read_history(spark, data_dir))
+    return HistoryStore(workspace(spark, out_dir) / "history", seed=read_table(spark, data_dir, "delivery_history"))

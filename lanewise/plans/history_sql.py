@@ -1,6 +1,6 @@
 """What the jobs of :mod:`lanewise.plans.history` return, in DuckDB SQL."""
 
-from lanewise.plans.shared_sql import DELIVERY, FEED, FIRST_REFRESH, HISTORY, chart, fetched, ranges, slid
+from lanewise.plans.shared_sql import DELIVERY, FEED, FIRST_REFRESH, HISTORY, chart, fetched, ranges, slid, timed
 
 _BOUND = "'%d.%m.%Y %H:%M:%S'"
 
@@ -69,6 +69,16 @@ HISTORY_REFRESH = f"{FIRST_REFRESH} SELECT {DELIVERY} FROM refreshed"
 
 HISTORY_DATABASE_REPLACE = HISTORY_REFRESH
 
+OVERLAPPING_HISTORY_REFRESH = f"""
+WITH history AS {HISTORY}, unknown AS (
+    SELECT {DELIVERY} FROM {FEED}
+    WHERE posted_at <= TIMESTAMP '2024-07-08' AND received <= TIMESTAMP '2024-07-08'
+        AND coalesce(received >= (SELECT max(received) FROM history) - INTERVAL 14 DAY, true)
+    EXCEPT ALL SELECT {DELIVERY} FROM history),
+batch AS {timed("unknown")}
+SELECT {DELIVERY}, added FROM {slid("history", "batch")}
+"""
+
 HISTORY_BACKFILL = f"""
 WITH history AS {HISTORY}, batch AS (
     SELECT * FROM {FEED}

@@ -29,7 +29,7 @@ from lanewise.sinks.publisher import Editions, PublicationError, Publisher
 from lanewise.sinks.quarantine import quarantining
 from lanewise.sinks.targets import OfflineTarget, folder_targets, held_records
 from lanewise.sources.feed import fetch_batch, read_feed
-from lanewise.sources.tables import read_history
+from lanewise.sources.tables import read_history, read_table
 from lanewise.storage.scratch import workspace
 from lanewise.storage.versioned import VersionedTable, save_table
 
@@ -117,10 +117,9 @@ def incremental_chart_update(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, report_date: datetime = FIRST_RUN
 ) -> DataFrame:
     """Carry the chart statistics through one refresh using only the rows that it adds and removes."""
-    history = read_history(spark, data_dir)
     summary = ChartSummary(workspace(spark, out_dir) / f"chart_summary-{stamp(report_date)}")
-    summary.start_from("whole-history", history)
-    extent = Extent.of(history)
+    summary.start_from("whole-history", read_history(spark, data_dir))
+    extent = Extent.of_text(read_table(spark, data_dir, "delivery_history"))
     batch = fetch_batch(read_feed(spark, data_dir), next_period(extent.last, report_date), posted_by=report_date)
     cutoff = Slide.plan(extent, batch).cutoff
     # Undated rows leave as well, but they were never in the summary.

@@ -22,10 +22,14 @@ from lanewise.storage.scratch import workspace
 _CSV_HEADER = {"is_from_supplier": "IsFromSupplier"}
 
 
-def lane_deciles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export every lane's lead-time deciles as CSV, to judge which percentiles make a fair promise."""
+def lane_deciles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, watched_only: bool = False
+) -> DataFrame:
+    """Export the lead-time deciles of all lanes, or the watched ones, to judge which of them make a fair promise."""
     out = workspace(spark, out_dir)
     with _exported_deliveries(data_dir, out) as deliveries:
+        if watched_only:
+            deliveries = lane_studies.on_lanes(deliveries, read_table(spark, data_dir, "watched_lanes"))
         profiles = lane_studies.decile_profiles(deliveries).withColumnsRenamed(_CSV_HEADER)
         write_csv(profiles, out / "lane_deciles")
     return read_csv(out / "lane_deciles", profiles.schema)

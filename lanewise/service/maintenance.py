@@ -71,12 +71,19 @@ def slide_history(store: HistoryStore, batch: DataFrame, label: str, period: Per
 
 
 def refresh_history(store: HistoryStore, feed: Feed, report_date: datetime, step: timedelta = DAY) -> Refresh:
-    """Fetch what was received and posted since the latest stored receipt, and slide. Applies once per report date."""
+    """Fetch what was received and posted since the latest stored receipt, and slide. Applies once per report date.
+
+    A negative ``step`` asks again for the end of the history, and adds what the history lacks of it. That brings
+    in the rows that were posted too late for the run before.
+    """
     label = _refresh_label(report_date)
     if done := Refresh.recorded(store, label):
         return done
     period = next_period(store.extent().last, report_date, step)
-    return slide_history(store, fetch_batch(feed, period, posted_by=report_date), label, period)
+    batch = fetch_batch(feed, period, posted_by=report_date)
+    if step < SECOND:
+        batch = checkpoint(surplus(batch, store.read(period))).rows
+    return slide_history(store, batch, label, period)
 
 
 def backfill_history(
@@ -124,17 +131,17 @@ def reload_period(store: HistoryStore, feed: Feed, period: Period) -> bool:
     return True
 
 
-def refresh_database(database: HistoryDatabase, feed: Feed, report_date: datetime, step: timedelta = DAY) -> None:
+def refresh_database(database: HistoryDatabase, feed: Feed, report_date: datetime) -> None:
     """:func:`refresh_history` for a history that is kept in a database table."""
     load_number = epoch_millis(report_date, "UTC")
     if database.load_number() == load_number:
         return
-    history = parse_times(database.read())
-    extent = Extent.of(history)
-    batch = fetch_batch(feed, next_period(extent.last, report_date, step), posted_by=report_date)
+    history = database.read()
+    extent = Extent.of_text(history)
+    batch = fetch_batch(feed, next_period(extent.last, report_date), posted_by=report_date)
     slide = Slide.plan(extent, batch)
     if slide.is_new_data:
-        database.replace(as_text(slide.apply(history, batch)), load_number)
+        database.replace(as_text(slide.apply(parse_times(history), batch)), load_number)
 
 
 def _refresh_label(report_date: datetime) -> str:

@@ -58,8 +58,8 @@ def chart_edition(report_date: datetime) -> str:
 class Service:
     """The delivery history and the two reports made from it, with all state under ``location``.
 
-    ``seed`` is the history to start from, as typed deliveries, until one is stored. ``zone`` is where report
-    dates are meant, and ``step`` the distance between the latest stored receipt and the next period.
+    ``seed`` is the history to start from, with times as text, until one is stored. ``zone`` is where report
+    dates are meant. For ``step`` see :func:`~lanewise.service.maintenance.refresh_history`.
     """
 
     def __init__(

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions import first_that_applies
+from lanewise.functions import computed_once, first_that_applies
 from lanewise.functions.deliveries import warehouse_number
-from lanewise.functions.text import csv_tokens, csv_value
+from lanewise.functions.text import csv_fields, is_csv_record
 from lanewise.operators.joins import lookup
 from lanewise.operators.percentiles import running_total
 from lanewise.operators.prepare import parse_times
@@ -41,7 +41,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
 
 def text_rows(lines: DataFrame) -> DataFrame:
     """The well-formed lines as ``line_id`` and the eleven delivery columns, all text. Empty fields are null."""
-    return _split(lines).where("_well_formed").select("line_id", *DELIVERY_COLUMNS)
+    return _split(_after_header(lines).where(_is_well_formed())).select("line_id", *DELIVERY_COLUMNS)
 
 
 def export_deliveries(lines: DataFrame) -> DataFrame:
@@ -51,13 +51,13 @@ def export_deliveries(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines after the header that :func:`text_rows` skips."""
-    return _split(lines).where(~F.col("_well_formed")).select(*lines.columns, F.lit("bad_shape").alias("reason"))
+    return _after_header(lines).where(~_is_well_formed()).withColumn("reason", F.lit("bad_shape"))
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Every line after the header with a ``status``: ``ok`` and typed columns, or a reason and the line's text."""
     status = first_that_applies(
-        bad_shape=~F.col("_well_formed"),
+        bad_shape=~_is_well_formed(),
         bad_time=F.coalesce(*UNPARSED_COLUMNS.values()).isNotNull(),
         bad_code=F.isnotnull("warehouse_id") & warehouse_number().isNull(),
         ok=F.col("is_from_supplier").isin(*map(str, DELIVERY_TYPES)),
@@ -65,7 +65,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
     accepted = F.col("status") == "ok"
     typed = {"warehouse_id": warehouse_number(), "is_from_supplier": F.col("is_from_supplier").try_cast("int")}
-    judged = parse_times(_split(lines)).withColumn("status", status)
+    judged = parse_times(_split(_after_header(lines))).withColumn("status", computed_once(status))
     return judged.select(
         "line_id",
         "status",
@@ -101,12 +101,14 @@ def with_inferred_types(rows: DataFrame) -> DataFrame:
     return rows.select(*[F.col(column).cast(types[position]) for position, column in enumerate(rows.columns, 1)])
 
 
+def _after_header(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line_no") > 1)
+
+
+def _is_well_formed() -> Column:
+    return is_csv_record("line", len(DELIVERY_COLUMNS))
+
+
 def _split(lines: DataFrame) -> DataFrame:
-    # As the output of a generator, the tokens are computed once per line and not once per column or filter.
-    tokens = F.col("_tokens")
-    tokenised = lines.where(F.col("line_no") > 1).withColumn("_tokens", F.explode(F.array(csv_tokens("line"))))
-    return tokenised.select(
-        *lines.columns,
-        F.array_size(tokens).eqNullSafe(len(DELIVERY_COLUMNS)).alias("_well_formed"),
-        *[csv_value(F.get(tokens, position)).alias(column) for position, column in enumerate(DELIVERY_COLUMNS)],
-    )
+    columns = [f"nullif(get(_fields, {position}), '') AS {name}" for position, name in enumerate(DELIVERY_COLUMNS)]
+    return lines.withColumn("_fields", computed_once(csv_fields("line"))).selectExpr(*lines.columns, *columns)

@@ -14,6 +14,8 @@ from lanewise.schemas import DELIVERY, DELIVERY_COLUMNS
 from lanewise.storage.location import Location
 from lanewise.storage.scratch import runs_in_one_process
 
+_WRITE_ATTEMPTS = 3
+
 
 def embedded_database_url(folder: Location) -> str:
     """The URL of a Derby database in a local folder. It runs inside this JVM, without a server or a port."""
@@ -34,7 +36,7 @@ class HistoryDatabase:
     that wrote the row, and ``load_number``, which tells the latest replacement and so keeps a job that is
     started again from applying it twice. A table without them is read over one connection, that one time.
 
-    Replacing is all or nothing where renaming a table is transactional, as in PostgreSQL, SQLite and Derby.
+    Replacing needs a database that drops and renames tables within a transaction, such as PostgreSQL or Derby.
     """
 
     def __init__(
@@ -76,26 +78,34 @@ class HistoryDatabase:
         """Fill a new table, check it, and only then put it in place of the old one.
 
         A task that is lost just after its commit is run again and writes its rows twice. The row count shows
-        that, and the old table then stays.
+        that, and the new table is then filled afresh.
         """
-        draft = f"{self._table}_{uuid.uuid4().hex[:12]}"
         rows = deliveries.coalesce(self._connections).select(
             *DELIVERY_COLUMNS,
             F.spark_partition_id().alias("shard"),
             F.lit(load_number).cast("long").alias("load_number"),
         )
-        rows.write.option("batchsize", 5_000).jdbc(self._url, draft, properties=self._properties)
         expected = deliveries.count()
+        for _ in range(_WRITE_ATTEMPTS):
+            draft = f"{self._table}_{uuid.uuid4().hex[:12]}"
+            rows.write.option("batchsize", 5_000).jdbc(self._url, draft, properties=self._properties)
+            if self._adopt(draft, expected):
+                return
+        raise RuntimeError(f"No write gave exactly {expected} rows; {self._table} is unchanged")
+
+    def _adopt(self, draft: str, expected: int) -> bool:
+        """Make the draft the table if it has the expected number of rows, or else discard it."""
+        rename = "RENAME TABLE {} TO {}" if self._url.startswith("jdbc:derby") else "ALTER TABLE {} RENAME TO {}"
         with self._connect() as connection:
+            if connection.getMetaData().dataDefinitionCausesTransactionCommit():
+                raise RuntimeError(f"This database cannot exchange {self._table} for {draft} in one step")
             statement = connection.createStatement()
-            written = self._count(statement, draft)
-            if written != expected:
-                raise RuntimeError(f"{draft} holds {written} rows instead of {expected}; {self._table} is unchanged")
-            if self._is_listed(connection):
+            complete = self._count(statement, draft) == expected
+            if complete and self._is_listed(connection):
                 statement.execute(f"DROP TABLE {self._table}")
-            rename = "RENAME TABLE {} TO {}" if self._url.startswith("jdbc:derby") else "ALTER TABLE {} RENAME TO {}"
-            statement.execute(rename.format(draft, self._table))
+            statement.execute(rename.format(draft, self._table) if complete else f"DROP TABLE {draft}")
             connection.commit()
+        return complete
 
     def _reader(self):
         # Databases compare text by rules of their own, padding spaces for one, so all filtering is left to Spark.

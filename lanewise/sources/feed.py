@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.endpoint import Endpoint
-from lanewise.functions import first_that_applies
+from lanewise.functions import computed_once, first_that_applies
 from lanewise.functions.deliveries import channel_of
 from lanewise.functions.text import json_records
 from lanewise.functions.times import day_of, format_period_bound, parse_period_bound, parse_time, seconds_between
@@ -64,7 +64,7 @@ class TableFeed:
     def answer(self, requests: DataFrame) -> DataFrame:
         """See :class:`Feed`. Periods are cut into weeks, so a record meets only the requests of its own week."""
         weeks = requests.withColumn("_week", F.explode(F.sequence(_week_number("start"), _week_number("end"))))
-        received = self._rows.withColumn("_received", F.explode(F.array(parse_time("date_receipt"))))
+        received = self._rows.withColumn("_received", computed_once(parse_time("date_receipt")))
         candidates = lookup(received.withColumn("_week", _week_number("_received")), weeks, ["delivery_type", "_week"])
         in_period = F.col("_received").between(F.col("start"), F.col("end"))
         return candidates.where(in_period).select("request_id", "delivery_type", *RECORD_COLUMNS)

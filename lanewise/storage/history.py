@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.times import month_name
+from lanewise.operators.prepare import parse_times
 from lanewise.operators.retention import Extent
 from lanewise.operators.screening import faulty_arrivals
 from lanewise.periods import Period
-from lanewise.schemas import TYPED_DELIVERY, TYPED_DELIVERY_COLUMNS
-from lanewise.session import run_together
+from lanewise.schemas import DELIVERY, TYPED_DELIVERY, TYPED_DELIVERY_COLUMNS
+from lanewise.session import literal_table, run_together
 from lanewise.storage.location import Location
 from lanewise.storage.versioned import Version, VersionedTable
 
@@ -31,7 +32,7 @@ class HistoryStore:
     folders it leaves alone and which it drops whole, and rewrites only those that its period cuts through. A
     weekly slide writes one week and part of one month, however long the history is.
 
-    ``seed`` is a history from elsewhere, as typed deliveries. It stands for the content until the first
+    ``seed`` is a history from elsewhere, with times as text. It stands for the content until the first
     revision copies it in. Every row carries the label of the revision that added it in ``load_id``, and faulty
     rows are copied to ``quarantine`` once, as they come in.
     """
@@ -40,7 +41,7 @@ class HistoryStore:
         self.spark = location.spark
         self.quarantine = VersionedTable(location / "quarantine", f"{TYPED_DELIVERY}, load_id string, reason string")
         self._table = VersionedTable(location / "deliveries", f"{TYPED_DELIVERY}, load_id string")
-        self._seed = self._table.read([]) if seed is None else _loaded_by(seed, SEED_LOAD)
+        self._seed_text = literal_table(self.spark, DELIVERY) if seed is None else seed
 
     def exists(self) -> bool:
         """Whether a complete version has been stored."""
@@ -108,7 +109,11 @@ class HistoryStore:
 
     @cached_property
     def _seed_extent(self) -> Extent:
-        return Extent.of(self._seed)
+        return Extent.of_text(self._seed_text)
+
+    @cached_property
+    def _seed(self) -> DataFrame:
+        return _loaded_by(parse_times(self._seed_text), SEED_LOAD)
 
     def _version(self, label: str | None) -> Version | None:
         version = self._table.version(label)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators.prepare import as_text, parse_times, tag_channel, usable_deliveries, with_published_names
 from lanewise.operators.ranges import Promises, recent_period, recent_ranges
-from lanewise.periods import Period, today_midnight
+from lanewise.periods import Period
 from lanewise.plans.defaults import CHART_CONSUMERS, RANGE_CONSUMERS, SNAPSHOT_DATE
 from lanewise.service.weekly import Service
 from lanewise.sinks.targets import folder_targets
@@ -36,18 +36,18 @@ def stream_history_refresh(
 ) -> DataFrame:
     """Slide the history and publish both reports for every finished week of postings, and return the history.
 
-    Postings are taken to be complete up to ``landed_until``, by default today's midnight.
+    What has landed is taken to end with a whole week. If it may not, say in ``landed_until`` how far it is complete.
     """
     out = workspace(spark, out_dir)
     service = Service(
         out,
-        seed=read_history(spark, data_dir),
+        seed=read_table(spark, data_dir, "delivery_history"),
         range_targets=folder_targets(out, RANGE_CONSUMERS),
         chart_targets=folder_targets(out, CHART_CONSUMERS),
     )
     weeks = WeeklyBatches(service, posted_from)
     drain(stream_table(spark, data_dir, "feed_deliveries", files_per_batch), weeks, out)
-    weeks.seal_weeks_ended_by(landed_until or today_midnight())
+    weeks.seal_weeks_ended_by(landed_until or datetime.max)
     return as_text(service.history.read())
 
 

@@ -9,7 +9,7 @@ from lanewise.operators.prepare import tag_channel
 from lanewise.periods import Period
 from lanewise.schemas import LANE_CHANNEL, LANE_CHANNEL_FIELDS
 from lanewise.storage.location import Location
-from lanewise.storage.scratch import checkpoint
+from lanewise.storage.scratch import Checkpoint, checkpoint
 from lanewise.storage.versioned import KeyedTable, VersionedTable
 
 # Receipts do not name their order line. These columns have to agree, the order time as it was written.
@@ -40,21 +40,27 @@ class OrderMatching:
         self._receipts = VersionedTable(location / "receipt_totals", f"{_MATCH_FIELDS}, {_TOTALS}")
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        """Take in a batch of :func:`orders_and_receipts`, and restate the lines whose match key occurs in it."""
-        if self.table.has(label):
-            return
+        """Take in a batch of :func:`orders_and_receipts`.
+
+        The status is written first. So whenever it is computed, the other two tables do not hold the batch yet.
+        """
         is_line = F.isnotnull("order_line_id")
-        self._lines.append(batch.where(is_line).drop("first_receipt"), label, compact=lambda lines: lines)
-        receipts = batch.where(~is_line).withColumn("receipts", F.lit(1))
-        self._receipts.append(_totalled(receipts), label, compact=_totalled)
-
-        touched = checkpoint(batch.select(*_MATCH).distinct())
-        totals = _totalled(lookup(self._receipts.read(), touched, _MATCH, "left_semi"))
-        unmatchable = batch.where(is_line & F.concat(*_MATCH).isNull()).drop("first_receipt")
-        lines = lookup(self._lines.read(), touched, _MATCH, "left_semi").unionByName(unmatchable)
+        lines = batch.where(is_line).drop("first_receipt")
+        receipts = checkpoint(_totalled(batch.where(~is_line).withColumn("receipts", F.lit(1))))
+        if not self.table.has(label):
+            self.table.upsert(self._changed_statuses(lines, receipts), label)
+        self._lines.append(lines, label, compact=lambda stored: stored)
+        self._receipts.append(receipts.rows, label, compact=_totalled)
+
+    def _changed_statuses(self, lines: DataFrame, receipts: Checkpoint) -> DataFrame:
+        """The status of the new lines, and of the stored ones that the new receipts match."""
+        totals = receipts
+        if self._receipts.version():
+            touched = lines.select(*_MATCH).union(receipts.rows.select(*_MATCH)).distinct()
+            totals = _totalled(lookup(self._receipts.read(), touched, _MATCH, "left_semi").unionByName(receipts.rows))
+            lines = lines.unionByName(lookup(self._lines.read(), receipts, _MATCH, "left_semi"))
         status = lookup(lines, totals, _MATCH, "left").fillna({"receipts": 0})
-        lead = whole_days_between(parse_time("date_orders"), "first_receipt")
-        self.table.upsert(status.withColumn("lead", lead), label)
+        return status.withColumn("lead", whole_days_between(parse_time("date_orders"), "first_receipt"))
 
 
 def _totalled(receipts: DataFrame) -> DataFrame:

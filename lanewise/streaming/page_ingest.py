@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+from lanewise.operators.joins import lookup
 from lanewise.session import run_together
 from lanewise.sources import responses
 from lanewise.storage.location import Location
 from lanewise.storage.scratch import checkpoint
 from lanewise.storage.versioned import VersionedTable
 
+_PAGE = ["response_id"]
+
 
 class PageIngest:
     """Stores the records of every page exactly once, however often and however late the page comes again.
@@ -26,9 +29,11 @@ class PageIngest:
         """Take in a batch of responses."""
         if self.statuses.has(label):
             return
-        known = self.statuses.read().select("response_id")
-        unseen = responses.distinct_pages(batch).join(known, "response_id", "left_anti")
-        pages = checkpoint(responses.read_pages(unseen, self._requests)).rows
+        if self.statuses.version():
+            arrived = batch.select(*_PAGE).distinct()
+            known = lookup(self.statuses.read().select(*_PAGE), arrived, _PAGE, "left_semi")
+            batch = lookup(batch, known, _PAGE, "left_anti")
+        pages = checkpoint(responses.read_pages(responses.distinct_pages(batch), self._requests)).rows
         run_together(
             batch.sparkSession,
             lambda: self.records.append(responses.page_records(pages), label),

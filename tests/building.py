@@ -69,9 +69,14 @@ def as_tuples(rows):
     return [tuple(row[column] for column in DELIVERY_COLUMNS) for row in rows]
 
 
+def text(spark, rows):
+    """History rows as a DataFrame."""
+    return literal_table(spark, DELIVERY, rows)
+
+
 def typed(spark, rows):
     """History rows as typed deliveries."""
-    return parse_times(literal_table(spark, DELIVERY, rows))
+    return parse_times(text(spark, rows))
 
 
 def usable(spark, rows):

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lanewise.plans import history as jobs
@@ -38,6 +39,20 @@ def test_old_table_stays_until_the_new_one_is_complete(database):
     assert_same_rows(database.read(), as_tuples(ROWS))
 
 
+def test_rows_written_twice_by_a_repeated_task_do_not_get_in(database, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice_once(writer, url, table, **options):
+        monkeypatch.setattr(DataFrameWriter, "jdbc", write)
+        for _ in range(2):
+            write(writer, url, table, mode="append", **options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_once)
+    database.replace(database.read(), load_number=2)
+    assert database.load_number() == 2
+    assert_same_rows(database.read(), as_tuples(ROWS))
+
+
 def test_empty_batch_leaves_the_table_alone(spark, database):
     refresh_database(database, TableFeed(literal_table(spark, TABLES["feed_deliveries"])), datetime(2024, 7, 8))
     assert database.load_number() == 1

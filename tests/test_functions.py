@@ -4,6 +4,7 @@ import csv
 import json
 import random
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,21 +63,20 @@ def test_warehouse_codes_are_plain_digits(spark):
     assert set(applied(spark, deliveries.warehouse_number, others)) == {None}
 
 
-def csv_fields(line):
-    return F.transform(text.csv_tokens(line), text.csv_value)
-
-
 def test_csv_lines_are_read_as_python_writes_them(spark):
     chance = random.Random(0)
     records = [["".join(chance.choices('a", \\я😀', k=chance.randrange(5))) for _ in range(4)] for _ in range(2_000)]
-    records += [AWKWARD_TEXT, ['"' * 50_000, "," * 50_000]]
+    records += [AWKWARD_TEXT[:4], AWKWARD_TEXT[4:], ['"' * 50_000, "," * 50_000, "", ""]]
     lines = [csv_line(record, chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])) for record in records]
-    assert applied(spark, csv_fields, lines) == [[field or None for field in record] for record in records]
+    assert applied(spark, text.csv_fields, lines) == records
+    for fields in (3, 4, 5):
+        assert set(applied(spark, partial(text.is_csv_record, fields=fields), lines)) == {fields == 4}
 
 
 def test_badly_quoted_csv_lines_are_refused(spark):
     # Damaged on purpose.
-    assert set(applied(spark, csv_fields, [None, '"open,b', 'a"b,c', '"a"b,c', 'a, "b"'])) == {None}
+    lines = [None, '"open,b', 'a"b,c', '"a"b,c', 'a, "b"']
+    assert set(applied(spark, partial(text.is_csv_record, fields=2), lines)) == {False}
 
 
 def test_pages_are_sound_exactly_when_python_finds_an_array_of_objects(spark):

@@ -17,7 +17,7 @@ from lanewise.service.weekly import Service, chart_edition
 from lanewise.session import literal_table
 from lanewise.sources.feed import FeedError, TableFeed
 from lanewise.storage.history import HistoryStore
-from tests.building import as_tuples, delivery, posted, typed, write_tables
+from tests.building import as_tuples, delivery, posted, text, typed, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 HISTORY = [
@@ -41,7 +41,7 @@ def assert_holds(store, rows):
 
 @pytest.fixture(params=["from a seed", "already stored"])
 def store(request, spark, out):
-    store = HistoryStore(out, typed(spark, HISTORY + UNDATED))
+    store = HistoryStore(out, text(spark, HISTORY + UNDATED))
     if request.param == "already stored":
         store.revise("import")
     return store
@@ -67,14 +67,14 @@ def test_empty_batch_keeps_even_undated_rows(spark, store):
 
 
 def test_batch_replaces_a_history_without_readable_receipts(spark, out):
-    store = HistoryStore(out, typed(spark, UNDATED))
+    store = HistoryStore(out, text(spark, UNDATED))
     assert maintenance.refresh_history(store, feed_of(spark, *HISTORY), REPORT_DATE).period_start is None
     assert_holds(store, HISTORY)
 
 
 def test_filler_dates_at_the_ends_of_the_calendar(spark, out):
     fillers = [delivery("0001-01-01T00:00:00", date_orders=None), delivery("9999-12-31T23:59:59")]
-    store = HistoryStore(out, typed(spark, fillers))
+    store = HistoryStore(out, text(spark, fillers))
     store.revise("import")
     assert maintenance.refresh_history(store, feed_of(spark, *HISTORY), REPORT_DATE).added_rows == 0
     assert_holds(store, fillers)
@@ -82,7 +82,7 @@ def test_filler_dates_at_the_ends_of_the_calendar(spark, out):
 
 def test_step_of_one_second_closes_the_gap(spark, out):
     feed = feed_of(spark, delivery("2021-01-10T12:00:01"))
-    store = HistoryStore(out, typed(spark, HISTORY))
+    store = HistoryStore(out, text(spark, HISTORY))
     assert maintenance.refresh_history(store, feed, REPORT_DATE).added_rows == 0
     assert maintenance.refresh_history(store, feed, REPORT_DATE, step=SECOND).added_rows == 1
 
@@ -117,7 +117,7 @@ def test_reload_takes_over_cancellations_but_not_silence(spark, store):
 
 def test_slide_rewrites_only_the_month_of_the_cutoff(spark, out):
     year = [delivery(f"2020-{month:02}-{day:02}T00:00:00") for month in range(1, 13) for day in (25, 5)]
-    store = HistoryStore(out, typed(spark, year))
+    store = HistoryStore(out, text(spark, year))
     store.revise("import")
     before = set(store.read().inputFiles())
     maintenance.slide_history(store, typed(spark, [delivery("2021-02-05T00:00:00")]), "batch")
@@ -176,7 +176,7 @@ def test_chart_follows_slides_and_the_repairs_between_them(spark, out):
     news = [delivery("2021-01-20T00:00:00", 5), delivery("2021-02-25T00:00:00", 6, "S9")]
     corrected, late = delivery("2020-06-15T00:00:00", 40, "S0"), delivery("2020-09-01T00:00:00", 50)
     feed = feed_of(spark, *news, corrected, late)
-    service = Service(out, seed=typed(spark, year))
+    service = Service(out, seed=text(spark, year))
     service.run(feed, datetime(2021, 2, 1))
     maintenance.reload_period(service.history, feed, Period(datetime(2020, 5, 1), datetime(2020, 7, 1)))
     maintenance.merge_late_rows(service.history, feed, Period.before(datetime(2021, 1, 1)))
