@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.functions.times import day_of, days_between, time_literal
+from lanewise.functions.times import day_of, days_between, time_literal, whole_days_between
 from lanewise.models.additive import AdditiveModel, Factor
 from lanewise.operators.joins import lookup
 from lanewise.operators.percentiles import (
@@ -135,17 +135,30 @@ class RangeModel:
         banded = lookup(self._located(orders), bands, _CHANNEL, "left")
         return banded.select(*orders.columns, in_days("days_from"), in_days("days_to"))
 
-    def chance_of_exceeding(self, orders: DataFrame, limit: str, name: str) -> DataFrame:
-        """Add, as column ``name``, the chance that the lead time is more than the days in column ``limit``."""
-        # Lead times are whole days, so the line lies midway between the last one in time and the first one late.
-        needed = _in_steps(F.log(F.floor(limit) + 0.5) - F.col("level"))
+    def chances_of_exceeding(self, orders: DataFrame, **limits: Column) -> DataFrame:
+        """Add one column per keyword: the chance that the lead time is more than so many days."""
         count = F.col("deliveries")
         from_here_on = 1 - (running_total(count, _CHANNEL, "step") - count) / key_total(count, _CHANNEL)
         previous = F.lag("step", default=-_LAST_STEP - 1).over(Window.partitionBy(*_CHANNEL).orderBy("step"))
-        tails = self.errors.select(*_CHANNEL, from_here_on.alias(name), F.sequence(previous + 1, "step").alias("steps"))
-        every_step = tails.select(*_CHANNEL, F.explode("steps").alias("step"), name)
-        chances = lookup(self._located(orders).withColumn("step", needed), every_step, [*_CHANNEL, "step"], "left")
-        return chances.select(*orders.columns, F.coalesce(name, F.lit(0.0)).alias(name))
+        tails = self.errors.withColumns({"chance": from_here_on, "steps": F.sequence(previous + 1, "step")})
+        every_step = checkpoint(tails.select(*_CHANNEL, F.explode("steps").alias("step"), "chance"))
+
+        rows = self._located(orders)
+        for name, limit in limits.items():
+            # Lead times are whole days, so the line lies midway between the last one within and the first beyond.
+            needed = _in_steps(F.log(F.floor(limit) + 0.5) - F.col("level"))
+            chance = F.when(limit < 1, 1.0).when(limit >= 1, F.coalesce("chance", F.lit(0.0)))
+            found = lookup(rows.withColumn("step", needed), every_step, [*_CHANNEL, "step"], "left")
+            rows = found.withColumn(name, chance).drop("step", "chance")
+        return rows.select(*orders.columns, *limits)
+
+    def risk_while_open(self, orders: DataFrame, as_of: datetime) -> DataFrame:
+        """Add ``age_days`` and the ``risk`` of exceeding ``days_to``, given that a line is still open at ``as_of``."""
+        aged = orders.withColumn("age_days", whole_days_between("date_orders", time_literal(as_of)))
+        chances = self.chances_of_exceeding(aged, _late=F.col("days_to"), _open=F.col("age_days") - 1)
+        late, still_open = F.col("_late"), F.col("_open")
+        risk = F.when(late >= still_open, 1.0).otherwise(F.try_divide(late, still_open))
+        return chances.select(*aged.columns, risk.alias("risk"))
 
     def _located(self, orders: DataFrame) -> DataFrame:
         return self.spread.apply(self.level.apply(orders.select("*", _order_weekday()), "level"), "spread")
@@ -175,7 +188,7 @@ class LatenessModel:
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add ``days_to`` and the ``risk`` of exceeding it. Rows on lanes unknown in training are left out."""
-        return self.ranges.chance_of_exceeding(lookup(orders, self.upper_bounds, LANE_CHANNEL), "days_to", "risk")
+        return self.ranges.chances_of_exceeding(lookup(orders, self.upper_bounds, LANE_CHANNEL), risk=F.col("days_to"))
 
 
 def _order_weekday() -> Column:

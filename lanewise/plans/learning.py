@@ -1,7 +1,7 @@
 """Jobs that fit models to the history.
 
-Predictive jobs save their model in ``out_dir``, predict with the reloaded one on rows that it has not seen, and
-store and log its ``scores``.
+Predictive jobs save their model in ``out_dir``, and predict with the reloaded one on rows that it has not seen.
+Where the outcomes are known, they also store and log its ``scores``.
 """
 
 import logging
@@ -17,10 +17,11 @@ from lanewise.models.forecast import LatenessModel, LeadTimeModel, RangeModel, t
 from lanewise.models.level_shifts import level_shifts, order_day_histogram, ranges_since_last_shift
 from lanewise.models.new_lanes import NewLaneModel, supplier_lane_medians
 from lanewise.models.service_classes import service_classes
+from lanewise.operators.ranges import Promises
 from lanewise.periods import Period
-from lanewise.plans.defaults import TRAINING_END
+from lanewise.plans.defaults import SNAPSHOT_DATE, TRAINING_END
 from lanewise.schemas import LANE, LANE_CHANNEL
-from lanewise.sources.tables import read_usable
+from lanewise.sources.tables import read_open_orders, read_ranges, read_usable
 from lanewise.storage.location import Location
 from lanewise.storage.scratch import checkpoint, workspace
 from lanewise.storage.versioned import load_tables, save_table, save_tables
@@ -68,6 +69,19 @@ def late_delivery_classifier(
     return predictions
 
 
+def open_order_risks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, report_date: datetime = SNAPSHOT_DATE
+) -> DataFrame:
+    """Score every open order line by the risk that it breaks its promise, to chase it before it is overdue.
+
+    The risk allows for how long the line has waited already. It is null without a promise or an order time.
+    """
+    training = training_rows(read_usable(spark, data_dir), report_date)
+    model = _saved_and_reloaded(RangeModel.fit(training), workspace(spark, out_dir))
+    promised = Promises(read_ranges(spark, data_dir, report_date)).attach(read_open_orders(spark, data_dir))
+    return model.risk_while_open(promised, report_date).select("order_line_id", "basis", "days_to", "age_days", "risk")
+
+
 def unseen_lane_estimates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate every supplier lane as if it were new, which shows how good estimates for new ones will be."""
     out = workspace(spark, out_dir)

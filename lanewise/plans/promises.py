@@ -9,14 +9,14 @@ from lanewise.operators import backlog, lanes, ranges, timelines
 from lanewise.operators.prepare import with_published_names
 from lanewise.plans.defaults import FIRST_FULL_LOOKBACK, LAST_MONTH, SNAPSHOT_DATE
 from lanewise.rules import LOOKBACK_DAYS
-from lanewise.sources.tables import read_history, read_open_orders, read_usable
+from lanewise.sources.tables import read_open_orders, read_ranges, read_usable
 from lanewise.storage.scratch import workspace
 from lanewise.storage.versioned import save_table
 
 
 def open_order_promises(spark: SparkSession, data_dir: str, *, report_date: datetime = SNAPSHOT_DATE) -> DataFrame:
     """Give every open order line its promised range and due date, and flag the overdue ones for chasing."""
-    promises = ranges.Promises(_current_ranges(spark, data_dir, report_date))
+    promises = ranges.Promises(read_ranges(spark, data_dir, report_date))
     return ranges.order_promises(read_open_orders(spark, data_dir), promises, report_date)
 
 
@@ -24,7 +24,7 @@ def fastest_sources(
     spark: SparkSession, data_dir: str, *, report_date: datetime = SNAPSHOT_DATE, top: int = 3
 ) -> DataFrame:
     """Rank the quickest suppliers and warehouses for each offer at each destination, for urgent orders."""
-    return with_published_names(ranges.fastest_sources(_current_ranges(spark, data_dir, report_date), top))
+    return with_published_names(ranges.fastest_sources(read_ranges(spark, data_dir, report_date), top))
 
 
 def lapsed_offers(spark: SparkSession, data_dir: str, *, report_date: datetime = SNAPSHOT_DATE) -> DataFrame:
@@ -84,7 +84,3 @@ def expected_arrivals(
     """Forecast how many open lines each warehouse will receive on each coming day, for planning its staff."""
     orders = read_open_orders(spark, data_dir)
     return backlog.expected_arrivals(read_usable(spark, data_dir), orders, report_date, horizon_days)
-
-
-def _current_ranges(spark: SparkSession, data_dir: str, report_date: datetime) -> DataFrame:
-    return ranges.recent_ranges(read_history(spark, data_dir, ranges.recent_period(report_date)), report_date)

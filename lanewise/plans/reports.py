@@ -29,7 +29,7 @@ from lanewise.sinks.publisher import Editions, PublicationError, Publisher
 from lanewise.sinks.quarantine import quarantining
 from lanewise.sinks.targets import OfflineTarget, folder_targets, held_records
 from lanewise.sources.feed import fetch_batch, read_feed
-from lanewise.sources.tables import read_history, read_table
+from lanewise.sources.tables import read_history, read_ranges, read_table
 from lanewise.storage.scratch import workspace
 from lanewise.storage.versioned import VersionedTable, save_table
 
@@ -144,7 +144,7 @@ def publish_with_resume(
     lack. A ``document_size`` of ``None`` sends the report as one document.
     """
     out, edition = workspace(spark, out_dir), range_edition(report_date)
-    report = range_report(read_history(spark, data_dir, recent_period(report_date)), report_date)
+    report = prepare.with_published_names(read_ranges(spark, data_dir, report_date))
     folders = folder_targets(out, targets)
     during_outage = [OfflineTarget(folder.name) if folder.name in offline_at_first else folder for folder in folders]
     editions = Editions(out / "ranges", RANGE_REPORT, document_size)

@@ -1,8 +1,11 @@
 """The Parquet tables of a data folder, read with their declared schemas."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators.prepare import parse_times, usable_deliveries
+from lanewise.operators.ranges import recent_period, recent_ranges
 from lanewise.periods import Period
 from lanewise.schemas import TABLES
 
@@ -34,6 +37,11 @@ def read_usable(spark: SparkSession, data_dir: str, received: Period | None = No
     return usable_deliveries(read_history(spark, data_dir, received))
 
 
+def read_ranges(spark: SparkSession, data_dir: str, report_date: datetime) -> DataFrame:
+    """The ranges that ``delivery_history`` gives for a report date, reading only the look-back."""
+    return recent_ranges(read_history(spark, data_dir, recent_period(report_date)), report_date)
+
+
 def read_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """``open_orders`` with the order time parsed."""
     return parse_times(read_table(spark, data_dir, "open_orders"))

@@ -9,12 +9,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators.prepare import as_text, parse_times, tag_channel, usable_deliveries, with_published_names
-from lanewise.operators.ranges import Promises, recent_period, recent_ranges
+from lanewise.operators.ranges import Promises
 from lanewise.periods import Period
 from lanewise.plans.defaults import CHART_CONSUMERS, RANGE_CONSUMERS, SNAPSHOT_DATE
 from lanewise.service.weekly import Service
 from lanewise.sinks.targets import folder_targets
-from lanewise.sources.tables import read_history, read_table, stream_table
+from lanewise.sources.tables import read_ranges, read_table, stream_table
 from lanewise.storage.scratch import workspace
 from lanewise.streaming.lane_monitors import LaneWindows, SmoothedLeadTimes, weekly_windows
 from lanewise.streaming.live_ranges import LateAlerts, LiveRanges
@@ -81,8 +81,7 @@ def stream_late_delivery_alerts(
 ) -> DataFrame:
     """Raise an alert for every receipt since ``report_date`` that took longer than that date's report promised."""
     out = workspace(spark, out_dir)
-    promises = Promises(recent_ranges(read_history(spark, data_dir, recent_period(report_date)), report_date))
-    alerts = LateAlerts(out, promises, report_date)
+    alerts = LateAlerts(out, Promises(read_ranges(spark, data_dir, report_date)), report_date)
     drain(stream_table(spark, data_dir, "feed_deliveries", files_per_batch), alerts, out)
     return alerts.table.read()
 
@@ -129,7 +128,8 @@ def stream_order_matching(
     out = workspace(spark, out_dir)
     orders, feed = (stream_table(spark, data_dir, name, files_per_batch) for name in ("open_orders", "feed_deliveries"))
     matching = OrderMatching(out)
-    drain(orders_and_receipts(orders, feed, Period(start=received_from)), matching, out)
+    both = orders_and_receipts(parse_times(orders), parse_times(tag_channel(feed)), Period(start=received_from))
+    drain(both, matching, out)
     return matching.table.read()
 
 

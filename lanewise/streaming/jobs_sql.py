@@ -66,11 +66,11 @@ GROUP BY ALL
 
 STREAM_ORDER_MATCHING = f"""
 SELECT order_line_id, count(received) AS receipts, min(received) AS first_receipt,
-    {whole_days(time("date_orders"), "min(received)")} AS lead
-FROM open_orders
+    {whole_days("ordered", "min(received)")} AS lead
+FROM (SELECT *, {time("date_orders")} AS ordered FROM open_orders)
 LEFT JOIN (SELECT * FROM {FEED} WHERE received >= TIMESTAMP '2024-07-01')
-    USING (date_orders, {LANE}, item_guid, item_charac_guid)
-GROUP BY order_line_id, date_orders
+    USING (ordered, {LANE}, item_guid, item_charac_guid)
+GROUP BY order_line_id, ordered
 """
 
 STREAM_RECEIVING_SESSIONS = f"""

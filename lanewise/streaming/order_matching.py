@@ -3,24 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.times import parse_time, whole_days_between
+from lanewise.functions.times import whole_days_between
 from lanewise.operators.joins import lookup
-from lanewise.operators.prepare import tag_channel
 from lanewise.periods import Period
 from lanewise.schemas import LANE_CHANNEL, LANE_CHANNEL_FIELDS
 from lanewise.storage.location import Location
 from lanewise.storage.scratch import Checkpoint, checkpoint
 from lanewise.storage.versioned import KeyedTable, VersionedTable
 
-# Receipts do not name their order line. These columns have to agree, the order time as it was written.
+# Receipts do not name their order line. These columns have to be known and to agree.
 _MATCH = [*LANE_CHANNEL, "item_guid", "item_charac_guid", "date_orders"]
-_MATCH_FIELDS = f"{LANE_CHANNEL_FIELDS}, item_guid string, item_charac_guid string, date_orders string"
+_MATCH_FIELDS = f"{LANE_CHANNEL_FIELDS}, item_guid string, item_charac_guid string, date_orders timestamp_ntz"
 _TOTALS = "receipts bigint, first_receipt timestamp_ntz"
 
 
-def orders_and_receipts(orders: DataFrame, feed: DataFrame, received: Period) -> DataFrame:
-    """Both streams as one, in which a row has either an ``order_line_id`` or a ``first_receipt``."""
-    receipts = tag_channel(feed).select(*_MATCH, parse_time("date_receipt").alias("first_receipt"))
+def orders_and_receipts(orders: DataFrame, deliveries: DataFrame, received: Period) -> DataFrame:
+    """Both typed streams as one, in which a row has either an ``order_line_id`` or a ``first_receipt``."""
+    receipts = deliveries.select(*_MATCH, F.col("date_receipt").alias("first_receipt"))
     matchable = receipts.where(received.holds("first_receipt")).dropna(subset=_MATCH)
     return orders.select(*_MATCH, "order_line_id").unionByName(matchable, allowMissingColumns=True)
 
@@ -60,7 +59,7 @@ class OrderMatching:
             totals = _totalled(lookup(self._receipts.read(), touched, _MATCH, "left_semi").unionByName(receipts.rows))
             lines = lines.unionByName(lookup(self._lines.read(), receipts, _MATCH, "left_semi"))
         status = lookup(lines, totals, _MATCH, "left").fillna({"receipts": 0})
-        return status.withColumn("lead", whole_days_between(parse_time("date_orders"), "first_receipt"))
+        return status.withColumn("lead", whole_days_between("date_orders", "first_receipt"))
 
 
 def _totalled(receipts: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import io
 import json
 import random
 import uuid
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -39,6 +40,19 @@ MALFORMED_TIMES = [
 AWKWARD_TEXT = ["", " padded ", 'say "hi", twice', '"', "back\\slash\\", "склад 😀", "a/b=c%20", "long " * 3000]
 
 
+@contextmanager
+def session_settings(spark, settings):
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def delivery(received="2024-06-20T12:00:00", lead=3, origin="S1", destination="W1", item="A", channel=1, **others):
     """One history row, ordered ``lead`` days before it was received unless ``date_orders`` says otherwise."""
     if "date_orders" not in others:

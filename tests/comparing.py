@@ -30,8 +30,7 @@ def duck(data_dir):
 
 def rows_of(table):
     """The rows of a DataFrame or an Arrow table as tuples."""
-    table = table if isinstance(table, pa.Table) else table.toArrow()
-    return list(zip(*[column.to_pylist() for column in table.columns]))
+    return list(zip(*[column.to_pylist() for column in _as_arrow(table).columns]))
 
 
 def assert_same_rows(actual, expected):
@@ -48,11 +47,15 @@ def assert_matches_sql(result, name, data_dir):
     """A job's result has the columns, types and rows of the job's DuckDB statement."""
     with duck(data_dir) as connection:
         expected = connection.sql(sql_of(name)).to_arrow_table()
-    actual = result.toArrow()
+    actual = _as_arrow(result)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual, expected)
 
 
+def _as_arrow(table):
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
 def _same(found, wanted):
     if isinstance(found, float) and isinstance(wanted, float | int):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -2,13 +2,14 @@
 
 import os
 import threading
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from lanewise.session import build_session
 from lanewise.storage.location import Location
-from tests.building import awkward_tables, write_tables
+from tests.building import awkward_tables, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,21 +40,16 @@ def out(spark, tmp_path):
 @pytest.fixture
 def configure(spark):
     """Change session settings until the end of the test."""
-    before = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
 def despite_stops(monkeypatch):
-    """Run a job again and again, stopping it after a few commits each time, until it gets to its end."""
+    """Run a job again and again, stopping it after a few commits each time, until it gets to its end.
+
+    With one commit per attempt the job is stopped right after each commit; otherwise just before the next.
+    """
     add_file = Location.add_file
 
     def run(job, commits_per_attempt=1):

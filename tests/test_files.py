@@ -24,7 +24,8 @@ def csv_records(folder):
 
 def test_any_text_survives_csv(spark, out):
     chance = random.Random(0)
-    texts = ["".join(chance.choices('a", \\#я\t', k=chance.randrange(1, 5))) for _ in range(500)] + AWKWARD_TEXT[1:]
+    alphabet = 'a", \\#я\t\r\n\0\ufeff'
+    texts = ["".join(chance.choices(alphabet, k=chance.randrange(1, 5))) for _ in range(500)] + AWKWARD_TEXT[1:]
     records = [{"first": text, "second": chance.choice([None, *texts])} for text in texts]
     rows = literal_table(spark, "first string, second string", records)
     files.write_csv(rows, out)

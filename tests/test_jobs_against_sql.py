@@ -1,35 +1,60 @@
 """Every job with one right answer gives the rows of the DuckDB statement beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lanewise.catalog import JOBS
 from lanewise.schemas import TABLES
-from tests.building import write_tables
+from tests.building import session_settings, write_tables
 from tests.comparing import assert_matches_sql, sql_of
 
 EXACT_JOBS = [name for name in JOBS if sql_of(name)]
 
 
+def run_selected_jobs(request, spark, data_dir):
+    """Run the jobs of all selected tests that use a fixture. Each is too small to keep Spark busy alone."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample_dir):
+    return run_selected_jobs(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward_dir):
+    settings = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        return run_selected_jobs(request, spark, awkward_dir)
+
+
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
 
 
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    return run_selected_jobs(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), name, sample_dir)
+def test_on_sample_tables(sample_runs, sample_dir, name):
+    assert_matches_sql(sample_runs[name].result(), name, sample_dir)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_rows_in_another_zone_without_broadcasts(spark, awkward_dir, configure, name):
-    configure({"spark.sql.session.timeZone": "America/New_York", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir)
+def test_on_awkward_rows_in_another_zone_without_broadcasts(awkward_runs, awkward_dir, name):
+    assert_matches_sql(awkward_runs[name].result(), name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+def test_on_empty_tables(empty_runs, empty_dir, name):
+    result = empty_runs[name].result()
     if sql_of(name):
         assert_matches_sql(result, name, empty_dir)
     else:
-        assert result.isEmpty()
+        assert result.num_rows == 0

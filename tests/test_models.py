@@ -16,6 +16,7 @@ from lanewise.plans.shared_sql import DAYS_TO, LANE, USABLE
 from lanewise.session import literal_table
 from lanewise.sources.tables import read_open_orders, read_usable
 from lanewise.storage.versioned import load_table, load_tables
+from lanewise.streaming.jobs_sql import STREAM_ORDER_MATCHING
 from tests.building import delivery, usable, write_tables
 from tests.comparing import assert_same_rows, duck
 
@@ -33,6 +34,11 @@ def training_leads(data_dir):
     return dict(query(data_dir, f"SELECT is_from_supplier, list(lead) FROM {TRAINING} GROUP BY ALL"))
 
 
+def area_under_curve(rows):
+    late, punctual = rows.risk[rows.late].to_numpy(), rows.risk[~rows.late].to_numpy()
+    return np.mean(np.sign(late[:, None] - punctual) + 1) / 2
+
+
 def test_lead_time_model_beats_the_channel_median(spark, sample_dir, out):
     predictions = learning.lead_time_model(spark, sample_dir, out.path)
     assert_same_rows(predictions.drop("predicted_days"), query(sample_dir, HELD_OUT))
@@ -72,13 +78,24 @@ def test_risk_ranks_late_deliveries_first(spark, sample_dir, out):
     expected = query(sample_dir, f"SELECT held.*, lead > bound FROM {HELD_OUT} held JOIN {bounds} USING ({LANE})")
     assert_same_rows(predictions.drop("risk"), expected)
     rows = predictions.toPandas()
-    late, punctual = rows.risk[rows.late].to_numpy(), rows.risk[~rows.late].to_numpy()
-    area = np.mean(np.sign(late[:, None] - punctual) + 1) / 2
+    area = area_under_curve(rows)
     assert rows.risk.between(0, 1).all() and area >= 0.6
     assert rows.risk.mean() == pytest.approx(rows.late.mean(), abs=0.05)
     assert load_table(out / "scores").first().area_under_curve == pytest.approx(area, abs=1e-3)
 
 
+def test_open_order_risks_foretell_what_the_feed_later_brings(spark, sample_dir):
+    lines = learning.open_order_risks(spark, sample_dir).toPandas()
+    assert len(lines) == read_open_orders(spark, sample_dir).count()
+    assert (lines.risk.isna() == (lines.days_to.isna() | lines.age_days.isna())).all()
+    assert (lines.risk[lines.age_days > lines.days_to] == 1).all()
+
+    outcomes = duck(sample_dir).sql(f"SELECT * FROM ({STREAM_ORDER_MATCHING}) WHERE lead IS NOT NULL").df()
+    undecided = lines[lines.age_days <= lines.days_to].merge(outcomes).assign(late=lambda r: r.lead > r.days_to)
+    assert undecided.risk.between(0, 1).all() and area_under_curve(undecided) >= 0.65
+    assert undecided.risk.mean() == pytest.approx(undecided.late.mean(), abs=0.1)
+
+
 @pytest.mark.parametrize("job", [learning.range_quantile_model, learning.late_delivery_classifier])
 def test_predictions_ignore_the_held_out_lead_times(spark, tmp_path, job):
     training = [delivery(f"2024-04-{day:02}T12:00:00", 3 + day % 4) for day in range(1, 29)]

@@ -67,6 +67,17 @@ def test_ranges_expire_when_any_posting_moves_the_date(spark, tmp_path, out):
     assert origins_after(posted(delivery("2024-07-03T00:00:00", channel=9))) == {"S2"}
 
 
+def test_receipts_match_earlier_and_later_lines_but_not_on_a_malformed_time(spark, tmp_path, out):
+    sound, malformed = delivery("2024-07-05T00:00:00", 9), delivery("2024-07-05T00:00:00", date_orders="26.06.2024")
+    steps = [([sound, malformed], []), ([], [sound, sound, malformed]), ([sound], [])]
+    for step, (lines, receipts) in enumerate(steps):
+        orders = [{**line, "order_line_id": 10 * step + number} for number, line in enumerate(lines)]
+        data_dir = write_tables(tmp_path, open_orders=orders, feed_deliveries=map(posted, receipts))
+        status = jobs.stream_order_matching(spark, data_dir, out.path)
+    arrived = (2, datetime(2024, 7, 5), 9)
+    assert_same_rows(status, [(0, *arrived), (1, 0, None, None), (20, *arrived)])
+
+
 def test_late_receipt_joins_two_sessions_of_a_running_stream(spark, tmp_path, out):
     sessions = ReceivingSessions(out, gap=timedelta(minutes=30))
     data_dir = write_tables(tmp_path, feed_deliveries=[])
