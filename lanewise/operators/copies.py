@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.session import shuffle_partitions
+from lanewise.storage.scratch import checkpoint
 
-COPIES_PER_CHUNK = 10_000
+ROWS_PER_TASK = 200_000
+_CHUNKS_PER_TASK = 20
 
 
 def copy_counts(columns: Sequence[str], **tables: DataFrame) -> DataFrame:
@@ -35,11 +36,15 @@ def surplus(rows: DataFrame, other: DataFrame) -> DataFrame:
     return repeat_rows(counts.select(*rows.columns, times.alias("_times")), "_times")
 
 
-def repeat_rows(rows: DataFrame, times: str, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Repeat every row as often as the column ``times`` says, sharing long runs out among tasks."""
+def repeat_rows(rows: DataFrame, times: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Repeat every row as often as the column ``times`` says.
+
+    Long runs are cut into chunks, and the chunks are shared out among as many tasks as the result needs.
+    """
     columns = [column for column in rows.columns if column != times]
-    chunk_starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(chunk_size))
-    chunks = rows.where(F.col(times) > 0).withColumn("_start", F.explode(chunk_starts))
-    copies = F.sequence(F.lit(1), F.least(F.col(times) - F.col("_start"), F.lit(chunk_size)))
-    spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *columns, "_start")
+    counts = checkpoint(rows.where(F.col(times) > 0), total=F.sum(times))
+    chunk = F.lit(max(rows_per_task // _CHUNKS_PER_TASK, 1))
+    chunks = counts.rows.withColumn("_start", F.explode(F.sequence(F.lit(0), F.col(times) - 1, chunk)))
+    spread = chunks.repartition((counts.measures["total"] or 0) // rows_per_task + 1, *columns, "_start")
+    copies = F.sequence(F.lit(1), F.least(F.col(times) - F.col("_start"), chunk))
     return spread.withColumn("_copy", F.explode(copies)).select(*columns)

@@ -12,7 +12,6 @@ from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lanewise.operators.copies import surplus
 from lanewise.operators.prepare import as_text, parse_times
@@ -21,7 +20,6 @@ from lanewise.periods import DAY, SECOND, WEEK, Period, epoch_millis, stamp
 from lanewise.sources.database import HistoryDatabase
 from lanewise.sources.feed import Feed, fetch_batch
 from lanewise.storage.history import HistoryStore
-from lanewise.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +80,7 @@ def refresh_history(store: HistoryStore, feed: Feed, report_date: datetime, step
     period = next_period(store.extent().last, report_date, step)
     batch = fetch_batch(feed, period, posted_by=report_date)
     if step < SECOND:
-        batch = checkpoint(surplus(batch, store.read(period))).rows
+        batch = surplus(batch, store.read(period))
     return slide_history(store, batch, label, period)
 
 
@@ -109,13 +107,15 @@ def bootstrap_history(store: HistoryStore, feed: Feed, start: datetime, report_d
 
 def merge_late_rows(store: HistoryStore, feed: Feed, period: Period) -> int:
     """Add the feed's rows of a period that the history lacks, copy for copy, and return how many there were."""
-    candidates = checkpoint(fetch_batch(feed, period), first=F.min("date_receipt"), last=F.max("date_receipt"))
-    dated = candidates.rows.where(F.isnotnull("date_receipt"))
-    stored = store.read(Period(candidates.measures["first"], candidates.measures["last"]))
-    missing = checkpoint(surplus(dated, stored))
-    if missing.count:
-        store.revise(f"{LATE_ROWS}-{uuid.uuid4().hex}", add=missing.rows)
-    return missing.count
+    candidates = fetch_batch(feed, period).where(period.holds("date_receipt"))
+    served = Extent.of(candidates)
+    if not served.rows:
+        return 0
+    missing = surplus(candidates, store.read(Period(served.first, served.last)))
+    count = missing.count()
+    if count:
+        store.revise(f"{LATE_ROWS}-{uuid.uuid4().hex}", add=missing)
+    return count
 
 
 def reload_period(store: HistoryStore, feed: Feed, period: Period) -> bool:

@@ -64,7 +64,7 @@ def test_surplus_is_except_all(spark):
 
 def test_copies_of_one_row_are_made_by_many_tasks(spark):
     counts = [{"row": "many", "times": 10_001}, {"row": "one", "times": 1}, {"row": "none", "times": 0}]
-    repeated = repeat_rows(literal_table(spark, "row string, times bigint", counts), "times", chunk_size=100)
+    repeated = repeat_rows(literal_table(spark, "row string, times bigint", counts), "times", rows_per_task=1_000)
     assert Counter(rows_of(repeated)) == {("many",): 10_001, ("one",): 1}
     assert largest_task_share(repeated) < 0.25
 
