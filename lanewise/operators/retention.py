@@ -70,19 +70,21 @@ def next_period(last_receipt: datetime | None, report_date: datetime, step: time
 class Slide:
     """What a batch does to a history: as many whole days leave at the start as it moves the end.
 
-    The distance counts without its sign, so a batch that ends before the history does pushes rows out too.
+    The distance counts without its sign, so a batch that ends before the history does pushes rows out too,
+    unless the slide is ``forward_only``.
     """
 
     history: Extent
     batch: Extent
     supplier_rows: int
+    forward_only: bool
 
     @classmethod
-    def plan(cls, history: Extent, batch: DataFrame) -> Slide:
+    def plan(cls, history: Extent, batch: DataFrame, forward_only: bool = False) -> Slide:
         """Measure a batch of typed deliveries against a history."""
         suppliers = F.count_if(F.col("is_from_supplier") == SUPPLIER)
         *measures, supplier_rows = batch.agg(*Extent.aggregates(), suppliers).first()
-        return cls(history, Extent(*measures), supplier_rows)
+        return cls(history, Extent(*measures), supplier_rows, forward_only)
 
     @property
     def is_new_data(self) -> bool:
@@ -94,7 +96,8 @@ class Slide:
         """Whole days between the two latest receipts; ``None`` if either side has none."""
         if self.history.last is None or self.batch.last is None:
             return None
-        return abs(self.batch.last - self.history.last) // DAY
+        distance = self.batch.last - self.history.last
+        return max(distance // DAY, 0) if self.forward_only else abs(distance) // DAY
 
     @property
     def cutoff(self) -> datetime | None:

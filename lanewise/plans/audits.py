@@ -13,7 +13,7 @@ from lanewise.periods import DAY, Period, weekly
 from lanewise.plans.defaults import FEED_START, FIRST_RUN, LAST_RUN, SNAPSHOT_DATE
 from lanewise.rules import DELIVERY_TYPES
 from lanewise.sources.feed import fetch_batch, read_feed
-from lanewise.sources.tables import read_history, read_table, read_usable
+from lanewise.sources.tables import read_history, read_history_text, read_table, read_usable
 
 
 def range_exclusion_funnel(spark: SparkSession, data_dir: str, *, report_date: datetime = SNAPSHOT_DATE) -> DataFrame:
@@ -28,7 +28,7 @@ def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_guid_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find warehouses, origins and items known under several codes, which splits their rows in reports by code."""
-    return audits.code_conflicts(read_table(spark, data_dir, "delivery_history"))
+    return audits.code_conflicts(read_history_text(spark, data_dir))
 
 
 def history_feed_reconciliation(
@@ -50,7 +50,7 @@ def skipped_deliveries(
 ) -> DataFrame:
     """List the deliveries that weekly runs never fetch, because they fall between two periods or are posted late."""
     feed = parse_times(tag_channel(read_table(spark, data_dir, "feed_deliveries")))
-    last_receipt = Extent.of_text(read_table(spark, data_dir, "delivery_history")).last
+    last_receipt = Extent.of_text(read_history_text(spark, data_dir)).last
     return as_text(audits.never_fetched(feed, last_receipt, weekly(first_run, last_run), step), "reason")
 
 

@@ -9,7 +9,7 @@ from lanewise.operators.prepare import parse_times
 from lanewise.operators.ranges import recent_period
 from lanewise.plans.defaults import SNAPSHOT_DATE
 from lanewise.schemas import LANE
-from lanewise.sources.tables import read_table, read_usable
+from lanewise.sources.tables import read_history_text, read_usable
 from lanewise.storage.scratch import workspace
 from lanewise.storage.versioned import save_table
 
@@ -27,12 +27,12 @@ def merged_monthly_quantiles(spark: SparkSession, data_dir: str, out_dir: str |
 
 def approx_distinct_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how wide a range of offers each warehouse receives, per month and over the whole history."""
-    return sketches.distinct_offers(parse_times(read_table(spark, data_dir, "delivery_history").drop("date_orders")))
+    return sketches.distinct_offers(parse_times(read_history_text(spark, data_dir).drop("date_orders")))
 
 
 def frequent_lane_offers(spark: SparkSession, data_dir: str, *, share: float = 0.001) -> DataFrame:
     """Find the pairs of lane and offer with a large share of all deliveries: those whose ranges matter most."""
-    history = read_table(spark, data_dir, "delivery_history")
+    history = read_history_text(spark, data_dir)
     frequent = sketches.heavy_hitters(history, [*LANE, "item_guid", "item_charac_guid"], share)
     return frequent.withColumnRenamed("rows", "estimated_rows")
 

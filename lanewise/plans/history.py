@@ -24,7 +24,7 @@ from lanewise.session import literal_table
 from lanewise.sinks.targets import folder_targets, held_records
 from lanewise.sources.database import HistoryDatabase, embedded_database_url
 from lanewise.sources.feed import fetch_batch, read_feed
-from lanewise.sources.tables import read_table
+from lanewise.sources.tables import read_history_text
 from lanewise.storage.history import HistoryStore, receipt_month
 from lanewise.storage.scratch import workspace
 
@@ -50,7 +50,7 @@ def weekly_service_run(
     """
     out, report_date = workspace(spark, out_dir), report_date or today_midnight()
     to_ranges, to_chart = folder_targets(out, range_targets), folder_targets(out, chart_targets)
-    seed = read_table(spark, data_dir, "delivery_history")
+    seed = read_history_text(spark, data_dir)
     service = Service(out, seed=seed, range_targets=to_ranges, chart_targets=to_chart)
     service.run(read_feed(spark, data_dir), report_date)
     ranges = held_records(to_ranges, range_edition(report_date), RANGE_REPORT).withColumnsRenamed(
@@ -72,7 +72,7 @@ def weekly_run_ledger(
     step: timedelta = DAY,
 ) -> DataFrame:
     """Run the service week after week, and return the ledger of what each run fetched, removed and reported."""
-    service = Service(workspace(spark, out_dir), seed=read_table(spark, data_dir, "delivery_history"), step=step)
+    service = Service(workspace(spark, out_dir), seed=read_history_text(spark, data_dir), step=step)
     service.catch_up(read_feed(spark, data_dir), weekly(first_run, last_run))
     return service.ledger()
 
@@ -85,7 +85,7 @@ def new_data_gate(
     step: timedelta = DAY,
 ) -> DataFrame:
     """Tell, without changing anything, what a refresh on each date would ask for, find and cut."""
-    history, feed = Extent.of_text(read_table(spark, data_dir, "delivery_history")), read_feed(spark, data_dir)
+    history, feed = Extent.of_text(read_history_text(spark, data_dir)), read_feed(spark, data_dir)
 
     def preview(report_date: datetime) -> dict:
         period = next_period(history.last, report_date, step)
@@ -157,7 +157,7 @@ def history_bootstrap(
     report_date: datetime = LAST_RUN,
 ) -> DataFrame:
     """Build the first history from the feed alone. Where a history is already stored, nothing changes."""
-    store = HistoryStore(workspace(spark, out_dir) / "history")
+    store = HistoryStore(workspace(spark, out_dir))
     maintenance.bootstrap_history(store, read_feed(spark, data_dir), start, report_date)
     return as_text(store.read())
 
@@ -212,10 +212,10 @@ def history_database_replace(
     """
     database = HistoryDatabase(spark, url or embedded_database_url(workspace(spark, out_dir)))
     if not database.exists():
-        database.replace(read_table(spark, data_dir, "delivery_history"))
+        database.replace(read_history_text(spark, data_dir))
     maintenance.refresh_database(database, read_feed(spark, data_dir), report_date)
     return database.read()
 
 
 def _seeded_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> HistoryStore:
-    return HistoryStore(workspace(spark, out_dir) / "history", seed=read_table(spark, data_dir, "delivery_history"))
+    return HistoryStore(workspace(spark, out_dir), seed=read_history_text(spark, data_dir))

@@ -76,7 +76,7 @@ WITH history AS {HISTORY}, unknown AS (
         AND coalesce(received >= (SELECT max(received) FROM history) - INTERVAL 14 DAY, true)
     EXCEPT ALL SELECT {DELIVERY} FROM history),
 batch AS {timed("unknown")}
-SELECT {DELIVERY}, added FROM {slid("history", "batch")}
+SELECT {DELIVERY}, added FROM {slid("history", "batch", forward_only=True)}
 """
 
 HISTORY_BACKFILL = f"""

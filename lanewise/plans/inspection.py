@@ -7,37 +7,37 @@ from lanewise.operators import inspection
 from lanewise.operators.prepare import in_channel
 from lanewise.rules import SUPPLIER
 from lanewise.schemas import LANE
-from lanewise.sources.tables import read_table
+from lanewise.sources.tables import read_history_text
 
 
-def table_profile(spark: SparkSession, data_dir: str, *, table: str = "delivery_history") -> DataFrame:
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each column's type, how well it is filled and its longest value."""
-    return inspection.column_profiles(read_table(spark, data_dir, table))
+    return inspection.column_profiles(read_history_text(spark, data_dir))
 
 
 def distinct_endpoint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size up the network: exact numbers of origins, destinations, lanes and offers, overall and per channel."""
-    return inspection.distinct_counts(read_table(spark, data_dir, "delivery_history"))
+    return inspection.distinct_counts(read_history_text(spark, data_dir))
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every channel, origin and destination with its frequency, which brings misspelt ones to light."""
-    return inspection.value_frequencies(read_table(spark, data_dir, "delivery_history"), ["is_from_supplier", *LANE])
+    return inspection.value_frequencies(read_history_text(spark, data_dir), ["is_from_supplier", *LANE])
 
 
 def earliest_receipts(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """Show the earliest supplier deliveries: where the history begins, and what the next slide drops first."""
-    suppliers = in_channel(read_table(spark, data_dir, "delivery_history"), SUPPLIER)
+    suppliers = in_channel(read_history_text(spark, data_dir), SUPPLIER)
     # The receipt is the first column, and valid times sort as text just as they do in time.
     return inspection.first_rows(suppliers.where(parse_time("date_receipt").isNotNull()), count)
 
 
 def row_sample(spark: SparkSession, data_dir: str, *, size: int = 10, seed: int = 42) -> DataFrame:
     """Draw a few deliveries at random to look at. The same history and seed give the same ones."""
-    return inspection.sample_rows(read_table(spark, data_dir, "delivery_history"), size, seed)
+    return inspection.sample_rows(read_history_text(spark, data_dir), size, seed)
 
 
 def lane_samples(spark: SparkSession, data_dir: str, *, size: int = 5, seed: int = 42) -> DataFrame:
     """Draw a few deliveries from every lane, as a plain sample would show only the busy ones."""
-    samples = inspection.sample_groups(read_table(spark, data_dir, "delivery_history"), LANE, size, seed)
+    samples = inspection.sample_groups(read_history_text(spark, data_dir), LANE, size, seed)
     return samples.withColumnRenamed("group_rows", "lane_rows")

@@ -29,7 +29,7 @@ from lanewise.sinks.publisher import Editions, PublicationError, Publisher
 from lanewise.sinks.quarantine import quarantining
 from lanewise.sinks.targets import OfflineTarget, folder_targets, held_records
 from lanewise.sources.feed import fetch_batch, read_feed
-from lanewise.sources.tables import read_history, read_ranges, read_table
+from lanewise.sources.tables import read_history, read_history_text, read_ranges
 from lanewise.storage.scratch import workspace
 from lanewise.storage.versioned import VersionedTable, save_table
 
@@ -52,7 +52,7 @@ def delivery_ranges(
     """
     out, edition = workspace(spark, out_dir), range_edition(report_date)
     recent = read_history(spark, data_dir, recent_period(report_date, lookback_days))
-    editions = Editions(out / "ranges", RANGE_REPORT)
+    editions = Editions(out / "delivery_ranges", RANGE_REPORT)
     with quarantining(malformed_times(read_history(spark, data_dir)), out, strict):
         editions.issue(edition, range_report(recent, report_date, lookback_days))
     return editions.read(edition)
@@ -74,7 +74,7 @@ def chart_statistics(
     """
     out, edition = workspace(spark, out_dir), chart_edition(report_date)
     history = read_history(spark, data_dir)
-    editions = Editions(out / "chart", CHART_REPORT)
+    editions = Editions(out / "chart_statistics", CHART_REPORT)
     with quarantining(malformed_supplier_rows(history), out, strict):
         editions.issue(edition, chart_report(history, report_date, zone))
     return editions.read(edition)
@@ -119,7 +119,7 @@ def incremental_chart_update(
     """Carry the chart statistics through one refresh using only the rows that it adds and removes."""
     summary = ChartSummary(workspace(spark, out_dir) / f"chart_summary-{stamp(report_date)}")
     summary.start_from("whole-history", read_history(spark, data_dir))
-    extent = Extent.of_text(read_table(spark, data_dir, "delivery_history"))
+    extent = Extent.of_text(read_history_text(spark, data_dir))
     batch = fetch_batch(read_feed(spark, data_dir), next_period(extent.last, report_date), posted_by=report_date)
     cutoff = Slide.plan(extent, batch).cutoff
     # Undated rows leave as well, but they were never in the summary.

@@ -70,10 +70,11 @@ def chart(timed_deliveries: str, report_date: str) -> str:
     GROUP BY fabricator_guid, warehouse_guid, code)"""
 
 
-def slid(history: str, batch: str) -> str:
+def slid(history: str, batch: str, forward_only: bool = False) -> str:
     """The :func:`timed` history after a timed batch, with ``added``. Both are names of relations."""
-    cutoff = f"""(SELECT min(received) + to_days(
-        (abs(date_diff('second', max(received), (SELECT max(received) FROM {batch}))) // 86400)::INT) FROM {history})"""
+    signed = f"date_diff('second', max(received), (SELECT max(received) FROM {batch}))"
+    seconds = f"greatest({signed}, 0)" if forward_only else f"abs({signed})"
+    cutoff = f"(SELECT min(received) + to_days(({seconds} // 86400)::INT) FROM {history})"
     columns = f"{DELIVERY}, received, ordered, lead, offer"
     return f"""(
     SELECT {columns}, false AS added FROM {history} WHERE received >= {cutoff} OR NOT EXISTS (FROM {batch})

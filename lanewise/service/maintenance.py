@@ -51,11 +51,13 @@ class Refresh:
         return cls(**outcome) if outcome else None
 
 
-def slide_history(store: HistoryStore, batch: DataFrame, label: str, period: Period = Period()) -> Refresh:
+def slide_history(
+    store: HistoryStore, batch: DataFrame, label: str, period: Period = Period(), forward_only: bool = False
+) -> Refresh:
     """Add a batch of typed deliveries and drop as many days from the start, unless ``label`` was applied before."""
     if done := Refresh.recorded(store, label):
         return done
-    slide = Slide.plan(store.extent(), batch)
+    slide = Slide.plan(store.extent(), batch, forward_only)
     start, end = (bound and bound.isoformat() for bound in (period.start, period.end))
     transfer_rows = slide.batch.rows - slide.supplier_rows
     refresh = Refresh(label, start, end, slide.supplier_rows, transfer_rows, slide.history.rows)
@@ -80,7 +82,7 @@ def refresh_history(store: HistoryStore, feed: Feed, report_date: datetime, step
     period = next_period(store.extent().last, report_date, step)
     batch = fetch_batch(feed, period, posted_by=report_date)
     if step < SECOND:
-        batch = surplus(batch, store.read(period))
+        return slide_history(store, surplus(batch, store.read(period)), label, period, forward_only=True)
     return slide_history(store, batch, label, period)
 
 

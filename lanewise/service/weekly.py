@@ -74,7 +74,7 @@ class Service:
         step: timedelta = DAY,
     ):
         self.location = location
-        self.history = HistoryStore(location / "history", seed)
+        self.history = HistoryStore(location, seed)
         self.ranges = Publisher(Editions(location / "ranges", RANGE_REPORT, document_size), range_targets)
         self.chart = Publisher(Editions(location / "chart", CHART_REPORT, document_size), chart_targets)
         self._chart_summary = ChartSummary(location / "chart_summary")

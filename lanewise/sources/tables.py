@@ -1,13 +1,19 @@
-"""The Parquet tables of a data folder, read with their declared schemas."""
+"""The Parquet tables of a data folder, read with their declared schemas.
+
+Where the folder holds a stored history, as the service's own does, that stands for ``delivery_history``. Jobs then
+see the current history, open only the months that they need and have no times to parse.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.operators.prepare import parse_times, usable_deliveries
+from lanewise.operators.prepare import as_text, parse_times, usable_deliveries
 from lanewise.operators.ranges import recent_period, recent_ranges
 from lanewise.periods import Period
 from lanewise.schemas import TABLES
+from lanewise.storage.history import HistoryStore
+from lanewise.storage.location import Location
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,8 +30,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def read_history_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history with its times as text."""
+    store = HistoryStore(Location(spark, str(data_dir)))
+    return as_text(store.read()) if store.exists() else read_table(spark, data_dir, "delivery_history")
+
+
 def read_history(spark: SparkSession, data_dir: str, received: Period | None = None) -> DataFrame:
-    """``delivery_history`` as typed deliveries. A period is pushed down to the scan."""
+    """The history as typed deliveries. A period is pushed down to the scan."""
+    store = HistoryStore(Location(spark, str(data_dir)))
+    if store.exists():
+        return store.read(received).drop("load_id")
     rows = read_table(spark, data_dir, "delivery_history")
     if received is None:
         return parse_times(rows)
@@ -33,12 +48,12 @@ def read_history(spark: SparkSession, data_dir: str, received: Period | None = N
 
 
 def read_usable(spark: SparkSession, data_dir: str, received: Period | None = None) -> DataFrame:
-    """The usable deliveries of ``delivery_history``."""
+    """The usable deliveries of the history."""
     return usable_deliveries(read_history(spark, data_dir, received))
 
 
 def read_ranges(spark: SparkSession, data_dir: str, report_date: datetime) -> DataFrame:
-    """The ranges that ``delivery_history`` gives for a report date, reading only the look-back."""
+    """The ranges that the history gives for a report date, reading only the look-back."""
     return recent_ranges(read_history(spark, data_dir, recent_period(report_date)), report_date)
 
 

@@ -26,7 +26,7 @@ def receipt_month() -> Column:
 
 
 class HistoryStore:
-    """Typed deliveries in one folder per load and receipt month, each file in receipt order.
+    """Typed deliveries under ``<state>/history``: one folder per load and receipt month, each file in receipt order.
 
     A version notes the extent of each of its folders. A revision therefore knows, without reading them, which
     folders it leaves alone and which it drops whole, and rewrites only those that its period cuts through. A
@@ -34,12 +34,13 @@ class HistoryStore:
 
     ``seed`` is a history from elsewhere, with times as text. It stands for the content until the first
     revision copies it in. Every row carries the label of the revision that added it in ``load_id``, and faulty
-    rows are copied to ``quarantine`` once, as they come in.
+    rows are copied to the quarantine once, as they come in.
     """
 
-    def __init__(self, location: Location, seed: DataFrame | None = None):
+    def __init__(self, state: Location, seed: DataFrame | None = None):
+        location = state / "history"
         self.spark = location.spark
-        self.quarantine = VersionedTable(location / "quarantine", f"{TYPED_DELIVERY}, load_id string, reason string")
+        self._faults = VersionedTable(location / "quarantine", f"{TYPED_DELIVERY}, load_id string, reason string")
         self._table = VersionedTable(location / "deliveries", f"{TYPED_DELIVERY}, load_id string")
         self._seed_text = literal_table(self.spark, DELIVERY) if seed is None else seed
 
@@ -65,6 +66,10 @@ class HistoryStore:
         folders = [folder for folder, part in _extents(version).items() if _reaches_into(part, received)]
         return (self._table.read(folders) if version else self._seed).where(received.holds("date_receipt"))
 
+    def quarantined(self) -> DataFrame:
+        """Every faulty row that ever came in, with its ``reason``, whether or not the history still holds it."""
+        return self._faults.read(_fault_folders(self._table.version()))
+
     def difference(self, earlier: str, later: str) -> tuple[DataFrame, DataFrame]:
         """The rows to add to one revision, and those to take from it, to get another. A few may be in both."""
         old, new = (set(self._version(label).folders) for label in (earlier, later))
@@ -99,13 +104,14 @@ class HistoryStore:
         added = self._table.read([]) if add is None else _loaded_by(add, label)
         arrivals = added if base else added.unionByName(self._seed)
 
-        written, _ = run_together(
+        written, faults = run_together(
             self.spark,
             lambda: self._write(survivors.unionByName(added)),
-            lambda: self.quarantine.append(faulty_arrivals(arrivals), label),
+            lambda: self._faults.stage(faulty_arrivals(arrivals)),
         )
         extents = {folder: part.to_json() for folder, part in (untouched | written).items()}
-        self._table.commit(base, list(extents), label, {"extents": extents, "outcome": outcome or {}})
+        notes = {"extents": extents, "quarantine": _fault_folders(base) + faults, "outcome": outcome or {}}
+        self._table.commit(base, list(extents), label, notes)
 
     @cached_property
     def _seed_extent(self) -> Extent:
@@ -139,5 +145,9 @@ def _extents(version: Version | None) -> dict[str, Extent]:
     return {folder: Extent.from_json(values) for folder, values in noted.items()}
 
 
+def _fault_folders(version: Version | None) -> list[str]:
+    return version.notes["quarantine"] if version else []
+
+
 def _reaches_into(part: Extent, period: Period) -> bool:
     return part.first is not None and period.overlaps(part.first, part.last)

@@ -17,6 +17,8 @@ from lanewise.storage.location import Location
 
 # Appending with a ``compact`` function folds the table into one folder once it has this many.
 COMPACT_AT = 16
+# Appending without one joins every run of this many folders into one, so a row is rewritten once at most.
+JOIN_EVERY = 100
 
 
 @dataclass(frozen=True)
@@ -83,6 +85,8 @@ class VersionedTable:
         kept = base.folders if base else []
         if compact and len(kept) >= COMPACT_AT:
             rows, kept = compact(self.read(kept).unionByName(rows)), []
+        elif not compact and base and (base.number + 1) % JOIN_EVERY == 0:
+            rows, kept = self.read(kept[1 - JOIN_EVERY :]).unionByName(rows), kept[: 1 - JOIN_EVERY]
         self.commit(base, kept + self.stage(rows), label, notes)
 
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> list[str]:

@@ -14,7 +14,7 @@ from lanewise.periods import Period
 from lanewise.plans.defaults import CHART_CONSUMERS, RANGE_CONSUMERS, SNAPSHOT_DATE
 from lanewise.service.weekly import Service
 from lanewise.sinks.targets import folder_targets
-from lanewise.sources.tables import read_ranges, read_table, stream_table
+from lanewise.sources.tables import read_history_text, read_ranges, read_table, stream_table
 from lanewise.storage.scratch import workspace
 from lanewise.streaming.lane_monitors import LaneWindows, SmoothedLeadTimes, weekly_windows
 from lanewise.streaming.live_ranges import LateAlerts, LiveRanges
@@ -41,7 +41,7 @@ def stream_history_refresh(
     out = workspace(spark, out_dir)
     service = Service(
         out,
-        seed=read_table(spark, data_dir, "delivery_history"),
+        seed=read_history_text(spark, data_dir),
         range_targets=folder_targets(out, RANGE_CONSUMERS),
         chart_targets=folder_targets(out, CHART_CONSUMERS),
     )

@@ -48,7 +48,7 @@ class OrderMatching:
         receipts = checkpoint(_totalled(batch.where(~is_line).withColumn("receipts", F.lit(1))))
         if not self.table.has(label):
             self.table.upsert(self._changed_statuses(lines, receipts), label)
-        self._lines.append(lines, label, compact=lambda stored: stored)
+        self._lines.append(lines, label)
         self._receipts.append(receipts.rows, label, compact=_totalled)
 
     def _changed_statuses(self, lines: DataFrame, receipts: Checkpoint) -> DataFrame:

@@ -39,4 +39,4 @@ class PageIngest:
             lambda: self.records.append(responses.page_records(pages), label),
             lambda: self.quarantine.append(responses.rejected_pages(pages), label),
         )
-        self.statuses.append(responses.page_statuses(pages), label, compact=lambda statuses: statuses)
+        self.statuses.append(responses.page_statuses(pages), label)

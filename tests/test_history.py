@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from lanewise.catalog import JOBS
 from lanewise.operators.chart import chart_report
 from lanewise.operators.prepare import as_text
 from lanewise.operators.retention import Extent
-from lanewise.periods import SECOND, Period, today_midnight
+from lanewise.periods import SECOND, WEEK, Period, today_midnight
 from lanewise.plans import history as jobs
 from lanewise.rules import DELIVERY_TYPES, TRANSFER
 from lanewise.schemas import TABLES
@@ -52,7 +53,7 @@ def test_slide_cuts_old_rows_only_and_merges_nothing(spark, store):
     for _ in range(2):
         maintenance.slide_history(store, typed(spark, batch), "batch")
         assert_holds(store, HISTORY[2:] + batch)
-    assert_same_rows(as_text(store.quarantine.read()), as_tuples(UNDATED + batch[2:]))
+    assert_same_rows(as_text(store.quarantined()), as_tuples(UNDATED + batch[2:]))
 
 
 def test_stale_batch_pushes_rows_out_too(spark, store):
@@ -87,6 +88,13 @@ def test_step_of_one_second_closes_the_gap(spark, out):
     assert maintenance.refresh_history(store, feed, REPORT_DATE, step=SECOND).added_rows == 1
 
 
+def test_overlap_brings_late_rows_without_doubling_or_shortening(spark, out):
+    late = delivery("2021-01-05T00:00:00")
+    store = HistoryStore(out, text(spark, HISTORY))
+    maintenance.refresh_history(store, feed_of(spark, *HISTORY, late), REPORT_DATE, step=-2 * WEEK)
+    assert_holds(store, [*HISTORY, late])
+
+
 def test_failure_of_one_channel_leaves_the_history_untouched(spark, store):
     class HalfBrokenFeed:
         def fetch(self, period, delivery_type, posted_by=None):
@@ -134,11 +142,17 @@ def test_slide_rewrites_only_the_month_of_the_cutoff(spark, out):
 
 def test_every_stored_file_is_in_receipt_order(spark, awkward_dir, out):
     jobs.history_monthly_snapshot(spark, awkward_dir, out.path)
-    for file in HistoryStore(out / "history").read(Period()).inputFiles():
+    for file in HistoryStore(out).read(Period()).inputFiles():
         receipts = [row.date_receipt for row in spark.read.parquet(file).collect()]
         assert receipts == sorted(receipts)
 
 
+@pytest.mark.parametrize("name", ["delivery_ranges", "chart_statistics", "table_profile", "repeated_deliveries"])
+def test_jobs_read_a_stored_history_as_they_do_the_table(spark, awkward_dir, out, name):
+    jobs.history_monthly_snapshot(spark, awkward_dir, out.path)
+    assert_matches_sql(JOBS[name](spark, out.path), name, awkward_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     ["weekly_service_run", "history_refresh", "history_backfill", "history_bootstrap", "history_monthly_snapshot"],

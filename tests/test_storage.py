@@ -35,6 +35,15 @@ def test_table_can_be_replaced_from_itself_once_per_label(spark, out):
     assert_same_rows(table.read(), [(10,), (11,)])
 
 
+def test_many_appends_leave_few_folders(spark, out, monkeypatch):
+    monkeypatch.setattr(versioned, "JOIN_EVERY", 3)
+    table = VersionedTable(out, "id bigint")
+    for number in range(7):
+        table.append(spark.range(number, number + 1))
+    assert_same_rows(table.read(), spark.range(7))
+    assert [table.read([folder]).count() for folder in table.version().folders] == [3, 3, 1]
+
+
 def test_second_writer_is_refused(spark, out):
     table = VersionedTable(out, "id bigint")
     base, folders = table.version(), table.stage(spark.range(5))

@@ -41,6 +41,7 @@ def land_in_parts(folder, parts, shuffled):
 @pytest.mark.parametrize("name", ORDER_FREE_JOBS)
 def test_result_is_right_after_every_batch_despite_stops(spark, tmp_path, out, despite_stops, monkeypatch, name):
     monkeypatch.setattr(versioned, "COMPACT_AT", 2)
+    monkeypatch.setattr(versioned, "JOIN_EVERY", 2)
     for data_dir in land_in_parts(tmp_path, parts=3, shuffled=True):
         result = despite_stops(lambda: getattr(jobs, name)(spark, str(tmp_path), out.path))
         assert_matches_sql(result, name, data_dir)
