@@ -14,8 +14,8 @@ from lanewise.functions import ColumnOrName, as_column
 SECONDS_PER_DAY = 86_400
 
 # Times in records read 2024-06-30T17:05:00. Period bounds read 30.06.2024 17:05:00, or 30.06.2024 7:05:00.
-_RECORD_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
-_PERIOD_BOUND = r"\A(\d\d)\.(\d\d)\.(?!0000)(\d{4}) (\d\d?:\d\d:\d\d)\z"
+_RECORD_TIME = r"\A(?!0000)\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\z"
+_PERIOD_BOUND = r"\A(\d\d)\.(\d\d)\.(?!0000)(\d\d\d\d) (\d\d?:\d\d:\d\d)\z"
 
 
 def time_literal(moment: datetime) -> Column:
@@ -61,9 +61,14 @@ def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return seconds_between(start, end) / SECONDS_PER_DAY
 
 
+def whole_days(seconds: ColumnOrName) -> Column:
+    """Elapsed seconds as days, floored: twelve hours across midnight are 0 days, and minus one hour is -1."""
+    return F.floor(as_column(seconds) / SECONDS_PER_DAY)
+
+
 def whole_days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Elapsed days, floored: twelve hours across midnight are 0 days, and minus one hour is -1."""
-    return F.floor(days_between(start, end))
+    """:func:`whole_days` from ``start`` to ``end``."""
+    return whole_days(seconds_between(start, end))
 
 
 def day_of(time: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.operators.joins import lookup
+from lanewise.operators.joins import lookup_each
 from lanewise.session import run_together
 from lanewise.storage.scratch import Checkpoint, checkpoint
 
@@ -29,11 +29,11 @@ class Factor:
     reach: float = float("inf")
 
 
+@dataclass(frozen=True)
 class AdditiveModel:
     """One table of effects per factor. A group that was never seen, or has a null key, has no effect."""
 
-    def __init__(self, effects: Sequence[tuple[Factor, Checkpoint]] = ()):
-        self._effects = list(effects)
+    effects: Sequence[tuple[Factor, Checkpoint]] = ()
 
     @classmethod
     def fit(cls, rows: DataFrame, target: str, factors: Sequence[Factor]) -> AdditiveModel:
@@ -44,8 +44,8 @@ class AdditiveModel:
             pull = F.greatest(F.least(left_over, F.lit(factor.reach)), F.lit(-factor.reach))
             weight = F.col(factor.weight)
             effect = F.try_divide(F.sum(weight * pull), F.sum(weight) + factor.prior).alias("effect")
-            groups = model.apply(rows, "_fitted").dropna(subset=list(factor.keys)).groupBy(*factor.keys)
-            model = cls([*model._effects, (factor, checkpoint(groups.agg(effect)))])
+            groups = with_fitted(rows, _fitted=model).dropna(subset=list(factor.keys)).groupBy(*factor.keys)
+            model = cls([*model.effects, (factor, checkpoint(groups.agg(effect)))])
         return model
 
     @classmethod
@@ -57,12 +57,15 @@ class AdditiveModel:
 
     def tables(self) -> dict[str, DataFrame]:
         """The effects by factor name, for saving or inspection."""
-        return {factor.name: effects.rows for factor, effects in self._effects}
-
-    def apply(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the sum of each row's effects as column ``name``."""
-        summed = rows.withColumn(name, F.lit(0.0))
-        for factor, effects in self._effects:
-            joined = lookup(summed, effects, factor.keys, "left", crowding_from=rows)
-            summed = joined.withColumn(name, F.col(name) + F.coalesce("effect", F.lit(0.0))).drop("effect")
-        return summed
+        return {factor.name: effects.rows for factor, effects in self.effects}
+
+
+def with_fitted(rows: DataFrame, **models: AdditiveModel) -> DataFrame:
+    """Add one column per keyword: the sum of each row's effects in that model."""
+    tables, sums = {}, dict.fromkeys(models, F.lit(0.0))
+    for name, model in models.items():
+        for factor, effects in model.effects:
+            column = f"_{name}_{factor.name}"
+            tables[column] = effects.narrowed(effects.rows.withColumnRenamed("effect", column)), factor.keys
+            sums[name] += F.coalesce(column, F.lit(0.0))
+    return lookup_each(rows, list(tables.values()), "left").withColumns(sums).drop(*tables)

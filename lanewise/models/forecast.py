@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.times import day_of, days_between, time_literal, whole_days_between
-from lanewise.models.additive import AdditiveModel, Factor
+from lanewise.models.additive import AdditiveModel, Factor, with_fitted
 from lanewise.operators.joins import lookup
 from lanewise.operators.percentiles import (
     bounds,
@@ -46,7 +46,8 @@ _SPREAD_FACTORS = (
     Factor("lane_spread", LANE_CHANNEL, prior=50, reach=1),
 )
 
-# Errors are measured in steps, a hundred to the spread of their lane, and told apart up to twelve spreads.
+# Errors are measured in steps, a hundred to the spread of their lane, and told apart up to twelve spreads. Tables by
+# channel and step thus have a few thousand rows at most, and can be broadcast.
 _STEPS_PER_SPREAD = 100
 _LAST_STEP = 12 * _STEPS_PER_SPREAD
 _LEAST_SPREAD = 0.02
@@ -86,7 +87,7 @@ class LeadTimeModel:
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add ``predicted_days``, at least 1, to typed order lines or deliveries."""
-        return self.level.apply(orders.select("*", _order_weekday()), "level").select(
+        return with_fitted(orders.select("*", _order_weekday()), level=self.level).select(
             *orders.columns, _days(F.col("level")).alias("predicted_days")
         )
 
@@ -108,10 +109,10 @@ class RangeModel:
         """Learn from :func:`training_rows`."""
         level = LeadTimeModel.fit(training).level
         error = F.col("log_lead") - F.col("level")
-        fitted = level.apply(training, "level").select(*LANE_CHANNEL, "deliveries", error.alias("error"))
+        fitted = with_fitted(training, level=level).select(*LANE_CHANNEL, "deliveries", error.alias("error"))
         misses = checkpoint(fitted).rows.withColumn("miss", F.abs("error"))
         spread = AdditiveModel.fit(misses, "miss", _SPREAD_FACTORS)
-        steps = spread.apply(misses, "spread").groupBy(*_CHANNEL, _in_steps(F.col("error")).alias("step"))
+        steps = with_fitted(misses, spread=spread).groupBy(*_CHANNEL, _in_steps(F.col("error")).alias("step"))
         return cls(level, spread, steps.agg(total_deliveries()))
 
     @classmethod
@@ -132,7 +133,7 @@ class RangeModel:
             steps = F.coalesce(bound, F.lit(0.0))
             return _days(F.col("level") + _spread() * steps / _STEPS_PER_SPREAD).alias(bound)
 
-        banded = lookup(self._located(orders), bands, _CHANNEL, "left")
+        banded = self._located(orders).join(F.broadcast(bands), _CHANNEL, "left")
         return banded.select(*orders.columns, in_days("days_from"), in_days("days_to"))
 
     def chances_of_exceeding(self, orders: DataFrame, **limits: Column) -> DataFrame:
@@ -141,14 +142,14 @@ class RangeModel:
         from_here_on = 1 - (running_total(count, _CHANNEL, "step") - count) / key_total(count, _CHANNEL)
         previous = F.lag("step", default=-_LAST_STEP - 1).over(Window.partitionBy(*_CHANNEL).orderBy("step"))
         tails = self.errors.withColumns({"chance": from_here_on, "steps": F.sequence(previous + 1, "step")})
-        every_step = checkpoint(tails.select(*_CHANNEL, F.explode("steps").alias("step"), "chance"))
+        every_step = F.broadcast(tails.select(*_CHANNEL, F.explode("steps").alias("step"), "chance"))
 
         rows = self._located(orders)
         for name, limit in limits.items():
             # Lead times are whole days, so the line lies midway between the last one within and the first beyond.
             needed = _in_steps(F.log(F.floor(limit) + 0.5) - F.col("level"))
             chance = F.when(limit < 1, 1.0).when(limit >= 1, F.coalesce("chance", F.lit(0.0)))
-            found = lookup(rows.withColumn("step", needed), every_step, [*_CHANNEL, "step"], "left")
+            found = rows.withColumn("step", needed).join(every_step, [*_CHANNEL, "step"], "left")
             rows = found.withColumn(name, chance).drop("step", "chance")
         return rows.select(*orders.columns, *limits)
 
@@ -161,7 +162,7 @@ class RangeModel:
         return chances.select(*aged.columns, risk.alias("risk"))
 
     def _located(self, orders: DataFrame) -> DataFrame:
-        return self.spread.apply(self.level.apply(orders.select("*", _order_weekday()), "level"), "spread")
+        return with_fitted(orders.select("*", _order_weekday()), level=self.level, spread=self.spread)
 
 
 @dataclass(frozen=True)

@@ -33,7 +33,8 @@ def level_shifts(histogram: Checkpoint, min_days: int, min_change: float) -> Dat
     """The order dates from which a lane's lead time differed by the share ``min_change`` for ``min_days`` or more.
 
     This is binary segmentation, on all lanes at once: every stretch of a lane's days is split where that best
-    explains its lead times, if it does so beyond chance, until no stretch splits any more.
+    explains its lead times, if it does so beyond chance, until no stretch splits any more. ``days_before`` and
+    ``days_after`` are the geometric means of the stretches on either side of a ``change_date``.
     """
     unsettled, settled = _daily_levels(histogram), []
     while True:
@@ -44,7 +45,7 @@ def level_shifts(histogram: Checkpoint, min_days: int, min_change: float) -> Dat
             break
 
     days = reduce(DataFrame.unionByName, settled)
-    stretches = days.groupBy(*_STRETCH).agg(F.median("typical").alias("days_after"), total_deliveries())
+    stretches = days.groupBy(*_STRETCH).agg(F.exp(F.avg("level")).alias("days_after"), total_deliveries())
     in_time = Window.partitionBy(*LANE_CHANNEL).orderBy("since")
     shifts = stretches.select(
         *LANE_CHANNEL,
@@ -85,7 +86,7 @@ def _daily_levels(histogram: Checkpoint) -> DataFrame:
     jumps = levels.withColumn("jump", F.col("level") - F.lag("level").over(lane.orderBy("day")))
     noise = F.avg(F.pow("jump", 2) / 2).over(lane) + _LEAST_NOISE
     since = F.min("day").over(lane).alias("since")
-    return jumps.select(*LANE_CHANNEL, "day", "typical", "deliveries", "level", noise.alias("noise"), since)
+    return jumps.select(*LANE_CHANNEL, "day", "deliveries", "level", noise.alias("noise"), since)
 
 
 def _split_once(days: DataFrame, min_days: int, min_change: float) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.models.additive import AdditiveModel, Factor
+from lanewise.models.additive import AdditiveModel, Factor, with_fitted
 from lanewise.operators.percentiles import lead_histogram, medians
 from lanewise.operators.prepare import in_channel
 from lanewise.rules import SUPPLIER
@@ -69,7 +69,7 @@ class NewLaneModel:
         return self._estimate(lanes, _fold())
 
     def _estimate(self, lanes: DataFrame, left_out: Column) -> DataFrame:
-        fitted = self.effects.apply(lanes.withColumn("left_out", left_out), "log_days")
+        fitted = with_fitted(lanes.withColumn("left_out", left_out), log_days=self.effects)
         return fitted.select(*lanes.columns, F.greatest(F.exp("log_days"), F.lit(1.0)).alias("estimated_days"))
 
 

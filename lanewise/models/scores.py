@@ -4,17 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.percentiles import band_levels, pick_band
-from lanewise.operators.joins import lookup
 from lanewise.operators.percentiles import bounds, medians, regroup
 from lanewise.session import literal_table
 
+# Baselines have one row for each of the two channels, so they are always broadcast.
 _CHANNEL = ["is_from_supplier"]
 
 
 def point_errors(predictions: DataFrame, training: DataFrame) -> DataFrame:
     """The mean absolute error of ``predicted_days``, and that of predicting each channel's training median."""
     baseline = medians(regroup(training, *_CHANNEL), _CHANNEL, "baseline_days")
-    compared = lookup(predictions, baseline, _CHANNEL, "left")
+    compared = predictions.join(F.broadcast(baseline), _CHANNEL, "left")
     return absolute_errors(compared, "lead", "predicted_days", F.col("baseline_days"))
 
 
@@ -41,7 +41,8 @@ def band_errors(predictions: DataFrame, training: DataFrame) -> DataFrame:
         excess, share = F.col("lead") - F.col(bound), F.col("level") / 100
         return F.avg(F.greatest(share * excess, (share - 1) * excess))
 
-    per_bound = lookup(predictions, fixed, _CHANNEL, "left").select(*_CHANNEL, "lead", F.inline(F.array(*sides)))
+    compared = predictions.join(F.broadcast(fixed), _CHANNEL, "left")
+    per_bound = compared.select(*_CHANNEL, "lead", F.inline(F.array(*sides)))
     return per_bound.groupBy(*_CHANNEL, "level").agg(
         F.count("*").alias("rows"),
         F.avg((F.col("lead") <= F.col("bound")).cast("int")).alias("coverage"),

@@ -18,31 +18,35 @@ KEY_BUCKETS = 1 << 16
 _PARTS_PER_TASK = 4
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame | Checkpoint,
-    keys: Sequence[str],
-    how: str = "inner",
-    crowding_from: DataFrame | None = None,
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame | Checkpoint, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to a ``table`` that has only a few rows per key.
 
     The table is computed and measured first. Within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast
     and ``rows`` are not shuffled at all. Beyond that both sides are shuffled, with crowded keys salted. Spark
     does neither by itself when the table is an aggregate: it cannot foresee the size, and it splits skewed
     partitions only if both sides come straight from a shuffle.
+    """
+    return lookup_each(rows, [(checkpoint(table) if isinstance(table, DataFrame) else table, keys)], how)
+
+
+def lookup_each(rows: DataFrame, tables: Sequence[tuple[Checkpoint, Sequence[str]]], how: str) -> DataFrame:
+    """:func:`lookup` in several tables, each by its own keys.
 
-    Finding the crowded keys takes a pass over the keys of ``rows``, or of ``crowding_from`` if that is given: any
-    rows that are cheaper to read and have about the same keys.
+    Crowded keys and salts are taken from ``rows`` as they are before the first join. Taken afterwards, they would
+    cost that join again, and rows that once shared a task could never be parted.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how!r} join")
-    if isinstance(table, DataFrame):
-        table = checkpoint(table)
-    if table.size_in_bytes <= _broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(table.rows), list(keys), how)
-    crowded = _crowded_buckets(rows if crowding_from is None else crowding_from, keys)
-    return _salted_join(rows, table.rows, keys, how, crowded) if crowded else rows.join(table.rows, list(keys), how)
+    joined = rows
+    for table, keys in tables:
+        if table.size_in_bytes <= _broadcast_limit(rows.sparkSession):
+            joined = joined.join(F.broadcast(table.rows), list(keys), how)
+            continue
+        if "_input_partition" not in joined.columns:
+            # This splits even identical rows and, unlike a random number, is the same when a task is rerun.
+            joined = joined.withColumn("_input_partition", F.spark_partition_id())
+        joined = _salted_join(joined, table.rows, keys, how, _crowded_buckets(rows, keys))
+    return joined.drop("_input_partition")
 
 
 def combine_measures(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -51,7 +55,7 @@ def combine_measures(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFr
 
 
 def _bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).alias("_bucket")
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).alias("_salt_bucket")
 
 
 def _crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
@@ -59,7 +63,7 @@ def _crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
     sizes = dict(rows.groupBy(_bucket(keys)).count().collect())
     rows_per_task = sum(sizes.values()) / shuffle_partitions(rows.sparkSession)
     return [
-        {"_bucket": bucket, "_ways": math.ceil(_PARTS_PER_TASK * size / rows_per_task)}
+        {"_salt_bucket": bucket, "_salt_ways": math.ceil(_PARTS_PER_TASK * size / rows_per_task)}
         for bucket, size in sizes.items()
         if size > rows_per_task
     ]
@@ -67,17 +71,19 @@ def _crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, crowded: list[dict]) -> DataFrame:
     """Divide the rows of every crowded bucket so many ways, and repeat its table rows for each part."""
+    if not crowded:
+        return rows.join(table, list(keys), how)
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
         raise TypeError(f"The keys {list(keys)} must have the same types on both sides to fall into the same buckets")
     bucket = _bucket(keys)
-    spread = F.broadcast(literal_table(rows.sparkSession, "_bucket bigint, _ways int", crowded))
-    ways = F.coalesce("_ways", F.lit(1))
+    spread = F.broadcast(literal_table(rows.sparkSession, "_salt_bucket bigint, _salt_ways int", crowded))
+    ways = F.coalesce("_salt_ways", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
-        return side.select("*", bucket).join(spread, "_bucket", "left").withColumn("_salt", salt).drop(*spread.columns)
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", bucket).join(spread, "_salt_bucket", "left")
+        return marked.withColumn("_salt", salt).drop(*spread.columns)
 
-    # The input partition parts even identical rows and, unlike a random number, is the same when a task is rerun.
-    left = salted(rows, F.pmod(F.spark_partition_id(), ways))
+    left = salted(rows, F.pmod("_input_partition", ways))
     right = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 

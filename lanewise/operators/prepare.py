@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions import computed_once
 from lanewise.functions.deliveries import channel_of, is_real_lane, offer_key
-from lanewise.functions.times import format_time, parse_time, seconds_between, whole_days_between
+from lanewise.functions.times import format_time, parse_time, seconds_between, whole_days
 from lanewise.rules import DELIVERY_TYPES, PLACEHOLDER_GUID
 from lanewise.schemas import DELIVERY_COLUMNS, TIME_COLUMNS, UNPARSED_COLUMNS
 
@@ -57,13 +57,8 @@ def in_channel(deliveries: DataFrame, channel: int | str) -> DataFrame:
 
 def with_lead_time(deliveries: DataFrame) -> DataFrame:
     """Add ``offer``, ``difference_seconds`` and ``lead`` to typed deliveries. Nothing is filtered."""
-    return deliveries.withColumns(
-        {
-            "offer": offer_key(),
-            "difference_seconds": seconds_between("date_orders", "date_receipt"),
-            "lead": whole_days_between("date_orders", "date_receipt"),
-        }
-    )
+    timed = deliveries.withColumn("difference_seconds", computed_once(seconds_between("date_orders", "date_receipt")))
+    return timed.withColumns({"offer": offer_key(), "lead": whole_days("difference_seconds")})
 
 
 def with_positive_lead(deliveries: DataFrame) -> DataFrame:

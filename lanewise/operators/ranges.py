@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.deliveries import offer_key
 from lanewise.functions.times import day_of
-from lanewise.operators.joins import lookup
+from lanewise.operators.joins import lookup_each
 from lanewise.operators.percentiles import bounds, regroup, with_comparable_bounds
 from lanewise.operators.prepare import usable_deliveries, with_published_names
 from lanewise.periods import DAY, Period, moved
@@ -97,9 +97,8 @@ class Promises:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``offer``, ``days_from``, ``days_to`` and their ``basis``: ``offer``, ``lane`` or ``none``."""
-        keyed = rows.withColumn("offer", offer_key())
-        found = lookup(keyed, self._lanes, LANE_CHANNEL, "left")
-        found = lookup(found, self._offers, RANGE_KEYS, "left", crowding_from=keyed)
+        tables = [(self._lanes, LANE_CHANNEL), (self._offers, RANGE_KEYS)]
+        found = lookup_each(rows.withColumn("offer", offer_key()), tables, "left")
         basis = F.when(F.isnotnull("days_to"), "offer").when(F.isnotnull("_to"), "lane").otherwise("none")
         return found.withColumns(
             {"basis": basis, "days_from": F.coalesce("days_from", "_from"), "days_to": F.coalesce("days_to", "_to")}

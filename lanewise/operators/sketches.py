@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.percentiles import band_levels, pick_band
 from lanewise.functions.times import month_name, month_of
-from lanewise.operators.joins import lookup
 from lanewise.operators.percentiles import total_deliveries
 from lanewise.schemas import LANE_CHANNEL
 from lanewise.storage.scratch import checkpoint
@@ -20,6 +19,8 @@ _SKETCH_SIZE = 800
 # The relative standard deviation of distinct counts.
 _DISTINCT_ERROR = 0.02
 _BUCKETS_PER_HEAVY_HITTER = 64
+# Keeps the frequent buckets, which are broadcast, to 100,000 numbers.
+_SMALLEST_SHARE = 1e-5
 
 
 def elapsed_ranges(usable: DataFrame) -> DataFrame:
@@ -68,10 +69,12 @@ def heavy_hitters(rows: DataFrame, keys: Sequence[str], share: float) -> DataFra
     ``1 / share`` buckets can be. The second pass counts only the combinations in those, which is a sixty-fourth
     of the rare ones at most. The counts that come out are exact.
     """
+    if not _SMALLEST_SHARE <= share <= 1:
+        raise ValueError(f"The share must be from {_SMALLEST_SHARE} to 1; count every combination to find rarer ones")
     buckets = math.ceil(_BUCKETS_PER_HEAVY_HITTER / share)
     hashed = rows.select(*keys).dropna().withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
     sizes = checkpoint(hashed.groupBy("_bucket").count(), total=F.sum("count"))
     # The factor keeps a count that equals the share exactly from failing on the last bit of a float.
     frequent = F.col("count") >= share * (sizes.measures["total"] or 0) * (1 - 1e-12)
-    candidates = lookup(hashed, sizes.narrowed(sizes.rows.where(frequent)), ["_bucket"], "left_semi")
+    candidates = hashed.join(F.broadcast(sizes.rows.where(frequent)), "_bucket", "left_semi")
     return candidates.groupBy(*keys).count().where(frequent).withColumnRenamed("count", "rows")

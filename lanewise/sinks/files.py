@@ -14,7 +14,7 @@ DOCUMENT_SIZE = 1_000
 # A document is one value in one task's memory, so there is a size beyond which it must not be attempted.
 LARGEST_DOCUMENT = 2_000_000
 
-_DOCUMENTS_PER_SHARD = 20
+_DOCUMENTS_PER_SHARD = 10
 
 # RFC 4180 with a header. Spaces are data, and times are written as they are in delivery records.
 _CSV = {

@@ -7,7 +7,7 @@ import pytest
 from lanewise.catalog import JOBS
 from lanewise.schemas import TABLES
 from tests.building import session_settings, write_tables
-from tests.comparing import assert_matches_sql, sql_of
+from tests.comparing import assert_matches_sql, assert_same_rows, sql_of
 
 EXACT_JOBS = [name for name in JOBS if sql_of(name)]
 
@@ -31,6 +31,11 @@ def awkward_runs(request, spark, awkward_dir):
         return run_selected_jobs(request, spark, awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def usual_awkward_runs(request, spark, awkward_dir):
+    return run_selected_jobs(request, spark, awkward_dir)
+
+
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
@@ -51,6 +56,12 @@ def test_on_awkward_rows_in_another_zone_without_broadcasts(awkward_runs, awkwar
     assert_matches_sql(awkward_runs[name].result(), name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in EXACT_JOBS])
+def test_other_jobs_do_not_depend_on_zone_or_broadcasts(awkward_runs, usual_awkward_runs, name):
+    assert awkward_runs[name].result().num_rows or name == "lane_change_points"
+    assert_same_rows(awkward_runs[name].result(), usual_awkward_runs[name].result())
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(empty_runs, empty_dir, name):
     result = empty_runs[name].result()

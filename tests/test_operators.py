@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from lanewise.operators.copies import repeat_rows, surplus
 from lanewise.operators.inspection import sample_groups, sample_rows
-from lanewise.operators.joins import combine_measures, lookup
+from lanewise.operators.joins import combine_measures, lookup, lookup_each
 from lanewise.operators.percentiles import fine_percentiles, percentile_levels
 from lanewise.plans import inspection
 from lanewise.session import literal_table
 from lanewise.sources.tables import read_table
+from lanewise.storage.scratch import checkpoint
 from tests.comparing import assert_same_rows, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -41,6 +42,13 @@ def test_salted_lookup_is_a_plain_join_with_the_load_spread(spark, configure, sk
     assert largest_task_share(joined) < 0.75 * largest_task_share(skewed.join(table, "key", how))
 
 
+def test_load_stays_spread_over_a_chain_of_lookups(spark, configure, skewed):
+    configure(NO_BROADCAST)
+    tables = [(checkpoint(spark.range(9).selectExpr("id AS key", f"id AS value_{n}")), ["key"]) for n in range(8)]
+    joined = lookup_each(skewed, tables, "left")
+    assert joined.where("value_7 = 1").count() == 20_000 and largest_task_share(joined) < 0.3
+
+
 @pytest.mark.parametrize("limit, broadcast", [("1MB", True), ("1k", False), ("-1", False)])
 def test_lookup_broadcasts_only_within_the_limit(spark, configure, capsys, skewed, limit, broadcast):
     configure({"spark.sql.autoBroadcastJoinThreshold": limit})
