@@ -15,6 +15,10 @@ class EndpointError(OSError):
     """A web service refused a request or could not be reached."""
 
 
+class Refusal(EndpointError):
+    """The service is up but does not take this request, so sending it again at once is of no use."""
+
+
 class _NoRedirects(urllib.request.HTTPRedirectHandler):
     """Following a redirect would drop the body and take the credentials elsewhere, so it counts as a refusal."""
 
@@ -33,7 +37,7 @@ class Endpoint:
     attempts: int = 3
     pause_seconds: float = 2
 
-    def post(self, body: str, headers: Mapping[str, str] | None = None) -> str:
+    def post(self, body: str, headers: Mapping[str, str] | None = None) -> bytes:
         """Send ``body`` and return the answer. Outages are tried again with growing pauses; refusals are not."""
         request = urllib.request.Request(
             urllib.parse.quote(self.url, safe="%/:=&?#+!$,;@[]"),
@@ -43,9 +47,11 @@ class Endpoint:
         attempt = 1
         while True:
             try:
-                return self.send(request).decode("utf-8-sig")
+                return self.send(request)
             except (OSError, HTTPException) as error:
-                if attempt >= self.attempts or _is_refusal(error):
+                if _is_refusal(error):
+                    raise Refusal(f"{self.url}: {error}") from error
+                if attempt >= self.attempts:
                     raise EndpointError(f"{self.url}: {error}") from error
             time.sleep(self.pause_seconds * 2 ** (attempt - 1))
             attempt += 1

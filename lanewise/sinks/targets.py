@@ -3,13 +3,14 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.endpoint import Endpoint, EndpointError
+from lanewise.endpoint import Endpoint, EndpointError, Refusal
 from lanewise.session import literal_table
 from lanewise.sinks.files import document_records, read_documents, write_documents
 from lanewise.storage.location import Location
@@ -53,7 +54,7 @@ class WebTarget:
     """A consumer that takes documents by POST. Executors send them, over ``connections`` at most.
 
     A task that is lost after sending is run again, so every document carries an ``Idempotency-Key`` header by
-    which the consumer can tell a repeat.
+    which the consumer can tell a repeat. A task that finds the consumer down does not try its other documents.
     """
 
     name: str
@@ -65,16 +66,18 @@ class WebTarget:
         endpoint = self.endpoint
         schema = pa.schema([("document_id", pa.string()), ("error", pa.string())])
 
-        def post(document_id: str, body: str) -> dict:
-            try:
-                endpoint.post(body, {"Idempotency-Key": f"{edition}-{document_id}"})
-            except EndpointError as error:
-                return {"document_id": document_id, "error": str(error)}
-            return {"document_id": document_id, "error": None}
-
         def post_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.RecordBatch.from_pylist([post(**document) for document in batch.to_pylist()], schema)
+            outage = None
+            for document in chain.from_iterable(batch.to_pylist() for batch in batches):
+                error = outage
+                try:
+                    if outage is None:
+                        endpoint.post(document["body"], {"Idempotency-Key": f"{edition}-{document['document_id']}"})
+                except Refusal as refusal:
+                    error = str(refusal)
+                except EndpointError as failure:
+                    error = outage = str(failure)
+                yield pa.RecordBatch.from_pylist([{**document, "error": error}], schema)
 
         return documents.select("document_id", "body").coalesce(self.connections).mapInArrow(post_all, RECEIPT)
 

@@ -97,7 +97,8 @@ class WebFeed:
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for question in batch.to_pylist():
-                    yield pa.RecordBatch.from_pylist([{**question, "body": endpoint.post(question["body"])}])
+                    answer = endpoint.post(question["body"]).decode("utf-8-sig")
+                    yield pa.RecordBatch.from_pylist([{**question, "body": answer}])
 
         questions = self._questions(requests).repartition(self._connections, "body")
         answers = questions.mapInArrow(ask, questions.schema)

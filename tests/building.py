@@ -143,6 +143,31 @@ def awkward_tables(seed=1):
     }
 
 
+def patterned_tables(seed=1):
+    """Half a year of orders whose lead times depend on origin, destination, item and weekday, among awkward rows.
+
+    Orders that are open on 1 July 2024 arrive later in the feed.
+    """
+    chance, snapshot = random.Random(seed), datetime(2024, 7, 1)
+    suppliers = {f"P{number}": chance.uniform(5, 40) for number in range(12)}
+    warehouses = {f"D{number}": chance.uniform(0.7, 1.5) for number in range(9)}
+    lanes = [(a, b, 1, days * factor) for a, days in suppliers.items() for b, factor in warehouses.items()]
+    lanes += [(a, b, 0, chance.uniform(3, 15)) for a in warehouses for b in warehouses if a != b]
+    rows = []
+    for origin, destination, channel, days in chance.choices(lanes, k=8_000):
+        ordered, item = snapshot - timedelta(hours=chance.randrange(1, 180 * 24)), chance.choice("ABCDE")
+        days *= (1.5 if item == "E" else 1) * (1.3 if ordered.weekday() == 4 else 1) * chance.lognormvariate(0, 0.2)
+        lead = max(1, round(days))
+        rows.append(delivery((ordered + timedelta(lead)).isoformat(), lead, origin, destination, item, channel))
+    odd = _deliveries(chance, 200, datetime(2024, 3, 1), days=122)
+    outstanding = [row for row in rows if row["date_receipt"] >= snapshot.isoformat()]
+    return {
+        "delivery_history": [row for row in rows if row["date_receipt"] < snapshot.isoformat()] + odd,
+        "open_orders": [{**row, "order_line_id": number} for number, row in enumerate(outstanding + odd)],
+        "feed_deliveries": [posted(row) for row in outstanding],
+    }
+
+
 def _deliveries(chance, count, start, days):
     def mostly(usual, *unusual):
         return chance.choice(unusual) if chance.random() < 0.08 else usual

@@ -74,7 +74,7 @@ def test_csv_lines_are_read_as_python_writes_them(spark):
 
 
 def test_badly_quoted_csv_lines_are_refused(spark):
-    # Damaged on purpose.
+    # The damaged input is made up for the test.
     lines = [None, '"open,b', 'a"b,c', '"a"b,c', 'a, "b"']
     assert set(applied(spark, partial(text.is_csv_record, fields=2), lines)) == {False}
 
@@ -87,7 +87,7 @@ def test_pages_are_sound_exactly_when_python_finds_an_array_of_objects(spark):
             return None
         return len(value) if isinstance(value, list) and all(isinstance(item, dict) for item in value) else None
 
-    # Sound pages, damaged at random on purpose.
+    # Pages made up for the test, and damaged at random.
     chance = random.Random(0)
     sound = ['[{"item_id": "a", "x": [1, {"y": null}]}, {"warehouse_id": 12}]', "[]", '[{}, {"item_id": true}]']
     bodies = ["[],[]", "[]]", "[]], [[]", "{}", "null", "[[]]", "[{'item_id': 'a'}]", '[{"item_id": "a"},]']

@@ -25,7 +25,7 @@ HISTORY = [
     delivery(time)
     for time in ("2021-01-01T12:00:00", "2021-01-03T11:59:59", "2021-01-03T12:00:00", "2021-01-10T12:00:00")
 ]
-# Damaged on purpose.
+# The damaged input is made up for the test.
 UNDATED = [delivery(None, date_orders=None), delivery("10.01.2021", date_orders="soon")]
 REPORT_DATE = datetime(2021, 2, 1)
 

@@ -17,7 +17,7 @@ from lanewise.session import literal_table
 from lanewise.sources.tables import read_open_orders, read_usable
 from lanewise.storage.versioned import load_table, load_tables
 from lanewise.streaming.jobs_sql import STREAM_ORDER_MATCHING
-from tests.building import delivery, usable, write_tables
+from tests.building import delivery, patterned_tables, usable, write_tables
 from tests.comparing import assert_same_rows, duck
 
 TRAINING = f"(SELECT * FROM {USABLE} WHERE received < TIMESTAMP '2024-05-01')"
@@ -26,6 +26,13 @@ SUPPLIER_LANES = f"""
 SELECT fabricator_guid, warehouse_guid, median(lead) FROM {USABLE} WHERE is_from_supplier = 1 GROUP BY ALL"""
 
 
+@pytest.fixture(scope="module", params=["sample", "patterned"])
+def data_dir(request, spark, tmp_path_factory):
+    if request.param == "sample":
+        return request.getfixturevalue("sample_dir")
+    return write_tables(tmp_path_factory.mktemp("patterned"), **patterned_tables())
+
+
 def query(data_dir, sql):
     return duck(data_dir).sql(sql).fetchall()
 
@@ -39,25 +46,25 @@ def area_under_curve(rows):
     return np.mean(np.sign(late[:, None] - punctual) + 1) / 2
 
 
-def test_lead_time_model_beats_the_channel_median(spark, sample_dir, out):
-    predictions = learning.lead_time_model(spark, sample_dir, out.path)
-    assert_same_rows(predictions.drop("predicted_days"), query(sample_dir, HELD_OUT))
+def test_lead_time_model_beats_the_channel_median(spark, data_dir, out):
+    predictions = learning.lead_time_model(spark, data_dir, out.path)
+    assert_same_rows(predictions.drop("predicted_days"), query(data_dir, HELD_OUT))
     rows = predictions.toPandas()
-    medians = {channel: np.median(leads) for channel, leads in training_leads(sample_dir).items()}
+    medians = {channel: np.median(leads) for channel, leads in training_leads(data_dir).items()}
     error = (rows.lead - rows.predicted_days).abs().mean()
     baseline = (rows.lead - rows.is_from_supplier.map(medians)).abs().mean()
     assert rows.predicted_days.min() >= 1 and error <= 0.75 * baseline
     assert_same_rows(load_table(out / "scores"), [(len(rows), error, baseline)])
 
-    orders = read_open_orders(spark, sample_dir)
+    orders = read_open_orders(spark, data_dir)
     predicted = LeadTimeModel.from_tables(load_tables(out / "model")).predict(orders)
     assert predicted.where("predicted_days between 1 and 1000").count() == orders.count()
 
 
-def test_range_model_is_calibrated_and_beats_the_channel_percentiles(spark, sample_dir, out):
-    predictions = learning.range_quantile_model(spark, sample_dir, out.path)
-    assert_same_rows(predictions.drop("days_from", "days_to"), query(sample_dir, HELD_OUT))
-    everything, training, scores = predictions.toPandas(), training_leads(sample_dir), []
+def test_range_model_is_calibrated_and_beats_the_channel_percentiles(spark, data_dir, out):
+    predictions = learning.range_quantile_model(spark, data_dir, out.path)
+    assert_same_rows(predictions.drop("days_from", "days_to"), query(data_dir, HELD_OUT))
+    everything, training, scores = predictions.toPandas(), training_leads(data_dir), []
     assert ((everything.days_from >= 1) & (everything.days_from <= everything.days_to)).all()
     for channel, levels in {1: (0.5, 0.9), 0: (0.3, 0.7)}.items():
         rows = everything[everything.is_from_supplier == channel]
@@ -72,10 +79,10 @@ def test_range_model_is_calibrated_and_beats_the_channel_percentiles(spark, samp
     assert_same_rows(load_table(out / "scores"), scores)
 
 
-def test_risk_ranks_late_deliveries_first(spark, sample_dir, out):
-    predictions = learning.late_delivery_classifier(spark, sample_dir, out.path)
+def test_risk_ranks_late_deliveries_first(spark, data_dir, out):
+    predictions = learning.late_delivery_classifier(spark, data_dir, out.path)
     bounds = f"(SELECT {LANE}, round({DAYS_TO}, 6) AS bound FROM {TRAINING} GROUP BY {LANE})"
-    expected = query(sample_dir, f"SELECT held.*, lead > bound FROM {HELD_OUT} held JOIN {bounds} USING ({LANE})")
+    expected = query(data_dir, f"SELECT held.*, lead > bound FROM {HELD_OUT} held JOIN {bounds} USING ({LANE})")
     assert_same_rows(predictions.drop("risk"), expected)
     rows = predictions.toPandas()
     area = area_under_curve(rows)
@@ -84,13 +91,13 @@ def test_risk_ranks_late_deliveries_first(spark, sample_dir, out):
     assert load_table(out / "scores").first().area_under_curve == pytest.approx(area, abs=1e-3)
 
 
-def test_open_order_risks_foretell_what_the_feed_later_brings(spark, sample_dir):
-    lines = learning.open_order_risks(spark, sample_dir).toPandas()
-    assert len(lines) == read_open_orders(spark, sample_dir).count()
+def test_open_order_risks_foretell_what_the_feed_later_brings(spark, data_dir):
+    lines = learning.open_order_risks(spark, data_dir).toPandas()
+    assert len(lines) == read_open_orders(spark, data_dir).count()
     assert (lines.risk.isna() == (lines.days_to.isna() | lines.age_days.isna())).all()
     assert (lines.risk[lines.age_days > lines.days_to] == 1).all()
 
-    outcomes = duck(sample_dir).sql(f"SELECT * FROM ({STREAM_ORDER_MATCHING}) WHERE lead IS NOT NULL").df()
+    outcomes = duck(data_dir).sql(f"SELECT * FROM ({STREAM_ORDER_MATCHING}) WHERE lead IS NOT NULL").df()
     undecided = lines[lines.age_days <= lines.days_to].merge(outcomes).assign(late=lambda r: r.lead > r.days_to)
     assert undecided.risk.between(0, 1).all() and area_under_curve(undecided) >= 0.65
     assert undecided.risk.mean() == pytest.approx(undecided.late.mean(), abs=0.1)
@@ -111,9 +118,9 @@ def test_predictions_ignore_the_held_out_lead_times(spark, tmp_path, job):
     assert np.isfinite(quick.toPandas().iloc[:, -1]).all()
 
 
-def test_unseen_lanes_beat_the_overall_median(spark, sample_dir, out):
-    estimates = learning.unseen_lane_estimates(spark, sample_dir, out.path)
-    assert_same_rows(estimates.drop("estimated_days"), query(sample_dir, SUPPLIER_LANES))
+def test_unseen_lanes_beat_the_overall_median(spark, data_dir, out):
+    estimates = learning.unseen_lane_estimates(spark, data_dir, out.path)
+    assert_same_rows(estimates.drop("estimated_days"), query(data_dir, SUPPLIER_LANES))
     rows = estimates.toPandas()
     error, baseline = ((rows.actual_days - x).abs().mean() for x in (rows.estimated_days, rows.actual_days.median()))
     assert rows.estimated_days.min() >= 1 and error <= 0.8 * baseline
@@ -144,8 +151,8 @@ def assert_minimises(adjusted, lanes):
     assert [row.adjusted_days for row in rows] == pytest.approx(exact, rel=1e-3)
 
 
-def test_end_effects_are_the_least_squares_solution(spark, sample_dir):
-    assert_minimises(learning.supplier_destination_effects(spark, sample_dir), query(sample_dir, SUPPLIER_LANES))
+def test_end_effects_are_the_least_squares_solution(spark, data_dir):
+    assert_minimises(learning.supplier_destination_effects(spark, data_dir), query(data_dir, SUPPLIER_LANES))
 
 
 def test_end_effects_on_separate_networks_without_broadcasts(spark, configure):
@@ -157,11 +164,11 @@ def test_end_effects_on_separate_networks_without_broadcasts(spark, configure):
     assert_minimises(adjusted_lead_times(literal_table(spark, schema, [dict(zip(columns, x)) for x in lanes])), lanes)
 
 
-def test_service_classes_are_a_stable_k_means_solution(spark, sample_dir, out, configure):
+def test_service_classes_are_a_stable_k_means_solution(spark, data_dir, out, configure):
     deciles = [level / 10 for level in range(1, 10)]
     sql = f"SELECT {LANE}, quantile_cont(lead, {deciles}) FROM {USABLE} GROUP BY ALL HAVING count(*) >= 10"
-    expected = sorted(query(sample_dir, sql))
-    rows = sorted(learning.lane_profile_clusters(spark, sample_dir, out.path).collect())
+    expected = sorted(query(data_dir, sql))
+    rows = sorted(learning.lane_profile_clusters(spark, data_dir, out.path).collect())
     assert_same_rows([row[:5] for row in rows], [(*lane, profile[4], profile[8]) for *lane, profile in expected])
 
     profiles, clusters = np.array([row[-1] for row in expected]), np.array([row.cluster for row in rows])
@@ -171,7 +178,7 @@ def test_service_classes_are_a_stable_k_means_solution(spark, sample_dir, out, c
     assert np.allclose([row.centre for row in sorted(load_table(out / "centres").collect())], centres)
 
     configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})
-    assert sorted(learning.lane_profile_clusters(spark, sample_dir).collect()) == rows
+    assert sorted(learning.lane_profile_clusters(spark, data_dir).collect()) == rows
 
 
 @pytest.mark.parametrize(
@@ -200,6 +207,8 @@ def shifting_dir(spark, tmp_path_factory):
             lead = max(1, round(level(day) * chance.lognormvariate(0, 0.25)))
             if 0 <= day + lead < 365:
                 rows += [delivery((start + timedelta(day + lead)).isoformat(), lead, origin)] * chance.randrange(1, 9)
+    # The damaged input is made up for the test.
+    rows += [delivery(None, date_orders="never"), delivery(origin=None), delivery(origin="jumps", lead=-5)]
     return write_tables(tmp_path_factory.mktemp("shifting"), delivery_history=rows)
 
 

@@ -88,7 +88,7 @@ def test_deciles_include_zero_and_negative_lead_times(spark):
 
 @pytest.fixture
 def faulty_dir(spark, tmp_path):
-    # Damaged on purpose.
+    # The damaged input is made up for the test.
     faults = [delivery(date_orders="yesterday"), delivery(warehouse_id="12.0"), delivery(date_orders="", channel=0)]
     return write_tables(tmp_path, delivery_history=[delivery(), delivery(date_orders=None), *faults])
 
