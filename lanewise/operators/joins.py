@@ -60,8 +60,10 @@ def _bucket(keys: Sequence[str]) -> Column:
 
 def _crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
     """The buckets that hold more than one task's share of the rows, so fewer than there are tasks."""
-    sizes = dict(rows.groupBy(_bucket(keys)).count().collect())
-    rows_per_task = sum(sizes.values()) / shuffle_partitions(rows.sparkSession)
+    tasks = shuffle_partitions(rows.sparkSession)
+    counts = rows.select(_bucket(keys)).rollup("_salt_bucket").count()
+    sizes = dict(counts.orderBy(F.desc("count")).take(tasks + 1))
+    rows_per_task = sizes.pop(None, 0) / tasks
     return [
         {"_salt_bucket": bucket, "_salt_ways": math.ceil(_PARTS_PER_TASK * size / rows_per_task)}
         for bucket, size in sizes.items()
