@@ -1,5 +1,6 @@
 """Splitting lane lead times into the part due to the supplier and the part due to the destination."""
 
+import math
 from itertools import permutations
 
 from pyspark.sql import DataFrame
@@ -27,41 +28,49 @@ def adjusted_lead_times(lanes: DataFrame, tolerance: float = 5e-4, max_steps: in
     """
     saved = checkpoint(lanes, mean=F.avg("actual_days"))
     mean = saved.measures["mean"] or 0.0
-    origin, destination = (
-        F.struct(F.lit(role).alias("role"), F.col(column).alias("guid"))
-        for role, column in (("origin", "fabricator_guid"), ("destination", "warehouse_guid"))
+    links = _links(saved.rows)
+    state = checkpoint(
+        links.groupBy(*_END).agg(
+            F.count("*").alias("lanes"),
+            F.sum(F.col("actual_days") - mean).alias("residual"),
+            *[F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_image")],
+        )
     )
-    both_ways = [F.struct(near.alias("near"), far.alias("far")) for near, far in permutations((origin, destination))]
-    links = saved.rows.select("actual_days", F.inline(F.array(*both_ways))).select("near.*", "far", "actual_days")
-
-    residual, scaled = F.col("residual"), F.col("scaled")
-    ends = links.groupBy(*_END).agg(
-        F.count("*").alias("lanes"),
-        F.sum(F.col("actual_days") - mean).alias("residual"),
-        *[F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_image")],
-    )
-    state = checkpoint(ends)
-    previous = None
+    previous_size, length = math.inf, 1.0
     for _ in range(max_steps):
         state = _with_image(state, links, mean)
         seen = state.measures
         if not state.count or seen["worst"] <= tolerance * max(seen["smallest"], _NEGLIGIBLE_DAYS):
             return state.rows.select(*_END, "lanes", (F.col("effect") + mean).alias("adjusted_days"))
-        carry = seen["size"] / previous["size"] if previous else 0.0
-        length = seen["size"] / (seen["curvature"] - (carry * seen["size"] / previous["length"] if previous else 0.0))
-        previous = {"size": seen["size"], "length": length}
-        direction = scaled + carry * F.col("direction")
-        image = F.col("image") + carry * F.col("direction_image")
-        stepped = {
-            "effect": F.col("effect") + length * direction,
-            "residual": residual - length * image,
-            "direction": direction,
-            "direction_image": image,
-        }
-        state = state.narrowed(state.rows.withColumns(stepped).drop("scaled", "image"))
+        carry, previous_size = seen["size"] / previous_size, seen["size"]
+        length = seen["size"] / (seen["curvature"] - carry * seen["size"] / length)
+        state = state.narrowed(_stepped(state.rows, carry, length))
     raise RuntimeError(f"The effects did not settle within {max_steps} steps")
 
 
+def _links(lanes: DataFrame) -> DataFrame:
+    """Every lane twice: once from each of its ends, with the other one as ``far``."""
+    ends = [
+        F.struct(F.lit(role).alias("role"), F.col(column).alias("guid"))
+        for role, column in (("origin", "fabricator_guid"), ("destination", "warehouse_guid"))
+    ]
+    both_ways = [F.struct(near.alias("near"), far.alias("far")) for near, far in permutations(ends)]
+    return lanes.select("actual_days", F.inline(F.array(*both_ways))).select("near.*", "far", "actual_days")
+
+
+def _stepped(ends: DataFrame, carry: float, length: float) -> DataFrame:
+    """Move the effects by ``length`` along a new direction, which keeps the share ``carry`` of the last one."""
+    direction = F.col("scaled") + carry * F.col("direction")
+    image = F.col("image") + carry * F.col("direction_image")
+    moved = {
+        "effect": F.col("effect") + length * direction,
+        "residual": F.col("residual") - length * image,
+        "direction": direction,
+        "direction_image": image,
+    }
+    return ends.withColumns(moved).drop("scaled", "image")
+
+
 def _with_image(state: Checkpoint, links: DataFrame, mean: float) -> Checkpoint:
     """Add the ``scaled`` residual and its ``image`` under the equations, and measure what the next step needs."""
     residual = F.col("residual")

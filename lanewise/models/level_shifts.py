@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.functions.percentiles import median
+from lanewise.functions.percentiles import median, percentiles
 from lanewise.functions.times import day_of
 from lanewise.operators.percentiles import bounds, key_total, lead_histogram, regroup, running_total, total_deliveries
 from lanewise.schemas import LANE_CHANNEL
@@ -23,10 +23,9 @@ _LEAST_NOISE = 1e-3
 
 
 def order_day_histogram(usable: DataFrame) -> Checkpoint:
-    """Usable deliveries counted per lane, order ``day`` and lead time, with the span of their arrivals."""
-    arrival = F.col("day") + F.col("lead")
+    """Usable deliveries counted per lane, order ``day`` and lead time, with the span of all but stray arrivals."""
     histogram = lead_histogram(usable, *LANE_CHANNEL, F.unix_date(day_of("date_orders")).alias("day"))
-    return checkpoint(histogram, first_arrival=F.min(arrival), last_arrival=F.max(arrival))
+    return checkpoint(histogram, arrivals=percentiles([0.1, 99.9], F.col("day") + F.col("lead")))
 
 
 def level_shifts(histogram: Checkpoint, min_days: int, min_change: float) -> DataFrame:
@@ -79,7 +78,7 @@ def _daily_levels(histogram: Checkpoint) -> DataFrame:
     days = histogram.rows.groupBy(*LANE_CHANNEL, "day").agg(median().alias("typical"), total_deliveries())
     limited = days.withColumn("limits", F.percentile("typical", [0.05, 0.25, 0.75, 0.95]).over(lane))
     lowest, quick, slow, highest = (F.col("limits")[place] for place in range(4))
-    first, last = (F.lit(histogram.measures[name]) for name in ("first_arrival", "last_arrival"))
+    first, last = histogram.measures["arrivals"] or (0, 0)
     seen_whole = limited.where((F.col("day") + quick >= first) & (F.col("day") + slow <= last))
     levels = seen_whole.withColumn("level", F.log(F.greatest(F.least("typical", highest), lowest)))
     # Differences between neighbouring days measure the noise without being thrown by a shift.

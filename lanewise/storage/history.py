@@ -11,8 +11,8 @@ from lanewise.operators.prepare import parse_times
 from lanewise.operators.retention import Extent
 from lanewise.operators.screening import faulty_arrivals
 from lanewise.periods import Period
-from lanewise.schemas import DELIVERY, TYPED_DELIVERY, TYPED_DELIVERY_COLUMNS
-from lanewise.session import literal_table, run_together
+from lanewise.schemas import TYPED_DELIVERY, TYPED_DELIVERY_COLUMNS
+from lanewise.session import run_together
 from lanewise.storage.location import Location
 from lanewise.storage.versioned import Version, VersionedTable
 
@@ -42,7 +42,7 @@ class HistoryStore:
         self.spark = location.spark
         self._faults = VersionedTable(location / "quarantine", f"{TYPED_DELIVERY}, load_id string, reason string")
         self._table = VersionedTable(location / "deliveries", f"{TYPED_DELIVERY}, load_id string")
-        self._seed_text = literal_table(self.spark, DELIVERY) if seed is None else seed
+        self._seed_text = seed
 
     def exists(self) -> bool:
         """Whether a complete version has been stored."""
@@ -88,14 +88,7 @@ class HistoryStore:
         if self._table.has(label):
             return
         base = self._table.version()
-        untouched, cut = {}, []
-        for folder, part in _extents(base).items():
-            if drop and _reaches_into(part, drop):
-                if not drop.covers(part.first, part.last):
-                    cut.append(folder)
-            elif part.first or not drop_undated:
-                untouched[folder] = part
-
+        untouched, cut = _sort_out(_extents(base), drop, drop_undated)
         survivors = self._table.read(cut) if base else self._seed
         if drop:
             survivors = survivors.where(~drop.holds("date_receipt"))
@@ -115,11 +108,11 @@ class HistoryStore:
 
     @cached_property
     def _seed_extent(self) -> Extent:
-        return Extent.of_text(self._seed_text)
+        return Extent() if self._seed_text is None else Extent.of_text(self._seed_text)
 
     @cached_property
     def _seed(self) -> DataFrame:
-        return _loaded_by(parse_times(self._seed_text), SEED_LOAD)
+        return self._table.read([]) if self._seed_text is None else _loaded_by(parse_times(self._seed_text), SEED_LOAD)
 
     def _version(self, label: str | None) -> Version | None:
         version = self._table.version(label)
@@ -145,6 +138,20 @@ def _extents(version: Version | None) -> dict[str, Extent]:
     return {folder: Extent.from_json(values) for folder, values in noted.items()}
 
 
+def _sort_out(
+    extents: dict[str, Extent], drop: Period | None, drop_undated: bool
+) -> tuple[dict[str, Extent], list[str]]:
+    """The folders that lose no row, and those that may lose some. The rest lose all."""
+    untouched, cut = {}, []
+    for folder, part in extents.items():
+        if drop and _reaches_into(part, drop):
+            if not drop.covers(part.first, part.last):
+                cut.append(folder)
+        elif part.first or not drop_undated:
+            untouched[folder] = part
+    return untouched, cut
+
+
 def _fault_folders(version: Version | None) -> list[str]:
     return version.notes["quarantine"] if version else []
 

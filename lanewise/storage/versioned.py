@@ -197,6 +197,8 @@ def unused_folders(location: Location, keep: int) -> list[Location]:
     if keep < 1:
         raise ValueError("At least the latest version has to be kept")
     versions = [_read_version(location / "versions" / name) for name in (location / "versions").names("*.json")[-keep:]]
+    if not versions:
+        raise FileNotFoundError(f"No versioned table is stored at {location.path}")
     used = {folder for version in versions for folder in version.folders}
     partitions = {name: (location / name).names("*=*") for name in location.names("data-*")}
     folders = [folder for name, parts in partitions.items() for folder in [f"{name}/{p}" for p in parts] or [name]]

@@ -209,6 +209,7 @@ def shifting_dir(spark, tmp_path_factory):
                 rows += [delivery((start + timedelta(day + lead)).isoformat(), lead, origin)] * chance.randrange(1, 9)
     # The damaged input is made up for the test.
     rows += [delivery(None, date_orders="never"), delivery(origin=None), delivery(origin="jumps", lead=-5)]
+    rows += [delivery(f"{year}-01-01T00:00:00", origin="steady 90") for year in (1923, 2099)]
     return write_tables(tmp_path_factory.mktemp("shifting"), delivery_history=rows)
 
 

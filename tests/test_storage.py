@@ -53,6 +53,12 @@ def test_second_writer_is_refused(spark, out):
     assert [folder.name for folder in unused_folders(out, keep=1)] == folders
 
 
+def test_folder_without_versions_is_not_offered_for_removal(spark, out):
+    VersionedTable(out, "id bigint").stage(spark.range(1))
+    with pytest.raises(FileNotFoundError):
+        unused_folders(out, keep=1)
+
+
 def test_label_cannot_leave_the_table_folder(spark, out):
     with pytest.raises(ValueError):
         VersionedTable(out, "id bigint").append(spark.range(1), "../elsewhere")
