@@ -14,7 +14,7 @@ from lanewise.functions import ColumnOrName, as_column
 SECONDS_PER_DAY = 86_400
 
 # Times in records read 2024-06-30T17:05:00. Period bounds read 30.06.2024 17:05:00, or 30.06.2024 7:05:00.
-_RECORD_TIME = r"\A(?!0000)\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\z"
+_EARLIEST_RECORD_TIME = "0001-01-01T00:00:00"
 _PERIOD_BOUND = r"\A(\d\d)\.(\d\d)\.(?!0000)(\d\d\d\d) (\d\d?:\d\d:\d\d)\z"
 
 
@@ -24,9 +24,25 @@ def time_literal(moment: datetime) -> Column:
 
 
 def parse_time(text: ColumnOrName) -> Column:
-    """The time in a record, or null unless the text is a real time in exactly the record format."""
+    """The time in a record, or null unless the text is a real time in exactly the record format.
+
+    The cast checks digits and calendar, but would also take short fields, padding, fractions and zones. The length
+    and four bytes rule those out at a fraction of the cost of a regular expression, and every job pays that cost.
+    """
     text = as_column(text)
-    return F.when(text.rlike(_RECORD_TIME), text.try_cast("timestamp_ntz"))
+
+    def byte_at(position: int) -> Column:
+        return F.substring(text.cast("binary"), position, 1)
+
+    in_format = (
+        (F.octet_length(text) == len(_EARLIEST_RECORD_TIME))
+        & (text >= _EARLIEST_RECORD_TIME)
+        & (byte_at(5) == b"-")
+        & (byte_at(11) == b"T")
+        & (byte_at(17) == b":")
+        & byte_at(19).between(b"0", b"9")
+    )
+    return F.when(in_format, text.try_cast("timestamp_ntz"))
 
 
 def format_time(time: ColumnOrName) -> Column:

@@ -5,6 +5,7 @@ import json
 import random
 from datetime import date, datetime
 from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +27,28 @@ def test_only_real_times_in_the_exact_format_are_read(spark):
     assert applied(spark, times.parse_time, ["2024-02-29T23:59:59"]) == [datetime(2024, 2, 29, 23, 59, 59)]
 
 
+def test_damaged_times_are_read_exactly_when_python_finds_the_record_format(spark):
+    def strictly(text):
+        try:
+            time = datetime.fromisoformat(text)
+        except ValueError:
+            return None
+        return time if len(text) == 19 and time.isoformat() == text else None
+
+    # Times made up for the test: every mix of field lengths and endings, and sound ones damaged at random.
+    parts = [["", " ", "+", "-"], ["024", "2024", "02024", "002024"], ["-7", "-07"], ["-5", "-05"], "T ", ["1", "01"]]
+    parts += [["", ":2", ":02"], ["", ":3", ":03"], ["", " ", "\n", "Z", ".", ".5", "+3", "+3:00", ":0", ":00", "UT"]]
+    texts, chance = ["".join(pieces) for pieces in product(*parts)], random.Random(0)
+    for _ in range(50_000):
+        text = chance.choice(["2024-02-29T23:59:59", "0001-01-01T00:00:00", "1999-10-10T10:10:10"])
+        for _ in range(chance.randrange(1, 4)):
+            place = chance.randrange(len(text))
+            text = text[:place] + chance.choice(["", *"0123456789-:.+TZ \t\x7fя"]) + text[place + chance.randrange(2) :]
+        texts.append(text)
+    found = applied(spark, times.parse_time, texts)
+    assert [text for text, time in zip(texts, found) if time != strictly(text)] == []
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Pacific/Apia"])
 def test_times_do_not_depend_on_the_session_zone(spark, configure, zone):
     configure({"spark.sql.session.timeZone": zone})

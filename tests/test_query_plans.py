@@ -28,7 +28,7 @@ def plan_of(configure, capsys):
 
 def test_range_report_scans_only_the_look_back_and_parses_each_time_once(spark, sample_dir, plan_of):
     plan = plan_of(range_report(read_history(spark, sample_dir, recent_period(REPORT_DATE)), REPORT_DATE))
-    assert plan.count("FileScan") == 1 and plan.count("RLIKE") == 2
+    assert plan.count("FileScan") == 1 and plan.count("as timestamp_ntz") == 2
     assert "GreaterThanOrEqual(date_receipt,2024-05-31T00:00:00)" in plan
     assert "item_id" not in plan and "Join" not in plan
 
