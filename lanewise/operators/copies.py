@@ -6,11 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.functions import computed_once
+from lanewise.functions.deliveries import fingerprint
 from lanewise.storage.scratch import checkpoint
 
 ROWS_PER_TASK = 200_000
 _CHUNKS_PER_TASK = 20
 
+# A sieve has at most this many 64-bit words, which with their numbers make 8 MB.
+_SIEVE_WORDS = 1 << 19
+
 
 def copy_counts(columns: Sequence[str], **tables: DataFrame) -> DataFrame:
     """Every distinct row of the tables, null equalling null, with one count column per keyword.
@@ -25,17 +30,31 @@ def copy_counts(columns: Sequence[str], **tables: DataFrame) -> DataFrame:
 def surplus(rows: DataFrame, other: DataFrame) -> DataFrame:
     """``rows`` minus ``other``, copy for copy.
 
-    Unlike in ``exceptAll``, no one task has to make all copies of a row, and of ``other``, which may be a whole
-    history, only a SHA-256 digest per distinct row is shuffled.
+    Unlike in ``exceptAll``, no one task has to make all copies of a row. ``other`` may be a whole history: it is
+    sieved first, and of what is left only a SHA-256 digest per distinct row is shuffled.
     """
     as_text = F.array(*[F.col(column).cast("string") for column in rows.columns])
     digest = F.unhex(F.sha2(F.to_json(as_text), 256)).alias("_digest")
     own = rows.groupBy(*rows.columns).agg(F.count("*").alias("_own")).select("*", digest)
-    counts = own.join(other.groupBy(digest).agg(F.count("*").alias("_other")), "_digest", "left")
+    counts = own.join(sieve(other, rows).groupBy(digest).agg(F.count("*").alias("_other")), "_digest", "left")
     times = F.col("_own") - F.coalesce("_other", F.lit(0))
     return repeat_rows(counts.select(*rows.columns, times.alias("_times")), "_times")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``rows`` that equal a ``wanted`` row in its columns, and a few others. ``rows`` are not shuffled.
+
+    This is a Bloom filter of a fixed size, so it can always be broadcast. It lets through one other row in thirty
+    if a million are wanted, and ever more beyond that.
+    """
+    mark = computed_once(fingerprint(*wanted.columns))
+    word = F.pmod(F.shiftright("_mark", 6), F.lit(_SIEVE_WORDS)).alias("_word")
+    bit = F.expr("shiftleft(1L, int(_mark & 63))")
+    words = wanted.withColumn("_mark", mark).groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    candidates = rows.withColumn("_mark", mark).select("*", word).join(F.broadcast(words), "_word")
+    return candidates.where(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
 def repeat_rows(rows: DataFrame, times: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Repeat every row as often as the column ``times`` says.
 

@@ -1,6 +1,6 @@
 """First looks at a table: what is in it, uncleaned."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,42 +80,52 @@ def first_rows(rows: DataFrame, count: int) -> DataFrame:
 
 def sample_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer. The sample depends on the content and the seed alone."""
+
+    def lowest(tickets: DataFrame) -> DataFrame:
+        return tickets.orderBy("_ticket", "_row").limit(size)
+
     marked = rows.withColumn("_row", fingerprint(*rows.columns, seed=seed))
-    winners = _tickets(marked.groupBy("_row").count(), size).orderBy("_ticket", "_row").limit(size)
+    winners = _draw(marked.groupBy("_row").count(), size, lowest)
     return _fetch(marked, winners.groupBy("_row").agg(F.count("*").alias("_wins")), ["_row"])
 
 
 def sample_groups(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
     """:func:`sample_rows` within every group of non-null keys, followed by the size of the group as ``group_rows``."""
+
+    def lowest(tickets: DataFrame) -> DataFrame:
+        # Spark applies a limit on row_number before the shuffle too, so a large group sends only a few rows per task.
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("_ticket", "_row"))
+        return tickets.withColumn("_place", place).where(F.col("_place") <= size)
+
     marked = rows.dropna(subset=list(keys)).withColumn("_row", fingerprint(*rows.columns, seed=seed))
     copies = marked.groupBy(*keys, "_row").count()
-    # Spark applies a limit on row_number before the shuffle too, so a large group sends only a few rows per task.
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_ticket", "_row"))
-    winners = _tickets(copies, size).withColumn("_place", place).where(F.col("_place") <= size)
-    wins = winners.groupBy(*keys, "_row").agg(F.count("*").alias("_wins"))
+    wins = _draw(copies, size, lowest).groupBy(*keys, "_row").agg(F.count("*").alias("_wins"))
     sizes = copies.groupBy(*keys).agg(F.sum("count").alias("group_rows"))
     return _fetch(marked, wins.join(sizes, list(keys)), [*keys, "_row"])
 
 
-def _tickets(copies: DataFrame, size: int) -> DataFrame:
-    """Every copy of a row holds a random ticket and the lowest tickets win; give each row its ``size`` lowest.
+def _draw(copies: DataFrame, size: int, lowest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Every copy of a row holds a random ticket, and the ``lowest`` tickets win.
 
     Tickets are exponentially distributed. The lowest of k is then one draw divided by k, the next lies a draw
-    divided by k - 1 above it, and so on. So a billion copies cost no more than ``size`` of them.
+    divided by k - 1 above it, and so on. So a billion copies cost no more than ``size`` of them, and only rows
+    whose first ticket is among the lowest need any further ones.
     """
 
     def gap(copy: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("_row", copy), 11) + 1) / float(2**53)
+        uniform = (F.shiftrightunsigned(F.xxhash64("_row", copy.cast("long")), 11) + 1) / float(2**53)
         return -F.log(uniform) / (F.col("count") - copy)
 
-    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(size)) - 1)))
+    contenders = lowest(copies.withColumn("_ticket", gap(F.lit(0))))
+    numbered = contenders.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(size)) - 1)))
     ticket = F.aggregate(F.sequence(F.lit(0), "_copy"), F.lit(0.0), lambda total, copy: total + gap(copy))
-    return numbered.withColumn("_ticket", ticket)
+    return lowest(numbered.withColumn("_ticket", ticket))
 
 
 def _fetch(marked: DataFrame, wins: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Only fingerprints took part in the draw. Read the winning rows again, and repeat each as often as it won."""
-    won = lookup(marked, wins, keys).dropDuplicates(list(keys))
+    # Dropping duplicates by key sorts its input, so the copies of a row are merged first.
+    won = lookup(marked, wins, keys).distinct().dropDuplicates(list(keys))
     extra = [column for column in wins.columns if column not in (*keys, "_wins")]
     repeated = won.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_wins")))
     return repeated.select(*marked.drop("_row").columns, *extra)

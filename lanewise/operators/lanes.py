@@ -96,12 +96,12 @@ def median_intervals(usable: DataFrame, confidence: float) -> DataFrame:
 
 def trends(usable: DataFrame, project_to: datetime) -> DataFrame:
     """The least-squares line of lead time over receipt time, for lanes with receipts on at least two days."""
-    days = days_between(time_literal(project_to), "date_receipt")
-    constant = F.min("lead") == F.max("lead")
-    fitted = usable.groupBy(*LANE_CHANNEL).agg(
+    dated = usable.withColumn("day", days_between(time_literal(project_to), "date_receipt"))
+    slope = F.when(F.min("lead") == F.max("lead"), 0.0).otherwise(F.regr_slope("lead", "day"))
+    fitted = dated.groupBy(*LANE_CHANNEL).agg(
         F.count("*").alias("deliveries"),
-        F.when(constant, 0.0).otherwise(F.regr_slope("lead", days)).alias("slope"),
-        F.when(constant, F.min("lead")).otherwise(F.regr_intercept("lead", days)).alias("projected_days"),
+        slope.alias("slope"),
+        (F.avg("lead") - slope * F.avg("day")).alias("projected_days"),
         (day_of(F.min("date_receipt")) < day_of(F.max("date_receipt"))).alias("several_days"),
     )
     return fitted.where("several_days").drop("several_days")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lanewise.functions.deliveries import fingerprint
 from lanewise.storage.location import Location
 
 DOCUMENT_SIZE = 1_000
@@ -112,4 +113,4 @@ def _identified(documents: DataFrame) -> DataFrame:
 def _folder_name(columns: Sequence[str]) -> Column:
     """A recognisable name that any file system takes. The hash keeps apart values that are tidied to the same."""
     tidied = [F.left(F.regexp_replace(F.lower(column), "[^0-9a-z-]", ""), F.lit(36)) for column in columns]
-    return F.concat_ws("_", *tidied, F.md5(F.to_json(F.array(*columns)))).alias("folder")
+    return F.concat_ws("_", *tidied, F.hex(fingerprint(*columns))).alias("folder")

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lanewise.operators.copies import repeat_rows, surplus
+from lanewise.operators.copies import repeat_rows, sieve, surplus
 from lanewise.operators.inspection import sample_groups, sample_rows
 from lanewise.operators.joins import combine_measures, lookup, lookup_each
 from lanewise.operators.percentiles import fine_percentiles, percentile_levels
@@ -70,6 +70,13 @@ def test_surplus_is_except_all(spark):
     assert_same_rows(surplus(left, right), left.exceptAll(right))
 
 
+def test_sieve_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("nullif(id, 0) AS key", "id % 7 AS other")
+    wanted = rows.where("coalesce(key, 0) % 2 = 0").select("key")
+    kept = Counter(rows_of(sieve(rows.union(rows), wanted).select("key")))
+    assert all(kept[row] == 2 for row in rows_of(wanted)) and len(kept) < 101_000
+
+
 def test_copies_of_one_row_are_made_by_many_tasks(spark):
     counts = [{"row": "many", "times": 10_001}, {"row": "one", "times": 1}, {"row": "none", "times": 0}]
     repeated = repeat_rows(literal_table(spark, "row string, times bigint", counts), "times", rows_per_task=1_000)
