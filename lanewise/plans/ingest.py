@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.schemas import DELIVERY_COLUMNS
-from lanewise.session import run_together
 from lanewise.sinks.quarantine import quarantining
 from lanewise.sources import csv_export, responses
 from lanewise.sources.feed import answer_requests, check_requests, read_feed
 from lanewise.sources.tables import read_table
-from lanewise.storage.scratch import checkpoint, workspace
-from lanewise.storage.versioned import save_table
+from lanewise.storage.scratch import workspace
+from lanewise.storage.versioned import VersionedTable, save_table
 
 
 def feed_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -24,9 +23,13 @@ def feed_json_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Store the records of raw feed pages with their channel. A damaged page is quarantined whole, never half read."""
     out = workspace(spark, out_dir)
     distinct = responses.distinct_pages(read_table(spark, data_dir, "feed_responses"))
-    pages = checkpoint(responses.read_pages(distinct, read_table(spark, data_dir, "feed_requests"))).rows
-    with quarantining(responses.rejected_pages(pages), out):
-        return save_table(responses.page_records(pages), out / "records")
+    rows = responses.read_pages(distinct, read_table(spark, data_dir, "feed_requests"))
+    records = VersionedTable(out / "records", responses.PAGE_RECORDS)
+    base = records.version()
+    folders, written = records.stage_where(rows, responses.is_record())
+    save_table(responses.rejected_pages(written), out / "quarantine")
+    records.commit(base, folders)
+    return records.read(folders)
 
 
 def feed_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,14 +43,13 @@ def csv_typed_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = workspace(spark, out_dir)
     lines = csv_export.judge_lines(read_table(spark, data_dir, "delivery_csv_lines"))
     ok = F.col("status") == "ok"
-    accepted = lines.where(ok).select("line_id", *DELIVERY_COLUMNS)
-    rejected = lines.where(~ok).select("line_id", "file_name", "line_no", "line", F.col("status").alias("reason"))
-    loaded, quarantined = run_together(
-        spark, lambda: save_table(accepted, out / "deliveries"), lambda: save_table(rejected, out / "quarantine")
-    )
-    return loaded.select("line_id", F.lit("ok").alias("status"), *DELIVERY_COLUMNS).unionByName(
-        quarantined.select("line_id", F.col("reason").alias("status")), allowMissingColumns=True
-    )
+    deliveries = VersionedTable(out / "deliveries", lines.select("line_id", *DELIVERY_COLUMNS).schema.toDDL())
+    base = deliveries.version()
+    folders, written = deliveries.stage_where(lines, ok)
+    rejected = written.where(~ok).select("line_id", "file_name", "line_no", "line", F.col("status").alias("reason"))
+    save_table(rejected, out / "quarantine")
+    deliveries.commit(base, folders)
+    return written.select("line_id", "status", *DELIVERY_COLUMNS)
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Raw pages of the feed: one JSON array of records per response, sometimes damaged or delivered twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions import first_that_applies
@@ -22,7 +22,10 @@ def distinct_pages(responses: DataFrame) -> DataFrame:
 
 
 def read_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
-    """Give every page its channel, its ``records`` and a ``status``. Only rejected pages keep their ``body``."""
+    """One row per record, and one for every page that gives none, each with its page's channel and ``status``.
+
+    Only rejected pages keep their ``body``.
+    """
     channels = requests.select("request_id", channel_of("delivery_type").alias("is_from_supplier"))
     parsed = lookup(pages, channels, ["request_id"], "left").withColumn("records", json_records("body"))
     status = first_that_applies(
@@ -31,27 +34,35 @@ def read_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
         empty=F.array_size("records") == 0,
         otherwise="stored",
     )
-    judged = parsed.withColumn("status", status)
-    return judged.withColumn("body", F.when(F.col("status").isin(*_REJECTED), F.col("body")))
+    records = F.when(is_record(), F.col("records"))
+    rows = parsed.withColumn("status", status).select(
+        "response_id",
+        "request_id",
+        "fetched_at",
+        "status",
+        "is_from_supplier",
+        F.coalesce(F.array_size(records), F.lit(0)).cast("long").alias("stored_records"),
+        F.when(F.col("status").isin(*_REJECTED), F.col("body")).alias("body"),
+        F.posexplode_outer(records).alias("position", "record"),
+    )
+    return rows.select("*", "record.*").drop("record")
 
 
-def page_records(pages: DataFrame) -> DataFrame:
-    """One row per record of the accepted pages of :func:`read_pages`, with its position on the page."""
-    accepted = pages.where(F.col("status") == "stored")
-    records = accepted.select("response_id", "is_from_supplier", F.posexplode("records").alias("position", "record"))
-    return records.select("response_id", "position", "record.*", "is_from_supplier")
+def is_record() -> Column:
+    """Whether a row of :func:`read_pages` is a record of an accepted page."""
+    return F.col("status") == "stored"
 
 
-def rejected_pages(pages: DataFrame) -> DataFrame:
-    """The pages of :func:`read_pages` that gave no records because something is wrong, with their whole text."""
-    rejected = pages.where(F.col("status").isin(*_REJECTED))
+def rejected_pages(rows: DataFrame) -> DataFrame:
+    """The pages in :func:`read_pages` that gave no records because something is wrong, with their whole text."""
+    rejected = rows.where(F.col("status").isin(*_REJECTED))
     return rejected.select("response_id", "request_id", "fetched_at", "status", "body")
 
 
-def page_statuses(pages: DataFrame) -> DataFrame:
-    """What became of every page of :func:`read_pages`."""
-    stored = F.when(F.col("status") == "stored", F.array_size("records")).otherwise(0).cast("long")
-    return pages.select("response_id", "request_id", "status", "is_from_supplier", stored.alias("stored_records"))
+def page_statuses(rows: DataFrame) -> DataFrame:
+    """What became of every page in :func:`read_pages`."""
+    one_per_page = rows.where(F.isnull("position") | (F.col("position") == 0))
+    return one_per_page.select("response_id", "request_id", "status", "is_from_supplier", "stored_records")
 
 
 def audit_responses(requests: DataFrame, responses: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.times import month_name
+from lanewise.functions.times import month_name, month_of
 from lanewise.operators.prepare import parse_times
 from lanewise.operators.retention import Extent
 from lanewise.operators.screening import faulty_arrivals
@@ -19,10 +19,13 @@ from lanewise.storage.versioned import Version, VersionedTable
 UNKNOWN_MONTH = "unknown"
 SEED_LOAD = "seed"
 
+# Undated rows that a revision drops are written under this name, for the quarantine to take them from there.
+_LEFT_OUT = "left-out"
 
-def receipt_month() -> Column:
+
+def receipt_month(undated: str = UNKNOWN_MONTH) -> Column:
     """The name of the month that a typed delivery is stored under."""
-    return F.coalesce(month_name("date_receipt"), F.lit(UNKNOWN_MONTH)).alias("receipt_month")
+    return F.coalesce(month_name("date_receipt"), F.lit(undated)).alias("receipt_month")
 
 
 class HistoryStore:
@@ -89,20 +92,24 @@ class HistoryStore:
             return
         base = self._table.version()
         untouched, cut = _sort_out(_extents(base), drop, drop_undated)
-        survivors = self._table.read(cut) if base else self._seed
+        old = self._table.read(cut) if base else self._seed
         if drop:
-            survivors = survivors.where(~drop.holds("date_receipt"))
-        if drop_undated:
-            survivors = survivors.where(F.isnotnull("date_receipt"))
-        added = self._table.read([]) if add is None else _loaded_by(add, label)
-        arrivals = added if base else added.unionByName(self._seed)
-
-        written, faults = run_together(
+            old = old.where(~drop.holds("date_receipt"))
+        rows = old.select("*", receipt_month(_LEFT_OUT if drop_undated else UNKNOWN_MONTH))
+        if add is not None:
+            rows = rows.unionByName(_loaded_by(add, label).select("*", receipt_month()))
+
+        # Each task sorts and writes its own rows. Without a shuffle, a crowded month burdens no single task.
+        written = self._table.stage(rows.sortWithinPartitions("receipt_month", "date_receipt"), "receipt_month")
+        arrivals = self._table.read(written)
+        if base:
+            arrivals = arrivals.where(F.col("load_id") == label)
+        measured, faults = run_together(
             self.spark,
-            lambda: self._write(survivors.unionByName(added)),
+            lambda: self._measure([folder for folder in written if _month(folder) != _LEFT_OUT]),
             lambda: self._faults.stage(faulty_arrivals(arrivals)),
         )
-        extents = {folder: part.to_json() for folder, part in (untouched | written).items()}
+        extents = {folder: part.to_json() for folder, part in (untouched | measured).items()}
         notes = {"extents": extents, "quarantine": _fault_folders(base) + faults, "outcome": outcome or {}}
         self._table.commit(base, list(extents), label, notes)
 
@@ -120,13 +127,18 @@ class HistoryStore:
             raise KeyError(f"The history has no revision {label!r}")
         return version
 
-    def _write(self, rows: DataFrame) -> dict[str, Extent]:
-        """Each task sorts and writes its own rows. Without a shuffle, a crowded month burdens no single task."""
-        by_month = rows.select("*", receipt_month()).sortWithinPartitions("receipt_month", "date_receipt")
-        folders = self._table.stage(by_month, partition_by="receipt_month")
-        months = self._table.read(folders).groupBy(receipt_month()).agg(*Extent.aggregates())
-        extents = {month: Extent(*measures) for month, *measures in months.collect()}
-        return {folder: extents[folder.rpartition("=")[2]] for folder in folders}
+    def _measure(self, folders: list[str]) -> dict[str, Extent]:
+        """The extents of folders that each hold a different month."""
+        months = self._table.read(folders).groupBy(month_of("date_receipt")).agg(*Extent.aggregates())
+        extents = {
+            month.isoformat().removesuffix("-01") if month else UNKNOWN_MONTH: Extent(*measures)
+            for month, *measures in months.collect()
+        }
+        return {folder: extents[_month(folder)] for folder in folders}
+
+
+def _month(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 def _loaded_by(deliveries: DataFrame, label: str) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,13 +20,16 @@ COMPACT_AT = 16
 # Appending without one joins every run of this many folders into one, so a row is rewritten once at most.
 JOIN_EVERY = 100
 
+_JOINED = "data-joined"
+
 
 @dataclass(frozen=True)
 class Version:
-    """One complete state of a table: the folders that hold it, and the writer's notes on it."""
+    """One complete state of a table: its schema, the folders that hold it, and the writer's notes on it."""
 
     number: int
     label: str
+    schema: str
     folders: list[str]
     notes: dict[str, Any]
 
@@ -81,14 +84,28 @@ class VersionedTable:
         """Add ``rows``. Now and then ``compact`` is given all rows, and returns fewer that mean the same."""
         if self.has(label):
             return
+        if compact is None:
+            self.append_staged(self.stage(rows), label, notes)
+            return
         base = self.version()
         kept = base.folders if base else []
-        if compact and len(kept) >= COMPACT_AT:
+        if len(kept) >= COMPACT_AT:
             rows, kept = compact(self.read(kept).unionByName(rows)), []
-        elif not compact and base and (base.number + 1) % JOIN_EVERY == 0:
-            rows, kept = self.read(kept[1 - JOIN_EVERY :]).unionByName(rows), kept[: 1 - JOIN_EVERY]
         self.commit(base, kept + self.stage(rows), label, notes)
 
+    def append_staged(self, staged: Sequence[str], label: str | None = None, notes: dict | None = None) -> None:
+        """Add rows that are already written."""
+        if self.has(label):
+            return
+        base = self.version()
+        folders = [*(base.folders if base else []), *staged]
+        loose = [folder for folder in folders if not folder.startswith(_JOINED)]
+        if len(loose) >= JOIN_EVERY:
+            joined = self.location.fresh(_JOINED)
+            self.read(loose).write.parquet(joined.path)
+            folders = [folder for folder in folders if folder not in loose] + [joined.name]
+        self.commit(base, folders, label, notes)
+
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> list[str]:
         """Write rows where no reader looks yet, and return the folders to pass to :meth:`commit`."""
         folder = self.location.fresh("data")
@@ -98,6 +115,15 @@ class VersionedTable:
         rows.write.partitionBy(partition_by).parquet(folder.path)
         return [f"{folder.name}/{name}" for name in folder.names(f"{partition_by}=*")]
 
+    def stage_where(self, rows: DataFrame, accepted: Column) -> tuple[list[str], DataFrame]:
+        """Stage the ``accepted`` rows and, in the same pass over a costly input, write the others beside them.
+
+        Returns the folders of the accepted rows, and all rows read back with all their columns.
+        """
+        folders = self.stage(rows.withColumn("accepted", accepted), partition_by="accepted")
+        written = VersionedTable(self.location, _schema_of(rows)).read(folders)
+        return [folder for folder in folders if folder.endswith("=true")], written
+
     def commit(
         self, base: Version | None, folders: Sequence[str], label: str | None = None, notes: dict | None = None
     ) -> Version:
@@ -105,7 +131,7 @@ class VersionedTable:
         number = base.number + 1 if base else 1
         if self._versions.last_name(f"{number:010d}.*"):
             raise RuntimeError(f"Another writer changed {self.location.path} meanwhile")
-        version = Version(number, _checked(label or uuid.uuid4().hex), list(folders), notes or {})
+        version = Version(number, _checked(label or uuid.uuid4().hex), self.schema, list(folders), notes or {})
         self._versions.add_file(f"{number:010d}.{version.label}.json", json.dumps(asdict(version)))
         return version
 
@@ -163,30 +189,26 @@ def save_tables(tables: Mapping[str, DataFrame], location: Location) -> None:
     store = VersionedTable(location, schema="")
     base = store.version()
     staged = run_together(location.spark, *[partial(store.stage, rows) for rows in tables.values()])
-    notes = {
-        name: {"folders": folders, "schema": ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)}
-        for (name, rows), folders in zip(tables.items(), staged)
-    }
+    notes = {name: {"folders": folders, "schema": _schema_of(tables[name])} for name, folders in zip(tables, staged)}
     store.commit(base, [folder for folders in staged for folder in folders], notes=notes)
 
 
 def load_tables(location: Location) -> dict[str, DataFrame]:
     """The tables of the latest complete :func:`save_tables` at ``location``."""
-    latest = VersionedTable(location, schema="").version()
-    if latest is None:
-        raise FileNotFoundError(f"Nothing complete is stored at {location.path}")
-    return {name: VersionedTable(location, note["schema"]).read(note["folders"]) for name, note in latest.notes.items()}
+    notes = _latest_version(location).notes
+    return {name: VersionedTable(location, note["schema"]).read(note["folders"]) for name, note in notes.items()}
 
 
 def save_table(rows: DataFrame, location: Location) -> DataFrame:
     """Store ``rows`` as the latest version of the table at ``location``, and return them read back."""
-    save_tables({"rows": rows}, location)
-    return load_table(location)
+    table = VersionedTable(location, _schema_of(rows))
+    return table.read(table.commit(table.version(), table.stage(rows)).folders)
 
 
 def load_table(location: Location) -> DataFrame:
-    """The latest version of a table that :func:`save_table` wrote."""
-    return load_tables(location)["rows"]
+    """The latest version of the table that :func:`save_table` or a :class:`VersionedTable` keeps at ``location``."""
+    latest = _latest_version(location)
+    return VersionedTable(location, latest.schema).read(latest.folders)
 
 
 def unused_folders(location: Location, keep: int) -> list[Location]:
@@ -205,6 +227,17 @@ def unused_folders(location: Location, keep: int) -> list[Location]:
     return [location / folder for folder in folders if folder not in used]
 
 
+def _latest_version(location: Location) -> Version:
+    latest = VersionedTable(location, schema="").version()
+    if latest is None:
+        raise FileNotFoundError(f"Nothing complete is stored at {location.path}")
+    return latest
+
+
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+
+
 def _read_version(file: Location) -> Version:
     return Version(**json.loads(file.read_text()))
 

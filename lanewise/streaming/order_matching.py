@@ -7,6 +7,7 @@ from lanewise.functions.times import whole_days_between
 from lanewise.operators.joins import lookup
 from lanewise.periods import Period
 from lanewise.schemas import LANE_CHANNEL, LANE_CHANNEL_FIELDS
+from lanewise.session import run_together
 from lanewise.storage.location import Location
 from lanewise.storage.scratch import Checkpoint, checkpoint
 from lanewise.storage.versioned import KeyedTable, VersionedTable
@@ -44,11 +45,14 @@ class OrderMatching:
         The status is written first. So whenever it is computed, the other two tables do not hold the batch yet.
         """
         is_line = F.isnotnull("order_line_id")
-        lines = batch.where(is_line).drop("first_receipt")
-        receipts = checkpoint(_totalled(batch.where(~is_line).withColumn("receipts", F.lit(1))))
+        lines, receipts = run_together(
+            batch.sparkSession,
+            lambda: self._lines.stage(batch.where(is_line).drop("first_receipt")),
+            lambda: checkpoint(_totalled(batch.where(~is_line).withColumn("receipts", F.lit(1)))),
+        )
         if not self.table.has(label):
-            self.table.upsert(self._changed_statuses(lines, receipts), label)
-        self._lines.append(lines, label)
+            self.table.upsert(self._changed_statuses(self._lines.read(lines), receipts), label)
+        self._lines.append_staged(lines, label)
         self._receipts.append(receipts.rows, label, compact=_totalled)
 
     def _changed_statuses(self, lines: DataFrame, receipts: Checkpoint) -> DataFrame:

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame
 
 from lanewise.operators.joins import lookup
-from lanewise.session import run_together
 from lanewise.sources import responses
 from lanewise.storage.location import Location
-from lanewise.storage.scratch import checkpoint
 from lanewise.storage.versioned import VersionedTable
 
 _PAGE = ["response_id"]
@@ -33,10 +31,8 @@ class PageIngest:
             arrived = batch.select(*_PAGE).distinct()
             known = lookup(self.statuses.read().select(*_PAGE), arrived, _PAGE, "left_semi")
             batch = lookup(batch, known, _PAGE, "left_anti")
-        pages = checkpoint(responses.read_pages(responses.distinct_pages(batch), self._requests)).rows
-        run_together(
-            batch.sparkSession,
-            lambda: self.records.append(responses.page_records(pages), label),
-            lambda: self.quarantine.append(responses.rejected_pages(pages), label),
-        )
-        self.statuses.append(responses.page_statuses(pages), label)
+        rows = responses.read_pages(responses.distinct_pages(batch), self._requests)
+        folders, written = self.records.stage_where(rows, responses.is_record())
+        self.records.append_staged(folders, label)
+        self.quarantine.append(responses.rejected_pages(written), label)
+        self.statuses.append(responses.page_statuses(written), label)
