@@ -22,7 +22,7 @@ from lanewise.sinks.files import DOCUMENT_SIZE
 from lanewise.sinks.targets import FolderTarget, Target, WebTarget
 from lanewise.sources.csv_export import read_export_files
 from lanewise.sources.feed import WebFeed, read_feed
-from lanewise.sources.tables import read_table
+from lanewise.sources.tables import open_database, read_table
 from lanewise.storage.location import Location
 from lanewise.storage.versioned import unused_folders
 
@@ -74,6 +74,12 @@ def _parser() -> argparse.ArgumentParser:
     csv.add_argument("data_dir", help="the folder of tables")
     csv.set_defaults(command=_import_csv)
 
+    database = commands.add_parser("import-database", help="copy a database table to the table delivery_history")
+    database.add_argument("url", help="a JDBC URL or the path of a SQLite file")
+    database.add_argument("table", help="the name of the database table")
+    database.add_argument("data_dir", help="the folder of tables")
+    database.set_defaults(command=_import_database)
+
     unused = commands.add_parser("unused", help="list the folders of a table that its latest versions do not need")
     unused.add_argument("table", help="the folder that holds the table's 'versions'")
     unused.add_argument("--keep", type=int, default=10, help="the number of versions to keep readable")
@@ -157,6 +163,11 @@ def _import_csv(spark: SparkSession, arguments: argparse.Namespace) -> None:
     read_export_files(spark, arguments.files).write.parquet(f"{arguments.data_dir}/delivery_csv_lines.parquet")
 
 
+def _import_database(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    history = open_database(spark, arguments.url, arguments.table).read()
+    history.write.parquet(f"{arguments.data_dir}/delivery_history.parquet")
+
+
 def _list_unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
     for folder in unused_folders(Location(spark, arguments.table), arguments.keep):
         print(folder.path)

@@ -20,11 +20,17 @@ PUBLISHED_NAMES = {
 }
 
 
-def parse_times(rows: DataFrame) -> DataFrame:
-    """Turn the text of the time columns into timestamps. Malformed text gives null and is kept beside it."""
+def parse_times(rows: DataFrame, once: bool = True) -> DataFrame:
+    """Turn the text of the time columns into timestamps. Malformed text gives null and is kept beside it.
+
+    Each time is parsed ``once``, however many steps use it. Turn that off for a filter that keeps few rows: it then
+    moves down to the scan, and the other columns of the rows that it drops are never decoded.
+    """
     columns = rows.columns
-    times = [column for column in TIME_COLUMNS if column in columns]
-    parsed = rows.select("*", *[computed_once(parse_time(time)).alias(f"_{time}") for time in times])
+    times = {column: parse_time(column) for column in TIME_COLUMNS if column in columns}
+    parsed = rows.select(
+        "*", *[(computed_once(value) if once else value).alias(f"_{time}") for time, value in times.items()]
+    )
     return parsed.select(
         *[F.col(f"_{column}").alias(column) if column in times else column for column in columns],
         *[F.when(F.isnull(f"_{time}"), F.col(time)).alias(UNPARSED_COLUMNS[time]) for time in times],

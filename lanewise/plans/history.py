@@ -22,9 +22,8 @@ from lanewise.service import maintenance
 from lanewise.service.weekly import Service, chart_edition, range_edition
 from lanewise.session import literal_table
 from lanewise.sinks.targets import folder_targets, held_records
-from lanewise.sources.database import HistoryDatabase, embedded_database_url
 from lanewise.sources.feed import fetch_batch, read_feed
-from lanewise.sources.tables import read_history_text
+from lanewise.sources.tables import open_database, read_history_text
 from lanewise.storage.history import HistoryStore, receipt_month
 from lanewise.storage.scratch import workspace
 
@@ -205,12 +204,13 @@ def history_database_replace(
     *,
     report_date: datetime = FIRST_RUN,
     url: str | None = None,
+    table: str = "delivery_history",
 ) -> DataFrame:
     """Refresh a history that lives in a database table, loading ``delivery_history`` into it first if it is absent.
 
-    Without a JDBC ``url`` the database is an embedded one in ``out_dir``, which serves a single process only.
+    ``url`` is a JDBC URL or the path of a SQLite file. Without one, the database is a SQLite file in ``out_dir``.
     """
-    database = HistoryDatabase(spark, url or embedded_database_url(workspace(spark, out_dir)))
+    database = open_database(spark, url or (workspace(spark, out_dir) / "history.db").path, table)
     if not database.exists():
         database.replace(read_history_text(spark, data_dir))
     maintenance.refresh_database(database, read_feed(spark, data_dir), report_date)

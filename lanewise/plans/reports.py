@@ -29,7 +29,7 @@ from lanewise.sinks.publisher import Editions, PublicationError, Publisher
 from lanewise.sinks.quarantine import quarantining
 from lanewise.sinks.targets import OfflineTarget, folder_targets, held_records
 from lanewise.sources.feed import fetch_batch, read_feed
-from lanewise.sources.tables import read_history, read_history_text, read_ranges
+from lanewise.sources.tables import read_faults, read_history, read_history_text, read_ranges
 from lanewise.storage.scratch import workspace
 from lanewise.storage.versioned import VersionedTable, save_table
 
@@ -53,7 +53,7 @@ def delivery_ranges(
     out, edition = workspace(spark, out_dir), range_edition(report_date)
     recent = read_history(spark, data_dir, recent_period(report_date, lookback_days))
     editions = Editions(out / "delivery_ranges", RANGE_REPORT)
-    with quarantining(malformed_times(read_history(spark, data_dir)), out, strict):
+    with quarantining(read_faults(spark, data_dir, malformed_times), out, strict):
         editions.issue(edition, range_report(recent, report_date, lookback_days))
     return editions.read(edition)
 
@@ -73,10 +73,9 @@ def chart_statistics(
     are quarantined or, if ``strict``, fail the job.
     """
     out, edition = workspace(spark, out_dir), chart_edition(report_date)
-    history = read_history(spark, data_dir)
     editions = Editions(out / "chart_statistics", CHART_REPORT)
-    with quarantining(malformed_supplier_rows(history), out, strict):
-        editions.issue(edition, chart_report(history, report_date, zone))
+    with quarantining(read_faults(spark, data_dir, malformed_supplier_rows), out, strict):
+        editions.issue(edition, chart_report(read_history(spark, data_dir), report_date, zone))
     return editions.read(edition)
 
 
@@ -84,9 +83,9 @@ def lead_time_facts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Store every delivery of a day or more with parsed times, offer and lead time, as a base for further analysis."""
-    out, history = workspace(spark, out_dir), read_history(spark, data_dir)
-    with quarantining(malformed_times(history), out, strict):
-        return save_table(prepare.lead_time_facts(history), out / "lead_time_facts")
+    out = workspace(spark, out_dir)
+    with quarantining(read_faults(spark, data_dir, malformed_times), out, strict):
+        return save_table(prepare.lead_time_facts(read_history(spark, data_dir)), out / "lead_time_facts")
 
 
 def ranges_upsert(

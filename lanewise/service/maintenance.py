@@ -19,6 +19,7 @@ from lanewise.operators.retention import Extent, Slide, next_period
 from lanewise.periods import DAY, SECOND, WEEK, Period, epoch_millis, stamp
 from lanewise.sources.database import HistoryDatabase
 from lanewise.sources.feed import Feed, fetch_batch
+from lanewise.sources.sqlite import SqliteHistory
 from lanewise.storage.history import HistoryStore
 
 log = logging.getLogger(__name__)
@@ -133,17 +134,16 @@ def reload_period(store: HistoryStore, feed: Feed, period: Period) -> bool:
     return True
 
 
-def refresh_database(database: HistoryDatabase, feed: Feed, report_date: datetime) -> None:
+def refresh_database(database: HistoryDatabase | SqliteHistory, feed: Feed, report_date: datetime) -> None:
     """:func:`refresh_history` for a history that is kept in a database table."""
     load_number = epoch_millis(report_date, "UTC")
     if database.load_number() == load_number:
         return
-    history = database.read()
-    extent = Extent.of_text(history)
+    extent = Extent.of_text(database.read(["date_receipt"]))
     batch = fetch_batch(feed, next_period(extent.last, report_date), posted_by=report_date)
     slide = Slide.plan(extent, batch)
     if slide.is_new_data:
-        database.replace(as_text(slide.apply(parse_times(history), batch)), load_number)
+        database.replace(as_text(slide.apply(parse_times(database.read()), batch)), load_number)
 
 
 def _refresh_label(report_date: datetime) -> str:

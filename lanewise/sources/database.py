@@ -2,31 +2,22 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from pathlib import Path
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.schemas import DELIVERY, DELIVERY_COLUMNS
-from lanewise.storage.location import Location
-from lanewise.storage.scratch import runs_in_one_process
 
 _WRITE_ATTEMPTS = 3
 
 
-def embedded_database_url(folder: Location) -> str:
-    """The URL of a Derby database in a local folder. It runs inside this JVM, without a server or a port."""
-    address = urlparse(folder.path)
-    if address.scheme not in ("", "file") or not runs_in_one_process(folder.spark):
-        raise ValueError("An embedded database is invisible to other processes; give the JDBC URL of a shared one")
-    home = Path(address.path).absolute()
-    home.mkdir(parents=True, exist_ok=True)
-    # Derby would otherwise leave its log in the working directory.
-    folder.spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", str(home / "derby.log"))
-    return f"jdbc:derby:{home / 'database'};create=true"
+def plain_table_name(table: str) -> str:
+    """``table``, if it is safe to write into a statement as it is."""
+    if not re.fullmatch(r"[A-Za-z]\w*", table, re.ASCII):
+        raise ValueError(f"Not a plain table name: {table!r}")
+    return table
 
 
 class HistoryDatabase:
@@ -47,11 +38,9 @@ class HistoryDatabase:
         properties: Mapping[str, str] | None = None,
         connections: int = 8,
     ):
-        if not re.fullmatch(r"[A-Za-z]\w*", table, re.ASCII):
-            raise ValueError(f"Not a plain table name: {table!r}")
         self._spark = spark
         self._url = url
-        self._table = table
+        self._table = plain_table_name(table)
         self._properties = dict(properties or {})
         self._connections = connections
 
@@ -66,13 +55,13 @@ class HistoryDatabase:
         row = table.select("load_number").first() if "load_number" in table.columns else None
         return row.load_number if row else None
 
-    def read(self) -> DataFrame:
+    def read(self, columns: Sequence[str] = DELIVERY_COLUMNS) -> DataFrame:
         """The whole table with its declared types."""
         reader = self._reader().option("customSchema", DELIVERY)
         if "shard" in reader.load().columns:
             shards = self._connections
             reader = reader.options(partitionColumn="shard", lowerBound=0, upperBound=shards, numPartitions=shards)
-        return reader.load().select(*DELIVERY_COLUMNS)
+        return reader.load().select(*columns)
 
     def replace(self, deliveries: DataFrame, load_number: int = 0) -> None:
         """Fill a new table, check it, and only then put it in place of the old one.

@@ -4,6 +4,7 @@ Where the folder holds a stored history, as the service's own does, that stands
 see the current history, open only the months that they need and have no times to parse.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from lanewise.operators.prepare import as_text, parse_times, usable_deliveries
 from lanewise.operators.ranges import recent_period, recent_ranges
 from lanewise.periods import Period
 from lanewise.schemas import TABLES
+from lanewise.sources.database import HistoryDatabase
+from lanewise.sources.sqlite import SqliteHistory
 from lanewise.storage.history import HistoryStore
 from lanewise.storage.location import Location
 
@@ -47,6 +50,14 @@ def read_history(spark: SparkSession, data_dir: str, received: Period | None = N
     return parse_times(rows.where(received.may_hold_text("date_receipt"))).where(received.holds("date_receipt"))
 
 
+def read_faults(spark: SparkSession, data_dir: str, screen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The few typed deliveries of the history that ``screen`` picks out."""
+    store = HistoryStore(Location(spark, str(data_dir)))
+    if store.exists():
+        return screen(store.read().drop("load_id"))
+    return screen(parse_times(read_table(spark, data_dir, "delivery_history"), once=False))
+
+
 def read_usable(spark: SparkSession, data_dir: str, received: Period | None = None) -> DataFrame:
     """The usable deliveries of the history."""
     return usable_deliveries(read_history(spark, data_dir, received))
@@ -60,3 +71,8 @@ def read_ranges(spark: SparkSession, data_dir: str, report_date: datetime) -> Da
 def read_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """``open_orders`` with the order time parsed."""
     return parse_times(read_table(spark, data_dir, "open_orders"))
+
+
+def open_database(spark: SparkSession, url: str, table: str) -> HistoryDatabase | SqliteHistory:
+    """The history in a table of the database at a JDBC URL, or of the SQLite file at a path."""
+    return HistoryDatabase(spark, url, table) if url.startswith("jdbc:") else SqliteHistory(Location(spark, url), table)

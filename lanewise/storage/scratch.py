@@ -16,7 +16,7 @@ _SETTING = "spark.checkpoint.dir"
 _BYTES_PER_FIELD = 8
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
+def _runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run as threads of this session's own JVM."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> Location:
     """The folder that every executor can reach. Only a single-process session may go without naming one."""
     path = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        if not runs_in_one_process(spark):
+        if not _runs_in_one_process(spark):
             raise ValueError(f"Set {_SETTING} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="lanewise-")
     if not spark.sparkContext.getCheckpointDir():

@@ -1,4 +1,4 @@
-"""A history in a database table. The database is embedded in the test's own process."""
+"""A history in a database table behind JDBC. The database is embedded in the test's own process."""
 
 from datetime import datetime
 
@@ -10,9 +10,8 @@ from lanewise.plans import history as jobs
 from lanewise.schemas import DELIVERY, TABLES
 from lanewise.service.maintenance import refresh_database
 from lanewise.session import literal_table
-from lanewise.sources.database import HistoryDatabase, embedded_database_url
+from lanewise.sources.database import HistoryDatabase
 from lanewise.sources.feed import TableFeed
-from lanewise.storage.location import Location
 from tests.building import AWKWARD_TEXT, as_tuples, delivery
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -20,8 +19,15 @@ ROWS = [delivery(item_id=text) for text in [None, *AWKWARD_TEXT, "😀" * 40_000
 
 
 @pytest.fixture
-def database(spark, out):
-    database = HistoryDatabase(spark, embedded_database_url(out), connections=3)
+def url(spark, tmp_path):
+    # Derby would otherwise leave its log in the working directory.
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:{tmp_path / 'database'};create=true"
+
+
+@pytest.fixture
+def database(spark, url):
+    database = HistoryDatabase(spark, url, connections=3)
     assert not database.exists()
     database.replace(literal_table(spark, DELIVERY, ROWS), load_number=1)
     return database
@@ -58,22 +64,16 @@ def test_empty_batch_leaves_the_table_alone(spark, database):
     assert database.load_number() == 1
 
 
-def test_table_made_by_another_program_can_be_read(spark, out):
-    url = embedded_database_url(out)
+def test_table_made_by_another_program_can_be_read(spark, url):
     literal_table(spark, DELIVERY, ROWS).write.jdbc(url, "deliveries")
     database = HistoryDatabase(spark, url, "deliveries")
     assert database.load_number() is None
     assert_same_rows(database.read(), as_tuples(ROWS))
 
 
-def test_second_run_does_not_slide_again(spark, awkward_dir, out):
-    jobs.history_database_replace(spark, awkward_dir, out.path)
-    assert_matches_sql(jobs.history_database_replace(spark, awkward_dir, out.path), "history_refresh", awkward_dir)
-
-
-def test_embedded_database_needs_a_local_folder(spark):
-    with pytest.raises(ValueError, match="JDBC URL"):
-        embedded_database_url(Location(spark, "hdfs://cluster/shared"))
+def test_second_run_does_not_slide_again(spark, awkward_dir, url):
+    jobs.history_database_replace(spark, awkward_dir, url=url)
+    assert_matches_sql(jobs.history_database_replace(spark, awkward_dir, url=url), "history_refresh", awkward_dir)
 
 
 def test_table_name_is_not_sql(spark):
