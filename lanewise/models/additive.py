@@ -38,14 +38,18 @@ class AdditiveModel:
     @classmethod
     def fit(cls, rows: DataFrame, target: str, factors: Sequence[Factor]) -> AdditiveModel:
         """Fit the factors in turn, each to what the earlier ones leave over. ``rows`` are read once per factor."""
-        model = cls()
+        return cls().refined(rows, target, factors)
+
+    def refined(self, rows: DataFrame, target: str, factors: Sequence[Factor]) -> AdditiveModel:
+        """This model with further factors, which may be fitted on finer rows than the present ones were."""
+        model = self
         for factor in factors:
             left_over = F.col(target) - F.col("_fitted")
             pull = F.greatest(F.least(left_over, F.lit(factor.reach)), F.lit(-factor.reach))
             weight = F.col(factor.weight)
             effect = F.try_divide(F.sum(weight * pull), F.sum(weight) + factor.prior).alias("effect")
             groups = with_fitted(rows, _fitted=model).dropna(subset=list(factor.keys)).groupBy(*factor.keys)
-            model = cls([*model.effects, (factor, checkpoint(groups.agg(effect)))])
+            model = AdditiveModel([*model.effects, (factor, checkpoint(groups.agg(effect)))])
         return model
 
     @classmethod

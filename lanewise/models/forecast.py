@@ -33,11 +33,13 @@ _HALF_LIFE_DAYS = 30
 
 # From coarse to fine, so that a new lane starts from its origin and a new origin from its channel. The last
 # factor follows lanes that have changed, by giving recent receipts more weight.
-_LEVEL_FACTORS = (
+_COARSE_FACTORS = (
     Factor("channel", _CHANNEL),
     Factor("origin", ["fabricator_guid", *_CHANNEL], prior=3),
     Factor("lane", LANE_CHANNEL, prior=3),
     Factor("weekday", ["order_weekday", *_CHANNEL], prior=10, reach=1),
+)
+_FINE_FACTORS = (
     Factor("item", ["item_guid", *_CHANNEL], prior=8, reach=1),
     Factor("lane_lately", LANE_CHANNEL, prior=20, weight="recency", reach=1),
 )
@@ -73,13 +75,14 @@ class LeadTimeModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> LeadTimeModel:
-        """Learn from :func:`training_rows`."""
-        return cls(AdditiveModel.fit(training, "log_lead", _LEVEL_FACTORS))
+        """Learn from :func:`training_rows`. The coarse factors know no items, and so get by with far fewer rows."""
+        lanes = checkpoint(regroup(training, *LANE_CHANNEL, "order_weekday", "log_lead")).rows
+        return cls(AdditiveModel.fit(lanes, "log_lead", _COARSE_FACTORS).refined(training, "log_lead", _FINE_FACTORS))
 
     @classmethod
     def from_tables(cls, tables: Mapping[str, DataFrame]) -> LeadTimeModel:
         """The inverse of :meth:`tables`."""
-        return cls(AdditiveModel.from_tables(tables, _LEVEL_FACTORS))
+        return cls(AdditiveModel.from_tables(tables, _COARSE_FACTORS + _FINE_FACTORS))
 
     def tables(self) -> dict[str, DataFrame]:
         """Everything that has to be saved."""

@@ -30,14 +30,11 @@ def copy_counts(columns: Sequence[str], **tables: DataFrame) -> DataFrame:
 def surplus(rows: DataFrame, other: DataFrame) -> DataFrame:
     """``rows`` minus ``other``, copy for copy.
 
-    Unlike in ``exceptAll``, no one task has to make all copies of a row. ``other`` may be a whole history: it is
-    sieved first, and of what is left only a SHA-256 digest per distinct row is shuffled.
+    Unlike in ``exceptAll``, no one task has to make all copies of a row, and ``other``, which may be a whole
+    history, is sieved before it is shuffled.
     """
-    as_text = F.array(*[F.col(column).cast("string") for column in rows.columns])
-    digest = F.unhex(F.sha2(F.to_json(as_text), 256)).alias("_digest")
-    own = rows.groupBy(*rows.columns).agg(F.count("*").alias("_own")).select("*", digest)
-    counts = own.join(sieve(other, rows).groupBy(digest).agg(F.count("*").alias("_other")), "_digest", "left")
-    times = F.col("_own") - F.coalesce("_other", F.lit(0))
+    counts = copy_counts(rows.columns, _own=rows, _other=sieve(other, rows))
+    times = F.col("_own") - F.col("_other")
     return repeat_rows(counts.select(*rows.columns, times.alias("_times")), "_times")
 
 

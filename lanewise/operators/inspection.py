@@ -124,8 +124,9 @@ def _draw(copies: DataFrame, size: int, lowest: Callable[[DataFrame], DataFrame]
 
 def _fetch(marked: DataFrame, wins: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Only fingerprints took part in the draw. Read the winning rows again, and repeat each as often as it won."""
-    # Dropping duplicates by key sorts its input, so the copies of a row are merged first.
-    won = lookup(marked, wins, keys).distinct().dropDuplicates(list(keys))
+    # Should two different rows share a fingerprint, the first of them stands for both.
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*marked.columns))
+    won = lookup(marked, wins, keys).distinct().withColumn("_place", place).where(F.col("_place") == 1)
     extra = [column for column in wins.columns if column not in (*keys, "_wins")]
     repeated = won.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_wins")))
     return repeated.select(*marked.drop("_row").columns, *extra)

@@ -1,5 +1,8 @@
 """Finding the typed deliveries that somebody should look at. A missing value is not a malformed one."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +38,12 @@ def faulty_arrivals(deliveries: DataFrame) -> DataFrame:
 
 
 def _faulty(deliveries: DataFrame, **reasons: Column) -> DataFrame:
-    return deliveries.withColumn("reason", first_that_applies(**reasons)).where(F.isnotnull("reason"))
+    """The tests are applied as they are, and not through ``reason``, so that a file scan can skip data by them."""
+    return deliveries.where(reduce(or_, reasons.values())).withColumn("reason", first_that_applies(**reasons))
 
 
 def _has_malformed_time() -> Column:
-    return F.coalesce(*UNPARSED_COLUMNS.values()).isNotNull()
+    return reduce(or_, map(F.isnotnull, UNPARSED_COLUMNS.values()))
 
 
 def _has_malformed_code() -> Column:

@@ -112,5 +112,5 @@ def _identified(documents: DataFrame) -> DataFrame:
 
 def _folder_name(columns: Sequence[str]) -> Column:
     """A recognisable name that any file system takes. The hash keeps apart values that are tidied to the same."""
-    tidied = [F.left(F.regexp_replace(F.lower(column), "[^0-9a-z-]", ""), F.lit(36)) for column in columns]
+    tidied = [F.left(F.regexp_replace(column, "[^0-9A-Za-z-]", ""), F.lit(36)) for column in columns]
     return F.concat_ws("_", *tidied, F.hex(fingerprint(*columns))).alias("folder")

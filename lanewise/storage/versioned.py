@@ -157,8 +157,12 @@ class KeyedTable:
         return latest.notes if latest else {}
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current(self._changes.read()).select(*self._columns)
+        """The current rows. A single folder holds every key once, and is read without a shuffle."""
+        latest = self._changes.version()
+        folders = latest.folders if latest else []
+        changes = self._changes.read(folders)
+        current = self._current(changes) if len(folders) > 1 else changes.where(~F.col("_deleted"))
+        return current.select(*self._columns)
 
     def upsert(self, rows: DataFrame, label: str | None = None, notes: dict | None = None) -> None:
         """Insert ``rows``, which hold each key once, in place of stored rows with the same key."""

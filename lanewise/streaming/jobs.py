@@ -12,6 +12,7 @@ from lanewise.operators.prepare import as_text, parse_times, tag_channel, usable
 from lanewise.operators.ranges import Promises
 from lanewise.periods import Period
 from lanewise.plans.defaults import CHART_CONSUMERS, RANGE_CONSUMERS, SNAPSHOT_DATE
+from lanewise.schemas import LANE, LANE_CHANNEL
 from lanewise.service.weekly import Service
 from lanewise.sinks.targets import folder_targets
 from lanewise.sources.tables import read_history_text, read_ranges, read_table, stream_table
@@ -67,7 +68,7 @@ def stream_delivery_ranges(
     """Keep the delivery ranges current between weekly reports, as receipts come in and old ones leave the look-back."""
     out = workspace(spark, out_dir)
     ranges = LiveRanges(out)
-    drain(stream_table(spark, data_dir, "feed_deliveries", files_per_batch), ranges, out)
+    drain(_feed_without_codes(spark, data_dir, files_per_batch), ranges, out)
     return with_published_names(ranges.table.read())
 
 
@@ -82,7 +83,7 @@ def stream_late_delivery_alerts(
     """Raise an alert for every receipt since ``report_date`` that took longer than that date's report promised."""
     out = workspace(spark, out_dir)
     alerts = LateAlerts(out, Promises(read_ranges(spark, data_dir, report_date)), report_date)
-    drain(stream_table(spark, data_dir, "feed_deliveries", files_per_batch), alerts, out)
+    drain(_feed_without_codes(spark, data_dir, files_per_batch), alerts, out)
     return alerts.table.read()
 
 
@@ -112,7 +113,7 @@ def stream_smoothed_lead_times(
     """Keep a lead-time estimate per lane in which old deliveries fade out instead of dropping off a window's edge."""
     out = workspace(spark, out_dir)
     smoothed = SmoothedLeadTimes(out, half_life_days)
-    drain(_usable_stream(spark, data_dir, files_per_batch), smoothed, out)
+    drain(_usable_stream(spark, data_dir, files_per_batch).select(*LANE_CHANNEL, "date_receipt", "lead"), smoothed, out)
     return smoothed.table.read()
 
 
@@ -144,10 +145,17 @@ def stream_receiving_sessions(
     """Group each warehouse's receipts into unloading sessions, which shows when and how long its docks are busy."""
     out = workspace(spark, out_dir)
     sessions = ReceivingSessions(out, gap)
-    drain(parse_times(stream_table(spark, data_dir, "feed_deliveries", files_per_batch)), sessions, out)
+    feed = stream_table(spark, data_dir, "feed_deliveries", files_per_batch)
+    drain(parse_times(feed.select(*LANE, "date_receipt")), sessions, out)
     return sessions.table.read()
 
 
+def _feed_without_codes(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    """A micro-batch is read with all the stream's columns whatever is done with it, so unused ones go beforehand."""
+    feed = stream_table(spark, data_dir, "feed_deliveries", files_per_batch)
+    return feed.drop("warehouse_id", "fabricator_id", "item_id", "item_charac_id")
+
+
 def _usable_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     feed = stream_table(spark, data_dir, "feed_deliveries", files_per_batch)
     return usable_deliveries(parse_times(tag_channel(feed)))

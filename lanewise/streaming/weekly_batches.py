@@ -1,6 +1,7 @@
 """The service, fed by a stream of postings instead of by asking the feed."""
 
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from lanewise.periods import WEEK, Period
 from lanewise.schemas import TYPED_DELIVERY
 from lanewise.service.maintenance import slide_history
 from lanewise.service.weekly import Service
+from lanewise.session import run_together
 from lanewise.storage.versioned import Version, VersionedTable
 
 
@@ -49,19 +51,31 @@ class WeeklyBatches:
         self._run_sealed_weeks()
 
     def _run_sealed_weeks(self) -> None:
+        """A week's reports rest on its own revision of the history, so the next week can slide while they go out."""
         inbox = self._inbox.version()
+        publishing = []
         for week in sorted({_week(folder) for folder in _folders(inbox) if _week(folder) < _first_open(inbox)}):
-            label = f"week-{week}"
             batch = self._inbox.read([folder for folder in inbox.folders if _week(folder) == week])
-            slide_history(self._service.history, batch, label)
-            self._service.publish(label, datetime.combine(week + WEEK, time.min))
-            inbox = self._record(inbox, [folder for folder in inbox.folders if _week(folder) != week], week + WEEK)
+            sliding = partial(slide_history, self._service.history, batch, _revision(week))
+            run_together(batch.sparkSession, *publishing, sliding)
+            publishing = [partial(self._publish, week)]
+        run_together(self._service.location.spark, *publishing)
+
+    def _publish(self, week: date) -> None:
+        """Publish the reports of a week that has slid the history, and only then take it out of the inbox."""
+        self._service.publish(_revision(week), datetime.combine(week + WEEK, time.min))
+        inbox = self._inbox.version()
+        self._record(inbox, [folder for folder in inbox.folders if _week(folder) != week], week + WEEK)
 
     def _record(self, inbox: Version | None, waiting: list[str], first_open: date, label: str | None = None) -> Version:
         notes = {"first_open": max(first_open, _first_open(inbox)).isoformat()}
         return self._inbox.commit(inbox, waiting, label, notes)
 
 
+def _revision(week: date) -> str:
+    return f"week-{week}"
+
+
 def _folders(inbox: Version | None) -> list[str]:
     return inbox.folders if inbox else []
 

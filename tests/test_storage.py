@@ -44,6 +44,15 @@ def test_many_appends_leave_few_folders(spark, out, monkeypatch):
     assert [table.read([folder]).count() for folder in table.version().folders] == [3, 3, 1]
 
 
+@pytest.mark.parametrize("limit", [0, 2, 5])
+def test_one_pass_stages_the_accepted_rows_and_keeps_the_others_out(spark, out, limit):
+    table, rows = VersionedTable(out, "id bigint"), spark.range(5).selectExpr("id", "-id AS remark")
+    folders, written = table.stage_where(rows, F.col("id") < limit)
+    table.append_staged(folders)
+    assert_same_rows(written, rows)
+    assert_same_rows(load_table(out), spark.range(limit))
+
+
 def test_second_writer_is_refused(spark, out):
     table = VersionedTable(out, "id bigint")
     base, folders = table.version(), table.stage(spark.range(5))
