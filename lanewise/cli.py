@@ -3,7 +3,6 @@
 import argparse
 import inspect
 import logging
-import os
 import re
 import typing
 from collections.abc import Callable, Sequence
@@ -21,7 +20,7 @@ from lanewise.session import build_session
 from lanewise.sinks.files import DOCUMENT_SIZE
 from lanewise.sinks.targets import FolderTarget, Target, WebTarget
 from lanewise.sources.csv_export import read_export_files
-from lanewise.sources.feed import WebFeed, read_feed
+from lanewise.sources.feed import read_feed
 from lanewise.sources.tables import open_database, read_table
 from lanewise.storage.location import Location
 from lanewise.storage.versioned import unused_folders
@@ -141,9 +140,11 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _run_service(spark: SparkSession, arguments: argparse.Namespace) -> None:
     def target(name: str, address: str) -> Target:
-        return WebTarget(name, _endpoint(address)) if _is_web(address) else FolderTarget(name, Location(spark, address))
+        if _is_web(address):
+            return WebTarget(name, Endpoint.from_environment(address))
+        return FolderTarget(name, Location(spark, address))
 
-    feed = WebFeed(spark, _endpoint(arguments.feed)) if _is_web(arguments.feed) else read_feed(spark, arguments.feed)
+    feed = read_feed(spark, arguments.feed, url=arguments.feed if _is_web(arguments.feed) else None)
     service = Service(
         Location(spark, arguments.state_dir),
         seed=read_table(spark, arguments.seed, "delivery_history") if arguments.seed else None,
@@ -175,8 +176,3 @@ def _list_unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _is_web(address: str) -> bool:
     return address.startswith(("http://", "https://"))
-
-
-def _endpoint(url: str) -> Endpoint:
-    """Credentials come from the environment, so that they appear in no command line."""
-    return Endpoint(url, os.environ.get("LANEWISE_USER"), os.environ.get("LANEWISE_PASSWORD", ""))

@@ -1,6 +1,7 @@
 """Posting JSON to a web service, for the feed and for report consumers alike."""
 
 import base64
+import os
 import time
 import urllib.error
 import urllib.parse
@@ -9,6 +10,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from http import HTTPStatus
 from http.client import HTTPException
+from typing import Self
 
 
 class EndpointError(OSError):
@@ -37,6 +39,11 @@ class Endpoint:
     attempts: int = 3
     pause_seconds: float = 2
 
+    @classmethod
+    def from_environment(cls, url: str) -> Self:
+        """An endpoint whose credentials come from the environment, so that they appear in no command line."""
+        return cls(url, os.environ.get("LANEWISE_USER"), os.environ.get("LANEWISE_PASSWORD", ""))
+
     def post(self, body: str, headers: Mapping[str, str] | None = None) -> bytes:
         """Send ``body`` and return the answer. Outages are tried again with growing pauses; refusals are not."""
         request = urllib.request.Request(

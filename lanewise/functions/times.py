@@ -15,6 +15,7 @@ SECONDS_PER_DAY = 86_400
 
 # Times in records read 2024-06-30T17:05:00. Period bounds read 30.06.2024 17:05:00, or 30.06.2024 7:05:00.
 _EARLIEST_RECORD_TIME = "0001-01-01T00:00:00"
+_LOOSE_RECORD_TIME = r"\A(?!0000)\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\dZ?\z"
 _PERIOD_BOUND = r"\A(\d\d)\.(\d\d)\.(?!0000)(\d\d\d\d) (\d\d?:\d\d:\d\d)\z"
 
 
@@ -57,6 +58,15 @@ def parse_period_bound(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_PERIOD_BOUND), year_first.try_cast("timestamp_ntz"))
 
 
+def parse_time_leniently(text: ColumnOrName) -> Column:
+    """:func:`parse_time`, also of a time that is padded, day first, has a space for its ``T`` or ends in ``Z``.
+
+    A date alone stays null, since guessing its hour could move a lead time by a day.
+    """
+    text = F.trim(as_column(text))
+    return F.when(text.rlike(_LOOSE_RECORD_TIME), text.try_cast("timestamp_ntz")).otherwise(parse_period_bound(text))
+
+
 def format_period_bound(time: ColumnOrName) -> Column:
     """A time as the feed expects it in a request."""
     return F.regexp_replace(as_column(time).cast("string"), r"\A(\d+)-(\d\d)-(\d\d) ([\d:]{8}).*", "$3.$2.$1 $4")

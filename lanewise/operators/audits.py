@@ -5,22 +5,23 @@ from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions import first_that_applies
-from lanewise.functions.percentiles import median
-from lanewise.functions.times import day_of, microseconds_between
+from lanewise.functions.percentiles import median, median_of_sorted
+from lanewise.functions.times import day_of, microseconds_between, parse_time_leniently, whole_days_between
 from lanewise.operators.copies import copy_counts
 from lanewise.operators.percentiles import fine_percentiles, key_total, total_deliveries
-from lanewise.operators.prepare import with_lead_time
+from lanewise.operators.prepare import as_text, with_lead_time
 from lanewise.operators.retention import next_period
 from lanewise.periods import DAY, SECOND, Period, moved
 from lanewise.rules import DELIVERY_TYPES, PLACEHOLDER_GUID
-from lanewise.schemas import DELIVERY_COLUMNS, LANE_CHANNEL, TYPED_DELIVERY_COLUMNS
+from lanewise.schemas import DELIVERY_COLUMNS, LANE_CHANNEL, TYPED_DELIVERY_COLUMNS, UNPARSED_COLUMNS
 from lanewise.storage.scratch import checkpoint
 
 _MICROSECONDS_PER_HOUR = 3_600_000_000
+_WEEKS_AROUND = 4
 
 # The GUID column and the code column of each kind of thing.
 _IDENTIFIERS = {
@@ -81,6 +82,48 @@ def code_conflicts(deliveries: DataFrame) -> DataFrame:
     return guids.where(F.col("codes") > 1)
 
 
+def spelling_variants(deliveries: DataFrame) -> DataFrame:
+    """The GUIDs that differ from a more frequent one only by case or surrounding spaces, each with that one."""
+    guids = [F.struct(F.lit(kind).alias("kind"), F.col(guid).alias("guid")) for kind, (guid, _) in _IDENTIFIERS.items()]
+    uses = deliveries.select(F.inline(F.array(*guids))).dropna().groupBy("kind", "guid").count()
+    spellings = Window.partitionBy("kind", F.lower(F.trim("guid"))).orderBy(F.desc("count"), "guid")
+    return uses.select(
+        "kind",
+        "guid",
+        F.col("count").alias("row_count"),
+        F.first("guid").over(spellings).alias("main_guid"),
+        F.first("count").over(spellings).alias("main_rows"),
+    ).where(F.col("guid") != F.col("main_guid"))
+
+
+def time_repairs(malformed: DataFrame) -> DataFrame:
+    """Typed deliveries as they were written, followed by the times that they evidently mean and the ``lead``."""
+    receipt, order = (F.coalesce(time, parse_time_leniently(text)) for time, text in UNPARSED_COLUMNS.items())
+    repaired = as_text(malformed, receipt.alias("meant_receipt"), order.alias("meant_order"))
+    return repaired.withColumn("lead", whole_days_between("meant_order", "meant_receipt"))
+
+
+def receipt_shortfalls(deliveries: DataFrame, share: float, min_usual: int) -> DataFrame:
+    """The days on which a warehouse received at most ``share`` of its ``usual`` typed deliveries, or none at all.
+
+    Usual is the median of the same weekday from four weeks before to four weeks after. Only days between the
+    warehouse's first and last receipt are judged, and only where at least ``min_usual`` deliveries are usual.
+    """
+    received = deliveries.dropna(subset=["date_receipt", "warehouse_guid"])
+    busy_days = received.groupBy("warehouse_guid", F.unix_date(day_of("date_receipt")).alias("since")).count()
+    until = F.coalesce(F.lead("since").over(Window.partitionBy("warehouse_guid").orderBy("since")) - 1, "since")
+    calendar = busy_days.withColumn("until", until).withColumn("day", F.explode(F.sequence("since", "until")))
+    days = calendar.select(
+        "warehouse_guid",
+        F.date_from_unix_date("day").alias("receipt_day"),
+        F.when(F.col("day") == F.col("since"), F.col("count")).otherwise(0).alias("deliveries"),
+    )
+    same_weekday = Window.partitionBy("warehouse_guid", F.weekday("receipt_day")).orderBy("receipt_day")
+    around = F.collect_list("deliveries").over(same_weekday.rowsBetween(-_WEEKS_AROUND, _WEEKS_AROUND))
+    compared = days.withColumn("usual", F.sort_array(around)).withColumn("usual", median_of_sorted("usual"))
+    return compared.where((F.col("usual") >= min_usual) & (F.col("deliveries") <= share * F.col("usual")))
+
+
 def reconcile(history: DataFrame, feed: DataFrame) -> DataFrame:
     """Per receipt day and channel, how many typed deliveries both sides have and how many only one has."""
     counts = copy_counts(TYPED_DELIVERY_COLUMNS, stored=history, served=feed)

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions import first_that_applies
-from lanewise.functions.percentiles import mean, median, named_percentiles
-from lanewise.functions.times import day_of, days_between, time_literal
+from lanewise.functions.percentiles import comparable, mean, median, named_percentiles, percentiles
+from lanewise.functions.times import day_of, days_between, monday_of, time_literal
 from lanewise.operators.joins import combine_measures, lookup
 from lanewise.operators.percentiles import key_total, lead_histogram, medians, running_total, total_deliveries
 from lanewise.operators.ranges import ANY_OFFER, RANGE_KEYS, offer_and_lane_histogram
@@ -138,6 +138,29 @@ def weekday_profile(usable: DataFrame) -> DataFrame:
     )
 
 
+def seasonal_delays(usable: DataFrame, as_of: datetime) -> DataFrame:
+    """Per channel and week of ordering, how deliveries compare with the others of their own lanes.
+
+    ``factor`` is the geometric mean of lead time over the lane's median, and ``slow_share`` the share above its
+    90th percentile. A lane counts only in weeks that the history shows whole: from its first receipt on, and with
+    that 90th percentile left before ``as_of``. Earlier weeks hold only slow orders, and later ones only quick ones.
+    """
+    lane = Window.partitionBy(*LANE_CHANNEL)
+    histogram = usable.groupBy(*LANE_CHANNEL, monday_of("date_orders").alias("order_week"), "lead").agg(
+        F.count("*").alias("deliveries"), F.min("date_receipt").alias("first_receipt")
+    )
+    compared = histogram.withColumns(
+        {"usual": percentiles([50, 90]).over(lane), "first_receipt": F.min("first_receipt").over(lane)}
+    )
+    week, lead, p50, p90 = F.col("order_week"), F.col("lead"), F.col("usual")[0], comparable(F.col("usual")[1])
+    shown_whole = (week >= day_of("first_receipt")) & (F.datediff(F.lit(as_of.date()), F.date_add(week, 7)) >= p90)
+    return compared.where(shown_whole).groupBy("is_from_supplier", "order_week").agg(
+        total_deliveries(),
+        F.exp(mean(F.log(lead / p50))).alias("factor"),
+        mean((lead > p90).cast("int")).alias("slow_share"),
+    )
+
+
 def slow_offers(usable: DataFrame, factor: float, min_deliveries: int) -> DataFrame:
     """Offers with enough deliveries whose median is at least ``factor`` times that of their lane."""
     histogram = offer_and_lane_histogram(usable.withColumn("deliveries", F.lit(1)))

@@ -9,6 +9,7 @@ from lanewise.operators import audits
 from lanewise.operators.prepare import as_text, parse_times, tag_channel
 from lanewise.operators.ranges import recent_period
 from lanewise.operators.retention import Extent
+from lanewise.operators.screening import malformed_times
 from lanewise.periods import DAY, Period, weekly
 from lanewise.plans.defaults import FEED_START, FIRST_RUN, LAST_RUN, SNAPSHOT_DATE
 from lanewise.rules import DELIVERY_TYPES
@@ -31,13 +32,35 @@ def code_guid_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.code_conflicts(read_history_text(spark, data_dir))
 
 
+def guid_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find GUIDs in another case or with stray spaces, whose deliveries the reports take for a lane of their own."""
+    return audits.spelling_variants(read_history_text(spark, data_dir))
+
+
+def malformed_time_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the intended times for every delivery with a malformed one, for correction in the source system."""
+    return audits.time_repairs(malformed_times(read_history(spark, data_dir)))
+
+
+def receipt_shortfalls(spark: SparkSession, data_dir: str, *, share: float = 0.25, min_usual: int = 10) -> DataFrame:
+    """Find days on which a warehouse received far less than usual: where to look for lost data and reload it."""
+    history = parse_times(read_history_text(spark, data_dir).drop("date_orders"))
+    return audits.receipt_shortfalls(history, share, min_usual)
+
+
 def history_feed_reconciliation(
-    spark: SparkSession, data_dir: str, *, start: datetime = FEED_START, end: datetime = SNAPSHOT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: datetime = FEED_START,
+    end: datetime = SNAPSHOT_DATE,
+    feed_url: str | None = None,
 ) -> DataFrame:
     """Compare the history with the feed day by day until just before ``end``, to see which days need a reload."""
     period = Period.before(end, start)
     stored = read_history(spark, data_dir, period).where(F.col("is_from_supplier").isin(*DELIVERY_TYPES))
-    return audits.reconcile(stored, fetch_batch(read_feed(spark, data_dir), period))
+    served = fetch_batch(read_feed(spark, data_dir, feed_url), period).where(period.holds("date_receipt"))
+    return audits.reconcile(stored, served)
 
 
 def skipped_deliveries(

@@ -33,6 +33,46 @@ SELECT kind, guid, count(*) AS codes, first(code ORDER BY n DESC, code) AS main_
 FROM counted GROUP BY ALL HAVING count(*) > 1
 """
 
+GUID_SPELLING_VARIANTS = """
+WITH guids AS (
+    SELECT 'warehouse' AS kind, warehouse_guid AS guid FROM delivery_history
+    UNION ALL SELECT 'origin', fabricator_guid FROM delivery_history
+    UNION ALL SELECT 'item', item_guid FROM delivery_history),
+counted AS (SELECT *, lower(trim(guid)) AS plain, count(*) AS n FROM guids WHERE guid IS NOT NULL GROUP BY ALL),
+main AS (SELECT kind, plain, first(guid ORDER BY n DESC, guid) AS guid, max(n) AS n FROM counted GROUP BY ALL)
+SELECT kind, counted.guid, counted.n AS row_count, main.guid AS main_guid, main.n AS main_rows
+FROM counted JOIN main USING (kind, plain) WHERE counted.guid <> main.guid
+"""
+
+_YEAR_FIRST, _DAY_FIRST = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\dZ?", r"\d\d\.\d\d\.\d{4} \d\d?:\d\d:\d\d"
+_MEANT_RECEIPT, _MEANT_ORDER = (
+    f"""CASE WHEN regexp_full_match(trim({text}), '{_YEAR_FIRST}|{_DAY_FIRST}') AND NOT contains({text}, '0000')
+        THEN try_strptime(replace(trim({text}, ' Z'), 'T', ' '), ['%Y-%m-%d %H:%M:%S', '%d.%m.%Y %H:%M:%S']) END"""
+    for text in ("date_receipt", "date_orders")
+)
+
+MALFORMED_TIME_REPAIRS = f"""
+SELECT {DELIVERY}, {_MEANT_RECEIPT} AS meant_receipt, {_MEANT_ORDER} AS meant_order,
+    floor(date_diff('second', meant_order, meant_receipt) / 86400)::BIGINT AS lead
+FROM {HISTORY} WHERE date_receipt IS NOT NULL AND received IS NULL OR date_orders IS NOT NULL AND ordered IS NULL
+"""
+
+RECEIPT_SHORTFALLS = f"""
+WITH counted AS (
+    SELECT warehouse_guid, received::DATE AS receipt_day, count(*) AS n FROM {HISTORY}
+    WHERE received IS NOT NULL AND warehouse_guid IS NOT NULL GROUP BY ALL),
+calendar AS (
+    SELECT warehouse_guid, unnest(generate_series(min(receipt_day), max(receipt_day), INTERVAL 1 DAY))::DATE AS day
+    FROM counted GROUP BY warehouse_guid),
+days AS (
+    SELECT calendar.warehouse_guid, day AS receipt_day, coalesce(n, 0) AS deliveries
+    FROM calendar LEFT JOIN counted ON counted.warehouse_guid = calendar.warehouse_guid AND receipt_day = day)
+SELECT *, median(deliveries) OVER (
+    PARTITION BY warehouse_guid, isodow(receipt_day) ORDER BY receipt_day ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING
+) AS usual
+FROM days QUALIFY usual >= 10 AND deliveries <= usual / 4
+"""
+
 HISTORY_FEED_RECONCILIATION = f"""
 WITH sides AS (
     SELECT {DELIVERY}, received, true AS in_history FROM {HISTORY} WHERE is_from_supplier IN (0, 1)

@@ -1,7 +1,8 @@
 """Jobs that run the service and maintain the stored history.
 
 Their state is kept in ``out_dir``. Until a history is stored there, ``delivery_history`` is the one they start
-from. Any of them can be stopped at any point and started again with the same ``out_dir``.
+from. Any of them can be stopped at any point and started again with the same ``out_dir``. The feed is the web
+service at ``feed_url``, or else the table ``feed_deliveries``.
 """
 
 from collections.abc import Sequence
@@ -41,6 +42,7 @@ def weekly_service_run(
     report_date: datetime | None = FIRST_RUN,
     range_targets: Sequence[str] = RANGE_CONSUMERS,
     chart_targets: Sequence[str] = CHART_CONSUMERS,
+    feed_url: str | None = None,
 ) -> DataFrame:
     """Make one run of the service with folders as consumers, and return every record that they received.
 
@@ -51,7 +53,7 @@ def weekly_service_run(
     to_ranges, to_chart = folder_targets(out, range_targets), folder_targets(out, chart_targets)
     seed = read_history_text(spark, data_dir)
     service = Service(out, seed=seed, range_targets=to_ranges, chart_targets=to_chart)
-    service.run(read_feed(spark, data_dir), report_date)
+    service.run(read_feed(spark, data_dir, feed_url), report_date)
     ranges = held_records(to_ranges, range_edition(report_date), RANGE_REPORT).withColumnsRenamed(
         {"PlacementFromId": "origin", "PlacementToId": "destination"}
     )
@@ -69,10 +71,11 @@ def weekly_run_ledger(
     first_run: datetime = FIRST_RUN,
     last_run: datetime = LAST_RUN,
     step: timedelta = DAY,
+    feed_url: str | None = None,
 ) -> DataFrame:
     """Run the service week after week, and return the ledger of what each run fetched, removed and reported."""
     service = Service(workspace(spark, out_dir), seed=read_history_text(spark, data_dir), step=step)
-    service.catch_up(read_feed(spark, data_dir), weekly(first_run, last_run))
+    service.catch_up(read_feed(spark, data_dir, feed_url), weekly(first_run, last_run))
     return service.ledger()
 
 
@@ -82,9 +85,10 @@ def new_data_gate(
     *,
     report_dates: Sequence[datetime] = (SNAPSHOT_DATE, FIRST_RUN),
     step: timedelta = DAY,
+    feed_url: str | None = None,
 ) -> DataFrame:
     """Tell, without changing anything, what a refresh on each date would ask for, find and cut."""
-    history, feed = Extent.of_text(read_history_text(spark, data_dir)), read_feed(spark, data_dir)
+    history, feed = Extent.of_text(read_history_text(spark, data_dir)), read_feed(spark, data_dir, feed_url)
 
     def preview(report_date: datetime) -> dict:
         period = next_period(history.last, report_date, step)
@@ -112,10 +116,11 @@ def history_refresh(
     *,
     report_date: datetime = FIRST_RUN,
     step: timedelta = DAY,
+    feed_url: str | None = None,
 ) -> DataFrame:
     """Add the feed's next period to the history and drop as many days from its start, so that it keeps its length."""
     store = _seeded_store(spark, data_dir, out_dir)
-    maintenance.refresh_history(store, read_feed(spark, data_dir), report_date, step)
+    maintenance.refresh_history(store, read_feed(spark, data_dir, feed_url), report_date, step)
     return as_text(store.read())
 
 
@@ -126,10 +131,11 @@ def overlapping_history_refresh(
     *,
     report_date: datetime = FIRST_RUN,
     overlap: timedelta = 2 * WEEK,
+    feed_url: str | None = None,
 ) -> DataFrame:
     """Refresh without skipping deliveries, by asking again for the history's last days. New rows are ``added``."""
     store = _seeded_store(spark, data_dir, out_dir)
-    refresh = maintenance.refresh_history(store, read_feed(spark, data_dir), report_date, step=-overlap)
+    refresh = maintenance.refresh_history(store, read_feed(spark, data_dir, feed_url), report_date, step=-overlap)
     return as_text(store.read(), (F.col("load_id") == refresh.label).alias("added"))
 
 
@@ -140,10 +146,11 @@ def history_backfill(
     *,
     report_date: datetime = FIRST_RUN,
     shift: timedelta = WEEK,
+    feed_url: str | None = None,
 ) -> DataFrame:
     """Recover a missed period by refreshing with both bounds moved by ``shift``. New rows are marked ``added``."""
     store = _seeded_store(spark, data_dir, out_dir)
-    backfill = maintenance.backfill_history(store, read_feed(spark, data_dir), report_date, shift)
+    backfill = maintenance.backfill_history(store, read_feed(spark, data_dir, feed_url), report_date, shift)
     return as_text(store.read(), (F.col("load_id") == backfill.label).alias("added"))
 
 
@@ -154,19 +161,26 @@ def history_bootstrap(
     *,
     start: datetime = FEED_START,
     report_date: datetime = LAST_RUN,
+    feed_url: str | None = None,
 ) -> DataFrame:
     """Build the first history from the feed alone. Where a history is already stored, nothing changes."""
     store = HistoryStore(workspace(spark, out_dir))
-    maintenance.bootstrap_history(store, read_feed(spark, data_dir), start, report_date)
+    maintenance.bootstrap_history(store, read_feed(spark, data_dir, feed_url), start, report_date)
     return as_text(store.read())
 
 
 def late_rows_merge(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, received_before: datetime = SNAPSHOT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    received_from: datetime | None = None,
+    received_before: datetime = SNAPSHOT_DATE,
+    feed_url: str | None = None,
 ) -> DataFrame:
     """Add the deliveries that were entered too late for their refresh. Rows that came this way are marked ``added``."""
-    store = _seeded_store(spark, data_dir, out_dir)
-    maintenance.merge_late_rows(store, read_feed(spark, data_dir), Period.before(received_before))
+    store, period = _seeded_store(spark, data_dir, out_dir), Period.before(received_before, received_from)
+    maintenance.merge_late_rows(store, read_feed(spark, data_dir, feed_url), period)
     return as_text(store.read(), F.col("load_id").startswith(maintenance.LATE_ROWS).alias("added"))
 
 
@@ -177,10 +191,11 @@ def period_reload(
     *,
     start: datetime = FEED_START,
     end: datetime = SNAPSHOT_DATE,
+    feed_url: str | None = None,
 ) -> DataFrame:
     """Take over the feed's cancellations and corrections for the receipts from ``start`` until just before ``end``."""
     store = _seeded_store(spark, data_dir, out_dir)
-    maintenance.reload_period(store, read_feed(spark, data_dir), Period.before(end, start))
+    maintenance.reload_period(store, read_feed(spark, data_dir, feed_url), Period.before(end, start))
     return as_text(store.read(), F.col("load_id").startswith(maintenance.RELOAD).alias("reloaded"))
 
 
@@ -205,6 +220,7 @@ def history_database_replace(
     report_date: datetime = FIRST_RUN,
     url: str | None = None,
     table: str = "delivery_history",
+    feed_url: str | None = None,
 ) -> DataFrame:
     """Refresh a history that lives in a database table, loading ``delivery_history`` into it first if it is absent.
 
@@ -213,7 +229,7 @@ def history_database_replace(
     database = open_database(spark, url or (workspace(spark, out_dir) / "history.db").path, table)
     if not database.exists():
         database.replace(read_history_text(spark, data_dir))
-    maintenance.refresh_database(database, read_feed(spark, data_dir), report_date)
+    maintenance.refresh_database(database, read_feed(spark, data_dir, feed_url), report_date)
     return database.read()
 
 

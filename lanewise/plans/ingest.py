@@ -12,11 +12,13 @@ from lanewise.storage.scratch import workspace
 from lanewise.storage.versioned import VersionedTable, save_table
 
 
-def feed_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def feed_extract(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed_url: str | None = None
+) -> DataFrame:
     """Put every written request to the feed and return its deliveries. Invalid requests go to the quarantine."""
     requests = check_requests(read_table(spark, data_dir, "feed_requests"))
     with quarantining(requests.where(F.isnotnull("problem")), workspace(spark, out_dir)):
-        return answer_requests(read_feed(spark, data_dir), requests)
+        return answer_requests(read_feed(spark, data_dir, feed_url), requests)
 
 
 def feed_json_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -49,6 +49,11 @@ def order_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lanes.weekday_profile(read_usable(spark, data_dir))
 
 
+def seasonal_delays(spark: SparkSession, data_dir: str, *, report_date: datetime = SNAPSHOT_DATE) -> DataFrame:
+    """Show in which weeks of the year orders take longer on all lanes, which a look-back of a month cannot foresee."""
+    return lanes.seasonal_delays(read_usable(spark, data_dir), report_date)
+
+
 def order_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per lane how often orders come in parts, and how much longer the whole takes than the first part."""
     return lanes.order_completion(read_usable(spark, data_dir))

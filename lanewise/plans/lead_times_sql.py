@@ -48,6 +48,16 @@ SELECT fabricator_guid, is_from_supplier, isodow(ordered)::INT AS weekday, count
 FROM (SELECT *, lead - median(lead) OVER (PARTITION BY {LANE}) AS excess FROM {USABLE}) GROUP BY ALL
 """
 
+SEASONAL_DELAYS = f"""
+SELECT is_from_supplier, order_week, count(*) AS deliveries, exp(avg(ln(lead / p50))) AS factor,
+    avg((lead > p90)::INT) AS slow_share
+FROM (
+    SELECT *, date_trunc('week', ordered)::DATE AS order_week, min(received::DATE) OVER lane AS first_day,
+        median(lead) OVER lane AS p50, round(quantile_cont(lead, 0.9) OVER lane, 6) AS p90
+    FROM {USABLE} WINDOW lane AS (PARTITION BY {LANE}))
+WHERE order_week >= first_day AND DATE '2024-07-01' - (order_week + 7) >= p90 GROUP BY ALL
+"""
+
 ORDER_COMPLETION = f"""
 SELECT {LANE}, count(*) AS order_count, count(*) FILTER (receipt_days > 1) AS split_orders,
     median(quickest) AS p50_first, median(slowest) AS p50_last, quantile_cont(slowest, 0.9) AS p90_last

@@ -124,8 +124,10 @@ class WebFeed:
         return slices.select("request_id", "delivery_type", F.to_json(body).alias("body"))
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> TableFeed:
-    """The feed that ``feed_deliveries`` stands for."""
+def read_feed(spark: SparkSession, data_dir: str, url: str | None = None) -> Feed:
+    """The web service at ``url`` or, without one, the feed that the table ``feed_deliveries`` stands for."""
+    if url:
+        return WebFeed(spark, Endpoint.from_environment(url))
     return TableFeed(read_table(spark, data_dir, "feed_deliveries"))
 
 

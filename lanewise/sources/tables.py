@@ -4,7 +4,6 @@ Where the folder holds a stored history, as the service's own does, that stands
 see the current history, open only the months that they need and have no times to parse.
 """
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,14 +49,6 @@ def read_history(spark: SparkSession, data_dir: str, received: Period | None = N
     return parse_times(rows.where(received.may_hold_text("date_receipt"))).where(received.holds("date_receipt"))
 
 
-def read_faults(spark: SparkSession, data_dir: str, screen: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The few typed deliveries of the history that ``screen`` picks out."""
-    store = HistoryStore(Location(spark, str(data_dir)))
-    if store.exists():
-        return screen(store.read().drop("load_id"))
-    return screen(parse_times(read_table(spark, data_dir, "delivery_history"), once=False))
-
-
 def read_usable(spark: SparkSession, data_dir: str, received: Period | None = None) -> DataFrame:
     """The usable deliveries of the history."""
     return usable_deliveries(read_history(spark, data_dir, received))
