@@ -1,11 +1,13 @@
 """How good predictions are, each beside the simple rule that a model has to beat."""
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.percentiles import band_levels, pick_band
 from lanewise.operators.percentiles import bounds, medians, regroup
 from lanewise.session import literal_table
+from lanewise.storage.scratch import checkpoint
 
 # Baselines have one row for each of the two channels, so they are always broadcast.
 _CHANNEL = ["is_from_supplier"]
@@ -54,13 +56,12 @@ def band_errors(predictions: DataFrame, training: DataFrame) -> DataFrame:
 def ranking_quality(scored: DataFrame, label: str, chance: str) -> DataFrame:
     """One row with the area under the ROC curve of a chance from 0 to 1. Guessing gives 0.5.
 
-    Chances are read to four decimals, which leaves at most 10,001 grades to go through.
+    Chances are read to four decimals and counted first, so that the evaluator has few rows to sort.
     """
-    grades = scored.groupBy(F.round(chance, 4)).agg(F.count_if(label), F.count_if(~F.col(label)))
-    positives = negatives = wins = 0
-    for _, hits, misses in sorted(grades.collect()):
-        wins += hits * (negatives + misses / 2)
-        positives, negatives = positives + hits, negatives + misses
-    area = wins / (positives * negatives) if positives and negatives else None
-    quality = {"positives": positives, "negatives": negatives, "area_under_curve": area}
+    grades = scored.groupBy(F.round(chance, 4).alias("rawPrediction"), F.col(label).cast("int").alias("label")).count()
+    hits = F.col("count") * F.col("label")
+    graded = checkpoint(grades, positives=F.sum(hits), negatives=F.sum(F.col("count") - hits))
+    quality = {name: count or 0 for name, count in graded.measures.items()}
+    if all(quality.values()):
+        quality["area_under_curve"] = BinaryClassificationEvaluator(weightCol="count", numBins=0).evaluate(graded.rows)
     return literal_table(scored.sparkSession, "positives bigint, negatives bigint, area_under_curve double", [quality])

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.percentiles import band_levels, pick_band
@@ -12,6 +12,8 @@ from lanewise.operators.percentiles import total_deliveries
 from lanewise.schemas import LANE_CHANNEL
 from lanewise.storage.scratch import checkpoint
 
+MONTHLY_SKETCHES = "fabricator_guid string, is_from_supplier int, receipt_month date, deliveries bigint, sketch binary"
+
 # Ranks are off by at most 0.1% of the group.
 _QUANTILE_ACCURACY = 1_000
 # Ranks are off by about 0.35% of the group, however many sketches are merged. A sketch stays under 20 kB.
@@ -39,6 +41,17 @@ def monthly_sketches(usable: DataFrame) -> DataFrame:
     )
 
 
+def fuller_sketches(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Of two sets of :func:`monthly_sketches`, per key the one that saw more deliveries, or else the fresh one.
+
+    A month that is sliding out of the history thus keeps the sketch from when it was whole.
+    """
+    both = stored.withColumn("fresh", F.lit(False)).unionByName(fresh.withColumn("fresh", F.lit(True)))
+    month = Window.partitionBy("fabricator_guid", "is_from_supplier", "receipt_month")
+    place = F.row_number().over(month.orderBy(F.desc("deliveries"), F.desc("fresh")))
+    return both.withColumn("place", place).where(F.col("place") == 1).select(*fresh.columns)
+
+
 def quarterly_quantiles(sketches: DataFrame) -> DataFrame:
     """The median and the 90th percentile per quarter, from :func:`monthly_sketches` alone."""
     keys = ["fabricator_guid", "is_from_supplier", "receipt_quarter"]

@@ -11,7 +11,7 @@ from lanewise.plans.defaults import SNAPSHOT_DATE
 from lanewise.schemas import LANE
 from lanewise.sources.tables import read_history_text, read_usable
 from lanewise.storage.scratch import workspace
-from lanewise.storage.versioned import save_table
+from lanewise.storage.versioned import VersionedTable
 
 
 def approx_elapsed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +21,10 @@ def approx_elapsed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_monthly_quantiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store small monthly sketches of elapsed time, which outlast the sliding history, and merge them to quarters."""
+    table = VersionedTable(workspace(spark, out_dir) / "monthly_sketches", sketches.MONTHLY_SKETCHES)
     monthly = sketches.monthly_sketches(read_usable(spark, data_dir))
-    return sketches.quarterly_quantiles(save_table(monthly, workspace(spark, out_dir) / "monthly_sketches"))
+    table.replace(sketches.fuller_sketches(table.read(), monthly) if table.version() else monthly)
+    return sketches.quarterly_quantiles(table.read())
 
 
 def approx_distinct_offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,7 @@ def delivery_ranges(
     *,
     report_date: datetime = SNAPSHOT_DATE,
     lookback_days: int = LOOKBACK_DAYS,
+    document_size: int | None = DOCUMENT_SIZE,
     strict: bool = False,
 ) -> DataFrame:
     """Estimate "from N to M days" per lane, channel and offer from recent receipts.
@@ -52,7 +53,7 @@ def delivery_ranges(
     """
     out, edition = workspace(spark, out_dir), range_edition(report_date)
     recent = read_history(spark, data_dir, recent_period(report_date, lookback_days))
-    editions = Editions(out / "delivery_ranges", RANGE_REPORT)
+    editions = Editions(out / "delivery_ranges", RANGE_REPORT, document_size)
     with quarantining(malformed_times(read_history(spark, data_dir)), out, strict):
         editions.issue(edition, range_report(recent, report_date, lookback_days))
     return editions.read(edition)
@@ -65,6 +66,7 @@ def chart_statistics(
     *,
     report_date: datetime = SNAPSHOT_DATE,
     zone: str = "UTC",
+    document_size: int | None = DOCUMENT_SIZE,
     strict: bool = False,
 ) -> DataFrame:
     """Give the supplier charts three ordered lead-time values per lane, from the whole history.
@@ -74,7 +76,7 @@ def chart_statistics(
     """
     out, edition = workspace(spark, out_dir), chart_edition(report_date)
     history = read_history(spark, data_dir)
-    editions = Editions(out / "chart_statistics", CHART_REPORT)
+    editions = Editions(out / "chart_statistics", CHART_REPORT, document_size)
     with quarantining(malformed_supplier_rows(history), out, strict):
         editions.issue(edition, chart_report(history, report_date, zone))
     return editions.read(edition)

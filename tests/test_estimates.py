@@ -11,7 +11,7 @@ from lanewise.operators import lanes, sketches
 from lanewise.plans import estimates
 from lanewise.plans.shared_sql import HISTORY, LANE, USABLE
 from lanewise.sources.tables import read_history
-from tests.building import delivery, usable
+from tests.building import delivery, usable, write_tables
 from tests.comparing import assert_same_rows, duck, rows_of
 
 
@@ -51,6 +51,15 @@ def test_quarters_from_monthly_sketches(spark, data_dir):
     assert_quantiles(rows, sorted_values(data_dir, keys, "seconds"), lambda key: (0.5, 0.9), error=0.02)
 
 
+def test_sketches_outlast_the_months_that_slide_out(spark, tmp_path, out):
+    days = ["01-10", "02-10", "02-20", "03-10", "03-20"]
+    rows = [delivery(f"2024-{day}T00:00:00", lead) for lead, day in enumerate(days, 1)]
+    for name, history in (("earlier", rows[:4]), ("later", rows[2:])):
+        data_dir = write_tables(tmp_path / name, delivery_history=history)
+        quarters = estimates.merged_monthly_quantiles(spark, data_dir, out.path)
+    assert_same_rows(quarters.select("deliveries", "p50_seconds", "p90_seconds"), [(5, 3 * 86_400, 5 * 86_400)])
+
+
 def test_sketches_of_a_busy_origin_stay_small_and_close(spark):
     count = 900_000
     busy = spark.range(count).selectExpr(
