@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or run the service."""
+"""The command line: run a job or the service, import data, and look after stored tables."""
 
 import argparse
 import inspect
@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from types import NoneType, UnionType
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.catalog import JOBS
 from lanewise.endpoint import Endpoint
@@ -23,7 +23,7 @@ from lanewise.sources.csv_export import read_export_files
 from lanewise.sources.feed import read_feed
 from lanewise.sources.tables import open_database, read_table
 from lanewise.storage.location import Location
-from lanewise.storage.versioned import unused_folders
+from lanewise.storage.versioned import load_table, unused_folders
 
 log = logging.getLogger("lanewise")
 
@@ -79,6 +79,11 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("data_dir", help="the folder of tables")
     database.set_defaults(command=_import_database)
 
+    show = commands.add_parser("show", help="read a table that a job has stored, such as its quarantine")
+    show.add_argument("table", help="the folder that holds the table's 'versions'")
+    _add_save_option(show)
+    show.set_defaults(command=_show_table)
+
     unused = commands.add_parser("unused", help="list the folders of a table that its latest versions do not need")
     unused.add_argument("table", help="the folder that holds the table's 'versions'")
     unused.add_argument("--keep", type=int, default=10, help="the number of versions to keep readable")
@@ -88,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     parser.add_argument("data_dir", help="the folder of tables")
-    parser.add_argument("--save", help="write the result to this new Parquet folder instead of showing its first rows")
+    _add_save_option(parser)
     for option in _options(job):
         flag = "--" + option.name.replace("_", "-")
         if option.annotation is bool:
@@ -101,6 +106,10 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     parser.set_defaults(command=_run_job)
 
 
+def _add_save_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--save", help="write the result to this new Parquet folder instead of showing its first rows")
+
+
 def _add_service_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("state_dir", help="where the history, the reports and the delivery receipts are kept")
     parser.add_argument("--feed", required=True, help="the feed's URL, or a folder with the table feed_deliveries")
@@ -131,9 +140,16 @@ def _reader(annotation) -> Callable[[str], object]:
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
-    result = job(spark, arguments.data_dir, **options)
-    if arguments.save:
-        result.write.parquet(arguments.save)
+    _output(job(spark, arguments.data_dir, **options), arguments.save)
+
+
+def _show_table(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _output(load_table(Location(spark, arguments.table)), arguments.save)
+
+
+def _output(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show(truncate=40)
 

@@ -24,7 +24,8 @@ from lanewise.storage.history import HistoryStore
 
 log = logging.getLogger(__name__)
 
-# How the ``load_id`` of rows begins that came through a merge of late rows, or through a reload.
+# How the ``load_id`` of rows begins that came through a refresh, a merge of late rows or a reload.
+REFRESH = "refresh"
 LATE_ROWS = "late-rows"
 RELOAD = "reload"
 
@@ -51,6 +52,12 @@ class Refresh:
         outcome = store.outcome(label)
         return cls(**outcome) if outcome else None
 
+    @classmethod
+    def latest(cls, store: HistoryStore) -> Refresh | None:
+        """The last completed refresh for a report date, if there is one."""
+        label = store.latest_label(REFRESH)
+        return cls.recorded(store, label) if label else None
+
 
 def slide_history(
     store: HistoryStore, batch: DataFrame, label: str, period: Period = Period(), forward_only: bool = False
@@ -147,4 +154,4 @@ def refresh_database(database: HistoryDatabase | SqliteHistory, feed: Feed, repo
 
 
 def _refresh_label(report_date: datetime) -> str:
-    return f"refresh-{stamp(report_date)}"
+    return f"{REFRESH}-{stamp(report_date)}"

@@ -11,7 +11,7 @@ from lanewise.operators.chart import CHART_REPORT
 from lanewise.operators.ranges import RANGE_REPORT, range_report, recent_period
 from lanewise.periods import DAY, stamp, today_midnight
 from lanewise.service.chart_summary import ChartSummary
-from lanewise.service.maintenance import refresh_history
+from lanewise.service.maintenance import Refresh, refresh_history
 from lanewise.session import literal_table, run_together
 from lanewise.sinks.files import DOCUMENT_SIZE
 from lanewise.sinks.publisher import Editions, Publisher
@@ -83,10 +83,11 @@ class Service:
         self._step = step
 
     def run(self, feed: Feed, report_date: datetime | None = None) -> Run:
-        """Refresh the history and publish both reports; without new data, write nothing at all.
+        """Refresh the history and publish both reports; without new data, write nothing new.
 
         The report date is today's midnight by default. Every step is recorded under that date, so running it
-        again finishes what a stopped run left open and repeats nothing.
+        again finishes what a stopped run left open and repeats nothing. So does a run on a later day that finds
+        no new data, as it has no newer reports to send instead.
         """
         report_date = report_date or today_midnight(self._zone)
         refresh = refresh_history(self.history, feed, report_date, self._step)
@@ -94,6 +95,8 @@ class Service:
             after, report_rows = self.history.extent(refresh.label), self.publish(refresh.label, report_date)
         else:
             after, report_rows = self.history.extent(), (0, 0)
+            if earlier := Refresh.latest(self.history):
+                self.publish(earlier.label, datetime.fromisoformat(earlier.period_end))
         return Run(
             report_date.date(),
             refresh.period_start and datetime.fromisoformat(refresh.period_start),

@@ -56,6 +56,11 @@ class HistoryStore:
         version = self._table.version(label)
         return version.notes["outcome"] if version else None
 
+    def latest_label(self, prefix: str) -> str | None:
+        """The label of the latest revision among those whose label begins with ``prefix``."""
+        version = self._table.latest_of(prefix)
+        return version.label if version else None
+
     def extent(self, label: str | None = None) -> Extent:
         """The extent of the latest version, or of the one with this label."""
         version = self._version(label)

@@ -21,6 +21,7 @@ COMPACT_AT = 16
 JOIN_EVERY = 100
 
 _JOINED = "data-joined"
+_CHANGE_FIELDS = ", _deleted boolean, _sequence bigint"
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,11 @@ class VersionedTable:
         name = self._versions.last_name(f"*.{_checked(label)}.json" if label else "*.json")
         return _read_version(self._versions / name) if name else None
 
+    def latest_of(self, prefix: str) -> Version | None:
+        """The latest version whose label begins with ``prefix``."""
+        name = self._versions.last_name(f"*.{_checked(prefix)}*.json")
+        return _read_version(self._versions / name) if name else None
+
     def has(self, label: str | None) -> bool:
         """Whether a write with this label was completed."""
         return label is not None and self.version(label) is not None
@@ -145,7 +151,7 @@ class KeyedTable:
     def __init__(self, location: Location, schema: str, keys: Sequence[str]):
         self.keys = list(keys)
         self._columns = StructType.fromDDL(schema).fieldNames()
-        self._changes = VersionedTable(location, f"{schema}, _deleted boolean, _sequence bigint")
+        self._changes = VersionedTable(location, schema + _CHANGE_FIELDS)
 
     def has(self, label: str) -> bool:
         """Whether a change with this label was completed."""
@@ -181,6 +187,7 @@ class KeyedTable:
     def _apply(self, changes: DataFrame, label: str | None, notes: dict | None) -> None:
         latest = self._changes.version()
         sequence = F.lit(latest.number if latest else 0).cast("long").alias("_sequence")
+        notes = {**(notes or {}), "_keys": self.keys}
         self._changes.append(changes.select(*self._columns, "_deleted", sequence), label, notes, self._current)
 
     def _current(self, changes: DataFrame) -> DataFrame:
@@ -210,8 +217,12 @@ def save_table(rows: DataFrame, location: Location) -> DataFrame:
 
 
 def load_table(location: Location) -> DataFrame:
-    """The latest version of the table that :func:`save_table` or a :class:`VersionedTable` keeps at ``location``."""
+    """The current rows of the versioned or keyed table at ``location``, whoever wrote it."""
     latest = _latest_version(location)
+    if not latest.schema:
+        raise ValueError(f"{location.path} holds the tables {list(latest.notes)}; read them with load_tables")
+    if "_keys" in latest.notes:
+        return KeyedTable(location, latest.schema.removesuffix(_CHANGE_FIELDS), latest.notes["_keys"]).read()
     return VersionedTable(location, latest.schema).read(latest.folders)
 
 

@@ -44,3 +44,12 @@ def test_csv_files_can_be_imported_and_studied(spark, tmp_path, capsys):
     main(["import-csv", str(tmp_path / "export.csv"), str(tmp_path)])
     main(["run", "raw_supplier_grid", str(tmp_path)])
     assert "17.0" in capsys.readouterr().out
+
+
+def test_quarantine_of_a_job_can_be_shown(spark, tmp_path, out, capsys):
+    # The damaged input is made up for the test.
+    data_dir = write_tables(tmp_path, delivery_history=[delivery(), delivery(date_orders="yesterday")])
+    main(["run", "lead_time_facts", data_dir, "--out-dir", out.path])
+    assert "yesterday" not in capsys.readouterr().out
+    main(["show", (out / "quarantine").path])
+    assert "yesterday" in capsys.readouterr().out

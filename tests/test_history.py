@@ -9,13 +9,15 @@ from lanewise.catalog import JOBS
 from lanewise.operators.chart import chart_report
 from lanewise.operators.prepare import as_text
 from lanewise.operators.retention import Extent
-from lanewise.periods import SECOND, WEEK, Period, today_midnight
+from lanewise.periods import DAY, SECOND, WEEK, Period, today_midnight
 from lanewise.plans import history as jobs
 from lanewise.rules import DELIVERY_TYPES, TRANSFER
 from lanewise.schemas import TABLES
 from lanewise.service import maintenance
-from lanewise.service.weekly import Service, chart_edition
+from lanewise.service.weekly import Service, chart_edition, range_edition
 from lanewise.session import literal_table
+from lanewise.sinks.publisher import PublicationError
+from lanewise.sinks.targets import FolderTarget, OfflineTarget
 from lanewise.sources.feed import FeedError, TableFeed
 from lanewise.storage.history import HistoryStore
 from tests.building import as_tuples, delivery, posted, text, typed, write_tables
@@ -180,6 +182,16 @@ def test_run_without_new_data_writes_nothing(spark, tmp_path, out):
     assert not out.exists()
 
 
+def test_later_run_without_new_data_finishes_an_undelivered_report(spark, out):
+    feed, site = feed_of(spark, delivery("2021-01-20T00:00:00")), FolderTarget("site", out / "site")
+    with pytest.raises(PublicationError):
+        Service(out, seed=text(spark, HISTORY), range_targets=[OfflineTarget("site")]).run(feed, REPORT_DATE)
+    for days in (1, 2):
+        assert Service(out, range_targets=[site]).run(feed, REPORT_DATE + days * DAY).range_rows == 0
+    assert site.location.names() == [range_edition(REPORT_DATE)]
+    assert site.holdings(range_edition(REPORT_DATE)).count() == 1
+
+
 def test_report_date_defaults_to_today(spark, out):
     earliest = today_midnight("UTC")
     assert earliest <= Service(out).run(feed_of(spark)).period_end <= today_midnight("UTC")

@@ -87,6 +87,7 @@ def test_keyed_table_through_upserts_deletions_and_compaction(spark, out, monkey
     table.upsert(rows(d=3))
     table.upsert(rows(b=4, d=4))
     assert_same_rows(table.read(), rows(a=None, b=4, c=None, d=4, e=2))
+    assert_same_rows(load_table(out), table.read())
     assert len(unused_folders(out, keep=1)) == 2
 
 
@@ -94,6 +95,8 @@ def test_tables_are_saved_together(spark, out):
     save_tables({"old": spark.range(1)}, out)
     save_tables({"first": spark.range(2), "second": spark.range(1).select(F.array("id").alias("ids"))}, out)
     assert {name: rows.count() for name, rows in load_tables(out).items()} == {"first": 2, "second": 1}
+    with pytest.raises(ValueError, match="load_tables"):
+        load_table(out)
 
 
 def test_checkpoint_measures_rows_and_lies_in_the_shared_folder(spark):
