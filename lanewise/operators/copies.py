@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from lanewise.functions import computed_once
 from lanewise.functions.deliveries import fingerprint
+from lanewise.operators.joins import broadcast_limit
 from lanewise.storage.scratch import checkpoint
 
 ROWS_PER_TASK = 200_000
 _CHUNKS_PER_TASK = 20
 
-# A sieve has at most this many 64-bit words, which with their numbers make 8 MB.
-_SIEVE_WORDS = 1 << 19
+# A sieve is a table of numbered 64-bit words. It may always take this much room, and more if the session allows.
+_SIEVE_BYTES = 8 << 20
+_BYTES_PER_WORD = 24
 
 
 def copy_counts(columns: Sequence[str], **tables: DataFrame) -> DataFrame:
@@ -41,11 +43,12 @@ def surplus(rows: DataFrame, other: DataFrame) -> DataFrame:
 def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """All ``rows`` that equal a ``wanted`` row in its columns, and a few others. ``rows`` are not shuffled.
 
-    This is a Bloom filter of a fixed size, so it can always be broadcast. It lets through one other row in thirty
-    if a million are wanted, and ever more beyond that.
+    This is a Bloom filter whose size does not depend on the data, so it can always be broadcast. At its smallest
+    it lets through about one other row in twenty if a million are wanted, and ever more beyond that.
     """
+    size = max(broadcast_limit(rows.sparkSession), _SIEVE_BYTES) // _BYTES_PER_WORD
     mark = computed_once(fingerprint(*wanted.columns))
-    word = F.pmod(F.shiftright("_mark", 6), F.lit(_SIEVE_WORDS)).alias("_word")
+    word = F.pmod(F.shiftright("_mark", 6), F.lit(size)).alias("_word")
     bit = F.expr("shiftleft(1L, int(_mark & 63))")
     words = wanted.withColumn("_mark", mark).groupBy(word).agg(F.bit_or(bit).alias("_bits"))
     candidates = rows.withColumn("_mark", mark).select("*", word).join(F.broadcast(words), "_word")

@@ -39,7 +39,7 @@ def lookup_each(rows: DataFrame, tables: Sequence[tuple[Checkpoint, Sequence[str
         raise ValueError(f"A lookup cannot be a {how!r} join")
     joined = rows
     for table, keys in tables:
-        if table.size_in_bytes <= _broadcast_limit(rows.sparkSession):
+        if table.size_in_bytes <= broadcast_limit(rows.sparkSession):
             joined = joined.join(F.broadcast(table.rows), list(keys), how)
             continue
         if "_input_partition" not in joined.columns:
@@ -54,6 +54,13 @@ def combine_measures(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFr
     return reduce(lambda combined, table: combined.join(table, list(keys), "left"), tables)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The largest table, in bytes, that the session broadcasts; negative if it broadcasts none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", setting).groups()
+    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+
+
 def _bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).alias("_salt_bucket")
 
@@ -88,9 +95,3 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     left = salted(rows, F.pmod("_input_partition", ways))
     right = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", setting).groups()
-    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
