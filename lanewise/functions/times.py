@@ -31,17 +31,14 @@ def parse_time(text: ColumnOrName) -> Column:
     and four bytes rule those out at a fraction of the cost of a regular expression, and every job pays that cost.
     """
     text = as_column(text)
-
-    def byte_at(position: int) -> Column:
-        return F.substring(text.cast("binary"), position, 1)
-
+    raw = text.cast("binary")
     in_format = (
         (F.octet_length(text) == len(_EARLIEST_RECORD_TIME))
         & (text >= _EARLIEST_RECORD_TIME)
-        & (byte_at(5) == b"-")
-        & (byte_at(11) == b"T")
-        & (byte_at(17) == b":")
-        & byte_at(19).between(b"0", b"9")
+        & (raw.substr(5, 1) == b"-")
+        & (raw.substr(11, 1) == b"T")
+        & (raw.substr(17, 1) == b":")
+        & raw.substr(19, 1).between(b"0", b"9")
     )
     return F.when(in_format, text.try_cast("timestamp_ntz"))
 

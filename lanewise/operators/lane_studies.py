@@ -16,12 +16,12 @@ DECILES = {f"p{level}": level for level in range(10, 101, 10)}
 
 def on_lanes(deliveries: DataFrame, lanes: DataFrame) -> DataFrame:
     """The deliveries on any of the listed lanes. Listing a lane twice changes nothing."""
-    return lookup(deliveries, lanes.select(*LANE).distinct(), LANE, "left_semi")
+    return lookup(deliveries, lanes.select(*LANE), LANE, "left_semi")
 
 
 def from_origins(deliveries: DataFrame, origins: DataFrame) -> DataFrame:
     """The deliveries from any ``fabricator_guid`` in ``origins``."""
-    return lookup(deliveries, origins.select("fabricator_guid").distinct(), ["fabricator_guid"], "left_semi")
+    return lookup(deliveries, origins.select("fabricator_guid"), ["fabricator_guid"], "left_semi")
 
 
 def decile_profiles(deliveries: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ service at ``feed_url``, or else the table ``feed_deliveries``.
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from lanewise.plans.defaults import CHART_CONSUMERS, FEED_START, FIRST_RUN, LAST
 from lanewise.rules import SUPPLIER
 from lanewise.service import maintenance
 from lanewise.service.weekly import Service, chart_edition, range_edition
-from lanewise.session import literal_table
+from lanewise.session import literal_table, run_together
 from lanewise.sinks.targets import folder_targets, held_records
 from lanewise.sources.feed import fetch_batch, read_feed
 from lanewise.sources.tables import open_database, read_history_text
@@ -105,7 +106,7 @@ def new_data_gate(
             "cutoff": slide.cutoff,
         }
 
-    previews = literal_table(spark, _GATE, [preview(report_date) for report_date in report_dates])
+    previews = literal_table(spark, _GATE, run_together(spark, *[partial(preview, date) for date in report_dates]))
     return previews.withColumns({bound: format_period_bound(bound) for bound in ("period_start", "period_end")})
 
 

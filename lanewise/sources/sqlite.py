@@ -35,11 +35,10 @@ class SqliteHistory:
     """
 
     def __init__(self, file: Location, table: str = "delivery_history", connections: int = 8):
-        address = urlparse(file.path)
-        if address.scheme not in ("", "file"):
+        if urlparse(file.path).scheme not in ("", "file"):
             raise ValueError(f"SQLite cannot open {file.path}; give a mounted path or the JDBC URL of a database")
         self._spark = file.spark
-        self._path = Path(address.path if address.scheme else file.path).absolute()
+        self._path = Path(file.path.removeprefix("file:")).absolute()
         self._table = plain_table_name(table)
         self._connections = connections
         # Tasks get this function and not the object, so executors need no installed copy of this package. It

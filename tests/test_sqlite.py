@@ -98,6 +98,11 @@ def test_table_made_by_another_program_is_refreshed_in_place_and_imported(spark,
     assert_same_rows(read_table(spark, data_dir, "delivery_history"), as_tuples([kept, new]))
 
 
+@pytest.mark.parametrize("prefix", ["file:", "file://"])
+def test_file_may_be_named_as_spark_names_it(spark, database, file, prefix):
+    assert SqliteHistory(Location(spark, prefix + file)).load_number() == 1
+
+
 def test_file_must_lie_in_a_mounted_folder(spark):
     with pytest.raises(ValueError, match="JDBC URL"):
         SqliteHistory(Location(spark, "hdfs://cluster/shared/history.db"))
