@@ -78,8 +78,14 @@ def find_contamination(
     found = [_match_block(texts, items.where(block == n).distinct().toArrow(), window_words) for n in range(blocks)]
     matches = _combined(found) if blocks > 1 else found[0]
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
-    counted = matches.select("doc_id", "n_words", n_hit.alias("n_hit"), "hits", F.sort_array("item_ids").alias("item_ids"))
-    return counted.withColumn("contaminated", (F.col("n_hit") > 0) & (words_per_hit * F.col("n_hit") >= F.col("n_words")))
+    return matches.withColumn("n_hit", n_hit).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "hits",
+        F.sort_array("item_ids").alias("item_ids"),
+        ((F.col("n_hit") > 0) & (words_per_hit * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -46,8 +46,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality from two thirds of the labels; the rest are held out to judge the scores by."""
     docs, held_out = read_corpus_table(spark, data_dir), _fold(3) == 1
     model = fit_quality(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ The model is trained by stochastic gradient descent on a bounded sample, and its
 documents that it has not seen. A text is rejected when the likeliest language is still too unlikely.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import product
+from itertools import batched, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.batches import map_texts, portions
 from lanewise.llm.documents import one_row_per_id, texts_of, without
-from lanewise.llm.words import ALPHABETIC, Words, expand, mix, split_words
+from lanewise.llm.words import ALPHABETIC, expand, mix, sorted_distinct, split_words
 
 UNDETERMINED = "und"
 MIN_CONFIDENCE = 0.7
@@ -32,6 +33,7 @@ _DIMENSIONS = 16
 _EPOCHS, _LEAST_STEPS = 2, 5_000
 _LEARNING_RATE = 0.8
 _CALIBRATE_EVERY = 5
+_EXCERPTS_AT_ONCE = 256
 # Subwords are looked up for so many bytes at once, which bounds the memory for a very long text.
 _LOOKUP_BYTES = 1 << 16
 
@@ -63,11 +65,8 @@ def fit_languages(
     languages, targets = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     excerpts = sample["excerpt"].combine_chunks()
     unseen = sample["rank"].to_numpy() % _CALIBRATE_EVERY == 0
-    embeddings, weights = _descend(excerpts.filter(~unseen), targets[~unseen], len(languages), seed)
-    if not unseen.any():
-        return LanguageModel(tuple(languages), embeddings, weights)
-    averages, counts = _averages(excerpts.filter(unseen), embeddings)
-    return LanguageModel(tuple(languages), embeddings, weights, *_calibrate(averages @ weights, counts, targets[unseen]))
+    model = LanguageModel(tuple(languages), *_descend(excerpts.filter(~unseen), targets[~unseen], len(languages), seed))
+    return _calibrate(model, excerpts.filter(unseen), targets[unseen]) if unseen.any() else model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
@@ -102,8 +101,15 @@ def _excerpts(docs: DataFrame, max_examples: int, per_language: int, seed: int)
     return excerpts.toArrow().sort_by([(column, "ascending") for column in ("rank", "lang", "size")])
 
 
-def _words(texts: pa.Array) -> Words:
-    return split_words(pc.utf8_lower(texts), ALPHABETIC, lower=False)
+def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words in any of the texts, and for each text in turn the places of its own among them, with its number.
+
+    A word counts once per text, so that one which is repeated a thousand times cannot outvote all the others.
+    """
+    words = split_words(pc.utf8_lower(texts), ALPHABETIC, lower=False)
+    encoded = words.strings().dictionary_encode()
+    pairs = sorted_distinct(words.owners() << 32 | encoded.indices.to_numpy())
+    return encoded.dictionary, pairs & 0xFFFFFFFF, pairs >> 32
 
 
 def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -129,13 +135,12 @@ def _sums(table: np.ndarray, rows: np.ndarray, groups: np.ndarray, count: int) -
 
 def _averages(texts: pa.Array, embeddings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The mean embedding of each text's subwords, and their number. Each distinct word is looked up once."""
-    words, table = _words(texts), np.asfortranarray(embeddings)
-    distinct = words.strings().dictionary_encode()
-    by_word = np.zeros((len(distinct.dictionary), table.shape[1] + 1), np.float32, order="F")
-    for first, last in portions(pc.binary_length(distinct.dictionary).to_numpy(), _LOOKUP_BYTES):
-        buckets, owners = _subwords(distinct.dictionary[first:last])
-        by_word[first:last] = np.column_stack([_sums(table, buckets, owners, last - first), np.bincount(owners)])
-    by_text = _sums(by_word, distinct.indices.to_numpy(), words.owners(), len(texts)).astype(float)
+    vocabulary, places, owners = _distinct_words(texts)
+    by_word = np.zeros((len(vocabulary), embeddings.shape[1] + 1), np.float32, order="F")
+    for first, last in portions(pc.binary_length(vocabulary).to_numpy(), _LOOKUP_BYTES):
+        buckets, words = _subwords(vocabulary[first:last])
+        by_word[first:last] = np.column_stack([_sums(embeddings, buckets, words, last - first), np.bincount(words)])
+    by_text = _sums(by_word, places, owners, len(texts)).astype(float)
     return by_text[:, :-1] / np.maximum(by_text[:, -1:], 1), by_text[:, -1]
 
 
@@ -145,20 +150,27 @@ def _descend(excerpts: pa.Array, targets: np.ndarray, classes: int, seed: int) -
     # Embeddings start at zero, so that subwords which no excerpt has count for no language.
     embeddings = np.zeros((1 << _BUCKET_BITS, _DIMENSIONS), np.float32)
     weights = random.normal(size=(_DIMENSIONS, classes)).astype(np.float32)
-    words = _words(excerpts)
-    strings, usable = words.strings(), np.flatnonzero(np.diff(words.bounds))
-    steps = max(_EPOCHS * len(usable), _LEAST_STEPS) if len(usable) else 0
-    for step, example in enumerate(np.resize(random.permutation(usable), steps)):
-        subwords, _ = _subwords(strings[words.bounds[example] : words.bounds[example + 1]])
+    steps = max(_EPOCHS * len(excerpts), _LEAST_STEPS) if len(excerpts) else 0
+    order = np.resize(random.permutation(len(excerpts)), steps)
+    for step, (target, subwords) in enumerate(zip(targets[order], _subwords_of_each(excerpts, order))):
         buckets, counts = np.unique(subwords, return_counts=True)
-        shares = (counts / len(subwords)).astype(np.float32)
+        shares = counts.astype(np.float32) / len(subwords)
         average = shares @ embeddings[buckets]
         error = _softmax(average @ weights)
-        error[targets[example]] -= 1
+        error[target] -= 1
         error *= _LEARNING_RATE * (1 - step / steps)
         embeddings[buckets] -= np.outer(shares, weights @ error)
         weights -= np.outer(average, error)
-    return embeddings, weights
+    # Predictions look up one dimension at a time.
+    return np.asfortranarray(embeddings), weights
+
+
+def _subwords_of_each(texts: pa.Array, order: np.ndarray) -> Iterator[np.ndarray]:
+    for some in batched(order.tolist(), _EXCERPTS_AT_ONCE):
+        vocabulary, places, owners = _distinct_words(texts.take(list(some)))
+        buckets, words = _subwords(vocabulary.take(places))
+        bounds = np.searchsorted(owners[words], np.arange(len(some) + 1))
+        yield from (buckets[first:last] for first, last in pairwise(bounds))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -170,18 +182,20 @@ def _calibrated(logits: np.ndarray, counts: np.ndarray, sharpness: float, doubt:
     return _softmax(logits * (sharpness * counts / np.maximum(counts + doubt, 1))[:, None])
 
 
-def _calibrate(logits: np.ndarray, counts: np.ndarray, targets: np.ndarray) -> tuple[float, float]:
-    """The sharpness and doubt with the least cross entropy.
+def _calibrate(model: LanguageModel, excerpts: pa.Array, targets: np.ndarray) -> LanguageModel:
+    """The model with the sharpness and doubt that give unseen excerpts the least cross entropy.
 
     Targets are softened as Platt (1999) proposes, or a few excerpts without an error would justify any certainty.
     """
-    classes = logits.shape[1]
+    averages, counts = _averages(excerpts, model.embeddings)
+    logits, classes = averages @ model.weights, len(model.languages)
     wanted = (np.eye(classes)[targets] * len(targets) + 1) / (len(targets) + classes)
 
     def loss(setting: tuple[float, float]) -> float:
         return -np.sum(wanted * np.log(_calibrated(logits, counts, *setting) + 1e-300))
 
-    return min(product(np.geomspace(0.125, 16, 29).tolist(), [0.0, *np.geomspace(4, 4096, 11).tolist()]), key=loss)
+    sharpness, doubt = min(product(np.geomspace(0.125, 16, 29), [0, *np.geomspace(4, 4096, 11)]), key=loss)
+    return replace(model, sharpness=float(sharpness), doubt=float(doubt))
 
 
 def _identify(shared: Broadcast, min_confidence: float, batch: pa.RecordBatch) -> tuple:

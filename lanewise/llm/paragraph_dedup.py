@@ -187,8 +187,12 @@ def _cut(batch: pa.RecordBatch) -> tuple:
                 merged[-1] = merged[-1][0], max(merged[-1][1], end)
             else:
                 merged.append((start, end))
-        # Whole lines take their line break with them.
-        whole = [(start, end + (text[start - 1 : start] in "\n" and text[end : end + 1] == "\n")) for start, end in merged]
+        whole = [(start, end + 1 if _is_whole_lines(text, start, end) else end) for start, end in merged]
         texts.append(rewrite(text, [(start, end, "") for start, end in whole]))
         removed.append(whole)
     return batch["doc_id"], texts, removed
+
+
+def _is_whole_lines(text: str, start: int, end: int) -> bool:
+    """Such a span takes the line break after it along."""
+    return (start == 0 or text[start - 1] == "\n") and text[end : end + 1] == "\n"

@@ -86,7 +86,7 @@ def sanitise(
         shared, postings = None, map_texts(texts, _postings, "doc_id long, term long")
         held = lookup(postings, revealing, ["term"]).groupBy("doc_id").agg(F.collect_list("term").alias("revealing"))
         texts = texts.join(held, "doc_id", "left")
-    return map_texts(texts, partial(_sanitise, tuple(protected), shared), f"doc_id long, text string, spans {SPANS}")
+    return map_texts(texts, partial(_sanitise, protected, shared), f"doc_id long, text string, spans {SPANS}")
 
 
 def _revealing_terms(texts: DataFrame, protected: Sequence[Pattern], most: float, support: int) -> DataFrame:
@@ -96,8 +96,9 @@ def _revealing_terms(texts: DataFrame, protected: Sequence[Pattern], most: float
     def tells_too_much(together: Column, entity_count: Column) -> Column:
         return -F.log(together / F.col("term_count")) < (1 - most) * F.log(total / entity_count)
 
-    schema = "doc_id long, entities array<string>, terms array<long>"
-    sensitive = checkpoint(map_texts(texts, partial(_sensitive, tuple(protected)), schema)).rows
+    found = map_texts(texts, partial(_sensitive, protected), "doc_id long, entities array<string>, terms array<long>")
+    # Only hashes of the entities reach the shared folder.
+    sensitive = checkpoint(found.withColumn("entities", F.transform("entities", lambda one: F.xxhash64(one)))).rows
     mentions = checkpoint(_mentions(sensitive, support)).rows
     nearby = sensitive.join(mentions, "doc_id", "left_semi").select("doc_id", F.explode("terms").alias("term"))
 
@@ -118,11 +119,11 @@ def _mentions(sensitive: DataFrame, support: int) -> DataFrame:
 
     Entities with the very same documents, as in a copied address list, are disclosed alike, so one stands for all.
     """
-    mentions = sensitive.select("doc_id", F.explode("entities").alias("value")).withColumn("entity", F.xxhash64("value"))
+    mentions = sensitive.select("doc_id", F.explode("entities").alias("entity"))
     documents = F.count("*").alias("entity_count"), F.bit_xor(F.xxhash64("doc_id")).alias("documents")
     frequent = mentions.groupBy("entity").agg(*documents).where(F.col("entity_count") >= support)
     standing = frequent.groupBy("entity_count", "documents").agg(F.min("entity").alias("entity"))
-    return lookup(mentions.drop("value"), standing.drop("documents"), ["entity"])
+    return lookup(mentions, standing.drop("documents"), ["entity"])
 
 
 def _vocabulary(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -189,8 +190,8 @@ def _sanitise(protected: Sequence[Pattern], shared: Broadcast | None, batch: pa.
             masked[start:end] = True
         for remove, start, end in sorted(found):
             if not masked[start:end].any():
-                stem = texts[row][start : start + STEM_CHARACTERS]
-                edits[row].append(("removed", start, end, "[REMOVED]") if remove else ("generalised", start, end, f"{stem}*"))
+                replacement = "[REMOVED]" if remove else texts[row][start : start + STEM_CHARACTERS] + "*"
+                edits[row].append(("removed" if remove else "generalised", start, end, replacement))
     cleaned = [rewrite(text, [edit[1:] for edit in own]) if own else text for text, own in zip(texts, edits)]
     return batch["doc_id"], cleaned, [[edit[:3] for edit in own] for own in edits]
 

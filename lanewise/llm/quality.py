@@ -36,6 +36,8 @@ _FEATURES = _WORD_FEATURES + int(np.prod(_SHAPE))
 
 # Documents per block: their similarities with all examples take 20 MB.
 _BLOCK_ROWS = 256
+# Anything smaller may be a rounding error, and gives no vote.
+_LEAST_COSINE = 1e-3
 _ROWS = "row int, values array<double>"
 
 
@@ -95,7 +97,7 @@ def vote(vectors: np.ndarray, examples: np.ndarray, labels: np.ndarray, neighbou
         return np.full(len(vectors), 0.5)
     similarities = vectors @ examples.T
     last = max(len(labels) - neighbours, 0)
-    least = np.maximum(np.partition(similarities, last, axis=1)[:, [last]], np.finfo(np.float32).tiny)
+    least = np.maximum(np.partition(similarities, last, axis=1)[:, [last]], _LEAST_COSINE)
     rows, voters = np.divmod(np.flatnonzero(similarities >= least), len(labels))
     weights = similarities[rows, voters].astype(float)
     total, in_favour = (np.bincount(rows, values, len(vectors)) for values in (weights, weights * labels[voters]))

@@ -83,6 +83,7 @@ def _covering_patterns(most_labels: int, most_segments: int) -> Column:
     segment_counts = F.sequence(F.lit(0), F.greatest(F.least(F.size(path), F.lit(most_segments)), F.lit(0)))
 
     def under(labels: Column) -> Column:
-        return F.transform(segment_counts, lambda depth: _pattern(F.slice(host, -labels, labels), F.slice(path, 1, depth)))
+        domain = F.slice(host, -labels, labels)
+        return F.transform(segment_counts, lambda depth: _pattern(domain, F.slice(path, 1, depth)))
 
     return F.flatten(F.transform(label_counts, under))
