@@ -1,66 +1,18 @@
 """Searching many graphs at once.
 
-Edges lead from ``node`` to ``next_node``, and the ``scope`` columns tell the graphs apart. The searches here are
-repeated joins: no graph has to fit in a task, paths may have any length, and every step is saved in the shared
-folder. :func:`search_each` spares the many small graphs that cost.
+Edges lead from ``node`` to ``next_node``, and the ``scope`` columns tell the graphs apart. The searches are repeated
+joins: no graph has to fit in a task, paths may have any length, and every step is saved in the shared folder.
 """
 
-import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import batched, groupby
-from operator import itemgetter
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from lanewise.operators.joins import lookup
 from lanewise.storage.scratch import checkpoint
 
-# A graph of this many edges takes a few megabytes and a fraction of a second.
-SMALL_GRAPH_EDGES = 20_000
-
-_RESULTS_PER_BATCH = 10_000
-
-
-def search_each(
-    edges: DataFrame,
-    scope: str,
-    schema: str,
-    in_memory: Callable[[Iterable[tuple]], Iterable[tuple]],
-    by_joins: Callable[[DataFrame], DataFrame],
-    small_edges: int = SMALL_GRAPH_EDGES,
-) -> DataFrame:
-    """Search every graph in the way that suits its size. Both ways must give the same rows of ``schema``.
-
-    A graph of at most ``small_edges`` goes to ``in_memory``, so all such graphs together cost one shuffle. That
-    function takes and returns tuples without the ``scope`` column. All larger graphs go to ``by_joins``.
-    """
-    saved = checkpoint(edges).rows
-    large = checkpoint(saved.groupBy(scope).count().where(F.col("count") > small_edges))
-    fields = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(fields)
-    # The search travels with the task, so executors need no installed copy of this package.
-    cloudpickle.register_pickle_by_value(sys.modules[in_memory.__module__])
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        graphs = groupby(rows, key=itemgetter(0))
-        found = ((key, *result) for key, graph in graphs for result in in_memory(row[1:] for row in graph))
-        for results in batched(found, _RESULTS_PER_BATCH):
-            yield pa.RecordBatch.from_arrays(list(zip(*results)), schema=arrow_schema)
-
-    small = lookup(saved, large, [scope], "left_anti") if large.count else saved
-    together = small.select(scope, *saved.drop(scope).columns).repartition(scope).sortWithinPartitions(scope)
-    results = together.mapInArrow(search, fields)
-    if large.count:
-        results = results.union(by_joins(checkpoint(lookup(saved, large, [scope], "left_semi")).rows))
-    return results
-
 
 def spread_least(
     labels: DataFrame, edges: DataFrame, scope: Sequence[str], along: Mapping[str, Column] | None = None

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.operators import small_graphs
-from lanewise.operators.graphs import SMALL_GRAPH_EDGES, search_each, spread_least, strong_components
+from lanewise.operators.graphs import spread_least, strong_components
 from lanewise.operators.joins import lookup
 from lanewise.operators.lane_studies import from_origins
 from lanewise.operators.percentiles import lead_histogram, medians, total_deliveries
@@ -14,24 +13,17 @@ from lanewise.schemas import LANE, LANE_CHANNEL
 from lanewise.storage.scratch import checkpoint
 
 _AS_EDGE = {"fabricator_guid": "node", "warehouse_guid": "next_node"}
-_ROUTES = "item_guid string, warehouse_guid string, total_days double, legs int, supplier_guid string"
-_LOOPS = "item_guid string, warehouse_guid string, loop_guid string, loop_size bigint"
 
 
-def replenishment_routes(usable: DataFrame, small_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def replenishment_routes(usable: DataFrame) -> DataFrame:
     """Per item and warehouse, the quickest chain of one supplier delivery and any number of transfers of that item.
 
     Ties go to fewer legs, then to the first supplier in byte order.
     """
-
-    def by_joins(legs: DataFrame) -> DataFrame:
-        starts = _first_legs(legs.where("starts_route"), "supplier_guid", "item_guid")
-        return spread_least(starts, legs.where(~F.col("starts_route")), ["item_guid"], _one_more_leg())
-
-    edges = _legs(usable.where(F.isnotnull("item_guid")), "item_guid").select(
-        "item_guid", "node", "next_node", (F.col("is_from_supplier") == SUPPLIER).alias("starts_route"), "days"
-    )
-    return search_each(edges, "item_guid", _ROUTES, small_graphs.quickest_routes, by_joins, small_edges)
+    legs = checkpoint(_legs(usable.where(F.isnotnull("item_guid")), "item_guid")).rows
+    starts = _first_legs(in_channel(legs, SUPPLIER), "supplier_guid", "item_guid")
+    routes = spread_least(starts, in_channel(legs, TRANSFER), ["item_guid"], _one_more_leg())
+    return routes.withColumnRenamed("node", "warehouse_guid")
 
 
 def hub_routes(usable: DataFrame) -> DataFrame:
@@ -46,16 +38,14 @@ def hub_routes(usable: DataFrame) -> DataFrame:
     return compared.select(F.col("node").alias("warehouse_guid"), hub.alias("hub_guid"), *compared.columns[1:])
 
 
-def transfer_loops(usable: DataFrame, small_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def transfer_loops(usable: DataFrame) -> DataFrame:
     """Per item, the groups of warehouses that can all reach each other through transfers of that item."""
-
-    def by_joins(links: DataFrame) -> DataFrame:
-        members, loop = strong_components(links, ["item_guid"]), ["item_guid", "component"]
-        sizes = members.groupBy(*loop).count().where(F.col("count") > 1)
-        return lookup(members, sizes, loop).select(*members.columns, "count")
-
     edges = in_channel(usable, TRANSFER).select("item_guid", *LANE).dropna().distinct().withColumnsRenamed(_AS_EDGE)
-    return search_each(edges, "item_guid", _LOOPS, small_graphs.loops, by_joins, small_edges)
+    components = strong_components(edges, ["item_guid"])
+    members = checkpoint(components.withColumnsRenamed({"node": "warehouse_guid", "component": "loop_guid"})).rows
+    loop = ["item_guid", "loop_guid"]
+    sizes = members.groupBy(*loop).agg(F.count("*").alias("loop_size")).where(F.col("loop_size") > 1)
+    return lookup(members, sizes, loop).select(*members.columns, "loop_size")
 
 
 def supplier_exposure(usable: DataFrame, suppliers: DataFrame, max_legs: int) -> DataFrame:

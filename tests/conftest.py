@@ -24,6 +24,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -44,6 +46,24 @@ def configure(spark):
         yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
+@pytest.fixture
+def plans_run(spark):
+    """Carry out an action and return the physical plans of all the queries that it ran."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def latest(count):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList().takeRight(count)
+        return [executions.apply(place) for place in range(executions.size())]
+
+    def run(action):
+        before = max((execution.executionId() for execution in latest(1)), default=-1)
+        action()
+        return [execution.physicalPlanDescription() for execution in latest(200) if execution.executionId() > before]
+
+    return run
+
+
 @pytest.fixture
 def despite_stops(monkeypatch):
     """Run a job again and again, stopping it after a few commits each time, until it gets to its end.

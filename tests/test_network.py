@@ -1,43 +1,37 @@
-"""Graph searches give the same answer in memory and by joins, however long the paths."""
+"""Graph searches, however long the paths."""
 
 import pytest
 
-from lanewise.operators import network, small_graphs
-from lanewise.sources.tables import read_usable
+from lanewise.operators import network
 from tests.building import delivery, usable
-from tests.comparing import assert_matches_sql, assert_same_rows
-
-ALL_BY_JOINS, ALL_IN_MEMORY = 0, 1_000
+from tests.comparing import assert_same_rows
 
 
 def transfers(*paths, lead=1):
     return [delivery(lead=lead, origin=a, destination=b, channel=0) for path in paths for a, b in zip(path, path[1:])]
 
 
-@pytest.mark.parametrize(
-    "search, name",
-    [(network.replenishment_routes, "item_replenishment_routes"), (network.transfer_loops, "transfer_loops")],
-)
-def test_large_items_by_joins_and_small_ones_in_memory(spark, sample_dir, search, name):
-    assert_matches_sql(search(read_usable(spark, sample_dir), small_edges=12), name, sample_dir)
+@pytest.mark.parametrize("search", [network.replenishment_routes, network.transfer_loops])
+def test_no_step_of_a_search_runs_python(spark, plans_run, search):
+    plans = plans_run(lambda: search(usable(spark, [delivery(destination="a"), *transfers("abca")])).collect())
+    assert any("Join" in plan for plan in plans)
+    assert not any(word in plan for plan in plans for word in ("Python", "InArrow", "InPandas"))
 
 
-@pytest.mark.parametrize("small_edges", [ALL_BY_JOINS, ALL_IN_MEMORY])
-def test_route_ties_go_to_fewer_legs_and_then_to_the_first_supplier(spark, small_edges):
+def test_route_ties_go_to_fewer_legs_and_then_to_the_first_supplier(spark):
     supplies = [("S2", "a", 1), ("S1", "a", 1), ("S3", "c", 3), ("S0", "d", 9)]
     rows = [delivery(lead=lead, origin=origin, destination=to) for origin, to, lead in supplies]
     rows += transfers("abcda", "xa") + [delivery(origin="d", destination="e", item="B", channel=0)]
     assert_same_rows(
-        network.replenishment_routes(usable(spark, rows), small_edges),
+        network.replenishment_routes(usable(spark, rows)),
         [("A", "a", 1.0, 1, "S1"), ("A", "b", 2.0, 2, "S1"), ("A", "c", 3.0, 1, "S3"), ("A", "d", 4.0, 2, "S3")],
     )
 
 
-@pytest.mark.parametrize("small_edges", [ALL_BY_JOINS, ALL_IN_MEMORY])
-def test_loops_that_feed_each_other_stay_apart(spark, small_edges):
+def test_loops_that_feed_each_other_stay_apart(spark):
     rows = transfers("aec", "efge", "gh", "hdh", "hb")
     assert_same_rows(
-        network.transfer_loops(usable(spark, rows), small_edges),
+        network.transfer_loops(usable(spark, rows)),
         [("A", member, "e", 3) for member in "efg"] + [("A", member, "d", 2) for member in "dh"],
     )
 
@@ -49,6 +43,7 @@ def test_long_chain_beats_the_direct_lane(spark):
     assert len(routes) == 30 and routes["W30"] == ("W30", "W00", 30.0, 30, "W29", 50.0)
 
 
-def test_loop_longer_than_the_recursion_limit():
-    ring = [(node, (node + 1) % 5_000) for node in range(5_000)]
-    assert sorted(small_graphs.loops(ring)) == [(node, 0, 5_000) for node in range(5_000)]
+def test_long_ring_is_one_loop(spark):
+    ring = "mfbkhdlcjgeia"
+    loops = network.transfer_loops(usable(spark, transfers(ring + ring[0])))
+    assert_same_rows(loops, [("A", member, "a", len(ring)) for member in ring])
