@@ -6,17 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions import computed_once
 from lanewise.functions.deliveries import fingerprint
-from lanewise.operators.joins import broadcast_limit
+from lanewise.operators.joins import lookup
 from lanewise.storage.scratch import checkpoint
 
 ROWS_PER_TASK = 200_000
 _CHUNKS_PER_TASK = 20
-
-# A sieve is a table of numbered 64-bit words. It may always take this much room, and more if the session allows.
-_SIEVE_BYTES = 8 << 20
-_BYTES_PER_WORD = 24
+_DIGEST = ["_digest_high", "_digest_low"]
 
 
 def copy_counts(columns: Sequence[str], **tables: DataFrame) -> DataFrame:
@@ -32,27 +28,15 @@ def copy_counts(columns: Sequence[str], **tables: DataFrame) -> DataFrame:
 def surplus(rows: DataFrame, other: DataFrame) -> DataFrame:
     """``rows`` minus ``other``, copy for copy.
 
-    Unlike in ``exceptAll``, no one task has to make all copies of a row, and ``other``, which may be a whole
-    history, is sieved before it is shuffled.
-    """
-    counts = copy_counts(rows.columns, _own=rows, _other=sieve(other, rows))
-    times = F.col("_own") - F.col("_other")
-    return repeat_rows(counts.select(*rows.columns, times.alias("_times")), "_times")
-
-
-def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All ``rows`` that equal a ``wanted`` row in its columns, and a few others. ``rows`` are not shuffled.
-
-    This is a Bloom filter whose size does not depend on the data, so it can always be broadcast. At its smallest
-    it lets through about one other row in twenty if a million are wanted, and ever more beyond that.
+    Rows are compared by 128-bit digests, so nothing else of ``other``, which may be a whole history, is ever
+    shuffled. Unlike in ``exceptAll``, no one task has to make all copies of a row.
     """
-    size = max(broadcast_limit(rows.sparkSession), _SIEVE_BYTES) // _BYTES_PER_WORD
-    mark = computed_once(fingerprint(*wanted.columns))
-    word = F.pmod(F.shiftright("_mark", 6), F.lit(size)).alias("_word")
-    bit = F.expr("shiftleft(1L, int(_mark & 63))")
-    words = wanted.withColumn("_mark", mark).groupBy(word).agg(F.bit_or(bit).alias("_bits"))
-    candidates = rows.withColumn("_mark", mark).select("*", word).join(F.broadcast(words), "_word")
-    return candidates.where(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns)
+    digest = {name: fingerprint(*rows.columns, seed=seed) for seed, name in enumerate(_DIGEST)}
+    own = checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("_own")).withColumns(digest)).rows
+    matched = lookup(other.withColumns(digest).select(*_DIGEST), own.select(*_DIGEST), _DIGEST, "left_semi")
+    counted = lookup(own, matched.groupBy(*_DIGEST).agg(F.count("*").alias("_other")), _DIGEST, "left")
+    times = F.col("_own") - F.coalesce("_other", F.lit(0))
+    return repeat_rows(counted.select(*rows.columns, times.alias("_times")), "_times")
 
 
 def repeat_rows(rows: DataFrame, times: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:

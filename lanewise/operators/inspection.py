@@ -1,12 +1,10 @@
 """First looks at a table: what is in it, uncleaned."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.functions.deliveries import fingerprint
-from lanewise.operators.joins import lookup
 from lanewise.rules import SUPPLIER, TRANSFER
 from lanewise.schemas import LANE
 
@@ -78,55 +76,28 @@ def first_rows(rows: DataFrame, count: int) -> DataFrame:
     return first.select(F.posexplode("rows")).select((F.col("pos") + 1).alias("position"), "col.*")
 
 
-def sample_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    """Exactly ``size`` rows, or all if there are fewer. The sample depends on the content and the seed alone."""
+def with_tickets(stored: DataFrame, seed: int) -> DataFrame:
+    """Give every row that is read from Parquet a random ``ticket``, drawn from its place in its file.
 
-    def lowest(tickets: DataFrame) -> DataFrame:
-        return tickets.orderBy("_ticket", "_row").limit(size)
-
-    marked = rows.withColumn("_row", fingerprint(*rows.columns, seed=seed))
-    winners = _draw(marked.groupBy("_row").count(), size, lowest)
-    return _fetch(marked, winners.groupBy("_row").agg(F.count("*").alias("_wins")), ["_row"])
-
-
-def sample_groups(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
-    """:func:`sample_rows` within every group of non-null keys, followed by the size of the group as ``group_rows``."""
+    Copies thus have a chance each, and the same files and seed give the same tickets however Spark divides them.
+    """
+    place = [f"_metadata.{field}" for field in ("file_name", "file_size", "row_index")] if stored.inputFiles() else []
+    return stored.withColumn("ticket", F.xxhash64(F.lit(seed), *place or [F.monotonically_increasing_id()]))
 
-    def lowest(tickets: DataFrame) -> DataFrame:
-        # Spark applies a limit on row_number before the shuffle too, so a large group sends only a few rows per task.
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy("_ticket", "_row"))
-        return tickets.withColumn("_place", place).where(F.col("_place") <= size)
 
-    marked = rows.dropna(subset=list(keys)).withColumn("_row", fingerprint(*rows.columns, seed=seed))
-    copies = marked.groupBy(*keys, "_row").count()
-    wins = _draw(copies, size, lowest).groupBy(*keys, "_row").agg(F.count("*").alias("_wins"))
-    sizes = copies.groupBy(*keys).agg(F.sum("count").alias("group_rows"))
-    return _fetch(marked, wins.join(sizes, list(keys)), [*keys, "_row"])
+def sample_rows(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows with the lowest ``ticket``, or all if there are fewer. No task hands on more than that."""
+    return rows.orderBy("ticket").limit(size).drop("ticket")
 
 
-def _draw(copies: DataFrame, size: int, lowest: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Every copy of a row holds a random ticket, and the ``lowest`` tickets win.
+def sample_groups(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """:func:`sample_rows` within every group of non-null keys, followed by the size of the group as ``group_rows``.
 
-    Tickets are exponentially distributed. The lowest of k is then one draw divided by k, the next lies a draw
-    divided by k - 1 above it, and so on. So a billion copies cost no more than ``size`` of them, and only rows
-    whose first ticket is among the lowest need any further ones.
+    Whole rows are read once. The sizes come from the key columns alone.
     """
-
-    def gap(copy: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("_row", copy.cast("long")), 11) + 1) / float(2**53)
-        return -F.log(uniform) / (F.col("count") - copy)
-
-    contenders = lowest(copies.withColumn("_ticket", gap(F.lit(0))))
-    numbered = contenders.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(size)) - 1)))
-    ticket = F.aggregate(F.sequence(F.lit(0), "_copy"), F.lit(0.0), lambda total, copy: total + gap(copy))
-    return lowest(numbered.withColumn("_ticket", ticket))
-
-
-def _fetch(marked: DataFrame, wins: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Only fingerprints took part in the draw. Read the winning rows again, and repeat each as often as it won."""
-    # Should two different rows share a fingerprint, the first of them stands for both.
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*marked.columns))
-    won = lookup(marked, wins, keys).distinct().withColumn("_place", place).where(F.col("_place") == 1)
-    extra = [column for column in wins.columns if column not in (*keys, "_wins")]
-    repeated = won.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_wins")))
-    return repeated.select(*marked.drop("_row").columns, *extra)
+    keyed = rows.dropna(subset=list(keys))
+    # Spark applies a limit on row_number before the shuffle too, so a large group sends only a few rows per task.
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("ticket"))
+    drawn = keyed.withColumn("_place", place).where(F.col("_place") <= size)
+    sizes = keyed.groupBy(*keys).agg(F.count("*").alias("group_rows"))
+    return drawn.join(sizes, list(keys)).select(*rows.drop("ticket").columns, "group_rows")

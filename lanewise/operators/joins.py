@@ -17,6 +17,8 @@ KEY_BUCKETS = 1 << 16
 # Parts are hashed to tasks, and even out only if each is well below a task's share.
 _PARTS_PER_TASK = 4
 
+Keys = tuple[str, ...]
+
 
 def lookup(rows: DataFrame, table: DataFrame | Checkpoint, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to a ``table`` that has only a few rows per key.
@@ -32,21 +34,34 @@ def lookup(rows: DataFrame, table: DataFrame | Checkpoint, keys: Sequence[str],
 def lookup_each(rows: DataFrame, tables: Sequence[tuple[Checkpoint, Sequence[str]]], how: str) -> DataFrame:
     """:func:`lookup` in several tables, each by its own keys.
 
-    Crowded keys and salts are taken from ``rows`` as they are before the first join. Taken afterwards, they would
-    cost that join again, and rows that once shared a task could never be parted.
+    One pass over ``rows`` finds the crowded keys for all tables, and tables with the same keys share a shuffle.
+    Salts are taken before the first join; afterwards, rows that once shared a task could never be parted.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how!r} join")
-    joined = rows
+    limit = broadcast_limit(rows.sparkSession)
+    by_keys: dict[Keys, list[Checkpoint]] = {}
     for table, keys in tables:
-        if table.size_in_bytes <= broadcast_limit(rows.sparkSession):
-            joined = joined.join(F.broadcast(table.rows), list(keys), how)
-            continue
-        if "_input_partition" not in joined.columns:
-            # This splits even identical rows and, unlike a random number, is the same when a task is rerun.
-            joined = joined.withColumn("_input_partition", F.spark_partition_id())
-        joined = _salted_join(joined, table.rows, keys, how, _crowded_buckets(rows, keys))
-    return joined.drop("_input_partition")
+        by_keys.setdefault(tuple(keys), []).append(table)
+    shuffled = [keys for keys, alike in by_keys.items() if any(table.size_in_bytes > limit for table in alike)]
+    crowded = _crowded_buckets(rows, shuffled) if shuffled else {}
+
+    joined = rows.withColumn("_lot", _lot(rows)) if crowded else rows
+    for keys, alike in by_keys.items():
+        if keys in crowded:
+            joined = _salted(joined, keys, crowded[keys], F.pmod("_lot", "_salt_ways"))
+        for table in alike:
+            if table.size_in_bytes <= limit:
+                joined = joined.join(F.broadcast(table.rows), list(keys), how)
+            elif keys not in crowded:
+                joined = joined.join(table.rows, list(keys), how)
+            elif rows.select(*keys).dtypes == table.rows.select(*keys).dtypes:
+                every_salt = F.explode(F.sequence(F.lit(0), F.col("_salt_ways") - 1))
+                joined = joined.join(_salted(table.rows, keys, crowded[keys], every_salt), [*keys, "_salt"], how)
+            else:
+                raise TypeError(f"The keys {keys} must have the same types on both sides to fall into the same buckets")
+        joined = joined.drop("_salt") if keys in crowded else joined
+    return joined.drop("_lot") if crowded else joined
 
 
 def combine_measures(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -65,33 +80,36 @@ def _bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).alias("_salt_bucket")
 
 
-def _crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
-    """The buckets that hold more than one task's share of the rows, so fewer than there are tasks."""
+def _crowded_buckets(rows: DataFrame, key_sets: Sequence[Keys]) -> dict[Keys, list[dict]]:
+    """By key set, the buckets that hold more than one task's share of the rows, so fewer than there are tasks."""
     tasks = shuffle_partitions(rows.sparkSession)
-    counts = rows.select(_bucket(keys)).rollup("_salt_bucket").count()
-    sizes = dict(counts.orderBy(F.desc("count")).take(tasks + 1))
-    rows_per_task = sizes.pop(None, 0) / tasks
-    return [
-        {"_salt_bucket": bucket, "_salt_ways": math.ceil(_PARTS_PER_TASK * size / rows_per_task)}
-        for bucket, size in sizes.items()
-        if size > rows_per_task
-    ]
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, crowded: list[dict]) -> DataFrame:
-    """Divide the rows of every crowded bucket so many ways, and repeat its table rows for each part."""
-    if not crowded:
-        return rows.join(table, list(keys), how)
-    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
-        raise TypeError(f"The keys {list(keys)} must have the same types on both sides to fall into the same buckets")
-    bucket = _bucket(keys)
-    spread = F.broadcast(literal_table(rows.sparkSession, "_salt_bucket bigint, _salt_ways int", crowded))
-    ways = F.coalesce("_salt_ways", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", bucket).join(spread, "_salt_bucket", "left")
-        return marked.withColumn("_salt", salt).drop(*spread.columns)
-
-    left = salted(rows, F.pmod("_input_partition", ways))
-    right = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    buckets = rows.select(F.posexplode(F.array(*map(_bucket, key_sets))).alias("key_set", "bucket"))
+    counts = buckets.groupingSets([["key_set", "bucket"], []], "key_set", "bucket").count()
+    sizes = {row[:2]: row[2] for row in counts.orderBy(F.desc("count")).take(tasks * len(key_sets) + 1)}
+    rows_per_task = sizes.pop((None, None), 0) / len(key_sets) / tasks
+    crowded: dict[Keys, list[dict]] = {}
+    for (key_set, bucket), size in sizes.items():
+        if size > rows_per_task:
+            ways = min(math.ceil(_PARTS_PER_TASK * size / rows_per_task), size)
+            crowded.setdefault(key_sets[key_set], []).append({"_salt_bucket": bucket, "_salt_ways": ways})
+    return crowded
+
+
+def _lot(rows: DataFrame) -> Column:
+    """A number that parts the rows of one key and, unlike a random one, is the same when a task is rerun.
+
+    The input partition parts even identical rows, and the values part those within a partition. Texts are left out
+    where there are times, since hashing a column keeps Spark from pruning it. Floats are, since their sums vary.
+    """
+    kinds = {"int", "bigint", "date", "timestamp_ntz"}
+    if all(kind != "timestamp_ntz" for _, kind in rows.dtypes):
+        kinds.add("string")
+    values = F.hash(F.lit(0), *[f"`{column}`" for column, kind in rows.dtypes if kind in kinds])
+    return F.shiftrightunsigned(values, 2) + F.spark_partition_id()
+
+
+def _salted(side: DataFrame, keys: Keys, crowded: list[dict], salt: Column) -> DataFrame:
+    """Add ``salt``, which may use ``_salt_ways``: into how many parts the row's bucket is divided."""
+    spread = F.broadcast(literal_table(side.sparkSession, "_salt_bucket bigint, _salt_ways int", crowded))
+    marked = side.select("*", _bucket(keys)).join(spread, "_salt_bucket", "left").fillna({"_salt_ways": 1})
+    return marked.withColumn("_salt", salt).drop(*spread.columns)

@@ -34,10 +34,10 @@ def earliest_receipts(spark: SparkSession, data_dir: str, *, count: int = 10) ->
 
 def row_sample(spark: SparkSession, data_dir: str, *, size: int = 10, seed: int = 42) -> DataFrame:
     """Draw a few deliveries at random to look at. The same history and seed give the same ones."""
-    return inspection.sample_rows(read_history_text(spark, data_dir), size, seed)
+    return inspection.sample_rows(inspection.with_tickets(read_history_text(spark, data_dir), seed), size)
 
 
 def lane_samples(spark: SparkSession, data_dir: str, *, size: int = 5, seed: int = 42) -> DataFrame:
     """Draw a few deliveries from every lane, as a plain sample would show only the busy ones."""
-    samples = inspection.sample_groups(read_history_text(spark, data_dir), LANE, size, seed)
+    samples = inspection.sample_groups(inspection.with_tickets(read_history_text(spark, data_dir), seed), LANE, size)
     return samples.withColumnRenamed("group_rows", "lane_rows")

@@ -1,6 +1,7 @@
 """The general operators, against brute force and under skew."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,8 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lanewise.operators.copies import repeat_rows, sieve, surplus
-from lanewise.operators.inspection import sample_groups, sample_rows
+from lanewise.operators.copies import repeat_rows, surplus
+from lanewise.operators.inspection import sample_groups, sample_rows, with_tickets
 from lanewise.operators.joins import combine_measures, lookup, lookup_each
 from lanewise.operators.percentiles import fine_percentiles, percentile_levels
 from lanewise.plans import inspection
@@ -42,6 +43,25 @@ def test_salted_lookup_is_a_plain_join_with_the_load_spread(spark, configure, sk
     assert largest_task_share(joined) < 0.75 * largest_task_share(skewed.join(table, "key", how))
 
 
+@pytest.mark.parametrize("other", ["id", "string(id)"])
+def test_hot_key_within_one_input_partition_is_split(spark, configure, other):
+    configure(NO_BROADCAST)
+    rows = spark.range(0, 40_000, numPartitions=2).selectExpr("if(id < 20000, 1, id) AS key", f"{other} AS other")
+    joined = lookup(rows, spark.range(40_000).selectExpr("id AS key", "id AS value"), ["key"])
+    assert joined.count() == 40_000 and largest_task_share(joined) < 0.25
+
+
+def test_crowded_keys_of_all_tables_are_found_in_one_pass(spark, configure, plans_run, skewed):
+    configure(NO_BROADCAST)
+    rows = skewed.selectExpr("key", "key % 3 AS kind")
+    table = spark.range(9).selectExpr("id AS key", "id % 3 AS kind")
+    key_sets = [["key"], ["kind"], ["key", "kind"], ["key"]]
+    counts = [checkpoint(table.groupBy(*keys).agg(F.count("*").alias(f"n{n}"))) for n, keys in enumerate(key_sets)]
+    tables = list(zip(counts, key_sets))
+    assert len(plans_run(lambda: lookup_each(rows, tables, "left"))) == 1
+    assert lookup_each(rows, tables, "left").where("key = 1 AND n0 + n1 + n2 + n3 = 6").count() == 20_000
+
+
 def test_load_stays_spread_over_a_chain_of_lookups(spark, configure, skewed):
     configure(NO_BROADCAST)
     tables = [(checkpoint(spark.range(9).selectExpr("id AS key", f"id AS value_{n}")), ["key"]) for n in range(8)]
@@ -70,11 +90,16 @@ def test_surplus_is_except_all(spark):
     assert_same_rows(surplus(left, right), left.exceptAll(right))
 
 
-def test_sieve_keeps_every_wanted_row_and_few_others(spark):
-    rows = spark.range(200_000).selectExpr("nullif(id, 0) AS key", "id % 7 AS other")
-    wanted = rows.where("coalesce(key, 0) % 2 = 0").select("key")
-    kept = Counter(rows_of(sieve(rows.union(rows), wanted).select("key")))
-    assert all(kept[row] == 2 for row in rows_of(wanted)) and len(kept) < 101_000
+@pytest.mark.parametrize("candidates", [10, 30_000])
+def test_surplus_shuffles_only_digests_of_the_other_side(spark, configure, plans_run, candidates):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    rows = spark.range(-3, candidates).selectExpr("id", "repeat(id, 50) AS note")
+    other = spark.range(50_000).selectExpr("id", "repeat(id, 50) AS note")
+    assert surplus(rows, other).count() == 3
+    other_note = re.search(r"note#\d+", other._jdf.queryExecution().analyzed().toString())[0]
+    nodes = [node for plan in plans_run(lambda: surplus(rows, other)) for node in plan.split("\n\n")]
+    shuffled = [node for node in nodes if re.match(r"\s*\(\d+\) Exchange", node)]
+    assert shuffled and not any(other_note in node for node in shuffled)
 
 
 def test_copies_of_one_row_are_made_by_many_tasks(spark):
@@ -114,17 +139,17 @@ def test_fine_percentiles_are_numpys_at_every_scale(spark):
     assert_same_rows(found, expected)
 
 
-def test_sample_has_its_size_and_depends_only_on_content_and_seed(spark, awkward_dir):
+def test_sample_has_its_size_and_depends_only_on_table_and_seed(spark, awkward_dir):
     history = read_table(spark, awkward_dir, "delivery_history")
     sample = Counter(rows_of(inspection.row_sample(spark, awkward_dir)))
     assert sample.total() == 10 and sample <= Counter(rows_of(history))
-    assert sample == Counter(rows_of(sample_rows(history.repartition(7), 10, seed=42)))
-    assert sample != Counter(rows_of(sample_rows(history, 10, seed=43)))
+    assert sample == Counter(rows_of(sample_rows(with_tickets(history, seed=42).repartition(7), 10)))
+    assert sample != Counter(rows_of(sample_rows(with_tickets(history, seed=43), 10)))
 
 
 def test_sample_of_a_small_table_is_the_table(spark):
     rows = literal_table(spark, "a string, b string", [{"a": "x"}, {"b": "x"}, {}, {}, {"a": "x"}])
-    assert_same_rows(sample_rows(rows, 10, seed=1), rows)
+    assert_same_rows(sample_rows(with_tickets(rows, seed=1), 10), rows)
 
 
 def test_every_lane_gets_its_sample(spark, awkward_dir):
@@ -136,10 +161,11 @@ def test_every_lane_gets_its_sample(spark, awkward_dir):
     assert Counter(row[:-1] for row in samples) <= Counter(history)
 
 
-def test_every_copy_has_the_same_chance(spark):
+def test_every_copy_has_the_same_chance(spark, out):
     groups = 4_000
     rows = spark.range(groups).selectExpr("id", "explode(array(0, 0, 0, 0, 0, 0, 1, 2, 3, 4)) AS value")
-    drawn = rows_of(sample_groups(rows, ["id"], 3, seed=1))
+    rows.write.parquet(out.path)
+    drawn = rows_of(sample_groups(with_tickets(spark.read.parquet(out.path), seed=1), ["id"], 3))
     copies_drawn = Counter(Counter(group for group, value, _ in drawn if value == 0).values())
     hypergeometric = {1: 36 / 120, 2: 60 / 120, 3: 20 / 120}
     assert {count: times / groups for count, times in copies_drawn.items()} == pytest.approx(hypergeometric, abs=0.03)
