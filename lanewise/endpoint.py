@@ -32,22 +32,32 @@ class _NoRedirects(urllib.request.HTTPRedirectHandler):
 class Endpoint:
     """The address of a service and how to talk to it. Instances travel to the executors, which do the posting."""
 
-    url: str
+    url: str = field(repr=False)
     user: str | None = None
     password: str = field(default="", repr=False)
     timeout_seconds: float = 540
     attempts: int = 3
     pause_seconds: float = 2
 
+    def __post_init__(self):
+        if not urllib.parse.urlsplit(self.url).scheme:
+            raise ValueError("The address of a service must begin with its scheme, such as https://")
+
     @classmethod
     def from_environment(cls, url: str) -> Self:
         """An endpoint whose credentials come from the environment, so that they appear in no command line."""
         return cls(url, os.environ.get("LANEWISE_USER"), os.environ.get("LANEWISE_PASSWORD", ""))
 
+    @property
+    def public_url(self) -> str:
+        """Scheme, host and path. Tokens travel in the other parts, so only this may be shown or stored."""
+        parts = urllib.parse.urlsplit(self.url)
+        return f"{parts.scheme}://{parts.netloc.rpartition('@')[2]}{parts.path}"
+
     def post(self, body: str, headers: Mapping[str, str] | None = None) -> bytes:
         """Send ``body`` and return the answer. Outages are tried again with growing pauses; refusals are not."""
         request = urllib.request.Request(
-            urllib.parse.quote(self.url, safe="%/:=&?#+!$,;@[]"),
+            _quoted(self.url),
             data=body.encode(),
             headers={"Content-Type": "application/json; charset=utf-8", **self._credentials(), **(headers or {})},
         )
@@ -57,9 +67,9 @@ class Endpoint:
                 return self.send(request)
             except (OSError, HTTPException) as error:
                 if _is_refusal(error):
-                    raise Refusal(f"{self.url}: {error}") from error
+                    raise Refusal(self._described(error)) from None
                 if attempt >= self.attempts:
-                    raise EndpointError(f"{self.url}: {error}") from error
+                    raise EndpointError(self._described(error)) from None
             time.sleep(self.pause_seconds * 2 ** (attempt - 1))
             attempt += 1
 
@@ -68,12 +78,24 @@ class Endpoint:
         with urllib.request.build_opener(_NoRedirects).open(request, timeout=self.timeout_seconds) as response:
             return response.read()
 
+    def _described(self, error: Exception) -> str:
+        """The error's own text may quote the address, which is also why it is not passed on as the cause."""
+        text = str(error)
+        for parts in map(urllib.parse.urlsplit, (self.url, _quoted(self.url))):
+            for private in filter(None, (parts.query, parts.password)):
+                text = text.replace(private, "...")
+        return f"{self.public_url}: {text}"
+
     def _credentials(self) -> dict[str, str]:
         if self.user is None:
             return {}
         return {"Authorization": "Basic " + base64.b64encode(f"{self.user}:{self.password}".encode()).decode()}
 
 
+def _quoted(url: str) -> str:
+    return urllib.parse.quote(url, safe="%/:=&?#+!$,;@[]")
+
+
 def _is_refusal(error: Exception) -> bool:
     passing = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
     return isinstance(error, urllib.error.HTTPError) and error.code < 500 and error.code not in passing

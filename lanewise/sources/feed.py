@@ -106,8 +106,8 @@ class WebFeed:
             answers.select("request_id", "delivery_type", json_records("body").alias("records")),
             malformed=F.count_if(F.isnull("records")),
         )
-        if pages.measures["malformed"]:
-            raise FeedError(f"{pages.measures['malformed']} of {pages.count} answers of {endpoint.url} are malformed")
+        if malformed := pages.measures["malformed"]:
+            raise FeedError(f"{malformed} of {pages.count} answers of {endpoint.public_url} are malformed")
         return pages.rows.select("request_id", "delivery_type", F.inline("records"))
 
     def _questions(self, requests: DataFrame) -> DataFrame:
