@@ -109,6 +109,11 @@ def month_of(time: ColumnOrName) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def month_number(time: ColumnOrName) -> Column:
+    """The month of a time, counted so that consecutive months have consecutive numbers; 0 without a time."""
+    return F.coalesce(F.year(day_of(time)) * 12 + F.month(day_of(time)), F.lit(0))
+
+
 def month_name(time: ColumnOrName) -> Column:
     """The month of a time as ``2024-06``."""
     return F.substring(day_of(time).cast("string"), 1, len("yyyy-MM"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -36,6 +38,10 @@ class Location:
         """The sorted names of the children that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def matching(self, pattern: str) -> Iterator[Location]:
+        """The files and folders below this one whose relative path matches a glob pattern."""
+        return (Location(self.spark, status.getPath().toString()) for status in self._matches(pattern))
+
     def last_name(self, pattern: str = "*") -> str | None:
         """The last of :meth:`names`, without fetching the others."""
         matches = self._matches(pattern)
@@ -51,14 +57,29 @@ class Location:
 
     def add_file(self, name: str, text: str) -> None:
         """Make a small file in this folder. It appears whole or not at all, and replaces nothing."""
-        draft, final = self.fresh(".draft"), self / name
+        draft = self.fresh(".draft")
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if final.exists() or not self._file_system.rename(draft._hadoop_path, final._hadoop_path):
-            raise FileExistsError(final.path)
+        draft.move_to(self / name)
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder its final place, where nothing may be yet."""
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(target.path)
+
+    @contextmanager
+    def draft(self) -> Iterator[Location]:
+        """Make a new folder in this one, hidden from Spark's readers, and remove it again after use."""
+        folder = self.fresh("_draft")
+        self._file_system.mkdirs(folder._hadoop_path)
+        try:
+            yield folder
+        finally:
+            self._file_system.delete(folder._hadoop_path, True)
 
     def _matches(self, pattern: str):
         return self._file_system.globStatus((self / pattern)._hadoop_path) or []

@@ -3,7 +3,9 @@
 import json
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
@@ -12,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lanewise.functions.times import month_number
 from lanewise.session import literal_table, run_together
 from lanewise.storage.location import Location
 
@@ -60,6 +63,11 @@ class VersionedTable:
         name = self._versions.last_name(f"*.{_checked(prefix)}*.json")
         return _read_version(self._versions / name) if name else None
 
+    def before(self, version: Version) -> Version | None:
+        """The version that this one replaced."""
+        name = self._versions.last_name(f"{version.number - 1:010d}.*.json")
+        return _read_version(self._versions / name) if name else None
+
     def has(self, label: str | None) -> bool:
         """Whether a write with this label was completed."""
         return label is not None and self.version(label) is not None
@@ -195,6 +203,63 @@ class KeyedTable:
         return changes.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col("_deleted")).drop("_age")
 
 
+class MonthlyTable:
+    """A versioned table divided by the month of one time column, so that a change opens only its own months.
+
+    Months are given as :func:`~lanewise.functions.times.month_number` counts them.
+    """
+
+    def __init__(self, location: Location, schema: str, time: str):
+        self._table = VersionedTable(location, schema)
+        self._columns = StructType.fromDDL(schema).fieldNames()
+        self.month = month_number(time)
+
+    def has(self, label: str) -> bool:
+        """Whether a change with this label was completed."""
+        return self._table.has(label)
+
+    def notes(self) -> dict[str, Any]:
+        """The notes that came with the latest change."""
+        latest = self._table.version()
+        return latest.notes if latest else {}
+
+    def read(self, months: Collection[int] | None = None) -> DataFrame:
+        """The rows of these months, or of all."""
+        return self._table.read(None if months is None else _by_months(self._table.version(), months)[0])
+
+    def replace(self, months: Collection[int], rows: DataFrame, label: str, notes: dict | None = None) -> None:
+        """Put ``rows`` in place of these months."""
+        if not self.has(label):
+            base = self._table.version()
+            self._table.commit(base, _by_months(base, months)[1] + self._stage(rows), label, notes)
+
+    def append(
+        self, months: Collection[int], rows: DataFrame, label: str, compact: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Add ``rows`` of these months. Those among them that have many folders go through ``compact`` on the way."""
+        folders = Counter(map(_month, _by_months(self._table.version(), months)[0]))
+        full = [month for month, count in folders.items() if count >= COMPACT_AT]
+        self.replace(full, compact(self.read(full).unionByName(rows)) if full else rows, label)
+
+    def _stage(self, rows: DataFrame) -> list[str]:
+        dated = rows.select(*self._columns, self.month.alias("month"))
+        return self._table.stage(dated.hint("rebalance", "month"), partition_by="month")
+
+
+@contextmanager
+def new_export(location: Location) -> Iterator[Location]:
+    """A new folder to write files of any format to. It becomes the export at ``location`` once the body is through."""
+    versions = VersionedTable(location, schema="")
+    base, folder = versions.version(), location.fresh("data")
+    yield folder
+    versions.commit(base, [folder.name])
+
+
+def current_folders(location: Location) -> list[Location]:
+    """The folders that make up the latest version of a table, or the one folder of the latest complete export."""
+    return [location / folder for folder in _latest_version(location).folders]
+
+
 def save_tables(tables: Mapping[str, DataFrame], location: Location) -> None:
     """Store several named tables at ``location`` as one version, so that readers never get a mix of two saves."""
     store = VersionedTable(location, schema="")
@@ -220,7 +285,7 @@ def load_table(location: Location) -> DataFrame:
     """The current rows of the versioned or keyed table at ``location``, whoever wrote it."""
     latest = _latest_version(location)
     if not latest.schema:
-        raise ValueError(f"{location.path} holds the tables {list(latest.notes)}; read them with load_tables")
+        raise ValueError(f"{location.path} holds an export or several tables; use current_folders or load_tables")
     if "_keys" in latest.notes:
         return KeyedTable(location, latest.schema.removesuffix(_CHANGE_FIELDS), latest.notes["_keys"]).read()
     return VersionedTable(location, latest.schema).read(latest.folders)
@@ -237,7 +302,7 @@ def unused_folders(location: Location, keep: int) -> list[Location]:
     if not versions:
         raise FileNotFoundError(f"No versioned table is stored at {location.path}")
     used = {folder for version in versions for folder in version.folders}
-    partitions = {name: (location / name).names("*=*") for name in location.names("data-*")}
+    partitions = {name: (location / name).names("*=*") for name in location.names("data-*") if name not in used}
     folders = [folder for name, parts in partitions.items() for folder in [f"{name}/{p}" for p in parts] or [name]]
     return [location / folder for folder in folders if folder not in used]
 
@@ -249,6 +314,18 @@ def _latest_version(location: Location) -> Version:
     return latest
 
 
+def _month(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _by_months(version: Version | None, months: Collection[int]) -> tuple[list[str], list[str]]:
+    """The folders of a monthly table that hold these months, and the others."""
+    within, others = [], []
+    for folder in version.folders if version else []:
+        (within if _month(folder) in months else others).append(folder)
+    return within, others
+
+
 def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
 
