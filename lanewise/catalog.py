@@ -1,10 +1,11 @@
-"""All jobs by name, for the command line."""
+"""All jobs by name."""
 
 import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from lanewise import examples
 from lanewise.plans import (
     audits,
     estimates,
@@ -41,3 +42,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+# Every job in a form that needs nothing but a session and a data folder.
+EXAMPLES: dict[str, Callable[..., DataFrame]] = {name: getattr(examples, name, job) for name, job in JOBS.items()}

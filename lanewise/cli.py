@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.catalog import JOBS
 from lanewise.endpoint import Endpoint
 from lanewise.periods import DAY, today_midnight
-from lanewise.service.maintenance import bootstrap_history
 from lanewise.service.weekly import Service
 from lanewise.session import build_session
 from lanewise.sinks.files import DOCUMENT_SIZE
@@ -23,7 +22,7 @@ from lanewise.sources.csv_export import read_export_files
 from lanewise.sources.feed import read_feed
 from lanewise.sources.tables import open_database, read_table
 from lanewise.storage.location import Location
-from lanewise.storage.versioned import load_table, unused_folders
+from lanewise.storage.versioned import current_folders, load_table, unused_folders
 
 log = logging.getLogger("lanewise")
 
@@ -84,6 +83,10 @@ def _parser() -> argparse.ArgumentParser:
     _add_save_option(show)
     show.set_defaults(command=_show_table)
 
+    current = commands.add_parser("current", help="list the folders that now make up a table or an export")
+    current.add_argument("table", help="the folder that holds the 'versions'")
+    current.set_defaults(command=_list_current)
+
     unused = commands.add_parser("unused", help="list the folders of a table that its latest versions do not need")
     unused.add_argument("table", help="the folder that holds the table's 'versions'")
     unused.add_argument("--keep", type=int, default=10, help="the number of versions to keep readable")
@@ -100,12 +103,20 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(flag, action="store_true")
         elif typing.get_origin(option.annotation) is Sequence:
             (element,) = typing.get_args(option.annotation)
-            parser.add_argument(flag, nargs="+", type=_reader(element), default=option.default)
+            parser.add_argument(flag, nargs="+", type=_reader(element), **_default_of(option))
         else:
-            parser.add_argument(flag, type=_reader(option.annotation), default=option.default, help="(%(default)s)")
+            parser.add_argument(flag, type=_reader(option.annotation), **_default_of(option))
     parser.set_defaults(command=_run_job)
 
 
+def _default_of(option: inspect.Parameter) -> dict:
+    if option.name == "report_date":
+        return {"default": today_midnight(), "help": "(today's midnight)"}
+    if option.default is option.empty:
+        return {"required": True}
+    return {"default": option.default, "help": "(%(default)s)"}
+
+
 def _add_save_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--save", help="write the result to this new Parquet folder instead of showing its first rows")
 
@@ -119,6 +130,7 @@ def _add_service_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--zone", default="UTC", help="the time zone of the report date (%(default)s)")
     parser.add_argument("--step", type=duration, default=DAY, help="from the last receipt to the next period (1d)")
     parser.add_argument("--document-size", type=_reader(int | None), default=DOCUMENT_SIZE, help="or 'none' for one")
+    parser.add_argument("--strict", action="store_true", help="fail on malformed times and codes, changing nothing")
     first_history = parser.add_mutually_exclusive_group()
     first_history.add_argument("--seed", help="a folder with the table delivery_history to start from")
     first_history.add_argument("--start", type=datetime.fromisoformat, help="fetch the first history from this date")
@@ -169,10 +181,11 @@ def _run_service(spark: SparkSession, arguments: argparse.Namespace) -> None:
         document_size=arguments.document_size,
         zone=arguments.zone,
         step=arguments.step,
+        strict=arguments.strict,
     )
     report_date = arguments.report_date or today_midnight(arguments.zone)
     if arguments.start:
-        bootstrap_history(service.history, feed, arguments.start, report_date)
+        service.bootstrap(feed, arguments.start, report_date)
     log.info("%s", service.run(feed, report_date))
 
 
@@ -185,6 +198,11 @@ def _import_database(spark: SparkSession, arguments: argparse.Namespace) -> None
     history.write.parquet(f"{arguments.data_dir}/delivery_history.parquet")
 
 
+def _list_current(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for folder in current_folders(Location(spark, arguments.table)):
+        print(folder.path)
+
+
 def _list_unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
     for folder in unused_folders(Location(spark, arguments.table), arguments.keep):
         print(folder.path)

@@ -28,13 +28,6 @@ def median(value: ColumnOrName = "lead", weight: ColumnOrName = "deliveries") ->
     return F.percentile(value, 0.5, as_column(weight))
 
 
-def median_of_sorted(values: ColumnOrName) -> Column:
-    """The median of a sorted array. Spark's ``percentile`` takes no sliding frame, so a moving median needs this."""
-    middle = (F.array_size(values) - 1) / 2
-    low, high = (F.get(values, edge(middle).cast("int")) for edge in (F.floor, F.ceil))
-    return (low + high) / 2
-
-
 def mean(value: ColumnOrName = "lead", weight: ColumnOrName = "deliveries") -> Column:
     """The weighted mean; null if all weights are zero."""
     return F.try_divide(F.sum(as_column(value) * as_column(weight)), F.sum(weight))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions import first_that_applies
-from lanewise.functions.percentiles import median, median_of_sorted
+from lanewise.functions.percentiles import median
 from lanewise.functions.times import day_of, microseconds_between, parse_time_leniently, whole_days_between
 from lanewise.operators.copies import copy_counts
 from lanewise.operators.percentiles import fine_percentiles, key_total, total_deliveries
@@ -21,7 +21,6 @@ from lanewise.schemas import DELIVERY_COLUMNS, LANE_CHANNEL, TYPED_DELIVERY_COLU
 from lanewise.storage.scratch import checkpoint
 
 _MICROSECONDS_PER_HOUR = 3_600_000_000
-_WEEKS_AROUND = 4
 
 # The GUID column and the code column of each kind of thing.
 _IDENTIFIERS = {
@@ -84,7 +83,8 @@ def code_conflicts(deliveries: DataFrame) -> DataFrame:
 
 def spelling_variants(deliveries: DataFrame) -> DataFrame:
     """The GUIDs that differ from a more frequent one only by case or surrounding spaces, each with that one."""
-    guids = [F.struct(F.lit(kind).alias("kind"), F.col(guid).alias("guid")) for kind, (guid, _) in _IDENTIFIERS.items()]
+    columns = {kind: guid for kind, (guid, _) in _IDENTIFIERS.items()} | {"variant": "item_charac_guid"}
+    guids = [F.struct(F.lit(kind).alias("kind"), F.col(guid).alias("guid")) for kind, guid in columns.items()]
     uses = deliveries.select(F.inline(F.array(*guids))).dropna().groupBy("kind", "guid").count()
     spellings = Window.partitionBy("kind", F.lower(F.trim("guid"))).orderBy(F.desc("count"), "guid")
     return uses.select(
@@ -103,24 +103,32 @@ def time_repairs(malformed: DataFrame) -> DataFrame:
     return repaired.withColumn("lead", whole_days_between("meant_order", "meant_receipt"))
 
 
-def receipt_shortfalls(deliveries: DataFrame, share: float, min_usual: int) -> DataFrame:
+def receipt_shortfalls(deliveries: DataFrame, report_date: datetime, share: float, min_usual: int) -> DataFrame:
     """The days on which a warehouse received at most ``share`` of its ``usual`` typed deliveries, or none at all.
 
-    Usual is the median of the same weekday from four weeks before to four weeks after. Only days between the
-    warehouse's first and last receipt are judged, and only where at least ``min_usual`` deliveries are usual.
+    Usual is the median of the same weekday in the warehouse's sound weeks: those with more than ``share`` of the
+    week in which its median delivery came. Lost weeks have few deliveries or none, so however many there are, they
+    lower neither figure. Days are judged from the first receipt of a sound week until just before the day of
+    ``report_date``, and only where at least ``min_usual`` deliveries are usual.
     """
-    received = deliveries.dropna(subset=["date_receipt", "warehouse_guid"])
-    busy_days = received.groupBy("warehouse_guid", F.unix_date(day_of("date_receipt")).alias("since")).count()
-    until = F.coalesce(F.lead("since").over(Window.partitionBy("warehouse_guid").orderBy("since")) - 1, "since")
-    calendar = busy_days.withColumn("until", until).withColumn("day", F.explode(F.sequence("since", "until")))
+    day, warehouse = F.col("receipt_day"), Window.partitionBy("warehouse_guid")
+    end = F.lit(report_date.date().isoformat()).cast("date")
+    received = deliveries.select("warehouse_guid", day_of("date_receipt").alias("receipt_day")).dropna()
+    busy_days = received.where(day < end).groupBy("warehouse_guid", "receipt_day").count()
+    days_to_next = F.datediff(F.coalesce(F.lead(day).over(warehouse.orderBy(day)), end), day)
+    calendar = busy_days.withColumn("days", days_to_next).withColumn("later", F.explode(F.sequence(F.lit(1), "days")))
     days = calendar.select(
         "warehouse_guid",
-        F.date_from_unix_date("day").alias("receipt_day"),
-        F.when(F.col("day") == F.col("since"), F.col("count")).otherwise(0).alias("deliveries"),
+        F.date_add(day, F.col("later") - 1).alias("receipt_day"),
+        F.when(F.col("later") == 1, F.col("count")).otherwise(0).alias("deliveries"),
     )
-    same_weekday = Window.partitionBy("warehouse_guid", F.weekday("receipt_day")).orderBy("receipt_day")
-    around = F.collect_list("deliveries").over(same_weekday.rowsBetween(-_WEEKS_AROUND, _WEEKS_AROUND))
-    compared = days.withColumn("usual", F.sort_array(around)).withColumn("usual", median_of_sorted("usual"))
+    in_week = F.sum("deliveries").over(Window.partitionBy("warehouse_guid", F.trunc(day, "week")))
+    typical_week = F.percentile("in_week", 0.5, F.col("deliveries")).over(warehouse)
+    judged = days.withColumn("in_week", in_week).withColumn("sound", F.col("in_week") > share * typical_week)
+    begun = judged.withColumn("begun", F.bool_or("sound").over(warehouse.orderBy(day))).where("begun")
+    same_weekday = Window.partitionBy("warehouse_guid", F.weekday(day))
+    usual = F.percentile(F.when(F.col("sound"), F.col("deliveries")), 0.5).over(same_weekday)
+    compared = begun.select(*days.columns, usual.alias("usual"))
     return compared.where((F.col("usual") >= min_usual) & (F.col("deliveries") <= share * F.col("usual")))
 
 

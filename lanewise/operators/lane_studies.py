@@ -1,5 +1,7 @@
 """Analysts' views of uncleaned deliveries. Zero and negative lead times, self-lanes and placeholders all stay."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,12 @@ def from_origins(deliveries: DataFrame, origins: DataFrame) -> DataFrame:
     return lookup(deliveries, origins.select("fabricator_guid"), ["fabricator_guid"], "left_semi")
 
 
+def between(deliveries: DataFrame, origin: str | None, destinations: Sequence[str] = ()) -> DataFrame:
+    """The deliveries from ``origin`` to any of the ``destinations``. An end that is not given may be anywhere."""
+    chosen = deliveries if origin is None else deliveries.where(F.col("fabricator_guid") == origin)
+    return chosen.where(F.col("warehouse_guid").isin(*destinations)) if destinations else chosen
+
+
 def decile_profiles(deliveries: DataFrame) -> DataFrame:
     """The ten deciles of lead time per warehouse code, lane and channel."""
     keys = ["warehouse_id", "warehouse_guid", "fabricator_guid", "is_from_supplier"]

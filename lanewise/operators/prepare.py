@@ -19,6 +19,11 @@ PUBLISHED_NAMES = {
     "days_from": "DaysFrom",
 }
 
+LEAD_TIME_FACTS = (
+    "date_receipt timestamp_ntz, date_orders timestamp_ntz, PlacementFromId string, PlacementToId string, "
+    "warehouse_id string, IsFromSupplier int, Offer string, difference_seconds bigint, delivery bigint"
+)
+
 
 def parse_times(rows: DataFrame) -> DataFrame:
     """Turn the text of the time columns into timestamps. Malformed text gives null and is kept beside it."""
@@ -77,10 +82,10 @@ def with_published_names(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed(PUBLISHED_NAMES)
 
 
-def lead_time_facts(deliveries: DataFrame) -> DataFrame:
-    """The prepared rows that both reports start from, before any lane or channel is ruled out."""
+def lead_time_facts(deliveries: DataFrame, *extra: Column) -> DataFrame:
+    """Typed deliveries as :data:`LEAD_TIME_FACTS`, followed by ``extra``. Nothing is filtered."""
     return with_published_names(
-        with_positive_lead(deliveries).select(
+        with_lead_time(deliveries).select(
             *TIME_COLUMNS,
             "fabricator_guid",
             "warehouse_guid",
@@ -89,5 +94,6 @@ def lead_time_facts(deliveries: DataFrame) -> DataFrame:
             "offer",
             "difference_seconds",
             F.col("lead").alias("delivery"),
+            *extra,
         )
     )

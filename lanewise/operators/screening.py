@@ -9,32 +9,71 @@ from pyspark.sql import functions as F
 from lanewise.functions import first_that_applies
 from lanewise.functions.deliveries import warehouse_number
 from lanewise.operators.prepare import in_channel
+from lanewise.periods import Period
 from lanewise.rules import SUPPLIER
 from lanewise.schemas import UNPARSED_COLUMNS
 
+FAULT_LIST = "source string, column_name string, value string, row_count bigint"
+
+
+def has_malformed_time() -> Column:
+    """Whether a delivery has a time that cannot be read."""
+    return reduce(or_, map(F.isnotnull, UNPARSED_COLUMNS.values()))
+
 
 def malformed_times(deliveries: DataFrame) -> DataFrame:
     """Deliveries with a time that cannot be read."""
-    return _faulty(deliveries, malformed_time=_has_malformed_time())
+    return _faulty(deliveries, malformed_time=has_malformed_time())
 
 
 def malformed_supplier_rows(deliveries: DataFrame) -> DataFrame:
     """Supplier deliveries with a time or a warehouse code that cannot be read."""
     return _faulty(
         in_channel(deliveries, SUPPLIER),
-        malformed_time=_has_malformed_time(),
+        malformed_time=has_malformed_time(),
         malformed_warehouse_code=_has_malformed_code(),
     )
 
 
 def faulty_arrivals(deliveries: DataFrame) -> DataFrame:
     """Deliveries that the next slide will drop for want of a receipt time, or that a report cannot read."""
-    return _faulty(
-        deliveries,
-        unreadable_receipt=F.isnull("date_receipt"),
-        malformed_time=_has_malformed_time(),
-        malformed_warehouse_code=_has_malformed_code(),
-    )
+    return _faulty(deliveries, **_arrival_faults())
+
+
+def is_faulty_arrival() -> Column:
+    """Whether :func:`faulty_arrivals` lists a delivery."""
+    return reduce(or_, _arrival_faults().values())
+
+
+def fault_list(history: DataFrame, retained: Period, batch: DataFrame) -> DataFrame:
+    """Every value that keeps a strict run from adding ``batch`` to ``history``, with its number of rows.
+
+    Receipts count in all rows, as they decide what is ``retained``. Order times and the warehouse codes of supplier
+    deliveries count in the rows that the history would then hold. The chart needs a code, so here null is a fault.
+    """
+    old = history.withColumns({"source": F.lit("history"), "held": retained.holds("date_receipt")})
+    rows = old.unionByName(batch.withColumns({"source": F.lit("batch"), "held": F.lit(True)}), allowMissingColumns=True)
+    receipt, order, held = *map(F.col, UNPARSED_COLUMNS.values()), F.col("held")
+    lacks_code = (F.col("is_from_supplier") == SUPPLIER) & warehouse_number().isNull()
+    checks = {
+        "date_receipt": (receipt, receipt.isNotNull()),
+        "date_orders": (order, held & order.isNotNull()),
+        "warehouse_id": (F.col("warehouse_id"), held & lacks_code),
+    }
+    outcomes = [
+        F.struct(F.lit(name).alias("column_name"), value.alias("value"), fails.alias("fails"))
+        for name, (value, fails) in checks.items()
+    ]
+    faults = rows.select("source", F.inline(F.array(*outcomes))).where("fails")
+    return faults.groupBy("source", "column_name", "value").agg(F.count("*").alias("row_count"))
+
+
+def _arrival_faults() -> dict[str, Column]:
+    return {
+        "unreadable_receipt": F.isnull("date_receipt"),
+        "malformed_time": has_malformed_time(),
+        "malformed_warehouse_code": _has_malformed_code(),
+    }
 
 
 def _faulty(deliveries: DataFrame, **reasons: Column) -> DataFrame:
@@ -42,9 +81,5 @@ def _faulty(deliveries: DataFrame, **reasons: Column) -> DataFrame:
     return deliveries.where(reduce(or_, reasons.values())).withColumn("reason", first_that_applies(**reasons))
 
 
-def _has_malformed_time() -> Column:
-    return reduce(or_, map(F.isnotnull, UNPARSED_COLUMNS.values()))
-
-
 def _has_malformed_code() -> Column:
     return F.isnotnull("warehouse_id") & warehouse_number().isNull()

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from lanewise.functions.percentiles import band_levels, pick_band
 from lanewise.functions.times import month_name, month_of
 from lanewise.operators.percentiles import total_deliveries
+from lanewise.periods import Period
 from lanewise.schemas import LANE_CHANNEL
 from lanewise.storage.scratch import checkpoint
 
-MONTHLY_SKETCHES = "fabricator_guid string, is_from_supplier int, receipt_month date, deliveries bigint, sketch binary"
+MONTHLY_SKETCHES = (
+    "fabricator_guid string, is_from_supplier int, receipt_month date, "
+    "deliveries bigint, first_receipt timestamp_ntz, sketch binary"
+)
 
 # Ranks are off by at most 0.1% of the group.
 _QUANTILE_ACCURACY = 1_000
@@ -37,16 +41,20 @@ def elapsed_ranges(usable: DataFrame) -> DataFrame:
 def monthly_sketches(usable: DataFrame) -> DataFrame:
     """A KLL sketch of the elapsed seconds per origin, channel and receipt month."""
     return usable.groupBy("fabricator_guid", "is_from_supplier", month_of("date_receipt").alias("receipt_month")).agg(
-        F.count("*").alias("deliveries"), F.kll_sketch_agg_bigint("difference_seconds", _SKETCH_SIZE).alias("sketch")
+        F.count("*").alias("deliveries"),
+        F.min("date_receipt").alias("first_receipt"),
+        F.kll_sketch_agg_bigint("difference_seconds", _SKETCH_SIZE).alias("sketch"),
     )
 
 
-def fuller_sketches(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Of two sets of :func:`monthly_sketches`, per key the one that saw more deliveries, or else the fresh one.
+def updated_sketches(stored: DataFrame, fresh: DataFrame, expired: Period) -> DataFrame:
+    """The ``fresh`` :func:`monthly_sketches`, and the ``stored`` ones that saw receipts which have ``expired``.
 
-    A month that is sliding out of the history thus keeps the sketch from when it was whole.
+    A month that is sliding out of the history thus keeps the sketch from when it was whole, unless it has grown
+    since. All other months take over cancellations and corrections.
     """
-    both = stored.withColumn("fresh", F.lit(False)).unionByName(fresh.withColumn("fresh", F.lit(True)))
+    outlasting = stored.where(expired.holds("first_receipt"))
+    both = outlasting.withColumn("fresh", F.lit(False)).unionByName(fresh.withColumn("fresh", F.lit(True)))
     month = Window.partitionBy("fabricator_guid", "is_from_supplier", "receipt_month")
     place = F.row_number().over(month.orderBy(F.desc("deliveries"), F.desc("fresh")))
     return both.withColumn("place", place).where(F.col("place") == 1).select(*fresh.columns)

@@ -11,13 +11,12 @@ from lanewise.operators.ranges import recent_period
 from lanewise.operators.retention import Extent
 from lanewise.operators.screening import malformed_times
 from lanewise.periods import DAY, Period, weekly
-from lanewise.plans.defaults import FEED_START, FIRST_RUN, LAST_RUN, SNAPSHOT_DATE
 from lanewise.rules import DELIVERY_TYPES
 from lanewise.sources.feed import fetch_batch, read_feed
 from lanewise.sources.tables import read_history, read_history_text, read_table, read_usable
 
 
-def range_exclusion_funnel(spark: SparkSession, data_dir: str, *, report_date: datetime = SNAPSHOT_DATE) -> DataFrame:
+def range_exclusion_funnel(spark: SparkSession, data_dir: str, *, report_date: datetime) -> DataFrame:
     """Account for every history row: whether it reaches the range report, and if not, which rule stops it."""
     return audits.exclusion_funnel(read_history(spark, data_dir), recent_period(report_date))
 
@@ -33,7 +32,7 @@ def code_guid_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guid_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find GUIDs in another case or with stray spaces, whose deliveries the reports take for a lane of their own."""
+    """Find GUIDs in another case or with stray spaces, which split a lane or an offer in the reports."""
     return audits.spelling_variants(read_history_text(spark, data_dir))
 
 
@@ -42,18 +41,20 @@ def malformed_time_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.time_repairs(malformed_times(read_history(spark, data_dir)))
 
 
-def receipt_shortfalls(spark: SparkSession, data_dir: str, *, share: float = 0.25, min_usual: int = 10) -> DataFrame:
+def receipt_shortfalls(
+    spark: SparkSession, data_dir: str, *, report_date: datetime, share: float = 0.25, min_usual: int = 10
+) -> DataFrame:
     """Find days on which a warehouse received far less than usual: where to look for lost data and reload it."""
     history = parse_times(read_history_text(spark, data_dir).drop("date_orders"))
-    return audits.receipt_shortfalls(history, share, min_usual)
+    return audits.receipt_shortfalls(history, report_date, share, min_usual)
 
 
 def history_feed_reconciliation(
     spark: SparkSession,
     data_dir: str,
     *,
-    start: datetime = FEED_START,
-    end: datetime = SNAPSHOT_DATE,
+    start: datetime,
+    end: datetime,
     feed_url: str | None = None,
 ) -> DataFrame:
     """Compare the history with the feed day by day until just before ``end``, to see which days need a reload."""
@@ -67,8 +68,8 @@ def skipped_deliveries(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_run: datetime = FIRST_RUN,
-    last_run: datetime = LAST_RUN,
+    first_run: datetime,
+    last_run: datetime,
     step: timedelta = DAY,
 ) -> DataFrame:
     """List the deliveries that weekly runs never fetch, because they fall between two periods or are posted late."""

@@ -37,7 +37,8 @@ GUID_SPELLING_VARIANTS = """
 WITH guids AS (
     SELECT 'warehouse' AS kind, warehouse_guid AS guid FROM delivery_history
     UNION ALL SELECT 'origin', fabricator_guid FROM delivery_history
-    UNION ALL SELECT 'item', item_guid FROM delivery_history),
+    UNION ALL SELECT 'item', item_guid FROM delivery_history
+    UNION ALL SELECT 'variant', item_charac_guid FROM delivery_history),
 counted AS (SELECT *, lower(trim(guid)) AS plain, count(*) AS n FROM guids WHERE guid IS NOT NULL GROUP BY ALL),
 main AS (SELECT kind, plain, first(guid ORDER BY n DESC, guid) AS guid, max(n) AS n FROM counted GROUP BY ALL)
 SELECT kind, counted.guid, counted.n AS row_count, main.guid AS main_guid, main.n AS main_rows
@@ -58,19 +59,23 @@ FROM {HISTORY} WHERE date_receipt IS NOT NULL AND received IS NULL OR date_order
 """
 
 RECEIPT_SHORTFALLS = f"""
-WITH counted AS (
-    SELECT warehouse_guid, received::DATE AS receipt_day, count(*) AS n FROM {HISTORY}
-    WHERE received IS NOT NULL AND warehouse_guid IS NOT NULL GROUP BY ALL),
+WITH receipts AS (
+    SELECT warehouse_guid, received::DATE AS receipt_day, date_trunc('week', received)::DATE AS monday,
+        count(*) OVER (PARTITION BY warehouse_guid, monday) AS in_week
+    FROM {HISTORY} WHERE received < TIMESTAMP '2024-07-01' AND warehouse_guid IS NOT NULL),
+sound AS (FROM receipts QUALIFY in_week > median(in_week) OVER (PARTITION BY warehouse_guid) / 4),
 calendar AS (
-    SELECT warehouse_guid, unnest(generate_series(min(receipt_day), max(receipt_day), INTERVAL 1 DAY))::DATE AS day
-    FROM counted GROUP BY warehouse_guid),
+    SELECT warehouse_guid, unnest(range(min(receipt_day), DATE '2024-07-01', INTERVAL 1 DAY))::DATE AS receipt_day
+    FROM sound GROUP BY warehouse_guid),
 days AS (
-    SELECT calendar.warehouse_guid, day AS receipt_day, coalesce(n, 0) AS deliveries
-    FROM calendar LEFT JOIN counted ON counted.warehouse_guid = calendar.warehouse_guid AND receipt_day = day)
-SELECT *, median(deliveries) OVER (
-    PARTITION BY warehouse_guid, isodow(receipt_day) ORDER BY receipt_day ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING
-) AS usual
-FROM days QUALIFY usual >= 10 AND deliveries <= usual / 4
+    SELECT warehouse_guid, receipt_day, date_trunc('week', receipt_day)::DATE AS monday,
+        isodow(receipt_day) AS weekday, count(in_week) AS deliveries
+    FROM calendar LEFT JOIN receipts USING (warehouse_guid, receipt_day) GROUP BY 1, 2),
+weekdays AS (
+    SELECT warehouse_guid, weekday, median(deliveries) AS usual
+    FROM days SEMI JOIN sound USING (warehouse_guid, monday) GROUP BY ALL)
+SELECT warehouse_guid, receipt_day, deliveries, usual FROM days JOIN weekdays USING (warehouse_guid, weekday)
+WHERE usual >= 10 AND deliveries <= usual / 4
 """
 
 HISTORY_FEED_RECONCILIATION = f"""

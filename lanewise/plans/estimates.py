@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.operators import lanes, sketches
 from lanewise.operators.prepare import parse_times
 from lanewise.operators.ranges import recent_period
-from lanewise.plans.defaults import SNAPSHOT_DATE
+from lanewise.operators.retention import Extent
+from lanewise.periods import Period
 from lanewise.schemas import LANE
 from lanewise.sources.tables import read_history_text, read_usable
 from lanewise.storage.scratch import workspace
@@ -20,10 +21,19 @@ def approx_elapsed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_monthly_quantiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store small monthly sketches of elapsed time, which outlast the sliding history, and merge them to quarters."""
+    """Store small monthly sketches of elapsed time, which outlast the sliding history, and merge them to quarters.
+
+    If the history's end has moved on since the last run, what lay before its start has expired. Any other
+    delivery that has gone was cancelled, and no longer counts.
+    """
     table = VersionedTable(workspace(spark, out_dir) / "monthly_sketches", sketches.MONTHLY_SKETCHES)
     monthly = sketches.monthly_sketches(read_usable(spark, data_dir))
-    table.replace(sketches.fuller_sketches(table.read(), monthly) if table.version() else monthly)
+    retained = Extent.of_text(read_history_text(spark, data_dir))
+    if earlier := table.version():
+        before = Extent.from_json(earlier.notes["retained"])
+        retained = max(before, retained, key=lambda extent: extent.last or datetime.min)
+        monthly = sketches.updated_sketches(table.read(), monthly, Period.before(retained.first or datetime.min))
+    table.replace(monthly, notes={"retained": retained.to_json()})
     return sketches.quarterly_quantiles(table.read())
 
 
@@ -40,7 +50,7 @@ def frequent_lane_offers(spark: SparkSession, data_dir: str, *, share: float = 0
 
 
 def lane_median_intervals(
-    spark: SparkSession, data_dir: str, *, report_date: datetime = SNAPSHOT_DATE, confidence: float = 0.9
+    spark: SparkSession, data_dir: str, *, report_date: datetime, confidence: float = 0.9
 ) -> DataFrame:
     """Put a confidence interval around each lane's recent median, to show which ranges rest on too little data."""
     return lanes.median_intervals(read_usable(spark, data_dir, recent_period(report_date)), confidence)

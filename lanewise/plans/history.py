@@ -5,6 +5,7 @@ from. Any of them can be stopped at any point and started again with the same ``
 service at ``feed_url``, or else the table ``feed_deliveries``.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
@@ -17,17 +18,21 @@ from lanewise.operators.chart import CHART_REPORT
 from lanewise.operators.prepare import as_text
 from lanewise.operators.ranges import RANGE_REPORT
 from lanewise.operators.retention import Extent, Slide, next_period
+from lanewise.operators.screening import FAULT_LIST
 from lanewise.periods import DAY, WEEK, Period, today_midnight, weekly
-from lanewise.plans.defaults import CHART_CONSUMERS, FEED_START, FIRST_RUN, LAST_RUN, RANGE_CONSUMERS, SNAPSHOT_DATE
-from lanewise.rules import SUPPLIER
+from lanewise.rules import CHART_CONSUMERS, RANGE_CONSUMERS, SUPPLIER
 from lanewise.service import maintenance
 from lanewise.service.weekly import Service, chart_edition, range_edition
 from lanewise.session import literal_table, run_together
+from lanewise.sinks.quarantine import MalformedInput
 from lanewise.sinks.targets import folder_targets, held_records
 from lanewise.sources.feed import fetch_batch, read_feed
 from lanewise.sources.tables import open_database, read_history_text
 from lanewise.storage.history import HistoryStore, receipt_month
 from lanewise.storage.scratch import workspace
+from lanewise.storage.versioned import load_table
+
+log = logging.getLogger(__name__)
 
 _GATE = (
     "report_date date, first_receipt timestamp_ntz, last_receipt timestamp_ntz, period_start timestamp_ntz, "
@@ -40,20 +45,22 @@ def weekly_service_run(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    report_date: datetime | None = FIRST_RUN,
+    report_date: datetime | None = None,
     range_targets: Sequence[str] = RANGE_CONSUMERS,
     chart_targets: Sequence[str] = CHART_CONSUMERS,
+    strict: bool = False,
     feed_url: str | None = None,
 ) -> DataFrame:
     """Make one run of the service with folders as consumers, and return every record that they received.
 
-    A ``report_date`` of ``None`` is today's midnight. :class:`~lanewise.service.weekly.Service` and the command
-    ``lanewise service`` take web addresses for the feed and the consumers as well.
+    The report date is today's midnight by default. A ``strict`` run fails on malformed times and supplier warehouse
+    codes before it changes anything. :class:`~lanewise.service.weekly.Service` and the command ``lanewise service``
+    take web addresses for the consumers as well.
     """
     out, report_date = workspace(spark, out_dir), report_date or today_midnight()
     to_ranges, to_chart = folder_targets(out, range_targets), folder_targets(out, chart_targets)
     seed = read_history_text(spark, data_dir)
-    service = Service(out, seed=seed, range_targets=to_ranges, chart_targets=to_chart)
+    service = Service(out, seed=seed, range_targets=to_ranges, chart_targets=to_chart, strict=strict)
     service.run(read_feed(spark, data_dir, feed_url), report_date)
     ranges = held_records(to_ranges, range_edition(report_date), RANGE_REPORT).withColumnsRenamed(
         {"PlacementFromId": "origin", "PlacementToId": "destination"}
@@ -64,13 +71,31 @@ def weekly_service_run(
     return ranges.unionByName(chart, allowMissingColumns=True).drop("document_id")
 
 
+def strict_service_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    report_date: datetime | None = None,
+    feed_url: str | None = None,
+) -> DataFrame:
+    """Attempt a strict run of the service, and return the values that stopped it; no rows if nothing did."""
+    out = workspace(spark, out_dir)
+    try:
+        weekly_service_run(spark, data_dir, out.path, report_date=report_date, strict=True, feed_url=feed_url)
+    except MalformedInput as stop:
+        log.error("%s", stop)
+        return load_table(out / "faults")
+    return literal_table(spark, FAULT_LIST)
+
+
 def weekly_run_ledger(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
-    first_run: datetime = FIRST_RUN,
-    last_run: datetime = LAST_RUN,
+    first_run: datetime,
+    last_run: datetime,
     step: timedelta = DAY,
     feed_url: str | None = None,
 ) -> DataFrame:
@@ -84,7 +109,7 @@ def new_data_gate(
     spark: SparkSession,
     data_dir: str,
     *,
-    report_dates: Sequence[datetime] = (SNAPSHOT_DATE, FIRST_RUN),
+    report_dates: Sequence[datetime],
     step: timedelta = DAY,
     feed_url: str | None = None,
 ) -> DataFrame:
@@ -115,7 +140,7 @@ def history_refresh(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    report_date: datetime = FIRST_RUN,
+    report_date: datetime,
     step: timedelta = DAY,
     feed_url: str | None = None,
 ) -> DataFrame:
@@ -130,7 +155,7 @@ def overlapping_history_refresh(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    report_date: datetime = FIRST_RUN,
+    report_date: datetime,
     overlap: timedelta = 2 * WEEK,
     feed_url: str | None = None,
 ) -> DataFrame:
@@ -145,7 +170,7 @@ def history_backfill(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    report_date: datetime = FIRST_RUN,
+    report_date: datetime,
     shift: timedelta = WEEK,
     feed_url: str | None = None,
 ) -> DataFrame:
@@ -160,8 +185,8 @@ def history_bootstrap(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    start: datetime = FEED_START,
-    report_date: datetime = LAST_RUN,
+    start: datetime,
+    report_date: datetime,
     feed_url: str | None = None,
 ) -> DataFrame:
     """Build the first history from the feed alone. Where a history is already stored, nothing changes."""
@@ -176,7 +201,7 @@ def late_rows_merge(
     out_dir: str | None = None,
     *,
     received_from: datetime | None = None,
-    received_before: datetime = SNAPSHOT_DATE,
+    received_before: datetime,
     feed_url: str | None = None,
 ) -> DataFrame:
     """Add the deliveries that were entered too late for their refresh. Rows that came this way are marked ``added``."""
@@ -190,8 +215,8 @@ def period_reload(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    start: datetime = FEED_START,
-    end: datetime = SNAPSHOT_DATE,
+    start: datetime,
+    end: datetime,
     feed_url: str | None = None,
 ) -> DataFrame:
     """Take over the feed's cancellations and corrections for the receipts from ``start`` until just before ``end``."""
@@ -218,7 +243,7 @@ def history_database_replace(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    report_date: datetime = FIRST_RUN,
+    report_date: datetime,
     url: str | None = None,
     table: str = "delivery_history",
     feed_url: str | None = None,

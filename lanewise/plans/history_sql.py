@@ -1,6 +1,17 @@
 """What the jobs of :mod:`lanewise.plans.history` return, in DuckDB SQL."""
 
-from lanewise.plans.shared_sql import DELIVERY, FEED, FIRST_REFRESH, HISTORY, chart, fetched, ranges, slid, timed
+from lanewise.plans.shared_sql import (
+    DELIVERY,
+    FEED,
+    FIRST_REFRESH,
+    HISTORY,
+    chart,
+    code_number,
+    fetched,
+    ranges,
+    slid,
+    timed,
+)
 
 _BOUND = "'%d.%m.%Y %H:%M:%S'"
 
@@ -114,3 +125,15 @@ SELECT coalesce(strftime(received, '%Y-%m'), 'unknown') AS receipt_month, count(
     min(received) AS first_receipt, max(received) AS last_receipt
 FROM {HISTORY} GROUP BY 1
 """
+
+STRICT_SERVICE_RUN = f"""{FIRST_REFRESH},
+    held AS (SELECT *, if(added, 'batch', 'history') AS source FROM refreshed)
+SELECT source, column_name, value, count(*) AS row_count
+FROM (
+    SELECT 'history' AS source, 'date_receipt' AS column_name, date_receipt AS value
+    FROM history WHERE date_receipt IS NOT NULL AND received IS NULL
+    UNION ALL SELECT source, 'date_orders', date_orders FROM held WHERE date_orders IS NOT NULL AND ordered IS NULL
+    UNION ALL SELECT source, 'warehouse_id', warehouse_id
+    FROM held WHERE is_from_supplier = 1 AND ({code_number("warehouse_id")}) IS NULL)
+WHERE EXISTS (FROM batch) GROUP BY ALL
+"""

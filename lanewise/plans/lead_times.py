@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.operators import lanes, rollups, timelines
 from lanewise.operators.percentiles import percentile_levels
 from lanewise.operators.ranges import recent_period
-from lanewise.plans.defaults import SNAPSHOT_DATE
 from lanewise.sources.tables import read_usable
 
 
@@ -23,7 +22,7 @@ def item_percentile_levels(
     return percentile_levels(read_usable(spark, data_dir), keys, levels)
 
 
-def combined_measures(spark: SparkSession, data_dir: str, *, report_date: datetime = SNAPSHOT_DATE) -> DataFrame:
+def combined_measures(spark: SparkSession, data_dir: str, *, report_date: datetime) -> DataFrame:
     """Put each lane's long-run median beside its recent median and mean, as a best and a worst case."""
     recent = read_usable(spark, data_dir, recent_period(report_date))
     return lanes.long_run_and_recent(read_usable(spark, data_dir), recent)
@@ -49,7 +48,7 @@ def order_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lanes.weekday_profile(read_usable(spark, data_dir))
 
 
-def seasonal_delays(spark: SparkSession, data_dir: str, *, report_date: datetime = SNAPSHOT_DATE) -> DataFrame:
+def seasonal_delays(spark: SparkSession, data_dir: str, *, report_date: datetime) -> DataFrame:
     """Show in which weeks of the year orders take longer on all lanes, which a look-back of a month cannot foresee."""
     return lanes.seasonal_delays(read_usable(spark, data_dir), report_date)
 
@@ -69,11 +68,11 @@ def lead_time_outliers(spark: SparkSession, data_dir: str, *, spreads: float = 3
     return lanes.outliers(read_usable(spark, data_dir), spreads)
 
 
-def lane_drift(spark: SparkSession, data_dir: str, *, report_date: datetime = SNAPSHOT_DATE) -> DataFrame:
+def lane_drift(spark: SparkSession, data_dir: str, *, report_date: datetime) -> DataFrame:
     """Flag lanes whose recent lead times differ from their earlier ones by more than chance explains."""
     return lanes.drift(read_usable(spark, data_dir), recent_period(report_date))
 
 
-def lane_trend_fit(spark: SparkSession, data_dir: str, *, report_date: datetime = SNAPSHOT_DATE) -> DataFrame:
+def lane_trend_fit(spark: SparkSession, data_dir: str, *, report_date: datetime) -> DataFrame:
     """Fit a straight line to each lane's lead times and project it to the report date, to catch slow creep."""
     return lanes.trends(read_usable(spark, data_dir), report_date)

@@ -19,7 +19,6 @@ from lanewise.models.new_lanes import NewLaneModel, supplier_lane_medians
 from lanewise.models.service_classes import service_classes
 from lanewise.operators.ranges import Promises
 from lanewise.periods import Period
-from lanewise.plans.defaults import SNAPSHOT_DATE, TRAINING_END
 from lanewise.schemas import LANE, LANE_CHANNEL
 from lanewise.sources.tables import read_open_orders, read_ranges, read_usable
 from lanewise.storage.location import Location
@@ -36,7 +35,7 @@ _NOTABLE_CHANGE = 0.2
 
 
 def lead_time_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, training_end: datetime = TRAINING_END
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, training_end: datetime
 ) -> DataFrame:
     """Predict the lead time of every delivery received since ``training_end`` from what was known at ordering."""
     out = workspace(spark, out_dir)
@@ -47,7 +46,7 @@ def lead_time_model(
 
 
 def range_quantile_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, training_end: datetime = TRAINING_END
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, training_end: datetime
 ) -> DataFrame:
     """Predict "from N to M days" per delivery, also for offers and lanes that the range report does not cover."""
     out = workspace(spark, out_dir)
@@ -58,7 +57,7 @@ def range_quantile_model(
 
 
 def late_delivery_classifier(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, training_end: datetime = TRAINING_END
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, training_end: datetime
 ) -> DataFrame:
     """Score, as of order time, the risk that a delivery breaks its lane's upper bound, beside whether it did."""
     out = workspace(spark, out_dir)
@@ -70,7 +69,7 @@ def late_delivery_classifier(
 
 
 def open_order_risks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, report_date: datetime = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, report_date: datetime
 ) -> DataFrame:
     """Score every open order line by the risk that it breaks its promise, to chase it before it is overdue.
 

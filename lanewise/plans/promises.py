@@ -7,27 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators import backlog, lanes, ranges, timelines
 from lanewise.operators.prepare import with_published_names
-from lanewise.plans.defaults import FIRST_FULL_LOOKBACK, LAST_MONTH, SNAPSHOT_DATE
 from lanewise.rules import LOOKBACK_DAYS
 from lanewise.sources.tables import read_open_orders, read_ranges, read_usable
 from lanewise.storage.scratch import workspace
 from lanewise.storage.versioned import save_table
 
 
-def open_order_promises(spark: SparkSession, data_dir: str, *, report_date: datetime = SNAPSHOT_DATE) -> DataFrame:
+def open_order_promises(spark: SparkSession, data_dir: str, *, report_date: datetime) -> DataFrame:
     """Give every open order line its promised range and due date, and flag the overdue ones for chasing."""
     promises = ranges.Promises(read_ranges(spark, data_dir, report_date))
     return ranges.order_promises(read_open_orders(spark, data_dir), promises, report_date)
 
 
-def fastest_sources(
-    spark: SparkSession, data_dir: str, *, report_date: datetime = SNAPSHOT_DATE, top: int = 3
-) -> DataFrame:
+def fastest_sources(spark: SparkSession, data_dir: str, *, report_date: datetime, top: int = 3) -> DataFrame:
     """Rank the quickest suppliers and warehouses for each offer at each destination, for urgent orders."""
     return with_published_names(ranges.fastest_sources(read_ranges(spark, data_dir, report_date), top))
 
 
-def lapsed_offers(spark: SparkSession, data_dir: str, *, report_date: datetime = SNAPSHOT_DATE) -> DataFrame:
+def lapsed_offers(spark: SparkSession, data_dir: str, *, report_date: datetime) -> DataFrame:
     """List the offers that have dropped out of the range report, and whether their lane's range still covers them."""
     recent = ranges.recent_period(report_date)
     return lanes.lapsed_offers(read_usable(spark, data_dir), recent, read_usable(spark, data_dir, recent))
@@ -48,8 +45,8 @@ def lane_range_versions(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    first_monday: datetime = FIRST_FULL_LOOKBACK,
-    last_monday: datetime = SNAPSHOT_DATE,
+    first_monday: datetime,
+    last_monday: datetime,
 ) -> DataFrame:
     """Store each lane's weekly ranges as versions with validity dates, to look up what was promised when."""
     versions = timelines.range_versions(read_usable(spark, data_dir), first_monday.date(), last_monday.date())
@@ -65,7 +62,7 @@ def lookback_comparison(
     spark: SparkSession,
     data_dir: str,
     *,
-    test_start: datetime = LAST_MONTH,
+    test_start: datetime,
     lookbacks: Sequence[int] = (7, 14, 31, 62, 93),
 ) -> DataFrame:
     """Compare look-back lengths by how many deliveries get a range, how often it is broken and how wide it is."""
@@ -73,13 +70,13 @@ def lookback_comparison(
     return timelines.compare_lookbacks(usable, test_start.date(), lookbacks)
 
 
-def censored_lane_ranges(spark: SparkSession, data_dir: str, *, report_date: datetime = SNAPSHOT_DATE) -> DataFrame:
+def censored_lane_ranges(spark: SparkSession, data_dir: str, *, report_date: datetime) -> DataFrame:
     """Estimate lane ranges that also count the orders still open, which ranges from receipts alone overlook."""
     return backlog.censored_ranges(read_usable(spark, data_dir), read_open_orders(spark, data_dir), report_date)
 
 
 def expected_arrivals(
-    spark: SparkSession, data_dir: str, *, report_date: datetime = SNAPSHOT_DATE, horizon_days: int = 14
+    spark: SparkSession, data_dir: str, *, report_date: datetime, horizon_days: int = 14
 ) -> DataFrame:
     """Forecast how many open lines each warehouse will receive on each coming day, for planning its staff."""
     orders = read_open_orders(spark, data_dir)

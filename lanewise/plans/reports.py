@@ -17,19 +17,19 @@ from lanewise.operators.ranges import (
     recent_ranges,
     tracked_changes,
 )
-from lanewise.operators.retention import Extent, Slide, next_period
-from lanewise.operators.screening import malformed_supplier_rows, malformed_times
+from lanewise.operators.screening import has_malformed_time, malformed_supplier_rows, malformed_times
 from lanewise.periods import WEEK, Period, stamp
-from lanewise.plans.defaults import FIRST_RUN, RANGE_CONSUMERS, SNAPSHOT_DATE
-from lanewise.rules import LOOKBACK_DAYS
+from lanewise.rules import LOOKBACK_DAYS, RANGE_CONSUMERS
 from lanewise.service.chart_summary import ChartSummary
+from lanewise.service.maintenance import refresh_history
 from lanewise.service.weekly import chart_edition, range_edition
 from lanewise.sinks.files import DOCUMENT_SIZE
 from lanewise.sinks.publisher import Editions, PublicationError, Publisher
 from lanewise.sinks.quarantine import quarantining
 from lanewise.sinks.targets import OfflineTarget, folder_targets, held_records
-from lanewise.sources.feed import fetch_batch, read_feed
+from lanewise.sources.feed import read_feed
 from lanewise.sources.tables import read_history, read_history_text, read_ranges
+from lanewise.storage.history import HistoryStore
 from lanewise.storage.scratch import workspace
 from lanewise.storage.versioned import VersionedTable, save_table
 
@@ -41,7 +41,7 @@ def delivery_ranges(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    report_date: datetime = SNAPSHOT_DATE,
+    report_date: datetime,
     lookback_days: int = LOOKBACK_DAYS,
     document_size: int | None = DOCUMENT_SIZE,
     strict: bool = False,
@@ -64,7 +64,7 @@ def chart_statistics(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    report_date: datetime = SNAPSHOT_DATE,
+    report_date: datetime,
     zone: str = "UTC",
     document_size: int | None = DOCUMENT_SIZE,
     strict: bool = False,
@@ -85,14 +85,21 @@ def chart_statistics(
 def lead_time_facts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Store every delivery of a day or more with parsed times, offer and lead time, as a base for further analysis."""
+    """Store every delivery of a day or more with parsed times, offer and lead time, as a base for further analysis.
+
+    The same pass sets the rows with malformed times aside. They are quarantined or, if ``strict``, fail the job.
+    """
     out, history = workspace(spark, out_dir), read_history(spark, data_dir)
-    with quarantining(malformed_times(history), out, strict):
-        return save_table(prepare.lead_time_facts(history), out / "lead_time_facts")
+    table = VersionedTable(out / "lead_time_facts", prepare.LEAD_TIME_FACTS)
+    rows = prepare.lead_time_facts(history, F.when(has_malformed_time(), F.struct(*history.columns)).alias("fault"))
+    is_sound = F.isnull("fault")
+    folders, written = table.stage_where(rows.where((F.col("delivery") > 0) | ~is_sound), is_sound)
+    with quarantining(malformed_times(written.select("fault.*")), out, strict):
+        return table.read(table.commit(table.version(), folders).folders)
 
 
 def ranges_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, report_date: datetime = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, report_date: datetime
 ) -> DataFrame:
     """Merge this week's ranges into the stored ones, so that consumers can take just the changes.
 
@@ -116,18 +123,25 @@ def ranges_upsert(
 
 
 def incremental_chart_update(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, report_date: datetime = FIRST_RUN
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    report_date: datetime,
+    feed_url: str | None = None,
 ) -> DataFrame:
-    """Carry the chart statistics through one refresh using only the rows that it adds and removes."""
-    summary = ChartSummary(workspace(spark, out_dir) / f"chart_summary-{stamp(report_date)}")
-    summary.start_from("whole-history", read_history(spark, data_dir))
-    extent = Extent.of_text(read_history_text(spark, data_dir))
-    batch = fetch_batch(read_feed(spark, data_dir), next_period(extent.last, report_date), posted_by=report_date)
-    cutoff = Slide.plan(extent, batch).cutoff
-    # Undated rows leave as well, but they were never in the summary.
-    removed = read_history(spark, data_dir, Period.before(cutoff or datetime.min))
-    summary.apply(stamp(report_date), batch, removed)
-    return summary.report(stamp(report_date), report_date)
+    """Carry the chart statistics through one refresh using only the rows that it adds and removes.
+
+    The first run stores the history in ``out_dir`` and summarises it. Later runs open only the folders that change.
+    """
+    out = workspace(spark, out_dir)
+    history, summary = HistoryStore(out, read_history_text(spark, data_dir)), ChartSummary(out / "chart_summary")
+    history.take_in_seed()
+    summary.follow(history, history.latest_label())
+    refresh = refresh_history(history, read_feed(spark, data_dir, feed_url), report_date)
+    revision = refresh.label if refresh.added_rows else history.latest_label()
+    summary.follow(history, revision)
+    return summary.report(revision, report_date)
 
 
 def publish_with_resume(
@@ -135,7 +149,7 @@ def publish_with_resume(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    report_date: datetime = SNAPSHOT_DATE,
+    report_date: datetime,
     targets: Sequence[str] = RANGE_CONSUMERS,
     offline_at_first: Sequence[str] = RANGE_CONSUMERS[-1:],
     document_size: int | None = DOCUMENT_SIZE,

@@ -1,6 +1,6 @@
 """Building blocks of the DuckDB statements that the jobs are tested against.
 
-The statements are written the slow and obvious way, with the jobs' default arguments spelt out. They share no
+The statements are written the slow and obvious way, with the arguments of the examples spelt out. They share no
 code or constant with the Spark side, so that a mistake on either side shows as a difference.
 """
 

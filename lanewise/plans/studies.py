@@ -1,48 +1,87 @@
 """Analysts' studies of single lanes and suppliers. They show the data as it is, without the reports' cleaning.
 
-Those that read the CSV export quarantine its malformed lines.
+Lanes are chosen by an ``origin`` with or without ``destinations``, or else by the table ``watched_lanes``. Studies
+that read the CSV export quarantine its malformed lines. Their files replace those of an earlier run once they are
+complete; :func:`~lanewise.storage.versioned.current_folders` says where they are.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanewise.operators import lane_studies
 from lanewise.operators.prepare import in_channel, parse_times, tag_channel, with_published_names
 from lanewise.rules import SUPPLIER
 from lanewise.schemas import LANE
+from lanewise.session import run_together
 from lanewise.sinks.files import read_csv, read_split_documents, write_csv, write_split_documents
 from lanewise.sinks.quarantine import quarantining
 from lanewise.sources.csv_export import export_deliveries, malformed_lines
 from lanewise.sources.tables import read_table
 from lanewise.storage.location import Location
-from lanewise.storage.scratch import workspace
+from lanewise.storage.scratch import checkpoint, workspace
+from lanewise.storage.versioned import new_export
 
 _CSV_HEADER = {"is_from_supplier": "IsFromSupplier"}
+_FIGURE_KEYS = ["warehouse_guid", "warehouse_id", "IsFromSupplier"]
+
+
+def lane_study_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, origin: str, destinations: Sequence[str] = ()
+) -> DataFrame:
+    """Export the extracts and deciles of an origin's chosen lanes and its drill-down, and list the figures in them.
+
+    The CSV export is parsed once for all three. The drill-down covers all of the origin's destinations.
+    """
+    out = workspace(spark, out_dir)
+    with _exported_deliveries(data_dir, out) as deliveries:
+        from_origin = checkpoint(lane_studies.between(deliveries, origin).drop("item_id", "item_charac_id")).rows
+        on_lanes = lane_studies.between(from_origin, origin, destinations)
+        exports = (_export_extract, on_lanes), (_export_deciles, on_lanes), (_export_drilldown, from_origin)
+        extract, deciles, drilldown = run_together(spark, *[partial(export, rows, out) for export, rows in exports])
+    by_destination = drilldown.withColumns({"warehouse_guid": F.col("PlacementToId"), "warehouse_id": F.lit(None)})
+    figures = [
+        _figures("extract", extract.groupBy(*_FIGURE_KEYS).agg(F.count("*").cast("double").alias("rows")), ["rows"]),
+        _figures("deciles", deciles, list(lane_studies.DECILES)),
+        _figures("drilldown", by_destination, ["DaysFrom", "DaysTo", "mean"]),
+    ]
+    return reduce(DataFrame.union, figures)
 
 
 def lane_deciles(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, watched_only: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    origin: str | None = None,
+    destinations: Sequence[str] = (),
+    watched_only: bool = False,
 ) -> DataFrame:
-    """Export the lead-time deciles of all lanes, or the watched ones, to judge which of them make a fair promise."""
+    """Export the lead-time deciles of all lanes, or the chosen ones, to judge which of them make a fair promise."""
     out = workspace(spark, out_dir)
     with _exported_deliveries(data_dir, out) as deliveries:
         if watched_only:
             deliveries = lane_studies.on_lanes(deliveries, read_table(spark, data_dir, "watched_lanes"))
-        profiles = lane_studies.decile_profiles(deliveries).withColumnsRenamed(_CSV_HEADER)
-        write_csv(profiles, out / "lane_deciles")
-    return read_csv(out / "lane_deciles", profiles.schema)
+        return _export_deciles(lane_studies.between(deliveries, origin, destinations), out)
 
 
-def lane_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export all deliveries of the watched lanes with their elapsed time, in one CSV folder per lane."""
+def lane_extract(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    origin: str | None = None,
+    destinations: Sequence[str] = (),
+) -> DataFrame:
+    """Export all deliveries of the chosen lanes with their elapsed time, in one CSV folder per lane."""
     out = workspace(spark, out_dir)
     with _exported_deliveries(data_dir, out) as deliveries:
-        watched = lane_studies.on_lanes(deliveries, read_table(spark, data_dir, "watched_lanes"))
-        extract = lane_studies.elapsed_times(watched).withColumnsRenamed(_CSV_HEADER)
-        write_csv(extract, out / "lane_extract", folder_per=LANE)
-    return read_csv(out / "lane_extract", extract.schema)
+        if origin is None and not destinations:
+            deliveries = lane_studies.on_lanes(deliveries, read_table(spark, data_dir, "watched_lanes"))
+        return _export_extract(lane_studies.between(deliveries, origin, destinations), out)
 
 
 def self_lane_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +96,15 @@ def raw_supplier_grid(spark: SparkSession, data_dir: str, out_dir: str | None =
         return with_published_names(lane_studies.supplier_grid(_from_suppliers(deliveries)))
 
 
-def supplier_drilldown(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export each watched supplier's lead times by destination as one JSON document in split layout."""
+def supplier_drilldown(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, origin: str | None = None
+) -> DataFrame:
+    """Export each chosen supplier's lead times by destination as one JSON document in split layout."""
     out = workspace(spark, out_dir)
     with _exported_deliveries(data_dir, out) as deliveries:
-        watched = lane_studies.from_origins(_from_suppliers(deliveries), read_table(spark, data_dir, "watched_lanes"))
-        summaries = with_published_names(lane_studies.destination_summaries(watched))
-        write_split_documents(summaries, out / "suppliers", per="PlacementFromId", order_by="PlacementToId")
-    return read_split_documents(out / "suppliers", summaries.schema)
+        if origin is None:
+            deliveries = lane_studies.from_origins(deliveries, read_table(spark, data_dir, "watched_lanes"))
+        return _export_drilldown(lane_studies.between(deliveries, origin), out)
 
 
 def supplier_dataset_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -72,8 +112,7 @@ def supplier_dataset_export(spark: SparkSession, data_dir: str, out_dir: str | N
     out = workspace(spark, out_dir)
     with _exported_deliveries(data_dir, out) as deliveries:
         dataset = with_published_names(lane_studies.supplier_dataset(_from_suppliers(deliveries), "line_id"))
-        write_csv(dataset, out / "supplier_dataset")
-    return read_csv(out / "supplier_dataset", dataset.schema)
+        return _export_csv(dataset, out / "supplier_dataset")
 
 
 @contextmanager
@@ -85,3 +124,31 @@ def _exported_deliveries(data_dir: str, out: Location) -> Iterator[DataFrame]:
 
 def _from_suppliers(deliveries: DataFrame) -> DataFrame:
     return in_channel(deliveries, str(SUPPLIER))
+
+
+def _export_csv(rows: DataFrame, location: Location, folder_per: Sequence[str] = ()) -> DataFrame:
+    """Like the other exports, this returns its rows read back from the files."""
+    with new_export(location) as folder:
+        write_csv(rows, folder, folder_per)
+    return read_csv(folder, rows.schema)
+
+
+def _export_deciles(deliveries: DataFrame, out: Location) -> DataFrame:
+    return _export_csv(lane_studies.decile_profiles(deliveries).withColumnsRenamed(_CSV_HEADER), out / "lane_deciles")
+
+
+def _export_extract(deliveries: DataFrame, out: Location) -> DataFrame:
+    extract = lane_studies.elapsed_times(deliveries).withColumnsRenamed(_CSV_HEADER)
+    return _export_csv(extract, out / "lane_extract", folder_per=LANE)
+
+
+def _export_drilldown(deliveries: DataFrame, out: Location) -> DataFrame:
+    summaries = with_published_names(lane_studies.destination_summaries(_from_suppliers(deliveries)))
+    with new_export(out / "suppliers") as folder:
+        write_split_documents(summaries, folder, per="PlacementFromId", order_by="PlacementToId")
+    return read_split_documents(folder, summaries.schema)
+
+
+def _figures(output: str, rows: DataFrame, measures: list[str]) -> DataFrame:
+    keys = [F.lit(output).alias("output"), *[F.col(key).cast("string") for key in _FIGURE_KEYS]]
+    return rows.select(*keys, *measures).unpivot(["output", *_FIGURE_KEYS], measures, "measure", "value")

@@ -46,3 +46,16 @@ SELECT received AS date_receipt, ordered AS date_orders, warehouse_id, warehouse
     lead AS delivery
 FROM {CSV_ROWS} WHERE is_from_supplier = '1'
 """
+
+LANE_STUDY_RUN = f"""
+WITH watched_lanes AS (
+    SELECT '35f59521-a547-41bc-a790-a4163572f398' AS fabricator_guid,
+        unnest(['f00c02db-f5b0-46e3-ad23-f1bb6daa99d7', 'd5597516-073f-4e3a-ad03-fa16aba9bcdc']) AS warehouse_guid),
+deciles AS (FROM ({LANE_DECILES}) SEMI JOIN watched_lanes USING (fabricator_guid, warehouse_guid))
+SELECT 'extract' AS output, warehouse_guid, warehouse_id, IsFromSupplier, 'rows' AS measure, count(*)::DOUBLE AS value
+FROM ({LANE_EXTRACT}) GROUP BY ALL
+UNION ALL SELECT 'deciles', warehouse_guid, warehouse_id, IsFromSupplier, measure, value
+FROM deciles UNPIVOT (value FOR measure IN (p10, p20, p30, p40, p50, p60, p70, p80, p90, p100))
+UNION ALL SELECT 'drilldown', PlacementToId, NULL, '1', measure, value
+FROM ({SUPPLIER_DRILLDOWN}) UNPIVOT (value FOR measure IN (DaysFrom, DaysTo, mean))
+"""

@@ -24,3 +24,7 @@ BANDS: Bands = {
 
 # Published ranges rest on the receipts of this many days before the report date.
 LOOKBACK_DAYS = 31
+
+# The folders that get each report where a job is told no others.
+RANGE_CONSUMERS = ("site", "erp")
+CHART_CONSUMERS = ("charts",)

@@ -19,21 +19,14 @@ class ChartSummary:
     def __init__(self, location: Location):
         self._table = VersionedTable(location, CHART_SUMMARY)
 
-    def start_from(self, label: str, history: DataFrame) -> None:
-        """Summarise a whole typed history."""
-        self._table.replace(chart_summary(history), label)
-
-    def apply(self, label: str, added: DataFrame, removed: DataFrame) -> None:
-        """Take in the typed deliveries that were added to the history and removed from it."""
-        self._table.replace(updated_summary(self._table.read(), added, removed), label)
-
     def follow(self, history: HistoryStore, revision: str) -> None:
-        """Catch up with a revision of a stored history, over however many revisions lie in between."""
+        """Catch up with a revision of a stored history, over however many lie between. Only the first reads all."""
         latest = self._table.version()
         if latest is None:
-            self.start_from(revision, history.read(label=revision))
+            self._table.replace(chart_summary(history.read(label=revision)), revision)
         elif not self._table.has(revision):
-            self.apply(revision, *history.difference(latest.label, revision))
+            added, removed = history.difference(latest.label, revision)
+            self._table.replace(updated_summary(self._table.read(), added, removed), revision)
 
     def report(self, label: str, report_date: datetime, zone: str = "UTC") -> DataFrame:
         """The chart report as of the change with this label, with the number of deliveries behind each row."""

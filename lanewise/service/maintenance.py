@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
@@ -29,6 +30,9 @@ REFRESH = "refresh"
 LATE_ROWS = "late-rows"
 RELOAD = "reload"
 
+# Is shown the history, the period of it that would be retained and a new batch, and stops the slide by raising.
+Screen = Callable[[DataFrame, Period, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -60,7 +64,12 @@ class Refresh:
 
 
 def slide_history(
-    store: HistoryStore, batch: DataFrame, label: str, period: Period = Period(), forward_only: bool = False
+    store: HistoryStore,
+    batch: DataFrame,
+    label: str,
+    period: Period = Period(),
+    forward_only: bool = False,
+    screen: Screen | None = None,
 ) -> Refresh:
     """Add a batch of typed deliveries and drop as many days from the start, unless ``label`` was applied before."""
     if done := Refresh.recorded(store, label):
@@ -72,13 +81,17 @@ def slide_history(
     if not slide.is_new_data:
         log.info("%s: no new data", label)
         return refresh
+    if screen:
+        screen(store.read(), Period(start=slide.cutoff), batch)
     expired = slide.cutoff and Period.before(slide.cutoff)
     store.revise(label, add=batch, drop=expired, drop_undated=True, outcome=asdict(refresh))
     log.info("%s: added %d rows and dropped those received before %s", label, refresh.added_rows, slide.cutoff)
     return refresh
 
 
-def refresh_history(store: HistoryStore, feed: Feed, report_date: datetime, step: timedelta = DAY) -> Refresh:
+def refresh_history(
+    store: HistoryStore, feed: Feed, report_date: datetime, step: timedelta = DAY, screen: Screen | None = None
+) -> Refresh:
     """Fetch what was received and posted since the latest stored receipt, and slide. Applies once per report date.
 
     A negative ``step`` asks again for the end of the history, and adds what the history lacks of it. That brings
@@ -89,9 +102,9 @@ def refresh_history(store: HistoryStore, feed: Feed, report_date: datetime, step
         return done
     period = next_period(store.extent().last, report_date, step)
     batch = fetch_batch(feed, period, posted_by=report_date)
-    if step < SECOND:
-        return slide_history(store, surplus(batch, store.read(period)), label, period, forward_only=True)
-    return slide_history(store, batch, label, period)
+    if overlaps := step < SECOND:
+        batch = surplus(batch, store.read(period))
+    return slide_history(store, batch, label, period, forward_only=overlaps, screen=screen)
 
 
 def backfill_history(
@@ -105,14 +118,17 @@ def backfill_history(
     return slide_history(store, fetch_batch(feed, period), label, period)
 
 
-def bootstrap_history(store: HistoryStore, feed: Feed, start: datetime, report_date: datetime) -> None:
+def bootstrap_history(
+    store: HistoryStore, feed: Feed, start: datetime, report_date: datetime, screen: Screen | None = None
+) -> None:
     """Make the first history from the feed. If a complete one exists, nothing happens.
 
     This counts as the refresh of ``report_date``, so a run of the service for that date goes on to publish.
     """
     if not store.exists():
         period = Period(start, report_date)
-        slide_history(store, fetch_batch(feed, period, posted_by=report_date), _refresh_label(report_date), period)
+        batch = fetch_batch(feed, period, posted_by=report_date)
+        slide_history(store, batch, _refresh_label(report_date), period, screen=screen)
 
 
 def merge_late_rows(store: HistoryStore, feed: Feed, period: Period) -> int:

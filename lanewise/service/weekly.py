@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from lanewise.functions.times import format_period_bound
 from lanewise.operators.chart import CHART_REPORT
 from lanewise.operators.ranges import RANGE_REPORT, range_report, recent_period
-from lanewise.periods import DAY, stamp, today_midnight
+from lanewise.operators.screening import FAULT_LIST, fault_list
+from lanewise.periods import DAY, Period, stamp, today_midnight
 from lanewise.service.chart_summary import ChartSummary
-from lanewise.service.maintenance import Refresh, refresh_history
+from lanewise.service.maintenance import Refresh, bootstrap_history, refresh_history
 from lanewise.session import literal_table, run_together
 from lanewise.sinks.files import DOCUMENT_SIZE
 from lanewise.sinks.publisher import Editions, Publisher
+from lanewise.sinks.quarantine import MalformedInput
 from lanewise.sinks.targets import Target
 from lanewise.sources.feed import Feed
 from lanewise.storage.history import HistoryStore
@@ -60,6 +62,10 @@ class Service:
 
     ``seed`` is the history to start from, with times as text, until one is stored. ``zone`` is where report
     dates are meant. For ``step`` see :func:`~lanewise.service.maintenance.refresh_history`.
+
+    Rows with a malformed time or supplier warehouse code are quarantined. A ``strict`` service instead stores and
+    publishes nothing while there are any: it lists the values in the table ``faults`` and raises
+    :class:`~lanewise.sinks.quarantine.MalformedInput`. The run can be repeated once the data is mended.
     """
 
     def __init__(
@@ -72,15 +78,22 @@ class Service:
         document_size: int | None = DOCUMENT_SIZE,
         zone: str = "UTC",
         step: timedelta = DAY,
+        strict: bool = False,
     ):
         self.location = location
         self.history = HistoryStore(location, seed)
         self.ranges = Publisher(Editions(location / "ranges", RANGE_REPORT, document_size), range_targets)
         self.chart = Publisher(Editions(location / "chart", CHART_REPORT, document_size), chart_targets)
+        self.faults = VersionedTable(location / "faults", FAULT_LIST)
         self._chart_summary = ChartSummary(location / "chart_summary")
         self._ledger = VersionedTable(location / "ledger", LEDGER)
         self._zone = zone
         self._step = step
+        self._screen = self._refuse_faults if strict else None
+
+    def bootstrap(self, feed: Feed, start: datetime, report_date: datetime) -> None:
+        """Fetch the first history, unless one is stored. The run for the same date then publishes from it."""
+        bootstrap_history(self.history, feed, start, report_date, self._screen)
 
     def run(self, feed: Feed, report_date: datetime | None = None) -> Run:
         """Refresh the history and publish both reports; without new data, write nothing new.
@@ -90,7 +103,7 @@ class Service:
         no new data, as it has no newer reports to send instead.
         """
         report_date = report_date or today_midnight(self._zone)
-        refresh = refresh_history(self.history, feed, report_date, self._step)
+        refresh = refresh_history(self.history, feed, report_date, self._step, self._screen)
         if refresh.added_rows:
             after, report_rows = self.history.extent(refresh.label), self.publish(refresh.label, report_date)
         else:
@@ -114,16 +127,17 @@ class Service:
         """Publish both reports from a revision of the history, and return their numbers of rows.
 
         Neither reads the whole history: ranges need its last weeks, and the chart what changed since the last one.
+        Reports of this date that were made from another revision are corrected.
         """
 
         def publish_ranges() -> int:
             recent = self.history.read(recent_period(report_date), revision)
-            return self.ranges.publish(range_edition(report_date), range_report(recent, report_date))
+            return self.ranges.publish(range_edition(report_date), range_report(recent, report_date), revision)
 
         def publish_chart() -> int:
             self._chart_summary.follow(self.history, revision)
             chart = self._chart_summary.report(revision, report_date, self._zone).drop("deliveries")
-            return self.chart.publish(chart_edition(report_date), chart)
+            return self.chart.publish(chart_edition(report_date), chart, revision)
 
         return run_together(self.location.spark, publish_ranges, publish_chart)
 
@@ -138,3 +152,8 @@ class Service:
         """The runs that :meth:`catch_up` has entered, with their periods as the feed was given them."""
         bounds = {bound: format_period_bound(bound) for bound in ("period_start", "period_end")}
         return self._ledger.read().withColumns(bounds)
+
+    def _refuse_faults(self, history: DataFrame, retained: Period, batch: DataFrame) -> None:
+        self.faults.replace(fault_list(history, retained, batch))
+        if count := self.faults.read().count():
+            raise MalformedInput(f"The run was stopped by {count} malformed values; see {self.faults.location.path}")

@@ -1,5 +1,10 @@
-"""Exports for people and other programs: CSV, and JSON in records or split layout. None overwrites a folder."""
+"""Exports for people and other programs: CSV, and JSON in records or split layout. No file is ever overwritten.
 
+A JSON document is written line by line, from a sort that can spill, so it may have any size. In a DataFrame,
+documents are rows of ``document_id`` and ``line``; in a folder, each is the file ``<document_id>.json``.
+"""
+
+import json
 import math
 from collections.abc import Sequence
 
@@ -8,13 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanewise.functions.deliveries import fingerprint
+from lanewise.session import literal_table
 from lanewise.storage.location import Location
 
 DOCUMENT_SIZE = 1_000
 
-# A document is one value in one task's memory, so there is a size beyond which it must not be attempted.
-LARGEST_DOCUMENT = 2_000_000
-
 _DOCUMENTS_PER_SHARD = 10
 
 # RFC 4180 with a header. Spaces are data, and times are written as they are in delivery records.
@@ -45,69 +48,96 @@ def record_documents(report: DataFrame, rows: int, document_size: int | None = D
     """Pack a report of ``rows`` rows into JSON arrays of at most ``document_size`` objects; ``None`` makes one array.
 
     Records are hashed into shards of a few documents and sorted there. The division therefore depends only on
-    the report's content, not on its partitioning or on which tasks were run twice.
+    the report's content, not on its partitioning or on which tasks were run twice. Every line holds one record,
+    and sorting a document's lines as text puts them in order.
     """
     size = max(rows, 1) if document_size is None else document_size
-    if size < 1 or min(size, rows) > LARGEST_DOCUMENT:
-        raise ValueError(f"A document can hold from 1 to {LARGEST_DOCUMENT} records, not {size}")
+    if size < 1:
+        raise ValueError(f"A document holds at least one record, not {size}")
     shards = max(1, math.ceil(rows / (size * _DOCUMENTS_PER_SHARD)))
     records = report.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record"))
     sharded = records.withColumn("shard", F.pmod(F.xxhash64("record"), F.lit(shards)))
-    place = F.row_number().over(Window.partitionBy("shard").orderBy("record")) - 1
-    joined = F.array_join(F.sort_array(F.collect_list("record")), ",")
-    numbered = sharded.withColumn("document", F.floor(place / size))
-    bodies = numbered.groupBy("shard", "document").agg(F.concat(F.lit("["), joined, F.lit("]")).alias("body"))
-    return _identified(bodies)
+    place = F.col("place")
+    opening = F.when(place % size == 0, "[").otherwise("")
+    closing = F.when((place % size == size - 1) | F.col("is_last"), "]").otherwise(",")
+    return _numbered(sharded, "shard", "record").select(
+        F.format_string("%05d-%02d", "shard", F.floor(place / size)).alias("document_id"),
+        F.concat(opening, "record", closing).alias("line"),
+    )
 
 
-def write_documents(documents: DataFrame, location: Location) -> None:
-    """Write every document as a file of its own."""
-    documents.select("body").write.option("maxRecordsPerFile", 1).text(location.path)
+def write_documents(documents: DataFrame, location: Location, order_by: Sequence[str] = ("line",)) -> None:
+    """Add documents to a folder, where each appears whole. All lines of one must be in the same partition."""
+    ordered = documents.sortWithinPartitions("document_id", *order_by).select("document_id", "line")
+    with location.draft() as draft:
+        ordered.write.mode("append").partitionBy("document_id").text(draft.path)
+        # Spark names the files that it writes, and these would end in ``.txt``.
+        for file in draft.matching("document_id=*/part-*"):
+            document_id = file.path.split("/")[-2].removeprefix("document_id=")
+            file.move_to(location / f"{document_id}.json")
 
 
 def read_documents(location: Location) -> DataFrame:
-    """The documents in a folder and its subfolders, as ``document_id`` and ``body``."""
-    return _identified(location.spark.read.text(location.path, recursiveFileLookup=True).toDF("body"))
+    """The documents in a folder, which need not exist."""
+    return _lines(location).select("document_id", "line")
+
+
+def document_ids(location: Location) -> DataFrame:
+    """The ids of the documents in a folder, from its listing alone."""
+    return location.spark.read.load(location.path, "binaryFile", pathGlobFilter="*.json").select(_document_id())
 
 
 def document_records(documents: DataFrame, schema: str) -> DataFrame:
     """The records of JSON array documents, each followed by its ``document_id``."""
-    records = F.from_json("body", f"array<struct<{schema}>>", {"mode": "FAILFAST"})
-    return documents.select(F.inline(records), "document_id")
+    record = F.from_json(F.btrim("line", F.lit("[],")), schema, {"mode": "FAILFAST"})
+    return documents.select(F.inline(F.array(record)), "document_id")
 
 
 def write_split_documents(report: DataFrame, location: Location, per: str, order_by: str) -> None:
     """Write one JSON object of ``columns``, ``index`` and ``data`` per value of ``per``.
 
-    Meant for aggregated reports: each document is assembled in one task, and one too large for that fails.
+    Every row gives one line of the index and one of the data. The first and last of each bring the brackets.
     """
-    columns = report.columns
-    sized = report.withColumn("_rows", F.count("*").over(Window.partitionBy(per)))
-    too_large = F.raise_error(f"A document can hold at most {LARGEST_DOCUMENT} rows")
-    entry = F.when(F.col("_rows") > LARGEST_DOCUMENT, too_large).otherwise(
-        F.struct(F.col(order_by).alias("_order"), *columns)
-    )
-    grouped = sized.groupBy(per).agg(F.sort_array(F.collect_list(entry)).alias("rows"))
-    documents = grouped.select(
-        F.lit(columns).alias("columns"),
-        F.sequence(F.lit(0), F.array_size("rows") - 1).alias("index"),
-        F.transform("rows", lambda row: F.array(*[row[column].cast("variant") for column in columns])).alias("data"),
-        _folder_name([per]),
-    )
-    documents.write.partitionBy("folder").json(location.path)
+    values = F.to_json(F.array(*[F.col(column).cast("variant") for column in report.columns]))
+    rows = report.select(_folder_name([per]).alias("document_id"), F.col(order_by).alias("key"), values.alias("values"))
+
+    def line(section: int, opening: str, content: Column, closing: str) -> Column:
+        before = F.when(F.col("place") == 0, opening).otherwise("")
+        after = F.when(F.col("is_last"), closing).otherwise(",")
+        return F.struct(F.lit(section).alias("section"), F.concat(before, content, after).alias("line"))
+
+    index = line(0, f'{{"columns": {json.dumps(report.columns)}, "index": [\n', F.col("place").cast("string"), "\n],")
+    data = line(1, '"data": [\n', F.col("values"), "\n]}")
+    lines = _numbered(rows, "document_id", "key").select("document_id", "place", F.inline(F.array(index, data)))
+    write_documents(lines, location, order_by=["section", "place"])
 
 
 def read_split_documents(location: Location, schema: StructType) -> DataFrame:
     """The rows that :func:`write_split_documents` wrote, each followed by its ``row_index``."""
-    reader = location.spark.read.schema("index array<bigint>, data array<array<string>>")
-    documents = reader.json(location.path, recursiveFileLookup=True, mode="FAILFAST")
+    rows = _numbered(_lines(location).where(F.col("line").startswith("[")), "document_id", "position")
+    parsed = rows.withColumn("data", F.from_json(F.btrim("line", F.lit(",")), "array<string>", {"mode": "FAILFAST"}))
     values = [F.col("data")[place].cast(field.dataType).alias(field.name) for place, field in enumerate(schema)]
-    return documents.select(F.inline(F.arrays_zip("index", "data"))).select(*values, F.col("index").alias("row_index"))
+    return parsed.select(*values, F.col("place").alias("row_index"))
+
+
+def _numbered(rows: DataFrame, group: str, order_by: str) -> DataFrame:
+    """Add each row's ``place`` in its group, from 0, and whether it ``is_last``."""
+    in_order = Window.partitionBy(group).orderBy(order_by)
+    place = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - 1
+    return rows.withColumns({"place": place, "is_last": F.lead(group).over(in_order).isNull()})
+
+
+def _lines(location: Location) -> DataFrame:
+    """The lines of a folder's documents, each with a ``position`` that sorts as it stands in its file."""
+    if not location.exists():
+        return literal_table(location.spark, "document_id string, line string, position bigint")
+    files = location.spark.read.text(location.path, pathGlobFilter="*.json")
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    return files.select(_document_id(), F.col("value").alias("line"), position.alias("position"))
 
 
-def _identified(documents: DataFrame) -> DataFrame:
-    """A document is named by the hash of its text, so the name is the same wherever and whenever it is read."""
-    return documents.select(F.sha2("body", 256).alias("document_id"), "body")
+def _document_id() -> Column:
+    return F.substring_index("_metadata.file_name", ".", 1).alias("document_id")
 
 
 def _folder_name(columns: Sequence[str]) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lanewise.session import run_together
 from lanewise.sinks.files import DOCUMENT_SIZE, read_documents, record_documents, write_documents
-from lanewise.sinks.targets import RECEIPT, Target
+from lanewise.sinks.targets import RECEIPT, Target, correction_name
 from lanewise.storage.location import Location
 from lanewise.storage.versioned import VersionedTable
 
@@ -35,14 +35,29 @@ class Editions:
         self._table = VersionedTable(location / "editions", schema)
         self._document_size = document_size
 
-    def issue(self, edition: str, report: DataFrame) -> None:
-        """Compute ``report`` and store it, in place of any earlier edition of this name."""
+    def issue(self, edition: str, report: DataFrame, source: str | None = None) -> None:
+        """Compute ``report`` and store it, as a correction if there is an edition of this name already.
+
+        ``source`` names the state of the data that the report is made from.
+        """
+        earlier = self._table.version(edition)
         base, written = self._table.version(), Observation()
         folders = self._table.stage(report.observe(written, F.count("*").alias("rows")))
         rows = written.get["rows"]
         documents = (self.location / "documents").fresh(edition)
         write_documents(record_documents(self._table.read(folders), rows, self._document_size), documents)
-        self._table.commit(base, folders, edition, {"rows": rows, "documents": documents.name})
+        corrections = earlier.notes["corrections"] + 1 if earlier else 0
+        notes = {"rows": rows, "documents": documents.name, "source": source, "corrections": corrections}
+        self._table.commit(base, folders, edition, notes)
+
+    def is_issued(self, edition: str, source: str | None) -> bool:
+        """Whether the edition exists and was made from this source."""
+        version = self._table.version(edition)
+        return version is not None and version.notes["source"] == source
+
+    def delivered_as(self, edition: str) -> str:
+        """The name under which the latest issue of an edition goes to the targets."""
+        return correction_name(edition, self._table.version(edition).notes["corrections"])
 
     def size(self, edition: str) -> int | None:
         """The number of rows of an edition; ``None`` if it was never issued."""
@@ -71,13 +86,13 @@ class Publisher:
         self.editions = editions
         self._targets = targets
 
-    def publish(self, edition: str, report: DataFrame) -> int:
-        """Issue ``report`` unless the edition exists, deliver it, and return its number of rows.
+    def publish(self, edition: str, report: DataFrame, source: str | None = None) -> int:
+        """Issue ``report`` unless the edition exists from the same ``source``, deliver it, and return its size.
 
         Every target is tried whatever the others do. :class:`PublicationError` then names those that failed.
         """
-        if self.editions.size(edition) is None:
-            self.editions.issue(edition, report)
+        if not self.editions.is_issued(edition, source):
+            self.editions.issue(edition, report, source)
         deliveries = [partial(self._deliver, edition, target) for target in self._targets]
         reasons = run_together(self.editions.location.spark, *deliveries)
         failures = {target.name: reason for target, reason in zip(self._targets, reasons) if reason}
@@ -86,8 +101,9 @@ class Publisher:
         return self.editions.size(edition)
 
     def receipts(self, edition: str, target_name: str) -> VersionedTable:
-        """Every answer that a target has given to the documents of an edition."""
-        return VersionedTable(self.editions.location / "receipts" / edition / target_name, RECEIPT)
+        """Every answer that a target has given to the documents of an edition's latest issue."""
+        issue = self.editions.delivered_as(edition)
+        return VersionedTable(self.editions.location / "receipts" / issue / target_name, RECEIPT)
 
     def _deliver(self, edition: str, target: Target) -> str | None:
         """Send what the target lacks, and return why that did not succeed, if it did not."""
@@ -101,7 +117,8 @@ class Publisher:
         outcome = Observation()
         measures = F.count("error").alias("rejected"), F.min("error").alias("example")
         try:
-            folders = receipts.stage(target.deliver(edition, due).observe(outcome, *measures))
+            answers = target.deliver(self.editions.delivered_as(edition), due)
+            folders = receipts.stage(answers.observe(outcome, *measures))
         except (Py4JJavaError, PySparkException) as error:
             log.exception("Delivery of %s to %s broke off", edition, target.name)
             return f"could not be reached: {' '.join(str(error).splitlines()[:2])}"

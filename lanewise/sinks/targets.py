@@ -1,9 +1,11 @@
 """The consumers that reports are delivered to."""
 
+import hashlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import Protocol
 
 import pyarrow as pa
@@ -11,14 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.endpoint import Endpoint, EndpointError, Refusal
-from lanewise.session import literal_table
-from lanewise.sinks.files import document_records, read_documents, write_documents
+from lanewise.sinks.files import document_ids, document_records, read_documents, write_documents
 from lanewise.storage.location import Location
 
 # A target's answer to a document. It was accepted if ``error`` is null.
 RECEIPT = "document_id string, error string"
 
 
+def correction_name(edition: str, number: int) -> str:
+    """What an edition is delivered as after so many corrections. A correction replaces the whole edition."""
+    return f"{edition}/correction-{number:04d}" if number else edition
+
+
 class Target(Protocol):
     """A consumer of report documents."""
 
@@ -30,23 +36,23 @@ class Target(Protocol):
 
 @dataclass(frozen=True)
 class FolderTarget:
-    """A consumer that picks documents up from ``<location>/<edition>/``, one file each."""
+    """A consumer that picks ``.json`` files up from ``<location>/<edition>/``, or from its last ``correction-*``."""
 
     name: str
     location: Location
 
     def deliver(self, edition: str, documents: DataFrame) -> DataFrame:
         """See :class:`Target`. Documents that an interrupted delivery left in the folder are not written again."""
-        missing = documents.join(self.holdings(edition).select("document_id"), "document_id", "left_anti")
-        write_documents(missing, (self.location / edition).fresh("delivery"))
-        return _receipts(documents, error=None)
+        folder = self.location / edition
+        missing = documents.join(document_ids(folder), "document_id", "left_anti") if folder.exists() else documents
+        write_documents(missing.repartition("document_id"), folder)
+        return _receipts(document_ids(folder), error=None)
 
     def holdings(self, edition: str) -> DataFrame:
-        """The documents of an edition that lie in the folder."""
+        """The documents of an edition that are in force in the folder."""
         folder = self.location / edition
-        if folder.exists():
-            return read_documents(folder)
-        return literal_table(folder.spark, "document_id string, body string")
+        correction = folder.last_name("correction-*")
+        return read_documents(folder / correction if correction else folder)
 
 
 @dataclass(frozen=True)
@@ -55,6 +61,7 @@ class WebTarget:
 
     A task that is lost after sending is run again, so every document carries an ``Idempotency-Key`` header by
     which the consumer can tell a repeat. A task that finds the consumer down does not try its other documents.
+    It holds the body of one request in memory, so that it can be sent again.
     """
 
     name: str
@@ -68,18 +75,22 @@ class WebTarget:
 
         def post_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             outage = None
-            for document in chain.from_iterable(batch.to_pylist() for batch in batches):
+            lines = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+            for document_id, own in groupby(lines, key=itemgetter(0)):
                 error = outage
                 try:
                     if outage is None:
-                        endpoint.post(document["body"], {"Idempotency-Key": f"{edition}-{document['document_id']}"})
+                        body = "".join(line for _, line in own)
+                        digest = hashlib.sha256(body.encode()).hexdigest()
+                        endpoint.post(body, {"Idempotency-Key": f"{edition}-{document_id}-{digest}"})
                 except Refusal as refusal:
                     error = str(refusal)
                 except EndpointError as failure:
                     error = outage = str(failure)
-                yield pa.RecordBatch.from_pylist([{**document, "error": error}], schema)
+                yield pa.RecordBatch.from_pylist([{"document_id": document_id, "error": error}], schema)
 
-        return documents.select("document_id", "body").coalesce(self.connections).mapInArrow(post_all, RECEIPT)
+        together = documents.select("document_id", "line").repartition(self.connections, "document_id")
+        return together.sortWithinPartitions("document_id", "line").mapInArrow(post_all, RECEIPT)
 
 
 @dataclass(frozen=True)
@@ -90,7 +101,7 @@ class OfflineTarget:
 
     def deliver(self, edition: str, documents: DataFrame) -> DataFrame:
         """See :class:`Target`."""
-        return _receipts(documents, error="the target is offline")
+        return _receipts(documents, error="the target is offline").distinct()
 
 
 def folder_targets(out: Location, names: Sequence[str]) -> list[FolderTarget]:

@@ -9,21 +9,20 @@ from pyspark.sql import functions as F
 from lanewise.functions.times import month_name, month_of
 from lanewise.operators.prepare import parse_times
 from lanewise.operators.retention import Extent
-from lanewise.operators.screening import faulty_arrivals
+from lanewise.operators.screening import faulty_arrivals, is_faulty_arrival
 from lanewise.periods import Period
 from lanewise.schemas import TYPED_DELIVERY, TYPED_DELIVERY_COLUMNS
-from lanewise.session import run_together
 from lanewise.storage.location import Location
 from lanewise.storage.versioned import Version, VersionedTable
 
 UNKNOWN_MONTH = "unknown"
 SEED_LOAD = "seed"
 
-# Undated rows that a revision drops are written under this name, for the quarantine to take them from there.
-_LEFT_OUT = "left-out"
+# Faulty rows are written a second time under this name, and that folder goes to the quarantine.
+_FAULTY = "faulty"
 
 
-def receipt_month(undated: str = UNKNOWN_MONTH) -> Column:
+def receipt_month(undated: str | None = UNKNOWN_MONTH) -> Column:
     """The name of the month that a typed delivery is stored under."""
     return F.coalesce(month_name("date_receipt"), F.lit(undated)).alias("receipt_month")
 
@@ -43,7 +42,7 @@ class HistoryStore:
     def __init__(self, state: Location, seed: DataFrame | None = None):
         location = state / "history"
         self.spark = location.spark
-        self._faults = VersionedTable(location / "quarantine", f"{TYPED_DELIVERY}, load_id string, reason string")
+        self._faults = VersionedTable(location / "quarantine", f"{TYPED_DELIVERY}, load_id string")
         self._table = VersionedTable(location / "deliveries", f"{TYPED_DELIVERY}, load_id string")
         self._seed_text = seed
 
@@ -56,7 +55,7 @@ class HistoryStore:
         version = self._table.version(label)
         return version.notes["outcome"] if version else None
 
-    def latest_label(self, prefix: str) -> str | None:
+    def latest_label(self, prefix: str = "") -> str | None:
         """The label of the latest revision among those whose label begins with ``prefix``."""
         version = self._table.latest_of(prefix)
         return version.label if version else None
@@ -76,7 +75,7 @@ class HistoryStore:
 
     def quarantined(self) -> DataFrame:
         """Every faulty row that ever came in, with its ``reason``, whether or not the history still holds it."""
-        return self._faults.read(_fault_folders(self._table.version()))
+        return faulty_arrivals(self._faults.read(_fault_folders(self._table.version())))
 
     def difference(self, earlier: str, later: str) -> tuple[DataFrame, DataFrame]:
         """The rows to add to one revision, and those to take from it, to get another. A few may be in both."""
@@ -100,24 +99,35 @@ class HistoryStore:
         old = self._table.read(cut) if base else self._seed
         if drop:
             old = old.where(~drop.holds("date_receipt"))
-        rows = old.select("*", receipt_month(_LEFT_OUT if drop_undated else UNKNOWN_MONTH))
+        rows = _routed(old, receipt_month(None if drop_undated else UNKNOWN_MONTH), arriving=not base)
         if add is not None:
-            rows = rows.unionByName(_loaded_by(add, label).select("*", receipt_month()))
+            rows = rows.unionByName(_routed(_loaded_by(add, label), receipt_month(), arriving=True))
 
         # Each task sorts and writes its own rows. Without a shuffle, a crowded month burdens no single task.
         written = self._table.stage(rows.sortWithinPartitions("receipt_month", "date_receipt"), "receipt_month")
-        arrivals = self._table.read(written)
-        if base:
-            arrivals = arrivals.where(F.col("load_id") == label)
-        measured, faults = run_together(
-            self.spark,
-            lambda: self._measure([folder for folder in written if _month(folder) != _LEFT_OUT]),
-            lambda: self._faults.stage(faulty_arrivals(arrivals)),
-        )
+        faults = [folder for folder in written if _month(folder) == _FAULTY]
+        for folder in faults:
+            (self._table.location / folder).move_to(self._faults.location / folder)
+        measured = self._measure([folder for folder in written if folder not in faults])
         extents = {folder: part.to_json() for folder, part in (untouched | measured).items()}
         notes = {"extents": extents, "quarantine": _fault_folders(base) + faults, "outcome": outcome or {}}
         self._table.commit(base, list(extents), label, notes)
 
+    def take_in_seed(self) -> None:
+        """Store the seed as it is, unless a history is stored already."""
+        if not self.exists():
+            self.revise(SEED_LOAD)
+
+    def undo(self, label: str) -> bool:
+        """Go back to what the history held before a revision, and tell whether the revision is undone.
+
+        Nothing is rewritten. The first revision cannot be undone, nor one that others have built on.
+        """
+        latest, undoing = self._table.version(), f"undo-{label}"
+        if latest.label == label and (earlier := self._table.before(latest)):
+            self._table.commit(latest, earlier.folders, undoing, {**earlier.notes, "outcome": {}})
+        return self._table.has(undoing)
+
     @cached_property
     def _seed_extent(self) -> Extent:
         return Extent() if self._seed_text is None else Extent.of_text(self._seed_text)
@@ -133,7 +143,7 @@ class HistoryStore:
         return version
 
     def _measure(self, folders: list[str]) -> dict[str, Extent]:
-        """The extents of folders that each hold a different month."""
+        """The extents of folders that each hold a different month. Only their receipt times are read."""
         months = self._table.read(folders).groupBy(month_of("date_receipt")).agg(*Extent.aggregates())
         extents = {
             month.isoformat().removesuffix("-01") if month else UNKNOWN_MONTH: Extent(*measures)
@@ -142,6 +152,12 @@ class HistoryStore:
         return {folder: extents[_month(folder)] for folder in folders}
 
 
+def _routed(deliveries: DataFrame, month: Column, arriving: bool) -> DataFrame:
+    """Every row once per folder that it goes to: its month, if that is not null, and the quarantine, if it is due."""
+    folders = F.when(F.lit(arriving) & is_faulty_arrival(), F.array(month, F.lit(_FAULTY))).otherwise(F.array(month))
+    return deliveries.withColumn("receipt_month", F.explode(folders)).where(F.isnotnull("receipt_month"))
+
+
 def _month(folder: str) -> str:
     return folder.rpartition("=")[2]
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.operators.prepare import as_text, parse_times, tag_channel, usable_deliveries, with_published_names
 from lanewise.operators.ranges import Promises
 from lanewise.periods import Period
-from lanewise.plans.defaults import CHART_CONSUMERS, RANGE_CONSUMERS, SNAPSHOT_DATE
+from lanewise.rules import CHART_CONSUMERS, RANGE_CONSUMERS
 from lanewise.schemas import LANE, LANE_CHANNEL
 from lanewise.service.weekly import Service
 from lanewise.sinks.targets import folder_targets
@@ -31,13 +31,14 @@ def stream_history_refresh(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    posted_from: datetime = SNAPSHOT_DATE,
+    posted_from: datetime,
     landed_until: datetime | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Slide the history and publish both reports for every finished week of postings, and return the history.
+    """Slide the history and publish both reports for every week of postings, and return the history.
 
-    What has landed is taken to end with a whole week. If it may not, say in ``landed_until`` how far it is complete.
+    The last week is run as far as it has landed, and run again if more of it lands, which corrects its reports. To
+    have whole weeks only and no corrections, say in ``landed_until`` how far the postings are complete.
     """
     out = workspace(spark, out_dir)
     service = Service(
@@ -48,7 +49,10 @@ def stream_history_refresh(
     )
     weeks = WeeklyBatches(service, posted_from)
     drain(stream_table(spark, data_dir, "feed_deliveries", files_per_batch), weeks, out)
-    weeks.seal_weeks_ended_by(landed_until or datetime.max)
+    if landed_until:
+        weeks.seal_weeks_ended_by(landed_until)
+    else:
+        weeks.run_open_week()
     return as_text(service.history.read())
 
 
@@ -77,7 +81,7 @@ def stream_late_delivery_alerts(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    report_date: datetime = SNAPSHOT_DATE,
+    report_date: datetime,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Raise an alert for every receipt since ``report_date`` that took longer than that date's report promised."""
@@ -122,7 +126,7 @@ def stream_order_matching(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    received_from: datetime = SNAPSHOT_DATE,
+    received_from: datetime,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Match open order lines with incoming receipts, to see which have arrived and how long they took."""
@@ -131,7 +135,7 @@ def stream_order_matching(
     matching = OrderMatching(out)
     both = orders_and_receipts(parse_times(orders), parse_times(tag_channel(feed)), Period(start=received_from))
     drain(both, matching, out)
-    return matching.table.read()
+    return matching.statuses()
 
 
 def stream_receiving_sessions(

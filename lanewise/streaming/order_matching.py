@@ -9,8 +9,8 @@ from lanewise.periods import Period
 from lanewise.schemas import LANE_CHANNEL, LANE_CHANNEL_FIELDS
 from lanewise.session import run_together
 from lanewise.storage.location import Location
-from lanewise.storage.scratch import Checkpoint, checkpoint
-from lanewise.storage.versioned import KeyedTable, VersionedTable
+from lanewise.storage.scratch import checkpoint
+from lanewise.storage.versioned import MonthlyTable
 
 # Receipts do not name their order line. These columns have to be known and to agree.
 _MATCH = [*LANE_CHANNEL, "item_guid", "item_charac_guid", "date_orders"]
@@ -30,40 +30,36 @@ class OrderMatching:
 
     Equal lines all match the same receipts, so joining the two streams would pair every such line with every
     such receipt. Receipts are totalled per match key instead, and each line looks up one total.
+
+    A match needs the same order time, so both tables are divided by order month. A batch opens only the months
+    that it has rows of, however late these are.
     """
 
     def __init__(self, location: Location):
-        self.table = KeyedTable(
-            location / "order_status", f"order_line_id bigint, {_TOTALS}, lead bigint", ["order_line_id"]
-        )
-        self._lines = VersionedTable(location / "order_lines", f"{_MATCH_FIELDS}, order_line_id bigint")
-        self._receipts = VersionedTable(location / "receipt_totals", f"{_MATCH_FIELDS}, {_TOTALS}")
+        status = f"{_MATCH_FIELDS}, order_line_id bigint, {_TOTALS}, lead bigint"
+        self._status = MonthlyTable(location / "order_status", status, "date_orders")
+        self._totals = MonthlyTable(location / "receipt_totals", f"{_MATCH_FIELDS}, {_TOTALS}", "date_orders")
 
-    def absorb(self, batch: DataFrame, label: str) -> None:
-        """Take in a batch of :func:`orders_and_receipts`.
+    def statuses(self) -> DataFrame:
+        """The status of every order line so far."""
+        return self._status.read().drop(*_MATCH)
 
-        The status is written first. So whenever it is computed, the other two tables do not hold the batch yet.
-        """
-        is_line = F.isnotnull("order_line_id")
+    def absorb(self, batch: DataFrame, label: str) -> None:
+        """Take in a batch of :func:`orders_and_receipts`: first into the totals, and from these into the statuses."""
+        if self._status.has(label):
+            return
+        is_line, months = F.isnotnull("order_line_id"), F.collect_set(self._status.month)
         lines, receipts = run_together(
             batch.sparkSession,
-            lambda: self._lines.stage(batch.where(is_line).drop("first_receipt")),
-            lambda: checkpoint(_totalled(batch.where(~is_line).withColumn("receipts", F.lit(1)))),
+            lambda: checkpoint(batch.where(is_line).drop("first_receipt"), months=months),
+            lambda: checkpoint(_totalled(batch.where(~is_line).withColumn("receipts", F.lit(1))), months=months),
         )
-        if not self.table.has(label):
-            self.table.upsert(self._changed_statuses(self._lines.read(lines), receipts), label)
-        self._lines.append_staged(lines, label)
-        self._receipts.append(receipts.rows, label, compact=_totalled)
-
-    def _changed_statuses(self, lines: DataFrame, receipts: Checkpoint) -> DataFrame:
-        """The status of the new lines, and of the stored ones that the new receipts match."""
-        totals = receipts
-        if self._receipts.version():
-            touched = lines.select(*_MATCH).union(receipts.rows.select(*_MATCH)).distinct()
-            totals = _totalled(lookup(self._receipts.read(), touched, _MATCH, "left_semi").unionByName(receipts.rows))
-            lines = lines.unionByName(lookup(self._lines.read(), receipts, _MATCH, "left_semi"))
-        status = lookup(lines, totals, _MATCH, "left").fillna({"receipts": 0})
-        return status.withColumn("lead", whole_days_between("date_orders", "first_receipt"))
+        self._totals.append(receipts.measures["months"], receipts.rows, label, compact=_totalled)
+        touched = {*lines.measures["months"], *receipts.measures["months"]}
+        all_lines = self._status.read(touched).select(*lines.rows.columns).union(lines.rows)
+        status = lookup(all_lines, _totalled(self._totals.read(touched)), _MATCH, "left").fillna({"receipts": 0})
+        lead = whole_days_between("date_orders", "first_receipt")
+        self._status.replace(touched, status.withColumn("lead", lead), label)
 
 
 def _totalled(receipts: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Continuous ingestion of raw feed pages."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lanewise.operators.joins import lookup
 from lanewise.sources import responses
 from lanewise.storage.location import Location
+from lanewise.storage.scratch import checkpoint
 from lanewise.storage.versioned import VersionedTable
 
 _PAGE = ["response_id"]
@@ -28,8 +30,11 @@ class PageIngest:
         if self.statuses.has(label):
             return
         if self.statuses.version():
-            arrived = batch.select(*_PAGE).distinct()
-            known = lookup(self.statuses.read().select(*_PAGE), arrived, _PAGE, "left_semi")
+            page = F.col("response_id")
+            arrived = checkpoint(batch.select(page).distinct(), least=F.min(page), greatest=F.max(page))
+            # Ids mostly rise, so the range lets the scan skip nearly all that is stored.
+            nearby = self.statuses.read().where(page.between(arrived.measures["least"], arrived.measures["greatest"]))
+            known = lookup(nearby.select(page), arrived, _PAGE, "left_semi")
             batch = lookup(batch, known, _PAGE, "left_anti")
         rows = responses.read_pages(responses.distinct_pages(batch), self._requests)
         folders, written = self.records.stage_where(rows, responses.is_record())

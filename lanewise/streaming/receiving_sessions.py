@@ -5,15 +5,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.functions.times import seconds_between
+from lanewise.functions.times import month_number, seconds_between
 from lanewise.operators.joins import lookup
 from lanewise.operators.percentiles import total_deliveries
 from lanewise.periods import SECOND
 from lanewise.storage.location import Location
-from lanewise.storage.scratch import checkpoint
-from lanewise.storage.versioned import KeyedTable, VersionedTable
+from lanewise.storage.scratch import Checkpoint, checkpoint
+from lanewise.storage.versioned import MonthlyTable
 
 _WAREHOUSE = ["warehouse_guid"]
+_MONTH = [*_WAREHOUSE, "month"]
 _SLOT = [*_WAREHOUSE, "slot"]
 _SLOTS = (
     "warehouse_guid string, slot bigint, fabricator_guid string, "
@@ -30,31 +31,43 @@ class ReceivingSessions:
     Receipts are counted in slots of the clock that are one gap long. No pause within a slot can end a session,
     so sessions are found by ordering a warehouse's slots and not its receipts, however many there are. Spark's
     ``session_window`` would send all receipts of a warehouse to one task, and drop those behind its watermark.
+
+    Slots and sessions are stored by month. A batch opens the months around its own receipts, and those of the
+    sessions that it meets there.
     """
 
     def __init__(self, location: Location, gap: timedelta):
-        self.table = KeyedTable(location / "sessions", _SESSIONS, [*_WAREHOUSE, "session_start"])
-        self._slots = VersionedTable(location / "slots", _SLOTS)
+        self.table = MonthlyTable(location / "sessions", _SESSIONS, "session_start")
+        self._slots = MonthlyTable(location / "slots", _SLOTS, "first")
         self._gap_seconds = gap // SECOND
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        """Take in a batch of typed receipts, and rebuild each warehouse's sessions from the first that it can touch."""
+        """Take in a batch of typed receipts, and rebuild the sessions within their reach from the slots."""
         if self.table.has(label):
             return
-        receipt = F.col("date_receipt")
+        receipt, gap = F.col("date_receipt"), F.make_dt_interval(secs=F.lit(self._gap_seconds))
         receipts = batch.dropna(subset=["date_receipt", *_WAREHOUSE]).withColumns(
             {"slot": self._slot_of(receipt), "first": receipt, "last": receipt, "deliveries": F.lit(1)}
         )
-        fresh = checkpoint(_per_slot_and_origin(receipts)).rows
-        self._slots.append(fresh, label, compact=_per_slot_and_origin)
+        fresh = checkpoint(_per_slot_and_origin(receipts), months=F.collect_set(self._slots.month))
+        self._slots.append(fresh.measures["months"], fresh.rows, label, compact=_per_slot_and_origin)
+
+        monthly = fresh.rows.groupBy(*_WAREHOUSE, self._slots.month)
+        reach = monthly.agg(_span(F.min("first") - gap, F.max("last") + gap)).select(*_WAREHOUSE, "span")
+        longest = self.table.notes().get("longest_in_months", 0)
+        nearby = _spans_by_month(reach, months_before=longest)
+        stored = _with_spans_met(self.table, nearby, "session_start", "session_end")
+
+        met = stored.select(*_WAREHOUSE, F.explode("met").alias("span"), "session_start", "session_end")
+        widest = _span(F.min(F.least("span.since", "session_start")), F.max(F.greatest("span.until", "session_end")))
+        both = reach.unionByName(met, allowMissingColumns=True)
+        whole = _spans_by_month(both.groupBy(*_WAREHOUSE, F.col("span").alias("reach")).agg(widest))
+        slots = _with_spans_met(self._slots, whole, "first", "last").where(F.size("met") > 0)
+        rebuilt = checkpoint(self._sessions(slots), longest=F.max(month_number("session_end") - self.table.month))
 
-        earliest = fresh.groupBy(*_WAREHOUSE).agg(F.min("first").alias("since"))
-        in_reach = seconds_between("session_end", "since") <= self._gap_seconds
-        affected = lookup(self.table.read(), earliest, _WAREHOUSE).where(in_reach)
-        starts = earliest.unionByName(affected.select(*_WAREHOUSE, F.col("session_start").alias("since")))
-        rebuild = starts.groupBy(*_WAREHOUSE).agg(F.min("since").alias("since"))
-        slots = lookup(self._slots.read(), rebuild, _WAREHOUSE).where(F.col("first") >= F.col("since"))
-        self.table.exchange(affected, self._sessions(slots), label)
+        untouched = stored.where(F.size("met") == 0).select(*rebuilt.rows.columns)
+        notes = {"longest_in_months": max(longest, rebuilt.measures["longest"] or 0)}
+        self.table.replace(nearby.measures["months"], untouched.union(rebuilt.rows), label, notes)
 
     def _slot_of(self, time: Column) -> Column:
         return F.floor(seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), time) / self._gap_seconds)
@@ -71,6 +84,24 @@ class ReceivingSessions:
 
 
 def _per_slot_and_origin(slots: DataFrame) -> DataFrame:
-    return slots.groupBy(*_SLOT, "fabricator_guid").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), total_deliveries()
-    )
+    """A slot that reaches into the next month is kept in two parts."""
+    parts = slots.groupBy(*_SLOT, "fabricator_guid", month_number("first").alias("month"))
+    return parts.agg(F.min("first").alias("first"), F.max("last").alias("last"), total_deliveries()).drop("month")
+
+
+def _span(since: Column, until: Column) -> Column:
+    return F.struct(since.alias("since"), until.alias("until")).alias("span")
+
+
+def _spans_by_month(spans: DataFrame, months_before: int = 0) -> Checkpoint:
+    """Each warehouse's spans, of which it has one per month of a batch, under all the ``months`` that they reach."""
+    months = F.sequence(month_number("span.since") - months_before, month_number("span.until"))
+    listed = spans.withColumn("month", F.explode(months)).groupBy(*_MONTH).agg(F.collect_list("span").alias("spans"))
+    return checkpoint(listed, months=F.collect_set("month"))
+
+
+def _with_spans_met(table: MonthlyTable, spans: Checkpoint, start: str, end: str) -> DataFrame:
+    """The table's rows in the months of ``spans``, each with those of its warehouse that it overlaps as ``met``."""
+    rows = lookup(table.read(spans.measures["months"]).withColumn("month", table.month), spans, _MONTH, "left")
+    met = F.filter("spans", lambda span: (span["since"] <= F.col(end)) & (F.col(start) <= span["until"]))
+    return rows.withColumn("met", F.coalesce(met, F.array())).drop("month", "spans")

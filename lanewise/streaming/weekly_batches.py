@@ -22,6 +22,9 @@ class WeeklyBatches:
     How far the history slides depends on where batches end, so micro-batches must not decide that. Rows wait in
     an inbox until their week is sealed, by a row of a later week or by :meth:`seal_weeks_ended_by`. A straggler
     from a sealed week goes with the first week that is still open.
+
+    The open week can be run provisionally. Its rows stay in the inbox, and when more of them land its slide is
+    undone and made again from all of them, and its reports are corrected.
     """
 
     def __init__(self, service: Service, posted_from: datetime):
@@ -50,20 +53,43 @@ class WeeklyBatches:
             self._record(inbox, inbox.folders, max(ends))
         self._run_sealed_weeks()
 
+    def run_open_week(self) -> None:
+        """Slide and publish the week that is not sealed yet, as far as it has landed."""
+        inbox = self._inbox.version()
+        for week in {_week(folder) for folder in _folders(inbox)}:
+            self._service.history.take_in_seed()
+            self._publish(week, self._slide(inbox, week))
+
     def _run_sealed_weeks(self) -> None:
         """A week's reports rest on its own revision of the history, so the next week can slide while they go out."""
-        inbox = self._inbox.version()
-        publishing = []
+        inbox, spark = self._inbox.version(), self._service.location.spark
+        finishing = []
         for week in sorted({_week(folder) for folder in _folders(inbox) if _week(folder) < _first_open(inbox)}):
-            batch = self._inbox.read([folder for folder in inbox.folders if _week(folder) == week])
-            sliding = partial(slide_history, self._service.history, batch, _revision(week))
-            run_together(batch.sparkSession, *publishing, sliding)
-            publishing = [partial(self._publish, week)]
-        run_together(self._service.location.spark, *publishing)
-
-    def _publish(self, week: date) -> None:
-        """Publish the reports of a week that has slid the history, and only then take it out of the inbox."""
-        self._service.publish(_revision(week), datetime.combine(week + WEEK, time.min))
+            *_, revision = run_together(spark, *finishing, partial(self._slide, inbox, week))
+            finishing = [partial(self._finish, week, revision)]
+        run_together(spark, *finishing)
+
+    def _slide(self, inbox: Version, week: date) -> str:
+        """Bring all of a week's folders into the history, and return the revision, which names the range it added.
+
+        A provisional slide stands if some repair of the history has built on it; the rest then slides on its own.
+        """
+        history, prefix = self._service.history, f"week-{week}-"
+        folders, first = [folder for folder in inbox.folders if _week(folder) == week], 0
+        if earlier := history.latest_label(prefix):
+            first, applied = map(int, earlier.removeprefix(prefix).split("-"))
+            if applied == len(folders):
+                return earlier
+            if not history.undo(earlier):
+                first = applied
+        return slide_history(history, self._inbox.read(folders[first:]), f"{prefix}{first}-{len(folders)}").label
+
+    def _publish(self, week: date, revision: str) -> None:
+        self._service.publish(revision, datetime.combine(week + WEEK, time.min))
+
+    def _finish(self, week: date, revision: str) -> None:
+        """Publish the reports of a sealed week, and only then take it out of the inbox."""
+        self._publish(week, revision)
         inbox = self._inbox.version()
         self._record(inbox, [folder for folder in inbox.folders if _week(folder) != week], week + WEEK)
 
@@ -72,10 +98,6 @@ class WeeklyBatches:
         return self._inbox.commit(inbox, waiting, label, notes)
 
 
-def _revision(week: date) -> str:
-    return f"week-{week}"
-
-
 def _folders(inbox: Version | None) -> list[str]:
     return inbox.folders if inbox else []
 

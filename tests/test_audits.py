@@ -2,7 +2,10 @@
 
 from datetime import date, datetime, timedelta
 
-from lanewise.plans import audits, lead_times
+import pytest
+
+from lanewise import examples
+from lanewise.plans import audits
 from tests.building import delivery, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -16,6 +19,14 @@ def test_variants_point_to_the_most_frequent_spelling(spark, tmp_path):
     )
 
 
+def test_misspelt_variant_of_an_item_is_found(spark, tmp_path):
+    rows = [delivery(item_charac_guid=variant) for variant in ("ab", "ab", "AB", "ab ")]
+    assert_same_rows(
+        audits.guid_spelling_variants(spark, write_tables(tmp_path, delivery_history=rows)),
+        [("variant", "AB", 1, "ab", 2), ("variant", "ab ", 1, "ab", 2)],
+    )
+
+
 def test_only_times_with_one_evident_meaning_are_repaired(spark, tmp_path):
     # The damaged input is made up for the test.
     evident = ["2024-06-15 07:00:00", "2024-06-15T07:00:00Z", " 2024-06-15T07:00:00", "15.06.2024 7:00:00"]
@@ -29,16 +40,30 @@ def test_only_times_with_one_evident_meaning_are_repaired(spark, tmp_path):
 
 
 def test_lost_days_are_short_but_closed_sundays_are_not(spark, tmp_path):
-    days = [datetime(2024, 4, 1, 12) + timedelta(days=number) for number in range(70)]
+    days = [datetime(2024, 4, 1, 12) + timedelta(days=number) for number in range(91)]
     counts = {day: 0 if day.weekday() == 6 else 12 for day in days} | {days[30]: 0, days[31]: 3, days[32]: 4}
     rows = [delivery(day.isoformat()) for day, count in counts.items() for _ in range(count)]
     rows += [delivery(day.isoformat(), destination="quiet") for day in days[::3]] + [delivery("2019-01-01T00:00:00")]
     data_dir = write_tables(tmp_path, delivery_history=rows)
-    shortfalls = audits.receipt_shortfalls(spark, data_dir)
+    shortfalls = audits.receipt_shortfalls(spark, data_dir, report_date=datetime(2024, 7, 1))
     assert_same_rows(shortfalls, [("W1", date(2024, 5, 1), 0, 12.0), ("W1", date(2024, 5, 2), 3, 12.0)])
     assert_matches_sql(shortfalls, "receipt_shortfalls", data_dir)
 
 
+@pytest.mark.parametrize(
+    "lost, left",
+    [(range(21, 56), 0), (range(21, 56), 1), (range(77, 91), 0), (range(14, 91), 0)],
+    ids=["five weeks", "five thin weeks", "the last two weeks", "nearly everything"],
+)
+def test_long_holes_do_not_hide_themselves(spark, tmp_path, lost, left):
+    days = [datetime(2024, 4, 1, 12) + timedelta(days=number) for number in range(91)]
+    rows = [delivery(day.isoformat()) for n, day in enumerate(days) for _ in range(left if n in lost else 12)]
+    data_dir = write_tables(tmp_path, delivery_history=rows)
+    shortfalls = audits.receipt_shortfalls(spark, data_dir, report_date=datetime(2024, 7, 1))
+    assert_same_rows(shortfalls, [("W1", days[number].date(), left, 12.0) for number in lost])
+    assert_matches_sql(shortfalls, "receipt_shortfalls", data_dir)
+
+
 def test_slow_week_shows_whatever_the_mix_of_lanes(spark, tmp_path):
     mondays = [datetime(2024, 1, 1, 12) + timedelta(weeks=number) for number in range(26)]
     rows = []
@@ -46,7 +71,7 @@ def test_slow_week_shows_whatever_the_mix_of_lanes(spark, tmp_path):
         for origin, usual, lines in (("near", 2, 5), ("far", 10, 1 + number % 4)):
             lead = usual * 3 // 2 if number == 8 else usual
             rows += [delivery((monday + timedelta(lead)).isoformat(), lead, origin)] * lines
-    weeks = lead_times.seasonal_delays(spark, write_tables(tmp_path, delivery_history=rows))
+    weeks = examples.seasonal_delays(spark, write_tables(tmp_path, delivery_history=rows))
     assert_same_rows(
         weeks.select("order_week", "factor", "slow_share"),
         [(monday.date(), 1.5, 1.0) if monday == mondays[8] else (monday.date(), 1.0, 0.0) for monday in mondays[1:-1]],

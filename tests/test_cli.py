@@ -1,12 +1,15 @@
 """The command line."""
 
 import json
+from datetime import timedelta
 
 import pytest
 
 from lanewise.catalog import JOBS
 from lanewise.cli import main
+from lanewise.periods import today_midnight
 from lanewise.schemas import DELIVERY_COLUMNS
+from lanewise.sinks.quarantine import MalformedInput
 from tests.building import as_tuples, csv_line, delivery, posted, write_tables
 
 
@@ -32,13 +35,31 @@ def test_service_from_nothing_to_published_reports(spark, tmp_path, capsys):
         main([*command, "--report-date", monday])
 
     def published(folder, key):
-        return [json.loads(file.read_text())[0][key] for file in sorted((tmp_path / folder).glob("*/*/part-*"))]
+        return [json.loads(file.read_text())[0][key] for file in sorted((tmp_path / folder).glob("*/*.json"))]
 
     assert published("shop", "DaysFrom") == published("wall", "p10Dates") == [3.0, 6.5]
     main(["unused", f"{tmp_path}/state/history/deliveries", "--keep", "1"])
     assert capsys.readouterr().out.count("receipt_month=2024-06") == 1
 
 
+def test_report_date_is_today_and_other_dates_must_be_given(spark, tmp_path, capsys):
+    rows = [delivery((today_midnight() - timedelta(age)).isoformat(), origin=f"{age} days old") for age in (5, 40)]
+    data_dir = write_tables(tmp_path, delivery_history=rows)
+    main(["run", "fastest_sources", data_dir])
+    shown = capsys.readouterr().out
+    assert "5 days old" in shown and "40 days old" not in shown
+    with pytest.raises(SystemExit):
+        main(["run", "period_reload", data_dir])
+    assert "required: --start, --end" in capsys.readouterr().err
+
+
+def test_strict_service_fails_on_its_first_history_too(spark, tmp_path):
+    feed = write_tables(tmp_path, feed_deliveries=[posted(delivery(warehouse_id="north"))])
+    with pytest.raises(MalformedInput):
+        main(["service", f"{tmp_path}/state", "--feed", feed, "--start", "2024-06-01", "--strict"])
+    assert [folder.name for folder in (tmp_path / "state").iterdir()] == ["faults"]
+
+
 def test_csv_files_can_be_imported_and_studied(spark, tmp_path, capsys):
     (tmp_path / "export.csv").write_text("\n".join(map(csv_line, [DELIVERY_COLUMNS, *as_tuples([delivery(lead=17)])])))
     main(["import-csv", str(tmp_path / "export.csv"), str(tmp_path)])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from lanewise.plans import history as jobs
+from lanewise import examples
 from lanewise.schemas import DELIVERY, TABLES
 from lanewise.service.maintenance import refresh_database
 from lanewise.session import literal_table
@@ -72,8 +72,8 @@ def test_table_made_by_another_program_can_be_read(spark, url):
 
 
 def test_second_run_does_not_slide_again(spark, awkward_dir, url):
-    jobs.history_database_replace(spark, awkward_dir, url=url)
-    assert_matches_sql(jobs.history_database_replace(spark, awkward_dir, url=url), "history_refresh", awkward_dir)
+    examples.history_database_replace(spark, awkward_dir, url=url)
+    assert_matches_sql(examples.history_database_replace(spark, awkward_dir, url=url), "history_refresh", awkward_dir)
 
 
 def test_table_name_is_not_sql(spark):

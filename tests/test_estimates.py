@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lanewise import examples
 from lanewise.operators import lanes, sketches
 from lanewise.plans import estimates
 from lanewise.plans.shared_sql import HISTORY, LANE, USABLE
@@ -60,6 +61,16 @@ def test_sketches_outlast_the_months_that_slide_out(spark, tmp_path, out):
     assert_same_rows(quarters.select("deliveries", "p50_seconds", "p90_seconds"), [(5, 3 * 86_400, 5 * 86_400)])
 
 
+@pytest.mark.parametrize("cancelled_day", ["05", "15", "25"])
+def test_sketches_take_over_a_cancellation(spark, tmp_path, out, cancelled_day):
+    rows = [delivery("2024-06-10T00:00:00", 2), delivery("2024-06-20T00:00:00", 3)]
+    cancelled = [delivery(f"2024-06-{cancelled_day}T00:00:00", 300, origin) for origin in ("S1", "S2")]
+    for name, history in (("earlier", rows + cancelled), ("later", rows)):
+        data_dir = write_tables(tmp_path / name, delivery_history=history)
+        quarters = estimates.merged_monthly_quantiles(spark, data_dir, out.path)
+    assert_same_rows(quarters.select("fabricator_guid", "deliveries", "p90_seconds"), [("S1", 2, 3 * 86_400)])
+
+
 def test_sketches_of_a_busy_origin_stay_small_and_close(spark):
     count = 900_000
     busy = spark.range(count).selectExpr(
@@ -102,7 +113,7 @@ def test_frequent_lane_offers_are_exactly_those_with_the_share(spark, data_dir):
 
 def test_median_intervals_lie_at_the_expected_ranks(spark, data_dir):
     groups = sorted_values(data_dir, LANE, "lead", "received >= TIMESTAMP '2024-05-31'")
-    rows = rows_of(estimates.lane_median_intervals(spark, data_dir))
+    rows = rows_of(examples.lane_median_intervals(spark, data_dir))
     assert len(rows) == len(groups)
     for *key, count, median, low, high in rows:
         leads = groups[tuple(key)]

@@ -3,6 +3,7 @@
 import csv
 import json
 import random
+from itertools import groupby
 from pathlib import Path
 
 import pandas as pd
@@ -13,15 +14,20 @@ from lanewise.schemas import DELIVERY_COLUMNS
 from lanewise.session import literal_table
 from lanewise.sinks import files
 from lanewise.sources import csv_export
-from lanewise.storage.versioned import load_table
-from tests.building import AWKWARD_TEXT, as_tuples, csv_line, delivery
-from tests.comparing import assert_same_rows, rows_of
+from lanewise.storage.versioned import current_folders, load_table
+from tests.building import AWKWARD_TEXT, as_tuples, csv_line, delivery, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
 def csv_records(folder):
     return [record for file in sorted(folder.glob("*.csv")) for record in csv.DictReader(file.open(newline=""))]
 
 
+def exported(out, name):
+    (folder,) = current_folders(out / name)
+    return Path(folder.path)
+
+
 def test_any_text_survives_csv(spark, out):
     chance = random.Random(0)
     alphabet = 'a", \\#я\t\r\n\0\ufeff'
@@ -41,7 +47,7 @@ def test_export_never_overwrites(spark, out):
 
 def test_lane_extract_has_one_folder_per_lane(spark, awkward_dir, out):
     extract = studies.lane_extract(spark, awkward_dir, out.path)
-    folders = list(Path(out.path, "lane_extract").glob("folder=*"))
+    folders = list(exported(out, "lane_extract").glob("folder=*"))
     lanes = [{(record["fabricator_guid"], record["warehouse_guid"]) for record in csv_records(f)} for f in folders]
     assert_same_rows([lane for (lane,) in lanes], extract.select("fabricator_guid", "warehouse_guid").distinct())
     assert list(csv_records(folders[0])[0]) == extract.columns
@@ -51,7 +57,7 @@ def test_lane_extract_has_one_folder_per_lane(spark, awkward_dir, out):
 def test_dataset_files_run_in_receipt_order_with_nulls_last(spark, awkward_dir, out, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     studies.supplier_dataset_export(spark, awkward_dir, out.path)
-    folder = Path(out.path, "supplier_dataset")
+    folder = exported(out, "supplier_dataset")
     receipts = [record["date_receipt"] for record in csv_records(folder)]
     assert len(list(folder.glob("*.csv"))) == 8
     assert receipts[-1] == "" and receipts == sorted(receipts, key=lambda text: (text == "", text))
@@ -59,7 +65,7 @@ def test_dataset_files_run_in_receipt_order_with_nulls_last(spark, awkward_dir,
 
 def test_split_documents_are_what_pandas_reads(spark, awkward_dir, out):
     summaries = studies.supplier_drilldown(spark, awkward_dir, out.path)
-    frames = [pd.read_json(file, orient="split", dtype=False) for file in Path(out.path, "suppliers").glob("*/*.json")]
+    frames = [pd.read_json(file, orient="split", dtype=False) for file in exported(out, "suppliers").glob("*.json")]
     assert [frame.PlacementFromId.nunique() for frame in frames] == [1] * 4
     assert_same_rows([(*row[1:], row[0]) for frame in frames for row in frame.itertuples()], summaries)
 
@@ -68,19 +74,67 @@ def test_split_documents_are_what_pandas_reads(spark, awkward_dir, out):
 def test_documents_keep_their_size_and_ignore_partitioning(spark, size, most_documents):
     report = spark.range(200).selectExpr("id", "cast(null as string) AS nothing")
     documents = rows_of(files.record_documents(report, 200, size))
-    arrays = [json.loads(body) for _, body in documents]
+    by_id = groupby(sorted(documents), key=lambda row: row[0])
+    arrays = [json.loads("".join(line for _, line in lines)) for _, lines in by_id]
     assert len(arrays) <= most_documents and max(map(len, arrays)) == (size or 200)
     assert_same_rows([(record["id"], record["nothing"]) for array in arrays for record in array], report)
     assert_same_rows(files.record_documents(report.repartition(5), 200, size), documents)
 
 
-def test_document_too_large_for_a_task_is_refused(spark, out, monkeypatch):
-    monkeypatch.setattr(files, "LARGEST_DOCUMENT", 5)
-    report = spark.range(6).selectExpr("'one' AS key", "id")
-    with pytest.raises(ValueError):
-        files.record_documents(report, 6, None)
-    with pytest.raises(Exception, match="at most 5 rows"):
-        files.write_split_documents(report, out, per="key", order_by="id")
+def test_large_documents_are_never_gathered_in_one_value(spark, out, plans_run, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "100k", "spark.sql.files.openCostInBytes": "1"})
+    report = spark.range(50_000).selectExpr("'a \"key\", [odd]' AS key", "id")
+
+    def write():
+        files.write_documents(files.record_documents(report, 50_000, None), out / "records")
+        files.write_split_documents(report, out / "split", per="key", order_by="id")
+
+    assert not any("collect_" in plan for plan in plans_run(write))
+    (records,), (split,) = (Path(out.path, layout).glob("*.json") for layout in ("records", "split"))
+    assert_same_rows([tuple(record.values()) for record in json.loads(records.read_text())], report)
+    data = list(map(list, rows_of(report)))
+    assert json.loads(split.read_text()) == {"columns": ["key", "id"], "index": list(range(50_000)), "data": data}
+    assert_same_rows(files.read_split_documents(out / "split", report.schema), report.select("*", "id"))
+
+
+@pytest.mark.parametrize("name", ["lane_deciles", "lane_extract", "supplier_drilldown", "supplier_dataset_export"])
+def test_export_can_be_stopped_and_run_again(spark, awkward_dir, out, despite_stops, name):
+    job = getattr(studies, name)
+    despite_stops(lambda: job(spark, awkward_dir, out.path), commits_per_attempt=2)
+    assert_matches_sql(job(spark, awkward_dir, out.path), name, awkward_dir)
+
+
+@pytest.fixture
+def three_lanes(tmp_path):
+    """A CSV export and no table of watched lanes."""
+    rows = [delivery(lead=2), delivery(lead=12), delivery(lead=5, destination="W2"), delivery(origin="S2")]
+    texts = [*map(csv_line, [DELIVERY_COLUMNS, *as_tuples(rows)]), "made-up damage"]
+    lines = [{"line_id": n, "file_name": "a.csv", "line_no": n, "line": line} for n, line in enumerate(texts, 1)]
+    return write_tables(tmp_path, delivery_csv_lines=lines)
+
+
+def test_study_run_exports_the_lanes_that_it_is_given(spark, three_lanes, out):
+    assert studies.lane_study_run(spark, three_lanes, out.path, origin="nobody", destinations=["W1"]).isEmpty()
+    by_destination = {"W1": (7.0, 11.0, 7.0), "W2": (5.0, 5.0, 5.0)}
+    assert_same_rows(
+        studies.lane_study_run(spark, three_lanes, out.path, origin="S1", destinations=["W1", "W1"]),
+        [("extract", "W1", "001", "1", "rows", 2.0)]
+        + [("deciles", "W1", "001", "1", f"p{tenths}0", 2.0 + tenths) for tenths in range(1, 11)]
+        + [
+            ("drilldown", destination, None, "1", *figure)
+            for destination, values in by_destination.items()
+            for figure in zip(("DaysFrom", "DaysTo", "mean"), values)
+        ],
+    )
+    (document,) = exported(out, "suppliers").glob("*.json")
+    assert list(json.loads(document.read_text())) == ["columns", "index", "data"]
+    assert load_table(out / "quarantine").count() == 1
+
+
+def test_single_studies_take_lanes_as_arguments(spark, three_lanes):
+    assert studies.lane_extract(spark, three_lanes, origin="S1", destinations=["W1"]).count() == 2
+    assert_same_rows(studies.lane_deciles(spark, three_lanes, origin="S1").select("p100"), [(12.0,), (5.0,)])
+    assert_same_rows(studies.supplier_drilldown(spark, three_lanes, origin="S2"), [("S2", "W1", 1, 3.0, 3.0, 3.0, 0)])
 
 
 def test_lines_of_files_read_in_many_blocks_keep_their_numbers(spark, tmp_path, configure):

@@ -5,18 +5,21 @@ from pathlib import Path
 
 import pytest
 
-from lanewise.catalog import JOBS
+from lanewise import examples
+from lanewise.catalog import EXAMPLES
 from lanewise.operators.chart import chart_report
 from lanewise.operators.prepare import as_text
 from lanewise.operators.retention import Extent
 from lanewise.periods import DAY, SECOND, WEEK, Period, today_midnight
 from lanewise.plans import history as jobs
+from lanewise.plans import reports
 from lanewise.rules import DELIVERY_TYPES, TRANSFER
 from lanewise.schemas import TABLES
-from lanewise.service import maintenance
+from lanewise.service import chart_summary, maintenance
 from lanewise.service.weekly import Service, chart_edition, range_edition
 from lanewise.session import literal_table
 from lanewise.sinks.publisher import PublicationError
+from lanewise.sinks.quarantine import MalformedInput
 from lanewise.sinks.targets import FolderTarget, OfflineTarget
 from lanewise.sources.feed import FeedError, TableFeed
 from lanewise.storage.history import HistoryStore
@@ -152,7 +155,7 @@ def test_every_stored_file_is_in_receipt_order(spark, awkward_dir, out):
 @pytest.mark.parametrize("name", ["delivery_ranges", "chart_statistics", "table_profile", "repeated_deliveries"])
 def test_jobs_read_a_stored_history_as_they_do_the_table(spark, awkward_dir, out, name):
     jobs.history_monthly_snapshot(spark, awkward_dir, out.path)
-    assert_matches_sql(JOBS[name](spark, out.path), name, awkward_dir)
+    assert_matches_sql(EXAMPLES[name](spark, out.path), name, awkward_dir)
 
 
 @pytest.mark.parametrize(
@@ -160,25 +163,25 @@ def test_jobs_read_a_stored_history_as_they_do_the_table(spark, awkward_dir, out
     ["weekly_service_run", "history_refresh", "history_backfill", "history_bootstrap", "history_monthly_snapshot"],
 )
 def test_job_stopped_at_every_commit_ends_as_if_never_stopped(spark, awkward_dir, out, despite_stops, name):
-    result = despite_stops(lambda: getattr(jobs, name)(spark, awkward_dir, out.path))
+    result = despite_stops(lambda: EXAMPLES[name](spark, awkward_dir, out.path))
     assert_matches_sql(result, name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", ["late_rows_merge", "period_reload"])
 def test_repair_can_be_stopped_and_repeated(spark, awkward_dir, out, despite_stops, name):
-    job = getattr(jobs, name)
+    job = EXAMPLES[name]
     despite_stops(lambda: job(spark, awkward_dir, out.path), commits_per_attempt=2)
     assert_matches_sql(job(spark, awkward_dir, out.path), name, awkward_dir)
 
 
 def test_ledger_goes_on_with_the_first_unfinished_run(spark, awkward_dir, out, despite_stops):
-    ledger = despite_stops(lambda: jobs.weekly_run_ledger(spark, awkward_dir, out.path), commits_per_attempt=4)
+    ledger = despite_stops(lambda: examples.weekly_run_ledger(spark, awkward_dir, out.path), commits_per_attempt=4)
     assert_matches_sql(ledger, "weekly_run_ledger", awkward_dir)
 
 
 def test_run_without_new_data_writes_nothing(spark, tmp_path, out):
     data_dir = write_tables(tmp_path, delivery_history=[delivery(), *UNDATED], feed_deliveries=[posted(delivery())])
-    assert jobs.weekly_service_run(spark, data_dir, out.path).isEmpty()
+    assert examples.weekly_service_run(spark, data_dir, out.path).isEmpty()
     assert not out.exists()
 
 
@@ -209,3 +212,45 @@ def test_chart_follows_slides_and_the_repairs_between_them(spark, out):
     second = datetime(2021, 3, 1)
     service.run(feed, second)
     assert_same_rows(service.chart.editions.read(chart_edition(second)), chart_report(service.history.read(), second))
+
+
+def test_chart_update_carries_one_summary_from_run_to_run(spark, tmp_path, out, monkeypatch):
+    year = [delivery(f"2020-{month:02}-15T00:00:00", month, f"S{month % 3}") for month in range(1, 13)]
+    news = [delivery(f"2021-{month:02}-20T00:00:00", 20 + month) for month in (1, 2, 3)]
+    data_dir = write_tables(tmp_path, delivery_history=year, feed_deliveries=map(posted, news))
+    summarised, summarise = [], chart_summary.chart_summary
+    monkeypatch.setattr(chart_summary, "chart_summary", lambda rows: summarised.append(rows) or summarise(rows))
+    for month, expired, added in ((2, 2, 1), (3, 4, 2), (3, 4, 2), (4, 5, 3), (5, 5, 3)):
+        report_date = datetime(2021, month, 1)
+        chart = reports.incremental_chart_update(spark, data_dir, out.path, report_date=report_date)
+        expected = chart_report(typed(spark, year[expired:] + news[:added]), report_date)
+        assert_same_rows(chart.drop("deliveries"), expected)
+    assert len(summarised) == 1
+
+
+def test_strict_run_lists_its_faults_and_goes_through_once_they_are_mended(spark, tmp_path, out):
+    # The damaged input is made up for the test.
+    expiring = delivery("2021-01-01T12:00:00", date_orders="overlooked", warehouse_id="overlooked")
+    harmless = [expiring, *HISTORY, UNDATED[0], delivery("2021-01-10T00:00:00", channel=0, warehouse_id="north")]
+    faulty = [UNDATED[1], *[delivery("2021-01-10T00:00:00", date_orders="", warehouse_id=None)] * 2]
+    news = delivery("2021-01-12T12:00:00")
+    bad_feed = map(posted, [news, {**news, "warehouse_id": "1.0"}])
+    damaged = write_tables(tmp_path / "damaged", delivery_history=harmless + faulty, feed_deliveries=bad_feed)
+    assert_same_rows(
+        jobs.strict_service_run(spark, damaged, out.path, report_date=REPORT_DATE),
+        [
+            ("history", "date_receipt", "10.01.2021", 1),
+            ("history", "date_orders", "", 2),
+            ("history", "warehouse_id", None, 2),
+            ("batch", "warehouse_id", "1.0", 1),
+        ],
+    )
+    with pytest.raises(MalformedInput, match="4 malformed values"):
+        jobs.weekly_service_run(spark, damaged, out.path, report_date=REPORT_DATE, strict=True)
+    assert out.names() == ["faults"]
+
+    mended = write_tables(tmp_path / "mended", delivery_history=harmless, feed_deliveries=[posted(news)])
+    assert jobs.strict_service_run(spark, mended, out.path, report_date=REPORT_DATE).isEmpty()
+    published = {str(file.parent.relative_to(out.path)) for file in Path(out.path).glob("targets/*/*/*.json")}
+    ranges, chart = range_edition(REPORT_DATE), chart_edition(REPORT_DATE)
+    assert published == {f"targets/site/{ranges}", f"targets/erp/{ranges}", f"targets/charts/{chart}"}

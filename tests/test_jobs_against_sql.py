@@ -4,19 +4,19 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from lanewise.catalog import JOBS
+from lanewise.catalog import EXAMPLES
 from lanewise.schemas import TABLES
 from tests.building import session_settings, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_of
 
-EXACT_JOBS = [name for name in JOBS if sql_of(name)]
+EXACT_JOBS = [name for name in EXAMPLES if sql_of(name)]
 
 
 def run_selected_jobs(request, spark, data_dir):
     """Run the jobs of all selected tests that use a fixture. Each is too small to keep Spark busy alone."""
     names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
     with ThreadPoolExecutor(max_workers=5) as pool:
-        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in names}
+        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), EXAMPLES[name]) for name in names}
 
 
 @pytest.fixture(scope="module")
@@ -56,13 +56,13 @@ def test_on_awkward_rows_in_another_zone_without_broadcasts(awkward_runs, awkwar
     assert_matches_sql(awkward_runs[name].result(), name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in EXACT_JOBS])
+@pytest.mark.parametrize("name", [name for name in EXAMPLES if name not in EXACT_JOBS])
 def test_other_jobs_do_not_depend_on_zone_or_broadcasts(awkward_runs, usual_awkward_runs, name):
     assert awkward_runs[name].result().num_rows or name == "lane_change_points"
     assert_same_rows(awkward_runs[name].result(), usual_awkward_runs[name].result())
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", EXAMPLES)
 def test_on_empty_tables(empty_runs, empty_dir, name):
     result = empty_runs[name].result()
     if sql_of(name):

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lanewise import examples
 from lanewise.models.end_effects import adjusted_lead_times
 from lanewise.models.forecast import LeadTimeModel
 from lanewise.models.new_lanes import NewLaneModel, supplier_lane_medians
@@ -47,7 +48,7 @@ def area_under_curve(rows):
 
 
 def test_lead_time_model_beats_the_channel_median(spark, data_dir, out):
-    predictions = learning.lead_time_model(spark, data_dir, out.path)
+    predictions = examples.lead_time_model(spark, data_dir, out.path)
     assert_same_rows(predictions.drop("predicted_days"), query(data_dir, HELD_OUT))
     rows = predictions.toPandas()
     medians = {channel: np.median(leads) for channel, leads in training_leads(data_dir).items()}
@@ -62,7 +63,7 @@ def test_lead_time_model_beats_the_channel_median(spark, data_dir, out):
 
 
 def test_range_model_is_calibrated_and_beats_the_channel_percentiles(spark, data_dir, out):
-    predictions = learning.range_quantile_model(spark, data_dir, out.path)
+    predictions = examples.range_quantile_model(spark, data_dir, out.path)
     assert_same_rows(predictions.drop("days_from", "days_to"), query(data_dir, HELD_OUT))
     everything, training, scores = predictions.toPandas(), training_leads(data_dir), []
     assert ((everything.days_from >= 1) & (everything.days_from <= everything.days_to)).all()
@@ -80,7 +81,7 @@ def test_range_model_is_calibrated_and_beats_the_channel_percentiles(spark, data
 
 
 def test_risk_ranks_late_deliveries_first(spark, data_dir, out):
-    predictions = learning.late_delivery_classifier(spark, data_dir, out.path)
+    predictions = examples.late_delivery_classifier(spark, data_dir, out.path)
     bounds = f"(SELECT {LANE}, round({DAYS_TO}, 6) AS bound FROM {TRAINING} GROUP BY {LANE})"
     expected = query(data_dir, f"SELECT held.*, lead > bound FROM {HELD_OUT} held JOIN {bounds} USING ({LANE})")
     assert_same_rows(predictions.drop("risk"), expected)
@@ -92,7 +93,7 @@ def test_risk_ranks_late_deliveries_first(spark, data_dir, out):
 
 
 def test_open_order_risks_foretell_what_the_feed_later_brings(spark, data_dir):
-    lines = learning.open_order_risks(spark, data_dir).toPandas()
+    lines = examples.open_order_risks(spark, data_dir).toPandas()
     assert len(lines) == read_open_orders(spark, data_dir).count()
     assert (lines.risk.isna() == (lines.days_to.isna() | lines.age_days.isna())).all()
     assert (lines.risk[lines.age_days > lines.days_to] == 1).all()
@@ -103,7 +104,7 @@ def test_open_order_risks_foretell_what_the_feed_later_brings(spark, data_dir):
     assert undecided.risk.mean() == pytest.approx(undecided.late.mean(), abs=0.1)
 
 
-@pytest.mark.parametrize("job", [learning.range_quantile_model, learning.late_delivery_classifier])
+@pytest.mark.parametrize("job", [examples.range_quantile_model, examples.late_delivery_classifier])
 def test_predictions_ignore_the_held_out_lead_times(spark, tmp_path, job):
     training = [delivery(f"2024-04-{day:02}T12:00:00", 3 + day % 4) for day in range(1, 29)]
     orders = [{}, {"item": None}, {"origin": "new", "destination": "newer"}, {"origin": "W2", "channel": 0}]

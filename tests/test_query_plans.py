@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from lanewise.catalog import JOBS
+from lanewise.catalog import EXAMPLES
 from lanewise.operators.chart import chart_report
 from lanewise.operators.ranges import range_report, recent_period
 from lanewise.periods import Period
@@ -59,6 +59,17 @@ def test_fetch_reaches_the_scan(spark, sample_dir, plan_of):
     ],
 )
 def test_job_scans_once_and_aggregates_before_any_shuffle(spark, sample_dir, plan_of, name):
-    plan = plan_of(JOBS[name](spark, sample_dir))
+    plan = plan_of(EXAMPLES[name](spark, sample_dir))
     assert plan.count("FileScan") == 1 and "partial_" in plan.rpartition("Exchange")[2]
     assert not re.search("Python|Join|Cartesian", plan)
+
+
+def test_row_sample_takes_its_rows_in_one_scan_without_a_shuffle(spark, sample_dir, plan_of):
+    plan = plan_of(EXAMPLES["row_sample"](spark, sample_dir))
+    assert plan.count("FileScan") == 1 and "TakeOrderedAndProject" in plan and "Exchange" not in plan
+
+
+def test_lane_samples_read_whole_rows_once_and_limit_them_before_the_shuffle(spark, sample_dir, plan_of):
+    plan = plan_of(EXAMPLES["lane_samples"](spark, sample_dir))
+    (whole_rows,) = [line for line in plan.splitlines() if "FileScan" in line and "item_id" in line]
+    assert "WindowGroupLimit" in plan.partition(whole_rows)[0].rpartition("Exchange")[2]

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from lanewise import examples
 from lanewise.operators.chart import chart_report
 from lanewise.operators.lane_studies import decile_profiles
 from lanewise.operators.ranges import range_report
@@ -96,9 +97,9 @@ def faulty_dir(spark, tmp_path):
 @pytest.mark.parametrize(
     "job, reasons",
     [
-        (reports.delivery_ranges, ["malformed_time", "malformed_time"]),
+        (examples.delivery_ranges, ["malformed_time", "malformed_time"]),
         (reports.lead_time_facts, ["malformed_time", "malformed_time"]),
-        (reports.chart_statistics, ["malformed_time", "malformed_warehouse_code"]),
+        (examples.chart_statistics, ["malformed_time", "malformed_warehouse_code"]),
     ],
 )
 def test_malformed_rows_are_quarantined_or_fail_a_strict_job(spark, faulty_dir, out, job, reasons):
@@ -113,10 +114,10 @@ def test_malformed_rows_are_quarantined_or_fail_a_strict_job(spark, faulty_dir,
 
 def test_missing_times_do_not_fail_a_strict_job(spark, tmp_path):
     data_dir = write_tables(tmp_path, delivery_history=[delivery(), delivery(date_orders=None)])
-    assert reports.delivery_ranges(spark, data_dir, strict=True).count() == 2
+    assert examples.delivery_ranges(spark, data_dir, strict=True).count() == 2
 
 
-@pytest.mark.parametrize("job", [reports.delivery_ranges, reports.chart_statistics])
+@pytest.mark.parametrize("job", [examples.delivery_ranges, examples.chart_statistics])
 def test_reports_are_written_as_json_arrays_in_column_order(spark, awkward_dir, out, job):
     report = job(spark, awkward_dir, out.path)
     files = Path(out.path).glob("*/documents/*/part-*")
@@ -126,12 +127,12 @@ def test_reports_are_written_as_json_arrays_in_column_order(spark, awkward_dir,
 
 
 def test_upsert_writes_its_changes_and_can_be_repeated(spark, awkward_dir, out):
-    reports.ranges_upsert(spark, awkward_dir, out.path)
-    merged = reports.ranges_upsert(spark, awkward_dir, out.path)
+    examples.ranges_upsert(spark, awkward_dir, out.path)
+    merged = examples.ranges_upsert(spark, awkward_dir, out.path)
     assert_matches_sql(merged, "ranges_upsert", awkward_dir)
     assert_same_rows(load_table(out / "changes"), merged.where("change in ('inserted', 'updated')"))
 
 
 def test_chart_update_survives_stops(spark, awkward_dir, out, despite_stops):
-    chart = despite_stops(lambda: reports.incremental_chart_update(spark, awkward_dir, out.path))
+    chart = despite_stops(lambda: examples.incremental_chart_update(spark, awkward_dir, out.path))
     assert_matches_sql(chart, "incremental_chart_update", awkward_dir)

@@ -8,8 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from lanewise import examples
 from lanewise.cli import main
-from lanewise.plans import history as jobs
 from lanewise.schemas import DELIVERY_COLUMNS, TABLES
 from lanewise.service.maintenance import refresh_database
 from lanewise.session import literal_table
@@ -78,8 +78,8 @@ def test_empty_batch_leaves_the_table_alone(spark, database):
 
 
 def test_second_run_does_not_slide_again(spark, awkward_dir, out):
-    jobs.history_database_replace(spark, awkward_dir, out.path)
-    assert_matches_sql(jobs.history_database_replace(spark, awkward_dir, out.path), "history_refresh", awkward_dir)
+    examples.history_database_replace(spark, awkward_dir, out.path)
+    assert_matches_sql(examples.history_database_replace(spark, awkward_dir, out.path), "history_refresh", awkward_dir)
 
 
 def test_table_made_by_another_program_is_refreshed_in_place_and_imported(spark, tmp_path):
@@ -90,7 +90,7 @@ def test_table_made_by_another_program_is_refreshed_in_place_and_imported(spark,
         frame.to_sql("deliveries", connection, index=False)
 
     data_dir = write_tables(tmp_path, feed_deliveries=[posted(new)])
-    jobs.history_database_replace(spark, data_dir, url=file, table="deliveries")
+    examples.history_database_replace(spark, data_dir, url=file, table="deliveries")
     with closing(sqlite3.connect(file)) as connection:
         assert list(pd.read_sql("SELECT * FROM deliveries", connection).columns) == columns
 

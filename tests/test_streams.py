@@ -6,14 +6,20 @@ from pathlib import Path
 
 import pytest
 
+from lanewise import examples
+from lanewise.catalog import EXAMPLES
+from lanewise.operators.chart import CHART_REPORT
 from lanewise.operators.prepare import parse_times
+from lanewise.operators.ranges import RANGE_REPORT
+from lanewise.sinks.targets import folder_targets, held_records
 from lanewise.sources.tables import read_table, stream_table
 from lanewise.storage import versioned
+from lanewise.storage.history import HistoryStore
 from lanewise.streaming import jobs, runner
 from lanewise.streaming.page_ingest import PageIngest
 from lanewise.streaming.receiving_sessions import ReceivingSessions
-from tests.building import as_tuples, awkward_tables, delivery, posted, write_tables
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.building import as_tuples, awkward_tables, delivery, posted, typed, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 STREAMED = ("feed_deliveries", "feed_responses", "open_orders")
 ORDER_FREE_JOBS = [
@@ -43,7 +49,7 @@ def test_result_is_right_after_every_batch_despite_stops(spark, tmp_path, out, d
     monkeypatch.setattr(versioned, "COMPACT_AT", 2)
     monkeypatch.setattr(versioned, "JOIN_EVERY", 2)
     for data_dir in land_in_parts(tmp_path, parts=3, shuffled=True):
-        result = despite_stops(lambda: getattr(jobs, name)(spark, str(tmp_path), out.path))
+        result = despite_stops(lambda: EXAMPLES[name](spark, str(tmp_path), out.path))
         assert_matches_sql(result, name, data_dir)
 
 
@@ -74,7 +80,7 @@ def test_receipts_match_earlier_and_later_lines_but_not_on_a_malformed_time(spar
     for step, (lines, receipts) in enumerate(steps):
         orders = [{**line, "order_line_id": 10 * step + number} for number, line in enumerate(lines)]
         data_dir = write_tables(tmp_path, open_orders=orders, feed_deliveries=map(posted, receipts))
-        status = jobs.stream_order_matching(spark, data_dir, out.path)
+        status = examples.stream_order_matching(spark, data_dir, out.path)
     arrived = (2, datetime(2024, 7, 5), 9)
     assert_same_rows(status, [(0, *arrived), (1, 0, None, None), (20, *arrived)])
 
@@ -103,23 +109,90 @@ def test_late_receipt_joins_two_sessions_of_a_running_stream(spark, tmp_path, ou
 def test_weeks_are_applied_whole_wherever_batches_end(spark, tmp_path, out, despite_stops):
     for data_dir in land_in_parts(tmp_path, parts=3, shuffled=False):
         despite_stops(
-            lambda: jobs.stream_history_refresh(spark, str(tmp_path), out.path, landed_until=datetime(2024, 7, 1)),
+            lambda: examples.stream_history_refresh(spark, str(tmp_path), out.path, landed_until=datetime(2024, 7, 1)),
             commits_per_attempt=4,
         )
-    assert_matches_sql(jobs.stream_history_refresh(spark, data_dir, out.path), "stream_history_refresh", data_dir)
+    assert_matches_sql(examples.stream_history_refresh(spark, data_dir, out.path), "stream_history_refresh", data_dir)
     for target, report in (("site", "ranges"), ("erp", "ranges"), ("charts", "chart")):
         editions = sorted(folder.name for folder in Path(out.path, "targets", target).iterdir())
         assert editions == [f"{report}-202407{monday}T000000" for monday in ("08", "15", "22", "29")]
 
 
-def test_straggler_of_a_finished_week_goes_with_the_next(spark, tmp_path, out):
+def published(out):
+    """The records in force at every consumer, by edition."""
+    return {
+        (target.name, edition): sorted(rows_of(held_records([target], edition, schema)))
+        for target, schema in zip(folder_targets(out, ["site", "charts"]), (RANGE_REPORT, CHART_REPORT))
+        for edition in target.location.names()
+    }
+
+
+def test_week_landed_in_parts_ends_like_the_week_landed_at_once(spark, tmp_path, out, despite_stops):
+    history = [delivery(f"2024-06-{day:02}T00:00:00", lead=day) for day in range(1, 31)]
+    # By itself the first posting would push twenty days out of the history; the whole week pushes out three.
+    week = [posted(delivery("2024-06-10T00:00:00", 50), "2024-07-01T09:00:00"), posted(delivery("2024-07-03T00:00:00"))]
+    data_dir = write_tables(tmp_path, delivery_history=history, feed_deliveries=week[:1])
+    assert examples.stream_history_refresh(spark, data_dir, (out / "parts").path).count() == 11
+    write_tables(tmp_path, feed_deliveries=week[1:])
+    in_parts = despite_stops(lambda: examples.stream_history_refresh(spark, data_dir, (out / "parts").path))
+    assert_same_rows(in_parts, as_tuples(history[3:] + week))
+    assert_same_rows(in_parts, examples.stream_history_refresh(spark, data_dir, (out / "whole").path))
+    assert published(out / "parts") == published(out / "whole") and len(published(out / "whole")) == 2
+
+
+def test_repair_during_an_open_week_is_kept(spark, tmp_path, out):
+    old, first, repaired, second, third = (delivery(f"2024-07-02T{hour}:00:00") for hour in range(10, 15))
+    data_dir = write_tables(tmp_path, delivery_history=[old], feed_deliveries=[posted(first)])
+    examples.stream_history_refresh(spark, data_dir, out.path)
+    HistoryStore(out).revise("repair", add=typed(spark, [repaired]))
+    for row in (second, third):
+        write_tables(tmp_path, feed_deliveries=[posted(row)])
+        history = examples.stream_history_refresh(spark, data_dir, out.path)
+    assert_same_rows(history, as_tuples([old, first, repaired, second, third]))
+
+
+def test_straggler_of_a_sealed_week_goes_with_the_next(spark, tmp_path, out):
     old, first, straggler = (delivery(f"2024-07-02T{hour}:00:00") for hour in (10, 11, 12))
     unreadable = posted(delivery("soon", date_orders=None), "2024-07-02T12:00:00")
     data_dir = write_tables(tmp_path, delivery_history=[old], feed_deliveries=[posted(first), unreadable])
-    jobs.stream_history_refresh(spark, data_dir, out.path)
+
+    def history_on(day):
+        return examples.stream_history_refresh(spark, data_dir, out.path, landed_until=datetime(2024, 7, day))
+
+    history_on(8)
     write_tables(tmp_path, feed_deliveries=[posted(straggler)])
-    waiting = jobs.stream_history_refresh(spark, data_dir, out.path, landed_until=datetime(2024, 7, 14))
-    assert_same_rows(waiting, as_tuples([old, first]))
-    assert_same_rows(jobs.stream_history_refresh(spark, data_dir, out.path), as_tuples([old, first, straggler]))
+    assert_same_rows(history_on(14), as_tuples([old, first]))
+    assert_same_rows(history_on(15), as_tuples([old, first, straggler]))
     quarantine = versioned.VersionedTable(out / "quarantine", "unparsed_receipt string")
     assert_same_rows(quarantine.read(), [("soon",)])
+
+
+@pytest.mark.parametrize("name", ["stream_order_matching", "stream_receiving_sessions"])
+def test_late_row_opens_and_rewrites_only_its_own_month(spark, tmp_path, out, monkeypatch, name):
+    monkeypatch.setattr(versioned, "COMPACT_AT", 1)
+    rows = [delivery(f"2024-{month:02}-15T12:00:00") for month in range(7, 13)]
+    orders = [{**row, "order_line_id": number} for number, row in enumerate(rows)]
+    data_dir = write_tables(tmp_path, open_orders=orders, feed_deliveries=map(posted, rows))
+    before = set(EXAMPLES[name](spark, data_dir, out.path).inputFiles())
+
+    opened, read = [], versioned.VersionedTable.read
+    monkeypatch.setattr(versioned.VersionedTable, "read", lambda *args: opened.append(read(*args)) or opened[-1])
+    result = EXAMPLES[name](spark, write_tables(tmp_path, feed_deliveries=[posted(rows[1])]), out.path)
+    assert_matches_sql(result, name, data_dir)
+    by_the_batch = [file for state in opened[:-1] for file in state.inputFiles()]
+    for files in (by_the_batch, before ^ set(result.inputFiles())):
+        assert {Path(file).parent.name for file in files} == {f"month={2024 * 12 + 8}"}
+
+
+def test_sessions_reach_over_several_months(spark, tmp_path, out):
+    def sessions_after(*days):
+        data_dir = write_tables(tmp_path, feed_deliveries=[posted(delivery(f"2024-{day}T00:00:00")) for day in days])
+        sessions = jobs.stream_receiving_sessions(spark, data_dir, out.path, gap=timedelta(days=20))
+        return sorted((f"{start:%m-%d}", f"{end:%m-%d}", count) for _, start, end, count, _ in sessions.collect())
+
+    assert sessions_after("01-25", "02-10", "02-28", "03-15", "04-02", "05-10", "09-01") == [
+        ("01-25", "04-02", 5),
+        ("05-10", "05-10", 1),
+        ("09-01", "09-01", 1),
+    ]
+    assert sessions_after("04-22", "09-22") == [("01-25", "05-10", 7), ("09-01", "09-01", 1), ("09-22", "09-22", 1)]
