@@ -57,7 +57,7 @@ class HistoryStore:
 
     def latest_label(self, prefix: str = "") -> str | None:
         """The label of the latest revision among those whose label begins with ``prefix``."""
-        version = self._table.latest_of(prefix)
+        version = self._table.latest_of(prefix) if prefix else self._table.version()
         return version.label if version else None
 
     def extent(self, label: str | None = None) -> Extent:

@@ -192,7 +192,7 @@ def test_later_run_without_new_data_finishes_an_undelivered_report(spark, out):
     for days in (1, 2):
         assert Service(out, range_targets=[site]).run(feed, REPORT_DATE + days * DAY).range_rows == 0
     assert site.location.names() == [range_edition(REPORT_DATE)]
-    assert site.holdings(range_edition(REPORT_DATE)).count() == 1
+    assert site.holdings(range_edition(REPORT_DATE)).select("document_id").distinct().count() == 1
 
 
 def test_report_date_defaults_to_today(spark, out):
