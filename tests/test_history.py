@@ -220,7 +220,8 @@ def test_chart_update_carries_one_summary_from_run_to_run(spark, tmp_path, out,
     data_dir = write_tables(tmp_path, delivery_history=year, feed_deliveries=map(posted, news))
     summarised, summarise = [], chart_summary.chart_summary
     monkeypatch.setattr(chart_summary, "chart_summary", lambda rows: summarised.append(rows) or summarise(rows))
-    for month, expired, added in ((2, 2, 1), (3, 4, 2), (3, 4, 2), (4, 5, 3), (5, 5, 3)):
+    # The end moves by 36, 31 and 28 days, which puts the cutoff at 20 February, 15 April and 13 May.
+    for month, expired, added in ((2, 2, 1), (3, 3, 2), (3, 3, 2), (4, 4, 3), (5, 4, 3)):
         report_date = datetime(2021, month, 1)
         chart = reports.incremental_chart_update(spark, data_dir, out.path, report_date=report_date)
         expected = chart_report(typed(spark, year[expired:] + news[:added]), report_date)
