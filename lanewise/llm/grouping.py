@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.operators.joins import lookup_each
+from lanewise.operators.joins import lookup, lookup_each
 from lanewise.session import shuffle_partitions
 from lanewise.storage.scratch import checkpoint
 
@@ -24,6 +24,18 @@ def crowded_keys(rows: DataFrame, key: str, few: float = FEW_ROWS) -> list[int]:
     return [value for value, size in sizes.items() if size > most]
 
 
+def sample_per_group(docs: DataFrame, group: str, most: int, seed: int = 0) -> DataFrame:
+    """At most ``most`` of the narrow rows ``docs`` per value of ``group``, with their ``rank`` from 1.
+
+    Rows are drawn by a hash of their ``doc_id``. Only about twice as many as are wanted meet in one task.
+    """
+    saved = checkpoint(docs).rows
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(1 << 53)
+    sized = lookup(saved, saved.groupBy(group).agg(F.count("*").alias("group_size")), [group])
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(lot, "doc_id")).alias("rank")
+    return sized.where(lot * F.col("group_size") <= 2 * most + 100).select(*docs.columns, rank).where(f"rank <= {most}")
+
+
 def shared_postings(texts: DataFrame, postings_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The postings whose ``key`` occurs with more than one ``member``.
 

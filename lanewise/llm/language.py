@@ -13,11 +13,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.batches import map_texts, portions
 from lanewise.llm.documents import one_row_per_id, texts_of, without
+from lanewise.llm.grouping import sample_per_group
 from lanewise.llm.words import ALPHABETIC, expand, mix, sorted_distinct, split_words
 
 UNDETERMINED = "und"
@@ -90,12 +91,10 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_confidence: flo
 def _excerpts(docs: DataFrame, max_examples: int, per_language: int, seed: int) -> pa.Table:
     rows = one_row_per_id(docs.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string")))
     labelled = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    lot = F.xxhash64("doc_id", F.lit(seed))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(lot)).alias("rank")
-    ranked = labelled.select("doc_id", "lang", rank).where(F.col("rank") <= per_language)
+    ranked = sample_per_group(labelled.select("doc_id", "lang"), "lang", per_language, seed)
     chosen = rows.drop("lang").join(F.broadcast(ranked.orderBy("rank", "lang").limit(max_examples)), "doc_id")
     size = F.col("size")
-    start = F.pmod(F.xxhash64(lot, size), F.greatest(F.length("text") - size + 1, F.lit(1))).cast("int")
+    start = F.pmod(F.xxhash64("rank", size), F.greatest(F.length("text") - size + 1, F.lit(1))).cast("int")
     sized = chosen.withColumn("size", F.explode(F.lit(list(EXCERPT_CHARACTERS))))
     excerpts = sized.select("rank", "lang", "size", F.substring("text", start + 1, size).alias("excerpt"))
     return excerpts.toArrow().sort_by([(column, "ascending") for column in ("rank", "lang", "size")])

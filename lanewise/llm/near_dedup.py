@@ -8,6 +8,7 @@ import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,7 @@ THRESHOLD = 0.75
 
 # So many common shingles (8 MB) are broadcast and sorted last. Any order gives the same result; this one is quick.
 _COMMON_SHINGLES = 1 << 20
+_TIE_CLASSES = 64
 # A shingle counts as common wherever this many different sets within so many bytes of text hold it.
 _COMMON_SETS, _COMMON_WITHIN = 3, 1 << 24
 # The share of a set, as a part of the threshold, that is left out of its prefix. Anything below 1 is exact.
@@ -110,9 +112,13 @@ def _common_shingles(texts: DataFrame, shingle_words: int) -> np.ndarray:
         return np.unique(later[later == shingles[: len(later)]], return_counts=True)
 
     counts = map_texts(texts.select("text"), count_common, "shingle long, surplus long", _COMMON_WITHIN)
-    totals = counts.groupBy("shingle").agg(F.sum("surplus").alias("surplus"))
-    top = totals.orderBy(F.desc("surplus"), "shingle").limit(_COMMON_SHINGLES).select("shingle")
-    return top.toArrow()["shingle"].to_numpy()[::-1].copy()
+    # Counts are put in classes, with ties divided by hash. The sizes of the classes say how many fit the broadcast.
+    level = F.floor(4 * F.log2(F.sum("surplus"))) * _TIE_CLASSES + F.pmod("shingle", F.lit(_TIE_CLASSES))
+    levels = checkpoint(counts.groupBy("shingle").agg(level.alias("level"))).rows
+    sizes = sorted(levels.groupBy("level").count().collect(), reverse=True)
+    taken = accumulate(size for _, size in sizes)
+    too_low = next((row.level for row, total in zip(sizes, taken) if total > _COMMON_SHINGLES), -1)
+    return levels.where(F.col("level") > too_low).toArrow().sort_by("level")["shingle"].to_numpy()
 
 
 def _prefix_postings(shingle_words: int, threshold: Fraction, common: Broadcast, batches: Batches) -> Iterator[tuple]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.batches import Batches, list_column, map_batches, text_slices
 from lanewise.llm.documents import texts_of
+from lanewise.llm.grouping import sample_per_group
 from lanewise.llm.words import NON_SPACE, split_words
 
 # The bound on labelled rows. With 64 dimensions, so many vectors take 5 MB.
@@ -62,7 +63,7 @@ def fit_quality(
     projection = _latent_space(texts, dimensions)
     usable = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality").where(F.col("quality").isin(0, 1))
     known = usable.groupBy("doc_id").agg(F.avg("quality").alias("label")).join(texts, "doc_id", "left_semi")
-    sample = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    sample = sample_per_group(known.withColumn("labelled", F.lit(True)), "labelled", max_examples)
 
     def place(batches: Batches) -> Iterator[tuple]:
         for block in _blocks(batches):

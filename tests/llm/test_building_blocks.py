@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm import tiles
 from lanewise.llm.documents import only, without
-from lanewise.llm.grouping import connected_components, shared_postings
+from lanewise.llm.grouping import connected_components, sample_per_group, shared_postings
 from lanewise.llm.words import ALPHANUMERIC, NON_SPACE, shingle_sets, split_words
 from lanewise.session import literal_table
 from tests.comparing import assert_same_rows, rows_of
@@ -87,6 +87,12 @@ def test_key_of_a_third_of_all_postings_is_measured_whole_but_spread(spark, no_b
     assert_same_rows(shared.where("key = 100").select("member", "leader", "frequency"), [(602, 602, 2), (605, 602, 2)])
 
 
+def test_sample_is_full_for_large_groups_and_whole_for_small_ones(spark):
+    docs = spark.range(100_003).selectExpr("id AS doc_id", "id < 3 AS rare")
+    sizes = sample_per_group(docs, "rare", 50).groupBy("rare").agg(F.count_distinct("doc_id"), F.max("rank"))
+    assert_same_rows(sizes, [(False, 50, 50), (True, 3, 3)])
+
+
 @pytest.mark.parametrize("most, broadcast", [(5, True), (4, False)])
 def test_ids_are_broadcast_only_within_their_bound(spark, configure, monkeypatch, capsys, most, broadcast):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1"})

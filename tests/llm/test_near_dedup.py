@@ -42,6 +42,13 @@ def test_shared_boilerplate_makes_no_candidates(spark, monkeypatch):
     assert seen[0].isEmpty()
 
 
+def test_result_is_the_same_when_few_common_shingles_fit_the_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_COMMON_SHINGLES", 20)
+    docs = {seed: f"{prose('boilerplate', 100)} {prose(seed, seed % 40)}" for seed in range(200)}
+    assert 10 < len(near_dedup._common_shingles(frame(spark, docs), 5)) <= 20
+    assert_same_rows(near_duplicates(frame(spark, docs)), plain.near_copies(docs))
+
+
 def test_threshold_must_be_a_share(spark):
     with pytest.raises(ValueError):
         near_duplicates(frame(spark, {}), threshold=0)
