@@ -91,3 +91,19 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fold(folds: int) -> Column:
     """A document's fold, which does not depend on the rest of the table."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        exact_copies,
+        near_copies,
+        repeated_passages,
+        benchmark_overlap,
+        personal_data_spans,
+        secret_spans,
+        quality_scores,
+        document_languages,
+        packed_pieces,
+    )
+}

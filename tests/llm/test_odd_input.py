@@ -6,24 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
-from lanewise.llm import jobs
+from lanewise.llm.jobs import JOBS, read_corpus_table
 from lanewise.session import literal_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import LANGUAGES, ODD_TEXTS, prose, write_corpus
 
-JOBS = [
-    "exact_copies",
-    "personal_data_spans",
-    "secret_spans",
-    "quality_scores",
-    "repeated_passages",
-    "packed_pieces",
-    "document_languages",
-    "benchmark_overlap",
-    "near_copies",
-]
 FILTERS = [name for name, _ in STAGES[:-1]]
-EVERYTHING = JOBS + [name for name, _ in STAGES]
+EVERYTHING = [*JOBS, *dict(STAGES)]
 DOCUMENTS = "doc_id long, text string, lang string"
 CLASHING = "row key member size count value score spans kept rank start length offset listed_id component_id _salt"
 
@@ -49,8 +38,8 @@ def results(spark, tmp_path_factory):
 
     def run(name, folder):
         if name in JOBS:
-            return getattr(jobs, name)(spark, folder).toArrow()
-        return dict(STAGES)[name](spark, jobs.read_corpus_table(spark, folder), folder).toArrow()
+            return JOBS[name](spark, folder).toArrow()
+        return dict(STAGES)[name](spark, read_corpus_table(spark, folder), folder).toArrow()
 
     with ThreadPoolExecutor(max_workers=5) as pool:
         return {name: {kind: pool.submit(run, name, folder) for kind, folder in folders.items()} for name in EVERYTHING}

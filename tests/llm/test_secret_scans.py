@@ -8,10 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lanewise.llm import jobs
+from lanewise.llm.__main__ import main
 from lanewise.llm.secret_scans import BASE_RULES, RULES, Rule, scan_versions
 from lanewise.session import literal_table
+from lanewise.storage.versioned import load_table
 from tests.comparing import assert_same_rows
 from tests.llm import plain
+from tests.llm.corpus import frame, write_corpus
 
 ACCESS_KEY = "AKIA" + "X" * 16
 FRAGMENTS = ["token", "PassWd", "api_key", "ſecret", "=", ":", " ", '"', "abc12", "é", "AKIA", ACCESS_KEY, "0f" * 6]
@@ -77,3 +80,11 @@ def test_stopped_scan_of_a_blob_on_very_many_paths(spark, out, despite_stops, no
     rows = versions(spark, *[(f"copy {n}", n, ACCESS_KEY if n % 2 else f"text {n}") for n in range(2000)])
     scan = despite_stops(lambda: scan_versions(rows, ["path", "blob"], out))
     assert_same_rows(spans_of(scan).groupBy("kind").count(), [("access", 1000), (None, 1000)])
+
+
+def test_command_builds_on_the_ledger_of_its_last_run(spark, tmp_path, out):
+    data_dir = write_corpus(tmp_path, documents=frame(spark, {1: ACCESS_KEY, 2: ACCESS_KEY}))
+    for run in ("first", "second"):
+        main(["secret_spans", data_dir, "--out-dir", out.path, "--save", str(tmp_path / run)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "second")).select("spans"), [("access:0:20",)] * 2)
+    assert load_table(out / "secret_ledger").count() == 1
