@@ -30,18 +30,18 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")))
 
 
-def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` occurs in ``chosen``."""
-    return _pick(docs, chosen, "left_semi")
+def only(docs: DataFrame, chosen: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose integer ``key`` occurs in ``chosen``."""
+    return _pick(docs, chosen, key, "left_semi")
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` does not occur in ``dropped``, one row each and with all their columns."""
-    return _pick(one_row_per_id(docs), dropped, "left_anti")
+    return _pick(one_row_per_id(docs), dropped, "doc_id", "left_anti")
 
 
-def _pick(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+def _pick(docs: DataFrame, listed: DataFrame, key: str, how: str) -> DataFrame:
     """The ids are counted, and broadcast within :data:`BROADCAST_IDS` unless the session broadcasts nothing."""
-    ids = checkpoint(listed.select(F.col("doc_id").alias("listed_id")))
+    ids = checkpoint(listed.select(F.col(key).alias("listed_id")))
     small = ids.count <= BROADCAST_IDS and broadcast_limit(docs.sparkSession) >= 0
-    return docs.join(F.broadcast(ids.rows) if small else ids.rows, docs["doc_id"] == ids.rows["listed_id"], how)
+    return docs.join(F.broadcast(ids.rows) if small else ids.rows, docs[key] == ids.rows["listed_id"], how)

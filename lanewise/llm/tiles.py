@@ -14,10 +14,11 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.batches import Batches, map_batches, runs_of
+from lanewise.llm.documents import only
 from lanewise.llm.grouping import connected_components
 from lanewise.operators.joins import lookup
 from lanewise.session import shuffle_partitions
@@ -54,7 +55,8 @@ def similar_components(
     component, where no further link could change anything.
     """
     sets = checkpoint(sets.select("member", "shingles")).rows
-    placed = checkpoint(_in_bands(cells, sets, threshold, chunk_weight), divided=F.count_if(F.col("chunks") > 1))
+    banded = _in_bands(_merged_cells(cells), sets, threshold, chunk_weight)
+    placed = checkpoint(banded, divided=F.count_if(F.col("chunks") > 1))
     chunk = _chunk(F.col("chunks"))
     diagonal = placed.rows.withColumns({"row": chunk, "column": chunk, "component": F.col("member")})
     components = connected_components(_links(diagonal, sets, threshold))
@@ -62,10 +64,24 @@ def similar_components(
         return components
     divided = placed.rows.where(F.col("chunks") > 1).join(components, "member", "left")
     labelled = checkpoint(divided.withColumn("component", F.coalesce("component", "member"))).rows
-    further = checkpoint(_links(_across_chunks(labelled, chunk_weight), sets, threshold))
+    involved = only(sets, labelled.select("member").distinct(), "member")
+    further = checkpoint(_links(_across_chunks(labelled, chunk_weight), involved, threshold))
     return connected_components(further.rows.union(components)) if further.count else components
 
 
+def _merged_cells(cells: DataFrame) -> DataFrame:
+    """Merge every cell into the one that is the first of most of its members.
+
+    A group of near copies comes in many cells with almost the same members, and its sets would travel to each.
+    Merging cells can only add pairs, so it loses no link.
+    """
+    firsts = cells.withColumn("first", F.min("cell").over(Window.partitionBy("member")))
+    votes = firsts.groupBy("cell", "first").count()
+    targets = votes.groupBy("cell").agg(F.max(F.struct("count", "first"))["first"].alias("target"))
+    moved = lookup(cells, targets.where(F.col("target") != F.col("cell")), ["cell"], "left")
+    return moved.select(F.coalesce("target", "cell").alias("cell"), "member").distinct()
+
+
 def _in_bands(cells: DataFrame, sets: DataFrame, threshold: Fraction, chunk_weight: int) -> DataFrame:
     """Sizes of similar sets differ by one band at most, so each set lives in its band and visits the one below."""
     size = F.size("shingles")
