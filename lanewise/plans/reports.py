@@ -25,7 +25,7 @@ from lanewise.service.maintenance import refresh_history
 from lanewise.service.weekly import chart_edition, range_edition
 from lanewise.sinks.files import DOCUMENT_SIZE
 from lanewise.sinks.publisher import Editions, PublicationError, Publisher
-from lanewise.sinks.quarantine import quarantining
+from lanewise.sinks.quarantine import quarantining, refuse_any
 from lanewise.sinks.targets import OfflineTarget, folder_targets, held_records
 from lanewise.sources.feed import read_feed
 from lanewise.sources.tables import read_history, read_history_text, read_ranges
@@ -87,14 +87,17 @@ def lead_time_facts(
 ) -> DataFrame:
     """Store every delivery of a day or more with parsed times, offer and lead time, as a base for further analysis.
 
-    The same pass sets the rows with malformed times aside. They are quarantined or, if ``strict``, fail the job.
+    The same pass sets the rows with malformed times aside for the quarantine. If ``strict``, they are looked for
+    first, and fail the job before it writes anything.
     """
     out, history = workspace(spark, out_dir), read_history(spark, data_dir)
+    if strict:
+        refuse_any(malformed_times(history))
     table = VersionedTable(out / "lead_time_facts", prepare.LEAD_TIME_FACTS)
     rows = prepare.lead_time_facts(history, F.when(has_malformed_time(), F.struct(*history.columns)).alias("fault"))
     is_sound = F.isnull("fault")
     folders, written = table.stage_where(rows.where((F.col("delivery") > 0) | ~is_sound), is_sound)
-    with quarantining(malformed_times(written.select("fault.*")), out, strict):
+    with quarantining(malformed_times(written.select("fault.*")), out):
         return table.read(table.commit(table.version(), folders).folders)
 
 

@@ -15,6 +15,13 @@ class MalformedInput(ValueError):
     """A strict job met input that it cannot read."""
 
 
+def refuse_any(faults: DataFrame) -> None:
+    """Raise :class:`MalformedInput` if there is a fault."""
+    fault = faults.first()
+    if fault is not None:
+        raise MalformedInput(f"Malformed input, for example: {fault.asDict()}")
+
+
 @contextmanager
 def quarantining(faults: DataFrame, out: Location, strict: bool = False) -> Iterator[None]:
     """Save ``faults`` to the table ``quarantine`` in ``out`` while the body runs.
@@ -22,9 +29,7 @@ def quarantining(faults: DataFrame, out: Location, strict: bool = False) -> Iter
     If ``strict``, any fault raises :class:`MalformedInput` instead, before the body starts.
     """
     if strict:
-        fault = faults.first()
-        if fault is not None:
-            raise MalformedInput(f"Malformed input, for example: {fault.asDict()}")
+        refuse_any(faults)
         yield
         return
     with ThreadPoolExecutor(max_workers=1) as pool:

@@ -120,7 +120,7 @@ def test_missing_times_do_not_fail_a_strict_job(spark, tmp_path):
 @pytest.mark.parametrize("job", [examples.delivery_ranges, examples.chart_statistics])
 def test_reports_are_written_as_json_arrays_in_column_order(spark, awkward_dir, out, job):
     report = job(spark, awkward_dir, out.path)
-    files = Path(out.path).glob("*/documents/*/part-*")
+    files = Path(out.path).glob("*/documents/*/*.json")
     records = [record for file in files for record in json.loads(file.read_text())]
     assert {tuple(record) for record in records} == {tuple(report.columns)}
     assert_same_rows([tuple(record.values()) for record in records], report)
