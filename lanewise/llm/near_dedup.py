@@ -21,7 +21,7 @@ from lanewise.llm.batches import Batches, list_column, map_batches, map_texts, t
 from lanewise.llm.documents import only, texts_of, without
 from lanewise.llm.grouping import shared_postings
 from lanewise.llm.tiles import CHUNK_WEIGHT, as_fraction, similar_components
-from lanewise.llm.words import NON_SPACE, bounds_of, shingle_sets, split_words
+from lanewise.llm.words import NON_SPACE, bounds_of, expand, shingle_sets, split_words
 from lanewise.operators.joins import lookup
 from lanewise.storage.scratch import checkpoint
 
@@ -59,7 +59,7 @@ def near_duplicates(
 
     common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, shingle_words))
     prefixes = partial(_prefix_postings, shingle_words, ratio, common)
-    postings = shared_postings(texts, lambda some: map_batches(some, prefixes, "key long, member long"))
+    postings = shared_postings(texts, lambda some: map_batches(some, prefixes, "key long, member long, position int"))
     cells = checkpoint(_cells(postings, distinct, ratio)).rows
     candidates = only(texts, cells.select(F.col("member").alias("doc_id")).distinct())
     sets = map_texts(candidates, partial(_whole_sets, shingle_words), "member long, shingles array<long>")
@@ -132,7 +132,8 @@ def _prefix_postings(shingle_words: int, threshold: Fraction, common: Broadcast,
         for shingles, rank in zip(sets.values(), commonness):
             length = len(shingles) - len(shingles) * suffix.numerator // suffix.denominator
             prefixes.append(shingles[np.argsort(rank, kind="stable")[:length]])
-        yield np.concatenate(prefixes), np.repeat(list(sets), [len(prefix) for prefix in prefixes])
+        owners, positions = expand(np.array([len(prefix) for prefix in prefixes]))
+        yield np.concatenate(prefixes), np.array(list(sets))[owners], positions
 
 
 def _cells(postings: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFrame:
@@ -142,10 +143,17 @@ def _cells(postings: DataFrame, distinct: DataFrame, threshold: Fraction) -> Dat
     prefixes have at least ``needed`` shingles in common. The rarest of these is still there after each set has
     dropped its ``needed - 1`` most frequent ones. Shingles with the same leader then make one cell together, which
     spares two near copies from meeting once for every shingle.
+
+    The last of the first ``needed`` common shingles cannot come before a set's ``needed``-th shared one. Only what
+    follows that position can add to them, which bounds the overlap with any partner.
     """
-    posting = F.struct("frequency", "key", "leader")
-    shared = postings.groupBy(F.col("member").alias("digest")).agg(F.collect_list(posting).alias("shared"))
+    posting = F.struct("frequency", "key", "leader", "position")
+    shared = postings.groupBy(F.col("member").alias("digest")).agg(F.collect_set(posting).alias("shared"))
     share = threshold * (1 - _SUFFIX)
     needed = F.ceil(F.col("size") * share.numerator / share.denominator).cast("int")
-    rarest = F.slice(F.sort_array("shared"), 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)))
-    return shared.join(distinct, "digest").select(F.explode(F.array_distinct(rarest["leader"])).alias("cell"), "member")
+    rarest = F.slice(F.sort_array("shared"), 1, F.size("shared") - needed + 1)
+    following = F.col("size") - 1 - F.element_at(F.sort_array("shared.position"), needed)
+    candidates = shared.join(distinct, "digest").where(F.size("shared") >= needed)
+    leaders = F.array_distinct(rarest["leader"]).alias("leaders")
+    listed = candidates.select("member", (needed + following).alias("most_shared"), leaders)
+    return listed.select(F.explode_outer("leaders").alias("cell"), "member", "most_shared")

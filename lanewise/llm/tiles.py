@@ -48,12 +48,14 @@ def similar_components(
     """``member`` and ``component`` for sets linked, directly or not, by a Jaccard similarity of ``threshold`` or more.
 
     ``cells`` has distinct rows of ``cell`` and ``member``; ``sets`` has each member's sorted, distinct, non-empty
-    ``shingles``. A component is named by its least member, which is not listed itself.
+    ``shingles``. If it is known how many shingles a member shares with any other at most, ``cells`` may say so in
+    ``most_shared``. A component is named by its least member, which is not listed itself.
 
     Every chunk is first compared with itself, in linear time overall. That joins most of a large group of near
-    copies into one component. Chunks are then compared with each other, except within each band's largest
-    component, where no further link could change anything.
+    copies into one component. Chunks are then compared with each other, except where no link could be new.
     """
+    if "most_shared" not in cells.columns:
+        cells = cells.withColumn("most_shared", F.lit(None).cast("long"))
     sets = checkpoint(sets.select("member", "shingles")).rows
     banded = _in_bands(_merged_cells(cells), sets, threshold, chunk_weight)
     placed = checkpoint(banded, divided=F.count_if(F.col("chunks") > 1))
@@ -79,21 +81,31 @@ def _merged_cells(cells: DataFrame) -> DataFrame:
     votes = firsts.groupBy("cell", "first").count()
     targets = votes.groupBy("cell").agg(F.max(F.struct("count", "first"))["first"].alias("target"))
     moved = lookup(cells, targets.where(F.col("target") != F.col("cell")), ["cell"], "left")
-    return moved.select(F.coalesce("target", "cell").alias("cell"), "member").distinct()
+    return moved.select(F.coalesce("target", "cell").alias("cell"), "member", "most_shared").distinct()
 
 
 def _in_bands(cells: DataFrame, sets: DataFrame, threshold: Fraction, chunk_weight: int) -> DataFrame:
-    """Sizes of similar sets differ by one band at most, so each set lives in its band and visits the one below."""
-    size = F.size("shingles")
+    """Sizes of similar sets differ by one band at most, so each set lives in its band and visits the one below.
+
+    A pair is found at the home of its smaller set. A set is ``passive`` where it cannot be that smaller one, and
+    is left out where even the smallest set is too large for what it has to share.
+    """
+    size, smallest = F.col("size"), F.col("smallest")
+
+    def may_match(other_size: Column) -> Column:
+        shared = F.least("most_shared", size)
+        return (threshold.numerator + threshold.denominator) * shared >= threshold.numerator * (size + other_size)
+
     # The margin keeps rounding from putting two bands between sizes whose ratio is exactly the threshold.
     home = F.floor(F.log(size) / math.log(1.001 / threshold))
-    sized = cells.join(sets.select("member", home.alias("home"), (size + _SET_WEIGHT).alias("weight")), "member")
-    banded = checkpoint(sized.withColumn("band", F.explode(F.array("home", F.col("home") - 1)))).rows
-    bands = banded.groupBy(*_BAND).agg(
-        F.ceil(F.sum("weight") / chunk_weight).alias("chunks"),
-        ((F.count("*") > 1) & F.bool_or(F.col("home") == F.col("band"))).alias("has_pairs"),
-    )
-    return lookup(banded, bands.where("has_pairs"), _BAND).select(*_BAND, "member", "weight", "chunks")
+    sized = cells.join(sets.select("member", F.size("shingles").cast("long").alias("size")), "member")
+    in_both = sized.withColumn("band", F.explode(F.array(home, home - 1)))
+    roles = {"weight": size + _SET_WEIGHT, "passive": (F.col("band") != home) | ~may_match(size)}
+    banded = checkpoint(in_both.withColumns(roles)).rows
+    hosts = banded.where(~F.col("passive")).groupBy(*_BAND).agg(F.min(size).alias("smallest"))
+    present = checkpoint(lookup(banded, hosts, _BAND).where((size >= smallest) & may_match(smallest))).rows
+    bands = present.groupBy(*_BAND).agg(F.ceil(F.sum("weight") / chunk_weight).alias("chunks"), F.count("*").alias("n"))
+    return lookup(present, bands.where("n > 1"), _BAND).select(*_BAND, "member", "weight", "passive", "chunks")
 
 
 def _chunk(chunks: Column) -> Column:
@@ -101,17 +113,20 @@ def _chunk(chunks: Column) -> Column:
 
 
 def _across_chunks(labelled: DataFrame, chunk_weight: int) -> DataFrame:
-    """Tiles in which every set outside its band's largest component, the core, meets every set of the band.
+    """Tiles in which every set outside its band's core meets every set of the band.
 
-    Chunks are numbered with those of the outsiders first, and the tile of two chunks has the lower one as its row.
+    The core is the heaviest group whose sets need not meet each other: one component, or all passive sets. Chunks
+    are numbered with those of the outsiders first, and the tile of two chunks has the lower one as its row.
     """
-    weights = labelled.groupBy(*_BAND, "component").agg(F.sum("weight").alias("weight"))
+    groups = F.array_compact(F.array(F.col("component").cast("string"), F.when(F.col("passive"), "passive")))
+    weights = labelled.withColumn("group", F.explode(groups)).groupBy(*_BAND, "group").agg(F.sum("weight").alias("sum"))
+    total = F.sum(F.when(F.col("group") != "passive", F.col("sum")))
     bands = weights.groupBy(*_BAND).agg(
-        F.max(F.struct("weight", "component"))["component"].alias("core"),
-        F.ceil(F.max("weight") / chunk_weight).alias("inner"),
-        F.ceil((F.sum("weight") - F.max("weight")) / chunk_weight).alias("outer"),
+        F.max(F.struct("sum", "group"))["group"].alias("core"),
+        F.ceil(F.max("sum") / chunk_weight).alias("inner"),
+        F.ceil((total - F.max("sum")) / chunk_weight).alias("outer"),
     )
-    inner, outer, in_core = F.col("inner"), F.col("outer"), F.col("component") == F.col("core")
+    inner, outer, in_core = F.col("inner"), F.col("outer"), F.array_contains(groups, F.col("core"))
     own = F.when(in_core, outer + _chunk(inner)).otherwise(_chunk(outer))
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
     paired = lookup(labelled, bands.where(outer > 0), _BAND).withColumn("partner", F.explode(partners))

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from lanewise.llm import near_dedup
+from lanewise.llm import near_dedup, tiles
 from lanewise.llm.near_dedup import near_duplicates
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import plain
@@ -42,6 +42,18 @@ def test_shared_boilerplate_makes_no_candidates(spark, monkeypatch):
     assert seen[0].isEmpty()
 
 
+def test_forms_that_are_alike_but_not_similar_enough_never_reach_a_tile(spark, monkeypatch):
+    tiled, link = [], tiles._links
+    monkeypatch.setattr(tiles, "_links", lambda *args: tiled.append(args[0].count()) or link(*args))
+    docs = {seed: f"{prose('form', 104)} {prose(seed, 20 + seed % 10)}" for seed in range(1500)}
+    assert near_duplicates(frame(spark, docs)).where("doc_id != component_id").isEmpty()
+    assert tiled == [0]
+
+    tiled.clear()
+    with_blank_form = near_duplicates(frame(spark, {**docs, -1: prose("form", 104)}), chunk_weight=100_000)
+    assert with_blank_form.where("component_id != -1").isEmpty() and sum(tiled) < 3 * len(docs)
+
+
 def test_result_is_the_same_when_few_common_shingles_fit_the_broadcast(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "_COMMON_SHINGLES", 20)
     docs = {seed: f"{prose('boilerplate', 100)} {prose(seed, seed % 40)}" for seed in range(200)}
