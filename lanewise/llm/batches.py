@@ -15,11 +15,19 @@ from pyspark.sql.types import StructType
 # Array code needs some twenty times the bytes of its texts, and is quickest while that stays near the cache.
 SLICE_BYTES = 1 << 20
 
+# Spark hands over 64 MB at a time by default, and holds several copies of that outside the executor's heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 Batches = Iterable[pa.RecordBatch]
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str | StructType) -> DataFrame:
-    """Give ``work`` the batches of each partition. It yields columns of ``schema``: Arrow, NumPy or lists."""
+    """Give ``work`` the batches of each partition. It yields columns of ``schema``: Arrow, NumPy or lists.
+
+    A session that has no limit of its own on the bytes of an Arrow batch is given one.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(fields)
     # The code travels with the task, so executors need no installed copy of this package.
@@ -29,15 +37,14 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]],
         for columns in work(batches):
             arrays = [pa.array(column, field.type) for column, field in zip(columns, arrow_schema, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 
 
-def map_texts(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: str, slice_bytes: int = SLICE_BYTES
-) -> DataFrame:
+def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
     """Turn every slice of rows with a ``text`` into columns of ``schema``."""
-    return map_batches(rows, lambda batches: map(work, text_slices(batches, slice_bytes)), schema)
+    return map_batches(rows, lambda batches: map(work, text_slices(batches)), schema)
 
 
 def text_slices(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -5,10 +5,11 @@ take quadratic time, so a prefix filter first deals the documents into cells. Th
 """
 
 import hashlib
+from collections import ChainMap
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, batched
 
 import numpy as np
 import pandas as pd
@@ -31,8 +32,8 @@ THRESHOLD = 0.75
 # So many common shingles (8 MB) are broadcast and sorted last. Any order gives the same result; this one is quick.
 _COMMON_SHINGLES = 1 << 20
 _TIE_CLASSES = 64
-# A shingle counts as common wherever this many different sets within so many bytes of text hold it.
-_COMMON_SETS, _COMMON_WITHIN = 3, 1 << 24
+# A shingle counts as common wherever this many different sets within so many slices of a task hold it.
+_COMMON_SETS, _COMMON_WITHIN = 3, 12
 # The share of a set, as a part of the threshold, that is left out of its prefix. Anything below 1 is exact.
 _SUFFIX = Fraction(8, 9)
 
@@ -78,9 +79,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
 
 
 def _sets(shingle_words: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    for part in text_slices([batch]):
-        words = split_words(part["text"], NON_SPACE)
-        yield from shingle_sets(words.hashes(), words.bounds[:-1], words.bounds[1:], shingle_words)
+    words = split_words(batch["text"], NON_SPACE)
+    return shingle_sets(words.hashes(), words.bounds[:-1], words.bounds[1:], shingle_words)
 
 
 def _digest(shingles: np.ndarray) -> list[int]:
@@ -105,13 +105,14 @@ def _distinct_sets(shingle_words: int, batch: pa.RecordBatch) -> dict[int, np.nd
 def _common_shingles(texts: DataFrame, shingle_words: int) -> np.ndarray:
     """The shingles of boilerplate and much-copied texts in the whole corpus, the most common one last."""
 
-    def count_common(batch: pa.RecordBatch) -> tuple:
-        shingles = np.concatenate(list(_distinct_sets(shingle_words, batch).values()))
-        shingles.sort()
-        later = shingles[_COMMON_SETS - 1 :]
-        return np.unique(later[later == shingles[: len(later)]], return_counts=True)
+    def count_common(batches: Batches) -> Iterator[tuple]:
+        for slices in batched(map(partial(_distinct_sets, shingle_words), text_slices(batches)), _COMMON_WITHIN):
+            shingles = np.concatenate(list(ChainMap(*slices).values()))
+            shingles.sort()
+            later = shingles[_COMMON_SETS - 1 :]
+            yield np.unique(later[later == shingles[: len(later)]], return_counts=True)
 
-    counts = map_texts(texts.select("text"), count_common, "shingle long, surplus long", _COMMON_WITHIN)
+    counts = map_batches(texts.select("text"), count_common, "shingle long, surplus long")
     # Counts are put in classes, with ties divided by hash. The sizes of the classes say how many fit the broadcast.
     level = F.floor(4 * F.log2(F.sum("surplus"))) * _TIE_CLASSES + F.pmod("shingle", F.lit(_TIE_CLASSES))
     levels = checkpoint(counts.groupBy("shingle").agg(level.alias("level"))).rows
