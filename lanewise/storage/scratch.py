@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from lanewise.session import shuffle_partitions
 from lanewise.storage.location import Location
 
 _SETTING = "spark.checkpoint.dir"
 _BYTES_PER_FIELD = 8
+# Less than this is not worth a task of its own.
+_LEAST_PARTITION_BYTES = 1 << 18
 
 
 def _runs_in_one_process(spark: SparkSession) -> bool:
@@ -63,7 +66,11 @@ def checkpoint(rows: DataFrame, **measures: Column) -> Checkpoint:
     named = {"_count": F.count("*"), "_bytes": F.sum(_row_bytes(rows.schema)), **measures}
     saved = rows.observe(observation, *[column.alias(name) for name, column in named.items()]).checkpoint()
     seen = dict(observation.get)
-    return Checkpoint(saved, seen.pop("_count"), seen.pop("_bytes") or 0, seen)
+    count, size = seen.pop("_count"), seen.pop("_bytes") or 0
+    tasks = size // _LEAST_PARTITION_BYTES + 1
+    if tasks < shuffle_partitions(rows.sparkSession):
+        saved = saved.coalesce(tasks)
+    return Checkpoint(saved, count, size, seen)
 
 
 def _row_bytes(schema: StructType) -> Column:
