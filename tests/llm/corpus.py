@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "one",
     "One  TWO\tthree",
     "one two three",
-    "É é ß İ 語 😀 a b \x00 \x1c é <|endoftext|>",
+    "É é ß İ 語 😀 a\u00a0b \x00 \x1c e\u0301 <|endoftext|>",
     "x" * 300_000,
     "9" * 3_000,
     "again " * 20_000,
