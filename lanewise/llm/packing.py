@@ -9,7 +9,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, chain, groupby
+from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from lanewise.llm.batches import Batches, list_column, map_batches, runs_of, text_slices
+from lanewise.llm.batches import Batches, map_batches, runs_of, text_slices
 from lanewise.llm.documents import texts_of
 from lanewise.llm.words import NON_SPACE, bounds_of, expand, split_words
 from lanewise.storage.scratch import checkpoint
@@ -34,9 +34,11 @@ OPEN_SEQUENCES = 8192
 SHARD_PIECES = 100_000
 
 _TOKENIZER_FILE = "word_bpe_49k.json"
-# A task looks up the words of so much text at once, and remembers words and their ids up to so many bytes.
+# A worker looks up the words of so much text at once, and remembers words and their ids up to so many bytes.
 _LOOKUP_BYTES, _REMEMBERED_BYTES = 1 << 22, 1 << 25
-_PROBE = "It's a  Probe,\n\twith 12 .5 spaces: é ́x ΟΔΟΣ 語 ! ! \r\n\v\f's end "
+_TEXTS_AT_ONCE = 1_000
+_IDS = pa.list_(pa.uint32())
+_PROBE = "It's a  Probe,\n\twith 12 .5 spaces: é \u0301x ΟΔΟΣ 語 ! ! \r\n\v\f's end "
 
 
 def tokenize_pieces(
@@ -53,9 +55,9 @@ def tokenize_pieces(
     once, a row without an id is left out, and other columns are ignored.
     """
     path = Path(tokenizer_file) if tokenizer_file else Path(os.environ["TOKENIZER_DIR"], _TOKENIZER_FILE)
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_batches(texts_of(docs), partial(_pieces, definition, capacity, end_id), schema)
+    return map_batches(texts_of(docs), partial(_pieces, shared, capacity, end_id), schema)
 
 
 def pack(
@@ -147,42 +149,49 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._encode([_PROBE]).flatten() == self._encode(_PROBE.split()).flatten()
-        self._words, self._ids = pa.array([], pa.large_string()), self._encode([])
+        probe = " ".join([_PROBE, *map(str, self._tokenizer.get_added_tokens_decoder().values())])
+        self._by_word = self._encode(pa.array([probe])).flatten() == self._encode(pa.array(probe.split())).flatten()
+        self._words, self._ids = pa.chunked_array([], pa.string()), pa.chunked_array([], _IDS)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
         if not self._by_word:
-            encoded = self._encode(texts.to_pylist())
+            encoded = self._encode(texts)
             return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()
         words = split_words(texts, NON_SPACE, lower=False)
         distinct = words.strings().dictionary_encode()
-        encoded = self._recall(distinct.dictionary).take(distinct.indices)
+        encoded = self._recall(distinct.dictionary.cast(pa.string())).take(distinct.indices)
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[words.bounds]
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         # Hashing the new words and probing with the remembered ones is cheaper than the other way round.
-        among_new = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(among_new >= 0)
-        places = np.full(len(words), -1)
-        places[among_new[known]] = known
-        unknown = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unknown))
-        ids = pa.concat_arrays([self._ids, self._encode(unknown.to_pylist())])
+        among_new = pc.index_in(self._words, words)
+        known = among_new.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new_words = words.take(unknown)
+        new_ids = self._encode(new_words)
+        ids = pa.concat_arrays([*self._ids.filter(among_new.is_valid()).chunks, new_ids])
         if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, unknown]), ids
-        return ids.take(places)
+            self._words = pa.chunked_array([*self._words.chunks, new_words])
+            self._ids = pa.chunked_array([*self._ids.chunks, new_ids])
+        return ids.take(np.argsort(np.append(known, unknown)))
 
-    def _encode(self, texts: list[str]) -> pa.ListArray:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        ids = [encoding.ids for some in batched(texts, 1000) for encoding in encode(some)]
-        return list_column(np.fromiter(chain.from_iterable(ids), "<u4"), bounds_of([len(own) for own in ids]))
+    def _encode(self, texts: pa.Array) -> pa.ListArray:
+        parts = [pa.array([], _IDS)]
+        for first in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = texts.slice(first, _TEXTS_AT_ONCE).to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+        return pa.concat_arrays(parts)
 
 
-def _pieces(definition: Broadcast, capacity: int, end_id: int, batches: Batches) -> Iterator[tuple]:
+def _pieces(shared: Broadcast, capacity: int, end_id: int, batches: Batches) -> Iterator[tuple]:
     # A task has one core, so the tokenizer is not to start threads of its own.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encode = _Encoder(definition.value)
+    # A worker keeps its copy of a broadcast from task to task, and with it the words that it has tokenised.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = _Encoder(shared.value["definition"])
+    encode = shared.value["encoder"]
     for batch in text_slices(batches, _LOOKUP_BYTES):
         ids, bounds = encode(batch["text"])
         ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
