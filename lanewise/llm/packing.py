@@ -6,6 +6,7 @@ as a stream: a piece goes to the open sequence that it fills best, and when too
 
 import math
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
@@ -24,7 +25,7 @@ from tokenizers import Tokenizer
 
 from lanewise.llm.batches import Batches, map_batches, runs_of, text_slices
 from lanewise.llm.documents import texts_of
-from lanewise.llm.words import NON_SPACE, bounds_of, expand, split_words
+from lanewise.llm.words import NON_SPACE, Words, bounds_of, expand, split_words
 from lanewise.storage.scratch import checkpoint
 
 SEQUENCE_TOKENS = 4096
@@ -38,6 +39,7 @@ _TOKENIZER_FILE = "word_bpe_49k.json"
 _LOOKUP_BYTES, _REMEMBERED_BYTES = 1 << 22, 1 << 25
 _TEXTS_AT_ONCE = 1_000
 _IDS = pa.list_(pa.uint32())
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _PROBE = "It's a  Probe,\n\twith 12 .5 spaces: é \u0301x ΟΔΟΣ 語 ! ! \r\n\v\f's end "
 
 
@@ -151,6 +153,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         probe = " ".join([_PROBE, *map(str, self._tokenizer.get_added_tokens_decoder().values())])
         self._by_word = self._encode(pa.array([probe])).flatten() == self._encode(pa.array(probe.split())).flatten()
+        self._may_simplify = _ignores_case_and_splits_off_stops(self._tokenizer)
         self._words, self._ids = pa.chunked_array([], pa.string()), pa.chunked_array([], _IDS)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -159,6 +162,8 @@ class _Encoder:
             encoded = self._encode(texts)
             return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()
         words = split_words(texts, NON_SPACE, lower=False)
+        if self._may_simplify:
+            words = _simplified(words)
         distinct = words.strings().dictionary_encode()
         encoded = self._recall(distinct.dictionary.cast(pa.string())).take(distinct.indices)
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[words.bounds]
@@ -185,6 +190,25 @@ class _Encoder:
         return pa.concat_arrays(parts)
 
 
+def _ignores_case_and_splits_off_stops(tokenizer: Tokenizer) -> bool:
+    """Whether :func:`_simplified` words are, before the vocabulary comes in, the same as the original ones."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    if any(re.search("^[A-Za-z]|[.,]$", token.content) for token in tokenizer.get_added_tokens_decoder().values()):
+        return False
+    parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str("It, Is."))
+    return [part for part, _ in parts] == ["it", ",", "is", "."]
+
+
+def _simplified(words: Words) -> Words:
+    """Turn ``Word.`` into ``word`` and ``.``, which leaves far fewer distinct words. Only ASCII letters count here."""
+    data, stops = words.data.copy(), words.ends - 1
+    data[words.starts[_IS_LETTER[data[words.starts]] & _IS_LETTER[data[words.starts + 1]]]] |= ord("a") - ord("A")
+    cut = np.flatnonzero(np.isin(data[stops], list(b".,")) & _IS_LETTER[data[stops - 1]])
+    starts, ends = np.insert(words.starts, cut + 1, stops[cut]), np.insert(words.ends, cut, stops[cut])
+    return Words(data, words.offsets, starts, ends, np.searchsorted(starts, words.offsets))
+
+
 def _pieces(shared: Broadcast, capacity: int, end_id: int, batches: Batches) -> Iterator[tuple]:
     # A task has one core, so the tokenizer is not to start threads of its own.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -52,7 +52,7 @@ def test_ids_come_back_from_the_sequences_exactly(spark, monkeypatch, file_name)
     monkeypatch.setattr(packing, "_LOOKUP_BYTES", 500)
     monkeypatch.setattr(packing, "_REMEMBERED_BYTES", 5_000)
     chance = random.Random(0)
-    fragments = [*"aB1'sΣİ語. \n\t\u0301\u00a0\u2003\x1c\x85", "'ll", "<|endoftext|>", " "]
+    fragments = [*"aB1'sΣİ語. \n\t\u0301\u00a0\u2003\x1c\x85", "'ll", "<|endoftext|>", " ", " Ab", "J\u030c", ", "]
     tricky = ["".join(chance.choices(fragments, k=30)) for _ in range(300)]
     docs = dict(enumerate([*ODD_TEXTS, *tricky, prose(0, 2_000), "a " * 63, "a " * 64]))
     pieces = tokenize_pieces(frame(spark, docs), os.path.join(os.environ["TOKENIZER_DIR"], file_name), capacity=64)
