@@ -4,11 +4,10 @@ Paragraphs, the lines of a text, that collide in a band are compared by the exac
 shingles. Of each component of similar paragraphs only the first occurrence stays.
 
 A copied passage need not be a paragraph: it may sit inside a longer one or run over several short ones, and then no
-two paragraphs are similar. So winnowing (Schleimer, Wilkerson and Aiken, 2003) also picks stretches of words by
-their content alone, which makes equal passages yield equal stretches wherever they lie.
+two paragraphs are similar. :mod:`lanewise.llm.passages` finds these, from their first word to their last.
 """
 
-import math
+import string
 from functools import partial
 
 import numpy as np
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from lanewise.llm.batches import list_column, map_texts
 from lanewise.llm.documents import only, texts_of
 from lanewise.llm.grouping import shared_postings
+from lanewise.llm.passages import copied_passages
 from lanewise.llm.patterns import rewrite
 from lanewise.llm.tiles import as_fraction, similar_components
 from lanewise.llm.words import NON_SPACE, Words, bounds_of, mix, run_hashes, shingle_sets, split_words
@@ -31,11 +31,10 @@ THRESHOLD = 0.75
 RECALL = 0.99
 # Shorter lines, such as headings and greetings, repeat without anything having been copied.
 MIN_PARAGRAPH_WORDS = 20
-# A passage of so many words that occurs in an earlier document is always caught.
+# A passage of so many words or more goes if an earlier document has it, wherever it lies.
 PASSAGE_WORDS = 50
 
 _MOST_HASHES = 64
-_STRETCH_SHARE = 0.6
 _PLACE = ["doc_id", "start", "end"]
 
 
@@ -60,8 +59,8 @@ def remove_repeats(
     """Per document ``doc_id``, its ``text`` without repeats, and the ``removed`` spans of the original.
 
     Words are runs without ASCII white space, with A to Z lowered, and are compared by 64-bit hashes. The first
-    occurrence is that in the document with the least id, and there the earliest. Of a passage that is no paragraph
-    the stretches go, which may leave some words at its ends; ``passage_words=None`` looks at paragraphs only.
+    occurrence is that in the document with the least id, and there the earliest. Besides paragraphs, exactly those
+    runs of ``passage_words`` go that a document with a lesser id has too; ``None`` looks at paragraphs only.
     Spans count code points, do not overlap and are in order. Null and empty texts come back empty. A repeated row
     counts once, a row without an id is left out, and other columns are ignored.
     """
@@ -70,7 +69,7 @@ def remove_repeats(
     texts = texts_of(docs)
     repeats = _repeated_paragraphs(texts, threshold, recall, min_words)
     if passage_words:
-        repeats = repeats.union(_repeated_stretches(texts, passage_words))
+        repeats = repeats.union(copied_passages(texts, passage_words))
     spans = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("spans"))
     schema = "doc_id long, text string, removed array<struct<start: int, end: int>>"
     return map_texts(texts.join(spans, "doc_id", "left"), _cut, schema)
@@ -112,13 +111,6 @@ def _shingles_at(texts: DataFrame, paragraphs: DataFrame) -> DataFrame:
     return map_texts(only(texts, lists).join(lists, "doc_id"), read, "member long, shingles array<long>")
 
 
-def _repeated_stretches(texts: DataFrame, passage_words: int) -> DataFrame:
-    """The places of all stretches that a document with a lesser id has too."""
-    schema = "key long, member long, start int, end int"
-    shared = shared_postings(texts, lambda some: map_texts(some, partial(_stretches, passage_words), schema))
-    return shared.where(F.col("member") != F.col("leader")).select(F.col("member").alias("doc_id"), "start", "end")
-
-
 def _paragraphs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Where among the words each line with enough of them begins and ends."""
     bounds = np.append(0, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
@@ -155,35 +147,12 @@ def _band_keys(min_words: int, bands: int, rows: int, batch: pa.RecordBatch) ->
     return np.column_stack(keys).ravel(), np.repeat(members, bands)
 
 
-def _stretches(passage_words: int, batch: pa.RecordBatch) -> tuple:
-    """From every run of ``passage_words`` within one text, the stretch with the least hash."""
-    words, length = split_words(batch["text"], NON_SPACE), math.ceil(_STRETCH_SHARE * passage_words)
-    hashes, owners, choices = run_hashes(words.hashes(), length), words.owners(), passage_words - length + 1
-    least = _sliding(np.minimum, hashes, choices)
-    lowest = np.iinfo(np.int64).min
-    least[owners[: len(least)] != owners[passage_words - 1 :]] = lowest
-    # No run's minimum is above a stretch in that run, so the stretch is some run's minimum if it equals the highest.
-    highest = _sliding(np.maximum, np.pad(least, choices - 1, constant_values=lowest), choices)
-    firsts = np.flatnonzero(hashes == highest[: len(hashes)])
-    rows, starts, ends = words.locate(firsts, firsts + length)
-    return hashes[firsts], batch["doc_id"].take(rows), starts, ends
-
-
-def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum or maximum of every ``width`` consecutive values, by doubling."""
-    covered, values = 1, values.copy()
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = pick(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _cut(batch: pa.RecordBatch) -> tuple:
     texts, removed = [], []
     for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
         merged: list[tuple[int, int]] = []
         for start, end in spans or ():
-            if merged and not text[merged[-1][1] : start].strip():
+            if merged and not text[merged[-1][1] : start].strip(string.whitespace):
                 merged[-1] = merged[-1][0], max(merged[-1][1], end)
             else:
                 merged.append((start, end))

@@ -158,3 +158,15 @@ def pieces(docs, capacity=4096):
         for start in range(0, len(ids), capacity)
         if (cut := ids[start : start + capacity])
     ]
+
+
+def words_outside_copied_runs(docs, run_words):
+    """Each document's words, as bytes, without the runs that a document with a lesser id has too."""
+    seen, left = set(), {}
+    for doc_id in sorted(docs):
+        own = (docs[doc_id] or "").encode().split()
+        runs = [b" ".join(own[first : first + run_words]).lower() for first in range(len(own) - run_words + 1)]
+        copied = {first + step for first, run in enumerate(runs) if run in seen for step in range(run_words)}
+        left[doc_id] = [word for place, word in enumerate(own) if place not in copied]
+        seen.update(runs)
+    return left

@@ -10,7 +10,7 @@ from lanewise.llm import paragraph_dedup
 from lanewise.llm.paragraph_dedup import remove_repeats, tune_bands
 from tests.comparing import rows_of
 from tests.llm import plain
-from tests.llm.corpus import edited, frame, prose, words
+from tests.llm.corpus import ODD_TEXTS, edited, frame, prose, words
 
 
 @pytest.mark.parametrize("threshold, recall", [(0.75, 0.99), (0.75, 0.9999), (0.9, 0.99), (0.5, 0.95)])
@@ -52,4 +52,29 @@ def test_passage_of_fifty_words_is_caught_wherever_it_lies(spark):
         assert len(removed) == (doc_id // 100 == 1) and (removed or text == docs[doc_id])
         for span in removed:
             cut = docs[doc_id][span["start"] : span["end"]].split()
-            assert len(cut) >= 30 and " ".join(cut) in docs[doc_id - 100]
+            assert len(cut) >= 50 and " ".join(cut) in docs[doc_id - 100]
+
+
+def assert_only_copied_runs_go(spark, docs, run_words):
+    no_paragraphs = 10**9
+    cleaned = remove_repeats(frame(spark, docs), min_words=no_paragraphs, passage_words=run_words)
+    left = {doc_id: text.encode().split() for doc_id, text, _ in rows_of(cleaned)}
+    assert left == plain.words_outside_copied_runs(docs, run_words)
+    return left
+
+
+def test_passages_go_to_their_last_word_and_shorter_ones_stay(spark):
+    chance, source = random.Random(1), words("source", 600)
+    docs = {0: " ".join(source), 1: " ".join(["é", *source[:49], "x"]), 2: " ".join(["😀", *source[100:150], "y"])}
+    for doc_id in range(3, 150):
+        earlier, first = docs[chance.randrange(doc_id)].split(), chance.randrange(60)
+        excerpt = earlier[first : first + chance.randint(30, 300)]
+        docs[doc_id] = edited(" ".join([*words(doc_id, 30), *excerpt, *words(f"end {doc_id}", 9)]), doc_id % 3, doc_id)
+    left = assert_only_copied_runs_go(spark, docs | dict(enumerate(2 * ODD_TEXTS, 200)), 50)
+    assert len(left[1]) == 51 and left[2] == ["😀".encode(), b"y"]
+
+
+def test_runs_of_very_few_words_with_crowded_anchors(spark, no_broadcasts):
+    chance = random.Random(2)
+    docs = {doc_id: " ".join(chance.choices("aaaab", k=chance.randrange(60))) for doc_id in range(-200, 600)}
+    assert_only_copied_runs_go(spark, docs, 14)
