@@ -8,13 +8,14 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from lanewise.session import shuffle_partitions
 from lanewise.storage.location import Location
 
 _SETTING = "spark.checkpoint.dir"
 _BYTES_PER_FIELD = 8
+_VARYING = StringType | BinaryType | ArrayType | MapType | StructType
 # Less than this is not worth a task of its own.
 _LEAST_PARTITION_BYTES = 1 << 18
 
@@ -74,10 +75,27 @@ def checkpoint(rows: DataFrame, **measures: Column) -> Checkpoint:
 
 
 def _row_bytes(schema: StructType) -> Column:
-    size = F.lit(_BYTES_PER_FIELD * (len(schema) + 1)).cast("long")
-    for field in schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType | MapType | StructType):
-            size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0)) * _BYTES_PER_FIELD
-    return size
+    """About what a row takes in Spark's memory: a slot per field, and what its values need beyond their slots."""
+    columns = {field.name: F.col("`" + field.name.replace("`", "``") + "`") for field in schema}
+    return _record_bytes(columns, schema)
+
+
+def _record_bytes(record: Column | dict[str, Column], fields: StructType) -> Column:
+    slots = F.lit(_BYTES_PER_FIELD * (len(fields) + 1)).cast("long")
+    varying = [field for field in fields if isinstance(field.dataType, _VARYING)]
+    return sum((_varying_bytes(record[field.name], field.dataType) for field in varying), slots)
+
+
+def _varying_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return _record_bytes(value, kind)
+    if isinstance(kind, MapType):
+        keys = _varying_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _varying_bytes(F.map_values(value), ArrayType(kind.valueType))
+    if not isinstance(kind, ArrayType):
+        return F.coalesce(F.octet_length(value), F.lit(0))
+    slots = (F.coalesce(F.array_size(value), F.lit(0)).cast("long") + 2) * _BYTES_PER_FIELD
+    if not isinstance(kind.elementType, _VARYING):
+        return slots
+    whole = F.aggregate(value, slots, lambda total, item: total + _varying_bytes(item, kind.elementType))
+    return F.coalesce(whole, slots)

@@ -118,3 +118,17 @@ def test_actions_run_together_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+@pytest.mark.parametrize(
+    "value, payload",
+    [
+        ("sequence(1000000000000000L, 1000000000000999L)", 8_000),
+        ("array_repeat(repeat('é', 500), 10)", 10_000),
+        ("map(1, named_struct('a.b', array(repeat('x', 9000), null)))", 9_000),
+        ("cast(null AS array<struct<name: string>>)", 0),
+    ],
+)
+def test_checkpoint_measures_nested_values_by_what_they_hold(spark, value, payload):
+    saved = checkpoint(spark.range(3).select(F.expr(value).alias("odd.`name")))
+    assert 3 * payload <= saved.size_in_bytes <= 3 * (payload + 200)
