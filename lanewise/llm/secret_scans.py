@@ -74,31 +74,40 @@ def scan_versions(versions: DataFrame, keys: Sequence[str], ledger: Location, ru
 
     ``findings`` has one row per row of ``versions``: the ``keys`` (such as path and commit), ``blob_sha256`` and
     ``spans``, ordered by start and then as in ``rules``. Results of rules that are no longer given stay in the
-    ledger but are not reported. A null text is the empty blob. Keys may be null or repeated, and other columns are
-    ignored. New results are committed in one step, so a scan that was stopped can simply be started again.
+    ledger but are not reported. A null text is the empty blob. Keys may be null or repeated; a repeated row is
+    reported each time but scanned once. Other columns are ignored. New results are committed in one step, so a
+    scan that was stopped can simply be started again.
     """
     wanted = [rule.version for rule in rules]
     if not wanted or len(set(wanted)) < len(wanted):
         raise ValueError("A scan needs at least one rule, and each of them once")
     table = VersionedTable(ledger, _LEDGER)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    addressed = versions.select(F.struct(*keys).alias("path"), text.alias("text")).withColumns(
-        {"blob": F.unhex(F.sha2("text", 256)), "place": F.xxhash64("path")}
-    )
+    texts = versions.select(F.struct(*keys).alias("path"), text.alias("text"))
+    addressed = texts.withColumn("blob", F.unhex(F.sha2("text", 256))).withColumn("place", F.xxhash64("path", "blob"))
     paths = checkpoint(addressed.drop("text")).rows
 
     # Each blob is fetched from one of its places, so a blob that lies on very many paths crowds no task.
     blobs = paths.groupBy("blob").agg(F.min("place").alias("place"))
-    seen = table.read().groupBy("blob").agg(F.flatten(F.collect_list("scanned_with")).alias("seen"))
+    seen = table.read().groupBy("blob").agg(F.flatten(F.collect_set("scanned_with")).alias("seen"))
     due = F.coalesce(F.array_except(F.lit(wanted), "seen"), F.lit(wanted)).alias("due")
     unseen = blobs.join(seen, "blob", "left").select("blob", "place", due).where(F.size("due") > 0)
     pending = checkpoint(unseen, pairs=F.sum(F.size("due")))
     if pending.count:
-        fetched = lookup(addressed.drop("path"), pending, ["blob", "place"])
+        fetched = lookup(_once_each(addressed.drop("path"), paths), pending, ["blob", "place"])
         table.append(map_texts(fetched, partial(_scan, tuple(rules)), _LEDGER))
     return Scan(_at_all_paths(paths, table.read(), rules), pending.count, pending.measures["pairs"] or 0)
 
 
+def _once_each(contents: DataFrame, paths: DataFrame) -> DataFrame:
+    """The distinct rows of ``contents``. Only the texts at a repeated place are shuffled for that."""
+    repeated = checkpoint(paths.groupBy("place").count().where(F.col("count") > 1).select("place"))
+    if not repeated.count:
+        return contents
+    single, copied = (lookup(contents, repeated, ["place"], how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copied.distinct())
+
+
 def _scan(rules: Sequence[Rule], batch: pa.RecordBatch) -> tuple:
     findings = [[] for _ in range(batch.num_rows)]
     owners, due = pc.list_parent_indices(batch["due"]).to_numpy(), batch["due"].flatten().to_numpy()

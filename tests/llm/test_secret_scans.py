@@ -82,6 +82,13 @@ def test_stopped_scan_of_a_blob_on_very_many_paths(spark, out, despite_stops, no
     assert_same_rows(spans_of(scan).groupBy("kind").count(), [("access", 1000), (None, 1000)])
 
 
+def test_a_much_repeated_row_is_scanned_once_and_reported_every_time(spark, out):
+    rows = versions(spark, *[(None, None, ACCESS_KEY)] * 500, (None, None, "clean"), ("a", 1, "other"))
+    scan = scan_versions(rows, ["path", "blob"], out)
+    assert load_table(out).count() == scan.scanned_blobs == 3
+    assert_same_rows(spans_of(scan).groupBy("kind").count(), [("access", 500), (None, 2)])
+
+
 def test_command_builds_on_the_ledger_of_its_last_run(spark, tmp_path, out):
     data_dir = write_corpus(tmp_path, documents=frame(spark, {1: ACCESS_KEY, 2: ACCESS_KEY}))
     for run in ("first", "second"):
