@@ -19,6 +19,10 @@ VERDICT_COLUMNS = ("blocked", "list_name", "pattern", "valid_from", "valid_to")
 # Groups: the host, and the path without query and fragment.
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*+://|//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)(?::[^/?#]*)?([^?#\s]*)"
 
+# Each scale of time slots is 16 times as coarse as the one before. Open intervals count as ending at the last second.
+_SCALE_BITS = 4
+_LAST_SECOND = 1 << 50
+
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """The periods in which each list blocked or allowed each pattern.
@@ -44,6 +48,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     On a tie blocking wins, then the last list by name. Without such an entry, or with a null or unreadable URL or
     time, ``blocked`` is false and the other :data:`VERDICT_COLUMNS` are null. Repeated rows stay repeated, and
     columns with the name of a verdict column are replaced.
+
+    Times are dates or timestamps, and fetch times are read as the type of ``dated``.
     """
     labels, segments = (F.size(part) for part in _url_parts(F.col("pattern")))
     depths = validity_intervals(entries).withColumns({"labels": labels, "segments": segments})
@@ -53,9 +59,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     visits = captures.select(F.col("url").cast("string").alias("url"), "fetched_at", F.struct("*").alias("capture"))
     covering = _covering_patterns(intervals.measures["labels"] or 1, intervals.measures["segments"] or 0)
     parsed = visits.select(*visit).withColumns(dict(zip(("host", "path"), _url_parts(F.col("url")))))
-    listed = lookup(parsed.select(*visit, F.explode(covering).alias("pattern")), intervals, ["pattern"])
-    fetched = F.col("fetched_at")
-    in_force = listed.where((F.col("valid_from") <= fetched) & F.coalesce(fetched < F.col("valid_to"), F.lit(True)))
+    in_force = _as_of(parsed.select(*visit, F.explode(covering).alias("pattern")), intervals.rows)
 
     ranked = F.struct("labels", "segments", (F.col("action") == "block").alias("blocked"), *VERDICT_COLUMNS[1:])
     judged = lookup(visits, in_force.groupBy(*visit).agg(F.max(ranked).alias("verdict")), visit, "left")
@@ -66,6 +70,32 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Join rows of ``pattern`` and ``fetched_at`` with the intervals of that pattern which hold that time.
+
+    An interval is filed under the one or two time slots that it touches on the finest scale whose slots are as long
+    as it is. Intervals of one list do not overlap, so few of them share a slot. A capture looks into one slot per
+    scale that its pattern uses, and so meets a bounded number of intervals however long the pattern's history is.
+    """
+    kind = dict(intervals.dtypes)["valid_from"]
+    fetched = F.col("fetched_at").try_cast(kind)
+
+    def seconds(time: Column) -> Column:
+        since_epoch = time.cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+        return (time if kind == "timestamp" else since_epoch).cast("long")
+
+    def slot(second: Column) -> Column:
+        return F.call_function("shiftright", second, F.col("scale") * _SCALE_BITS)
+
+    first, last = seconds(F.col("valid_from")), F.coalesce(seconds(F.col("valid_to")), F.lit(_LAST_SECOND))
+    scaled = intervals.withColumn("scale", F.ceil(F.log2(last - first + 1) / _SCALE_BITS).cast("int"))
+    filed = scaled.withColumn("slot", F.explode(F.sequence(slot(first), slot(last))))
+    listed = lookup(probes, scaled.groupBy("pattern").agg(F.collect_set("scale").alias("scales")), ["pattern"])
+    slots = listed.withColumn("scale", F.explode("scales")).withColumn("slot", slot(seconds(fetched))).drop("scales")
+    nearby = lookup(slots, filed, ["pattern", "scale", "slot"])
+    return nearby.where((F.col("valid_from") <= fetched) & F.coalesce(fetched < F.col("valid_to"), F.lit(True)))
+
+
 def _url_parts(url: Column) -> tuple[Column, Column]:
     """The labels of the host and the segments of the path."""
     host, path = (F.regexp_extract(url.cast("string"), _URL, group) for group in (1, 2))

@@ -2,8 +2,11 @@
 
 import random
 import re
-from datetime import datetime
+from bisect import bisect_right
+from datetime import datetime, timedelta
+from itertools import accumulate
 
+import pytest
 from pyspark.sql import functions as F
 
 from lanewise.llm.url_filters import ACTIONS, VERDICT_COLUMNS, judge_captures, validity_intervals
@@ -84,6 +87,31 @@ def test_verdicts_are_those_of_replaying_the_log_with_one_hot_host(spark, no_bro
     assert_same_rows(judged, [(url, day(when), *replayed(url, when)) for url, when in visits])
 
 
+@pytest.mark.parametrize("kind", ["timestamp_ntz", "timestamp"])
+def test_a_long_history_with_intervals_from_microseconds_to_years(spark, kind):
+    chance, tick = random.Random(0), timedelta(microseconds=1)
+    gaps = [tick * round(10 ** chance.uniform(0, 14)) for _ in range(1000)]
+    changes = list(accumulate(gaps, initial=datetime(1950, 1, 1)))
+    log = [dict(list_name="a", pattern="x.test", action=ACTIONS[n % 3], dated=at) for n, at in enumerate(changes, 1)]
+    times = [change + step * tick for change in changes for step in (-1, 0, 1)] + [datetime(2200, 1, 1)]
+    visits = [{"number": number, "url": "x.test", "fetched_at": time} for number, time in enumerate(times)]
+    judged = judge_captures(
+        literal_table(spark, f"number int, url string, fetched_at {kind}", visits),
+        literal_table(spark, f"list_name string, pattern string, action string, dated {kind}", log),
+    )
+    actions = [ACTIONS[bisect_right(changes, time) % 3] for time in times]
+    expected = [(number, action == "block", action != "remove") for number, action in enumerate(actions)]
+    assert_same_rows(judged.select("number", "blocked", F.isnotnull("pattern").alias("listed")), expected)
+
+
+def test_entries_dated_by_the_day_hold_from_midnight(spark):
+    log = entries(spark, ("a", "x.test", "block", 2), ("a", "x.test", "remove", 3))
+    visits = captures(spark, *[("x.test", number) for number in (1, 2, 3)])
+    late = visits.withColumn("fetched_at", F.col("fetched_at") + timedelta(hours=23))
+    judged = judge_captures(late, log.withColumn("dated", F.to_date("dated")))
+    assert_same_rows(judged.select(F.day("fetched_at").alias("day"), "blocked"), [(1, False), (2, True), (3, False)])
+
+
 def test_nulls_repeats_clashing_columns_and_empty_tables(spark):
     visits = captures(spark, (None, 2), ("", 2), ("x.test", None), ("x.test", 2), ("x.test", 2))
     rows = visits.withColumns({name: F.lit(name) for name in ("Pattern", "verdict", "capture", "_salt")})
