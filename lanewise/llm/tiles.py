@@ -29,6 +29,8 @@ CHUNK_WEIGHT = 1 << 19
 
 # Every set weighs this much besides its shingles, which keeps a chunk to about 500 sets.
 _SET_WEIGHT = 1 << 10
+# So few chunks can all meet each other for about the cost of trying to avoid it.
+_FEW_CHUNKS = 4
 _BITS_PER_SHINGLE = 4
 _LINKS_PER_BATCH = 10_000
 _BAND = ["cell", "band"]
@@ -51,24 +53,43 @@ def similar_components(
     ``shingles``. If it is known how many shingles a member shares with any other at most, ``cells`` may say so in
     ``most_shared``. A component is named by its least member, which is not listed itself.
 
-    Every chunk is first compared with itself, in linear time overall. That joins most of a large group of near
-    copies into one component. Chunks are then compared with each other, except where no link could be new.
+    Every chunk is first compared with itself, in linear time overall. That leaves a large group in as many parts
+    as it has chunks. Dealing its band a second time joins them if its sets resemble each other, and letting all
+    chunks meet the largest part does if they only resemble an original. Last, chunks are compared with each other
+    wherever a link could still be new, so the result does not depend on what the earlier passes found.
     """
     if "most_shared" not in cells.columns:
         cells = cells.withColumn("most_shared", F.lit(None).cast("long"))
     sets = checkpoint(sets.select("member", "shingles")).rows
     banded = _in_bands(_merged_cells(cells), sets, threshold, chunk_weight)
     placed = checkpoint(banded, divided=F.count_if(F.col("chunks") > 1))
-    chunk = _chunk(F.col("chunks"))
-    diagonal = placed.rows.withColumns({"row": chunk, "column": chunk, "component": F.col("member")})
+    diagonal = _within_chunks(placed.rows.withColumn("component", F.col("member")))
     components = connected_components(_links(diagonal, sets, threshold))
     if not placed.measures["divided"]:
         return components
-    divided = placed.rows.where(F.col("chunks") > 1).join(components, "member", "left")
-    labelled = checkpoint(divided.withColumn("component", F.coalesce("component", "member"))).rows
-    involved = only(sets, labelled.select("member").distinct(), "member")
-    further = checkpoint(_links(_across_chunks(labelled, chunk_weight), involved, threshold))
-    return connected_components(further.rows.union(components)) if further.count else components
+    divided = placed.rows.where(F.col("chunks") > 1)
+    involved = only(sets, divided.select("member").distinct(), "member")
+    return _join_chunks(divided, components, involved, threshold, chunk_weight)
+
+
+def _join_chunks(
+    divided: DataFrame, components: DataFrame, sets: DataFrame, threshold: Fraction, chunk_weight: int
+) -> DataFrame:
+    """Add the links between chunks to ``components``. Each pass takes only the bands in which it is due."""
+    inner, outer = F.col("inner"), F.col("outer")
+    passes = {
+        "second_deal": (partial(_within_chunks, deal=1), outer > _FEW_CHUNKS),
+        "small_core": (partial(_across_chunks, core_only=True), outer > _FEW_CHUNKS * inner),
+        "rest": (_across_chunks, outer > 0),
+    }
+    any_due, unsettled = {name: F.bool_or(due) for name, (_, due) in passes.items()}, None
+    for name, (tiling, due) in passes.items():
+        unsettled = unsettled or checkpoint(_around_cores(divided, components, chunk_weight), **any_due)
+        if unsettled.measures[name]:
+            further = checkpoint(_links(tiling(unsettled.rows.where(due)), sets, threshold))
+            if further.count:
+                components, unsettled = connected_components(further.rows.union(components)), None
+    return components
 
 
 def _merged_cells(cells: DataFrame) -> DataFrame:
@@ -108,16 +129,24 @@ def _in_bands(cells: DataFrame, sets: DataFrame, threshold: Fraction, chunk_weig
     return lookup(present, bands.where("n > 1"), _BAND).select(*_BAND, "member", "weight", "passive", "chunks")
 
 
-def _chunk(chunks: Column) -> Column:
-    return F.pmod(F.xxhash64(*_BAND, "member"), chunks)
+def _chunk(chunks: Column, deal: int = 0) -> Column:
+    return F.pmod(F.xxhash64(*_BAND, "member", F.lit(deal)), chunks)
+
+
+def _within_chunks(labelled: DataFrame, deal: int = 0) -> DataFrame:
+    """Tiles of one chunk each. Every ``deal`` puts other sets together."""
+    chunk = _chunk(F.col("chunks"), deal)
+    return labelled.withColumns({"row": chunk, "column": chunk})
 
 
-def _across_chunks(labelled: DataFrame, chunk_weight: int) -> DataFrame:
-    """Tiles in which every set outside its band's core meets every set of the band.
+def _around_cores(divided: DataFrame, components: DataFrame, chunk_weight: int) -> DataFrame:
+    """The sets of the bands in which a link could be new, with their ``component`` and whether they are ``in_core``.
 
-    The core is the heaviest group whose sets need not meet each other: one component, or all passive sets. Chunks
-    are numbered with those of the outsiders first, and the tile of two chunks has the lower one as its row.
+    The core is the heaviest group whose sets need not meet each other: one component, or all passive sets. It
+    fills ``inner`` chunks, and the rest of the band ``outer`` ones.
     """
+    known = divided.join(components, "member", "left")
+    labelled = checkpoint(known.withColumn("component", F.coalesce("component", "member"))).rows
     groups = F.array_compact(F.array(F.col("component").cast("string"), F.when(F.col("passive"), "passive")))
     weights = labelled.withColumn("group", F.explode(groups)).groupBy(*_BAND, "group").agg(F.sum("weight").alias("sum"))
     total = F.sum(F.when(F.col("group") != "passive", F.col("sum")))
@@ -126,10 +155,21 @@ def _across_chunks(labelled: DataFrame, chunk_weight: int) -> DataFrame:
         F.ceil(F.max("sum") / chunk_weight).alias("inner"),
         F.ceil((total - F.max("sum")) / chunk_weight).alias("outer"),
     )
-    inner, outer, in_core = F.col("inner"), F.col("outer"), F.array_contains(groups, F.col("core"))
+    unsettled = lookup(labelled, bands.where(F.col("outer") > 0), _BAND)
+    in_core = F.array_contains(groups, F.col("core")).alias("in_core")
+    return unsettled.select(*_BAND, "member", "component", "chunks", "inner", "outer", in_core)
+
+
+def _across_chunks(unsettled: DataFrame, core_only: bool = False) -> DataFrame:
+    """Tiles in which every set outside its band's core meets every set of the band, or of the core only.
+
+    Chunks are numbered with those of the outsiders first, and the tile of two chunks has the lower one as its row.
+    """
+    inner, outer, in_core = F.col("inner"), F.col("outer"), F.col("in_core")
     own = F.when(in_core, outer + _chunk(inner)).otherwise(_chunk(outer))
-    partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
-    paired = lookup(labelled, bands.where(outer > 0), _BAND).withColumn("partner", F.explode(partners))
+    first = F.when(~in_core & F.lit(core_only), outer).otherwise(0)
+    partners = F.sequence(first, F.when(in_core, outer).otherwise(outer + inner) - 1)
+    paired = unsettled.withColumn("partner", F.explode(partners))
     return paired.withColumns({"row": F.least(own, "partner"), "column": F.greatest(own, "partner")})
 
 
