@@ -10,8 +10,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.operators.joins import lookup
-from lanewise.storage.scratch import checkpoint
+from lanewise.operators.joins import likely_matches, lookup, lookup_each
+from lanewise.storage.scratch import Checkpoint, checkpoint
+
+# So many saved steps of a search are joined into one, which keeps its plans short.
+_JOIN_STEPS_AT = 8
+# Trimming is repeated while it leaves at most this share of the edges, so all passes together cost a few of the first.
+_WORTH_TRIMMING = 0.75
 
 
 def spread_least(
@@ -21,20 +26,30 @@ def spread_least(
 
     A label is the columns of ``labels`` other than the scope and ``node``, compared from left to right. ``along``
     says how they change over an edge, and must never lower them. Only nodes whose label just fell pass it on.
-    ``edges`` are read once per step, so they should be cheap to read.
+    A step shuffles and saves only what concerns those nodes, however large the rest of the graphs is. ``edges`` are
+    read once per step, so they should be cheap to read.
     """
     keys = [*scope, "node"]
     label = [column for column in labels.columns if column not in keys]
-    candidates = labels.withColumn("fresh", F.lit(True))
-    while True:
+
+    def least(rows: DataFrame, *ties: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.min(F.struct(*label, *ties)).alias("best")).select(*keys, "best.*")
+
+    fallen = checkpoint(least(labels))
+    earlier, steps = [fallen.rows], []
+    while fallen.count:
+        passed_on = lookup(likely_matches(edges, fallen, keys), fallen, keys).withColumns(dict(along or {}))
+        offers = checkpoint(passed_on.select(*scope, F.col("next_node").alias("node"), *label))
+        if not offers.count:
+            break
+        standing = likely_matches(reduce(DataFrame.unionByName, earlier + steps), offers, keys)
         # An offer that only equals the standing label loses to it, as false sorts before true.
-        best = candidates.groupBy(*keys).agg(F.min(F.struct(*label, "fresh")).alias("best")).select(*keys, "best.*")
-        state = checkpoint(best, fresh=F.count_if("fresh"))
-        if not state.measures["fresh"]:
-            return state.rows.drop("fresh")
-        passed_on = lookup(edges, state.narrowed(state.rows.where("fresh")), keys).withColumns(dict(along or {}))
-        offers = passed_on.select(*scope, F.col("next_node").alias("node"), *label, "fresh")
-        candidates = state.rows.withColumn("fresh", F.lit(False)).unionByName(offers)
+        rivals = standing.withColumn("fresh", F.lit(False)).unionByName(offers.rows.withColumn("fresh", F.lit(True)))
+        fallen = checkpoint(least(rivals, "fresh").where("fresh").drop("fresh"))
+        steps.append(fallen.rows)
+        if len(steps) == _JOIN_STEPS_AT:
+            earlier, steps = [*earlier, checkpoint(least(reduce(DataFrame.unionByName, steps))).rows], []
+    return least(reduce(DataFrame.unionByName, earlier + steps))
 
 
 def strong_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -42,12 +57,12 @@ def strong_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     Each node learns the least node that reaches it and the least that it reaches. Where the two are the same,
     that node names its component. Members of one component always agree on both, so an edge whose ends
-    disagree lies on no cycle. Such edges are dropped, and the search goes on among the rest.
+    disagree lies on no cycle. Such edges are dropped, as are dead ends, and the search goes on among the rest.
     """
     keys = [*scope, "node"]
     reverse = {"node": F.col("next_node"), "next_node": F.col("node"), "forward": F.lit(False)}
     found = [edges.select(*keys, F.col("node").alias("component")).limit(0)]
-    remaining = checkpoint(edges.select(*keys, "next_node"))
+    remaining = _without_dead_ends(edges.select(*keys, "next_node"), scope)
     while remaining.count:
         both_ways = remaining.rows.withColumn("forward", F.lit(True)).unionByName(remaining.rows.withColumns(reverse))
         ends = both_ways.select(*scope, "forward", F.explode(F.array("node", "next_node")).alias("node"))
@@ -64,5 +79,26 @@ def strong_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
         from_unsettled = lookup(remaining.rows, marks.narrowed(unsettled), keys)
         far_ends = marks.narrowed(unsettled.withColumnRenamed("node", "next_node"))
         agreeing = lookup(from_unsettled, far_ends, [*scope, "next_node", "source", "sink"], "left_semi")
-        remaining = checkpoint(agreeing.select(*keys, "next_node"))
+        remaining = _without_dead_ends(agreeing.select(*keys, "next_node"), scope)
     return reduce(DataFrame.unionByName, found)
+
+
+def _without_dead_ends(edges: DataFrame, scope: Sequence[str]) -> Checkpoint:
+    """Drop edges with an end that only sends or only receives, as no cycle passes through such a node.
+
+    Nodes are compared by their hashes. Two with the same hash can only keep an edge that might have gone.
+    """
+    ends = {"_to": F.xxhash64(*scope, "next_node"), "_from": F.xxhash64(*scope, "node")}
+    roles = F.array(*[F.struct(end.alias("end"), F.lit(role).alias("role")) for role, end in enumerate(ends.values())])
+    kept = checkpoint(edges)
+    while before := kept.count:
+        nodes = kept.rows.select(F.inline(roles)).groupBy("end").agg((F.min("role") < F.max("role")).alias("both"))
+        through = checkpoint(nodes.where("both").select("end"))
+        tables = [(through.narrowed(through.rows.toDF(end)), [end]) for end in ends]
+        likely = kept.rows.withColumns(ends)
+        for table, keys in tables:
+            likely = likely_matches(likely, table, keys)
+        kept = checkpoint(lookup_each(likely, tables, "left_semi").select(*edges.columns))
+        if kept.count > before * _WORTH_TRIMMING:
+            break
+    return kept

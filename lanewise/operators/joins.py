@@ -17,6 +17,10 @@ KEY_BUCKETS = 1 << 16
 # Parts are hashed to tasks, and even out only if each is well below a task's share.
 _PARTS_PER_TASK = 4
 
+# A bitmap of keys has a word of 64 bits for every two of them, but stays small enough to be broadcast.
+_KEYS_PER_WORD = 2
+_MOST_WORDS = 1 << 20
+
 Keys = tuple[str, ...]
 
 
@@ -64,6 +68,22 @@ def lookup_each(rows: DataFrame, tables: Sequence[tuple[Checkpoint, Sequence[str
     return joined.drop("_lot") if crowded else joined
 
 
+def likely_matches(rows: DataFrame, table: Checkpoint, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose keys occur in ``table`` and some others, found without shuffling ``rows``.
+
+    This spares an exact join or grouping the rows that it has no use for.
+    """
+    if table.size_in_bytes <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(table.rows), list(keys), "left_semi")
+    if rows.select(*keys).dtypes != table.rows.select(*keys).dtypes:
+        return rows
+    digest, words = F.xxhash64(*keys), min(table.count // _KEYS_PER_WORD + 1, _MOST_WORDS)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(digest, F.lit(64)).cast("int"))
+    bitmap = table.rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def combine_measures(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Put measure tables with one row per key side by side, keeping the keys of the first."""
     return reduce(lambda combined, table: combined.join(table, list(keys), "left"), tables)

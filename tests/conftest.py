@@ -64,6 +64,23 @@ def plans_run(spark):
     return run
 
 
+@pytest.fixture
+def bytes_shuffled(spark):
+    """Carry out an action and return how many bytes it wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def total():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def run(action):
+        before = total()
+        action()
+        return total() - before
+
+    return run
+
+
 @pytest.fixture
 def despite_stops(monkeypatch):
     """Run a job again and again, stopping it after a few commits each time, until it gets to its end.

@@ -3,6 +3,8 @@
 import pytest
 
 from lanewise.operators import network
+from lanewise.operators.joins import likely_matches
+from lanewise.storage.scratch import checkpoint
 from tests.building import delivery, usable
 from tests.comparing import assert_same_rows
 
@@ -47,3 +49,26 @@ def test_long_ring_is_one_loop(spark):
     ring = "mfbkhdlcjgeia"
     loops = network.transfer_loops(usable(spark, transfers(ring + ring[0])))
     assert_same_rows(loops, [("A", member, "a", len(ring)) for member in ring])
+
+
+def single_legs(spark, count, channel):
+    """Usable deliveries that lead no further, with identifiers that are made up for the test."""
+    ends = ["md5('from' || id) AS fabricator_guid", "md5('to' || id) AS warehouse_guid"]
+    return spark.range(count).selectExpr("'B' AS item_guid", *ends, f"{channel} AS is_from_supplier", "1L AS lead")
+
+
+def test_transfers_outside_loops_are_not_shuffled_at_every_step(spark, configure, bytes_shuffled):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    others = single_legs(spark, 20_000, channel=0)
+    rows = usable(spark, transfers("abcda")).select(*others.columns).union(others)
+    loop = [("A", member, "a", 4) for member in "abcd"]
+    once = bytes_shuffled(rows.distinct().count)
+    assert 0 < bytes_shuffled(lambda: assert_same_rows(network.transfer_loops(rows), loop)) < 3 * once
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_likely_matches_lose_no_match_and_keep_few_others(spark, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    table = checkpoint(spark.range(0, 10_000, 10).union(spark.range(0, 100, 10)))
+    kept = sorted(row.id for row in likely_matches(spark.range(10_000), table, ["id"]).collect())
+    assert [key for key in kept if key % 10 == 0] == list(range(0, 10_000, 10)) and len(kept) < 1_500
