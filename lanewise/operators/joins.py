@@ -1,14 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-import re
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.session import literal_table, shuffle_partitions
+from lanewise.session import literal_table, shuffle_partitions, size_setting
 from lanewise.storage.scratch import Checkpoint, checkpoint
 
 # Keys are hashed into this many buckets to find the crowded ones, which bounds the work of looking for them.
@@ -91,9 +90,7 @@ def combine_measures(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFr
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest table, in bytes, that the session broadcasts; negative if it broadcasts none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", setting).groups()
-    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+    return size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def _bucket(keys: Sequence[str]) -> Column:

@@ -36,18 +36,26 @@ def recent_ranges(
 ) -> DataFrame:
     """The ranges of the typed deliveries received in the look-back before ``report_date`` or later."""
     recent = deliveries.where(recent_period(report_date, lookback_days).holds("date_receipt"))
-    return offer_and_lane_ranges(usable_deliveries(recent).withColumn("deliveries", F.lit(1)), bands)
+    # Most offers are rare, so counting first would only add a shuffle. The percentile counts within each task.
+    return _ranges(_at_both_grains(usable_deliveries(recent).withColumn("deliveries", F.lit(1))), bands)
 
 
 def offer_and_lane_histogram(histogram: DataFrame) -> DataFrame:
     """Count every delivery once for its offer and once for ``ANY_OFFER``; one without an offer only for the latter."""
-    both_grains = histogram.withColumn("offer", F.explode(F.array("offer", F.lit(ANY_OFFER))))
-    return regroup(both_grains.where(F.isnotnull("offer")), *RANGE_KEYS)
+    return regroup(_at_both_grains(histogram), *RANGE_KEYS)
 
 
 def offer_and_lane_ranges(histogram: DataFrame, bands: Bands = BANDS) -> DataFrame:
     """A range per lane, channel and offer and one per lane and channel, both straight from the deliveries."""
-    return bounds(offer_and_lane_histogram(histogram), RANGE_KEYS, bands).select(*RANGE_KEYS, "days_to", "days_from")
+    return _ranges(offer_and_lane_histogram(histogram), bands)
+
+
+def _at_both_grains(histogram: DataFrame) -> DataFrame:
+    return histogram.withColumn("offer", F.explode(F.array("offer", F.lit(ANY_OFFER)))).where(F.isnotnull("offer"))
+
+
+def _ranges(histogram: DataFrame, bands: Bands) -> DataFrame:
+    return bounds(histogram, RANGE_KEYS, bands).select(*RANGE_KEYS, "days_to", "days_from")
 
 
 def range_report(

@@ -82,8 +82,10 @@ class Service:
     ):
         self.location = location
         self.history = HistoryStore(location, seed)
-        self.ranges = Publisher(Editions(location / "ranges", RANGE_REPORT, document_size), range_targets)
-        self.chart = Publisher(Editions(location / "chart", CHART_REPORT, document_size), chart_targets)
+        ranges = Editions(location / "ranges", RANGE_REPORT, document_size, compressed=bool(range_targets))
+        chart = Editions(location / "chart", CHART_REPORT, document_size, compressed=bool(chart_targets))
+        self.ranges = Publisher(ranges, range_targets)
+        self.chart = Publisher(chart, chart_targets)
         self.faults = VersionedTable(location / "faults", FAULT_LIST)
         self._chart_summary = ChartSummary(location / "chart_summary")
         self._ledger = VersionedTable(location / "ledger", LEDGER)

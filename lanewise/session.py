@@ -1,7 +1,9 @@
-"""Spark session set-up, and two small helpers that work on a session."""
+"""Spark session set-up, and small helpers that work on a session."""
 
-from collections.abc import Callable, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -40,6 +42,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as ``10m``, in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", spark.conf.get(key).strip().lower()).groups()
+    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+
+
+@contextmanager
+def reading_at_most(spark: SparkSession, bytes_per_task: int) -> Iterator[None]:
+    """For a while, give no task of a file scan more than so many bytes."""
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, min(size_setting(spark, key), bytes_per_task))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def literal_table(spark: SparkSession, schema: str, rows: Sequence[Mapping[str, Any]] = ()) -> DataFrame:
     """A DataFrame of a few rows given as dictionaries. Going through Arrow spares the Python workers."""
     fields = StructType.fromDDL(schema)

@@ -1,7 +1,8 @@
 """Exports for people and other programs: CSV, and JSON in records or split layout. No file is ever overwritten.
 
 A JSON document is written line by line, from a sort that can spill, so it may have any size. In a DataFrame,
-documents are rows of ``document_id`` and ``line``; in a folder, each is the file ``<document_id>.json``.
+documents are rows of ``document_id`` and ``line``; in a folder, each is the file ``<document_id>.json``, or
+``<document_id>.json.gz`` if it is compressed.
 """
 
 import json
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from lanewise.functions.deliveries import fingerprint
 from lanewise.session import literal_table
 from lanewise.storage.location import Location
+from lanewise.storage.scratch import checkpoint
 
 DOCUMENT_SIZE = 1_000
 
@@ -55,30 +57,51 @@ def record_documents(report: DataFrame, rows: int, document_size: int | None = D
     if size < 1:
         raise ValueError(f"A document holds at least one record, not {size}")
     shards = max(1, math.ceil(rows / (size * _DOCUMENTS_PER_SHARD)))
-    records = report.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record"))
-    sharded = records.withColumn("shard", F.pmod(F.xxhash64("record"), F.lit(shards)))
-    place = F.col("place")
-    opening = F.when(place % size == 0, "[").otherwise("")
-    closing = F.when((place % size == size - 1) | F.col("is_last"), "]").otherwise(",")
-    return _numbered(sharded, "shard", "record").select(
-        F.format_string("%05d-%02d", "shard", F.floor(place / size)).alias("document_id"),
-        F.concat(opening, "record", closing).alias("line"),
-    )
+    sharded = report.select(_record()).withColumn("shard", F.pmod(F.xxhash64("record"), F.lit(shards)))
+    return _cut_into_documents(_numbered(sharded, "shard", "record"), F.format_string("%05d", "shard"), size)
+
 
+def write_shards(report: DataFrame, location: Location, document_size: int | None = DOCUMENT_SIZE) -> None:
+    """Write a report as Parquet files that each hold the records of a few documents, in their order."""
+    ordered = report.select(F.struct("*").alias("row"), _record()).sortWithinPartitions("record").select("row.*")
+    ordered.write.option("maxRecordsPerFile", _shard_size(document_size)).parquet(location.path, compression="zstd")
 
-def write_documents(documents: DataFrame, location: Location, order_by: Sequence[str] = ("line",)) -> None:
+
+def shard_documents(stored: DataFrame, rows: int, document_size: int | None = DOCUMENT_SIZE) -> DataFrame:
+    """:func:`record_documents` for a report that is read straight from the files of :func:`write_shards`.
+
+    A full file is a shard already, and is cut into documents where it is read. Only the rest is shuffled.
+    """
+    full = _shard_size(document_size)
+    if not 0 < full < rows:
+        return record_documents(stored, rows, document_size)
+    file = F.col("_metadata.file_name").alias("file")
+    # A file counts as full only if one task reads all of it.
+    blocks = stored.select(file, "_metadata.file_block_start").groupBy("file", "file_block_start").count()
+    shards = checkpoint(blocks.where(F.col("count") == full).select("file"))
+    records = stored.select(file, F.col("_metadata.row_index").alias("place"), _record())
+    in_place = records.join(F.broadcast(shards.rows), "file", "left_semi")
+    rest = stored.select(file, F.struct("*").alias("row")).join(F.broadcast(shards.rows), "file", "left_anti")
+    pooled = record_documents(rest.select("row.*"), rows - shards.count * full, document_size)
+    return _cut_into_documents(in_place, F.md5("file"), document_size).unionByName(pooled)
+
+
+def write_documents(
+    documents: DataFrame, location: Location, order_by: Sequence[str] = ("line",), compressed: bool = False
+) -> None:
     """Add documents to a folder, where each appears whole. All lines of one must be in the same partition."""
     ordered = documents.sortWithinPartitions("document_id", *order_by).select("document_id", "line")
+    codec, suffix = ("gzip", ".json.gz") if compressed else (None, ".json")
     with location.draft() as draft:
-        ordered.write.mode("append").partitionBy("document_id").text(draft.path)
+        ordered.write.mode("append").partitionBy("document_id").text(draft.path, compression=codec)
         # Spark names the files that it writes, and these would end in ``.txt``.
         for file in draft.matching("document_id=*/part-*"):
             document_id = file.path.split("/")[-2].removeprefix("document_id=")
-            file.move_to(location / f"{document_id}.json")
+            file.move_to(location / f"{document_id}{suffix}")
 
 
 def read_documents(location: Location) -> DataFrame:
-    """The documents in a folder, which need not exist."""
+    """The documents in a folder, which need not exist. A compressed one is never split between partitions."""
     return _lines(location).select("document_id", "line")
 
 
@@ -120,6 +143,27 @@ def read_split_documents(location: Location, schema: StructType) -> DataFrame:
     return parsed.select(*values, F.col("place").alias("row_index"))
 
 
+def _record() -> Column:
+    return F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record")
+
+
+def _shard_size(document_size: int | None) -> int:
+    """The number of records in a full shard; 0 if there is no limit."""
+    return (document_size or 0) * _DOCUMENTS_PER_SHARD
+
+
+def _cut_into_documents(records: DataFrame, shard: Column, size: int) -> DataFrame:
+    """Make lines of records that have a ``place`` in their shard. One that is not full must say which ``is_last``."""
+    place = F.col("place")
+    is_last = F.col("is_last") if "is_last" in records.columns else F.lit(False)
+    opening = F.when(place % size == 0, "[").otherwise("")
+    closing = F.when((place % size == size - 1) | is_last, "]").otherwise(",")
+    return records.select(
+        F.format_string("%s-%02d", shard, F.floor(place / size)).alias("document_id"),
+        F.concat(opening, "record", closing).alias("line"),
+    )
+
+
 def _numbered(rows: DataFrame, group: str, order_by: str) -> DataFrame:
     """Add each row's ``place`` in its group, from 0, and whether it ``is_last``."""
     in_order = Window.partitionBy(group).orderBy(order_by)
@@ -131,7 +175,7 @@ def _lines(location: Location) -> DataFrame:
     """The lines of a folder's documents, each with a ``position`` that sorts as it stands in its file."""
     if not location.exists():
         return literal_table(location.spark, "document_id string, line string, position bigint")
-    files = location.spark.read.text(location.path, pathGlobFilter="*.json")
+    files = location.spark.read.text(location.path, pathGlobFilter="*.{json,json.gz}")
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     return files.select(_document_id(), F.col("value").alias("line"), position.alias("position"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lanewise.session import run_together
-from lanewise.sinks.files import DOCUMENT_SIZE, read_documents, record_documents, write_documents
+from lanewise.sinks.files import DOCUMENT_SIZE, read_documents, shard_documents, write_documents, write_shards
 from lanewise.sinks.targets import RECEIPT, Target, correction_name
 from lanewise.storage.location import Location
 from lanewise.storage.versioned import VersionedTable
@@ -28,12 +28,18 @@ class PublicationError(RuntimeError):
 
 
 class Editions:
-    """The named editions of one report, each stored both as a table and as JSON arrays of records."""
+    """The named editions of one report, each stored both as a table and as JSON arrays of records.
 
-    def __init__(self, location: Location, schema: str, document_size: int | None = DOCUMENT_SIZE):
+    Arrays that are kept only to be sent on can be stored ``compressed``. Targets get plain JSON either way.
+    """
+
+    def __init__(
+        self, location: Location, schema: str, document_size: int | None = DOCUMENT_SIZE, compressed: bool = False
+    ):
         self.location = location
         self._table = VersionedTable(location / "editions", schema)
         self._document_size = document_size
+        self._compressed = compressed
 
     def issue(self, edition: str, report: DataFrame, source: str | None = None) -> None:
         """Compute ``report`` and store it, as a correction if there is an edition of this name already.
@@ -42,13 +48,15 @@ class Editions:
         """
         earlier = self._table.version(edition)
         base, written = self._table.version(), Observation()
-        folders = self._table.stage(report.observe(written, F.count("*").alias("rows")))
-        rows = written.get["rows"]
+        shards = self._table.location.fresh("data")
+        write_shards(report.observe(written, F.count("*").alias("rows")), shards, self._document_size)
+        folders, rows = [shards.name], written.get["rows"]
         documents = (self.location / "documents").fresh(edition)
-        write_documents(record_documents(self._table.read(folders), rows, self._document_size), documents)
+        lines = shard_documents(self._table.read(folders), rows, self._document_size)
+        write_documents(lines, documents, compressed=self._compressed)
         corrections = earlier.notes["corrections"] + 1 if earlier else 0
         notes = {"rows": rows, "documents": documents.name, "source": source, "corrections": corrections}
-        self._table.commit(base, folders, edition, notes)
+        self._table.commit(base, folders, edition, {**notes, "compressed": self._compressed})
 
     def is_issued(self, edition: str, source: str | None) -> bool:
         """Whether the edition exists and was made from this source."""
@@ -69,8 +77,10 @@ class Editions:
         return self._table.read(self._table.version(edition).folders)
 
     def documents(self, edition: str) -> DataFrame:
-        """The documents of an edition."""
-        return read_documents(self.location / "documents" / self._table.version(edition).notes["documents"])
+        """The documents of an edition, each within one partition."""
+        notes = self._table.version(edition).notes
+        documents = read_documents(self.location / "documents" / notes["documents"])
+        return documents if notes.get("compressed") else documents.repartition("document_id")
 
 
 class Publisher:
@@ -113,7 +123,8 @@ class Publisher:
             return None
         due = self.editions.documents(edition)
         if earlier:
-            due = due.join(receipts.read().where(F.isnull("error")), "document_id", "left_anti")
+            accepted = receipts.read().where(F.isnull("error"))
+            due = due.join(accepted, "document_id", "left_anti").repartition("document_id")
         outcome = Observation()
         measures = F.count("error").alias("rejected"), F.min("error").alias("example")
         try:

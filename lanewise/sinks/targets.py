@@ -31,7 +31,7 @@ class Target(Protocol):
     name: str
 
     def deliver(self, edition: str, documents: DataFrame) -> DataFrame:
-        """Hand over ``documents`` of an edition of a report, and return a receipt for each."""
+        """Hand over ``documents`` of an edition of a report, each within one partition, and return their receipts."""
 
 
 @dataclass(frozen=True)
@@ -44,8 +44,9 @@ class FolderTarget:
     def deliver(self, edition: str, documents: DataFrame) -> DataFrame:
         """See :class:`Target`. Documents that an interrupted delivery left in the folder are not written again."""
         folder = self.location / edition
-        missing = documents.join(document_ids(folder), "document_id", "left_anti") if folder.exists() else documents
-        write_documents(missing.repartition("document_id"), folder)
+        if folder.exists():
+            documents = documents.join(document_ids(folder), "document_id", "left_anti").repartition("document_id")
+        write_documents(documents, folder)
         return _receipts(document_ids(folder), error=None)
 
     def holdings(self, edition: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The stored delivery history: typed, versioned and split by receipt month."""
 
+from contextlib import nullcontext
 from functools import cached_property
 from typing import Any
 
@@ -12,6 +13,7 @@ from lanewise.operators.retention import Extent
 from lanewise.operators.screening import faulty_arrivals, is_faulty_arrival
 from lanewise.periods import Period
 from lanewise.schemas import TYPED_DELIVERY, TYPED_DELIVERY_COLUMNS
+from lanewise.session import reading_at_most
 from lanewise.storage.location import Location
 from lanewise.storage.versioned import Version, VersionedTable
 
@@ -21,6 +23,9 @@ SEED_LOAD = "seed"
 # Faulty rows are written a second time under this name, and that folder goes to the quarantine.
 _FAULTY = "faulty"
 
+# Deliveries take many times more room in a sort than in Parquet. A task can sort this much of a seed in memory.
+_SEED_BYTES_PER_TASK = 16 << 20
+
 
 def receipt_month(undated: str | None = UNKNOWN_MONTH) -> Column:
     """The name of the month that a typed delivery is stored under."""
@@ -104,7 +109,8 @@ class HistoryStore:
             rows = rows.unionByName(_routed(_loaded_by(add, label), receipt_month(), arriving=True))
 
         # Each task sorts and writes its own rows. Without a shuffle, a crowded month burdens no single task.
-        written = self._table.stage(rows.sortWithinPartitions("receipt_month", "date_receipt"), "receipt_month")
+        with nullcontext() if base else reading_at_most(rows.sparkSession, _SEED_BYTES_PER_TASK):
+            written = self._table.stage(rows.sortWithinPartitions("receipt_month", "date_receipt"), "receipt_month")
         faults = [folder for folder in written if _month(folder) == _FAULTY]
         for folder in faults:
             (self._table.location / folder).move_to(self._faults.location / folder)
