@@ -22,7 +22,9 @@ def replenishment_routes(usable: DataFrame) -> DataFrame:
     """
     legs = checkpoint(_legs(usable.where(F.isnotnull("item_guid")), "item_guid")).rows
     starts = _first_legs(in_channel(legs, SUPPLIER), "supplier_guid", "item_guid")
-    routes = spread_least(starts, in_channel(legs, TRANSFER), ["item_guid"], _one_more_leg())
+    # Saved apart, since Spark would take a filter here as a reason to build Bloom filters of the legs at every step.
+    transfers = checkpoint(in_channel(legs, TRANSFER).select("item_guid", "node", "next_node", "days")).rows
+    routes = spread_least(starts, transfers, ["item_guid"], _one_more_leg())
     return routes.withColumnRenamed("node", "warehouse_guid")
 
 

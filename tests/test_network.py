@@ -72,3 +72,16 @@ def test_likely_matches_lose_no_match_and_keep_few_others(spark, configure, thre
     table = checkpoint(spark.range(0, 10_000, 10).union(spark.range(0, 100, 10)))
     kept = sorted(row.id for row in likely_matches(spark.range(10_000), table, ["id"]).collect())
     assert [key for key in kept if key % 10 == 0] == list(range(0, 10_000, 10)) and len(kept) < 1_500
+
+
+def test_finished_routes_are_not_shuffled_while_a_long_one_is_followed(spark, configure, bytes_shuffled):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    others = single_legs(spark, 10_000, channel=1).union(single_legs(spark, 10_000, channel=0))
+
+    def search(chain):
+        rows = usable(spark, [delivery(lead=1, destination="a"), *transfers(chain)]).select(*others.columns)
+        routes = sorted(network.replenishment_routes(rows.union(others)).collect())
+        assert len(routes) == 10_000 + len(chain)
+        assert routes[: len(chain)] == [("A", stop, legs, legs, "S1") for legs, stop in enumerate(chain, 1)]
+
+    assert 0 < bytes_shuffled(lambda: search("abcdef")) < 1.1 * bytes_shuffled(lambda: search("ab"))
