@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.operators.joins import lookup_each
+from lanewise.operators.joins import lookup, lookup_each
 from lanewise.session import run_together
 from lanewise.storage.scratch import Checkpoint, checkpoint
 
@@ -64,12 +64,37 @@ class AdditiveModel:
         return {factor.name: effects.rows for factor, effects in self.effects}
 
 
-def with_fitted(rows: DataFrame, **models: AdditiveModel) -> DataFrame:
-    """Add one column per keyword: the sum of each row's effects in that model."""
+class GroupNumbers:
+    """A number per group of ``keys``. While a model is fitted, rows carry it in ``column`` instead of long keys."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], column: str):
+        self.keys, self.column = list(keys), column
+        self.table = checkpoint(rows.select(*keys).distinct().withColumn(column, F.monotonically_increasing_id()))
+
+    def numbered(self, *factors: Factor) -> list[Factor]:
+        """The factors, those that go by these keys going by the number instead."""
+        return [replace(factor, keys=[self.column]) if list(factor.keys) == self.keys else factor for factor in factors]
+
+    def spelled_out(self, model: AdditiveModel) -> AdditiveModel:
+        """A model of :meth:`numbered` factors with the keys back in place of the number."""
+        effects = []
+        for factor, table in model.effects:
+            if factor.keys == [self.column]:
+                table = checkpoint(lookup(self.table.rows, table, factor.keys).select(*self.keys, "effect"))
+                factor = replace(factor, keys=self.keys)
+            effects.append((factor, table))
+        return AdditiveModel(effects)
+
+
+def with_fitted(rows: DataFrame, *also: tuple[Checkpoint, Sequence[str]], **models: AdditiveModel) -> DataFrame:
+    """Add one column per keyword: the sum of each row's effects in that model.
+
+    ``also`` are further tables and their keys. Their columns are added too, within the same shuffles.
+    """
     tables, sums = {}, dict.fromkeys(models, F.lit(0.0))
     for name, model in models.items():
         for factor, effects in model.effects:
             column = f"_{name}_{factor.name}"
             tables[column] = effects.narrowed(effects.rows.withColumnRenamed("effect", column)), factor.keys
             sums[name] += F.coalesce(column, F.lit(0.0))
-    return lookup_each(rows, list(tables.values()), "left").withColumns(sums).drop(*tables)
+    return lookup_each(rows, [*tables.values(), *also], "left").withColumns(sums).drop(*tables)

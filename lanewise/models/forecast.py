@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.times import day_of, days_between, time_literal, whole_days_between
-from lanewise.models.additive import AdditiveModel, Factor, with_fitted
+from lanewise.models.additive import AdditiveModel, Factor, GroupNumbers, with_fitted
 from lanewise.operators.joins import lookup
 from lanewise.operators.percentiles import (
     bounds,
@@ -39,10 +39,9 @@ _COARSE_FACTORS = (
     Factor("lane", LANE_CHANNEL, prior=3),
     Factor("weekday", ["order_weekday", *_CHANNEL], prior=10, reach=1),
 )
-_FINE_FACTORS = (
-    Factor("item", ["item_guid", *_CHANNEL], prior=8, reach=1),
-    Factor("lane_lately", LANE_CHANNEL, prior=20, weight="recency", reach=1),
-)
+_ITEM = Factor("item", ["item_guid", *_CHANNEL], prior=8, reach=1)
+_LANE_LATELY = Factor("lane_lately", LANE_CHANNEL, prior=20, weight="recency", reach=1)
+_FINE_FACTORS = (_ITEM, _LANE_LATELY)
 _SPREAD_FACTORS = (
     Factor("channel_spread", _CHANNEL, reach=1),
     Factor("lane_spread", LANE_CHANNEL, prior=50, reach=1),
@@ -75,9 +74,9 @@ class LeadTimeModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> LeadTimeModel:
-        """Learn from :func:`training_rows`. The coarse factors know no items, and so get by with far fewer rows."""
-        lanes = checkpoint(regroup(training, *LANE_CHANNEL, "order_weekday", "log_lead")).rows
-        return cls(AdditiveModel.fit(lanes, "log_lead", _COARSE_FACTORS).refined(training, "log_lead", _FINE_FACTORS))
+        """Learn from :func:`training_rows`."""
+        level, _, _ = _fit_level(training)
+        return cls(level)
 
     @classmethod
     def from_tables(cls, tables: Mapping[str, DataFrame]) -> LeadTimeModel:
@@ -110,13 +109,11 @@ class RangeModel:
     @classmethod
     def fit(cls, training: DataFrame) -> RangeModel:
         """Learn from :func:`training_rows`."""
-        level = LeadTimeModel.fit(training).level
-        error = F.col("log_lead") - F.col("level")
-        fitted = with_fitted(training, level=level).select(*LANE_CHANNEL, "deliveries", error.alias("error"))
-        misses = checkpoint(fitted).rows.withColumn("miss", F.abs("error"))
-        spread = AdditiveModel.fit(misses, "miss", _SPREAD_FACTORS)
+        level, lanes, errors = _fit_level(training)
+        misses = checkpoint(errors).rows.withColumn("miss", F.abs("error"))
+        spread = AdditiveModel.fit(misses, "miss", lanes.numbered(*_SPREAD_FACTORS))
         steps = with_fitted(misses, spread=spread).groupBy(*_CHANNEL, _in_steps(F.col("error")).alias("step"))
-        return cls(level, spread, steps.agg(total_deliveries()))
+        return cls(level, lanes.spelled_out(spread), steps.agg(total_deliveries()))
 
     @classmethod
     def from_tables(cls, tables: Mapping[str, DataFrame]) -> RangeModel:
@@ -195,6 +192,31 @@ class LatenessModel:
         return self.ranges.chances_of_exceeding(lookup(orders, self.upper_bounds, LANE_CHANNEL), risk=F.col("days_to"))
 
 
+def _fit_level(training: DataFrame) -> tuple[AdditiveModel, GroupNumbers, DataFrame]:
+    """The model of the level, the lanes' numbers, and the training rows by lane number with their ``error``.
+
+    The coarse factors know no items, and so get by with far fewer rows. The training rows meet each table of effects
+    once, keep the sum so far and shed the GUIDs that are done with, so little is shuffled when tables grow large.
+    """
+    weekdays = checkpoint(regroup(training, *LANE_CHANNEL, "order_weekday", "log_lead")).rows
+    coarse = AdditiveModel.fit(weekdays, "log_lead", _COARSE_FACTORS)
+    lanes = GroupNumbers(weekdays, LANE_CHANNEL, "lane_number")
+    carried = [lanes.column, *_CHANNEL, "deliveries", "recency", "log_lead", "level"]
+    error = (F.col("log_lead") - F.col("level")).alias("error")
+
+    def raised(rows: DataFrame, model: AdditiveModel) -> DataFrame:
+        return with_fitted(rows, rise=model).withColumn("level", F.col("level") + F.col("rise")).select(*carried)
+
+    numbered = with_fitted(training, (lanes.table, lanes.keys), level=coarse).select("item_guid", *carried)
+    # Where the rows of an item lie together, compression leaves little of its GUID.
+    by_item = checkpoint(numbered.sortWithinPartitions("item_guid", lanes.column)).rows
+    items = AdditiveModel.fit(by_item.select("*", error), "error", [_ITEM])
+    by_lane = checkpoint(raised(by_item, items)).rows
+    lately = AdditiveModel.fit(by_lane.select("*", error), "error", lanes.numbered(_LANE_LATELY))
+    level = AdditiveModel([*coarse.effects, *items.effects, *lanes.spelled_out(lately).effects])
+    return level, lanes, raised(by_lane, lately).select(lanes.column, *_CHANNEL, "deliveries", error)
+
+
 def _order_weekday() -> Column:
     return F.weekday(day_of("date_orders")).alias("order_weekday")
 

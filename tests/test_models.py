@@ -1,6 +1,7 @@
 """Models, judged on rows that they have not seen or against a direct solution."""
 
 import random
+import re
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lanewise import examples
 from lanewise.models.end_effects import adjusted_lead_times
-from lanewise.models.forecast import LeadTimeModel
+from lanewise.models.forecast import LeadTimeModel, RangeModel, training_rows
 from lanewise.models.new_lanes import NewLaneModel, supplier_lane_medians
 from lanewise.models.service_classes import service_classes
 from lanewise.plans import learning
@@ -119,6 +120,32 @@ def test_predictions_ignore_the_held_out_lead_times(spark, tmp_path, job):
     assert np.isfinite(quick.toPandas().iloc[:, -1]).all()
 
 
+def busy_lanes(spark):
+    """Many usable deliveries on few lanes, with long identifiers that are made up for the test."""
+
+    def end(name):
+        return " || ".join(f"sha2('{name}{part}' || id % 100, 512)" for part in range(2)) + f" AS {name}"
+
+    return spark.range(40_000).selectExpr(
+        end("fabricator_guid"),
+        end("warehouse_guid"),
+        "1 AS is_from_supplier",
+        "string(id DIV 100) AS item_guid",
+        "TIMESTAMP_NTZ '2024-04-01 00:00:00' AS date_orders",
+        "TIMESTAMP_NTZ '2024-04-09 00:00:00' AS date_receipt",
+        "1 + id % 100 % 7 AS lead",
+    )
+
+
+def test_training_rows_meet_the_item_effects_once_and_without_their_lane_guids(spark, configure, plans_run):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    training = training_rows(busy_lanes(spark), datetime(2024, 5, 1))
+    plans = plans_run(lambda: RangeModel.fit(training).errors.collect())
+    shuffles = [set(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)) for plan in plans]
+    of_rows = [columns for plan in shuffles for columns in plan if "item_guid" in columns and "log_lead" in columns]
+    assert sorted("fabricator_guid" in columns for columns in of_rows) == [False, True, True]
+
+
 def test_unseen_lanes_beat_the_overall_median(spark, data_dir, out):
     estimates = learning.unseen_lane_estimates(spark, data_dir, out.path)
     assert_same_rows(estimates.drop("estimated_days"), query(data_dir, SUPPLIER_LANES))
