@@ -6,7 +6,7 @@ typical lead time instead of a mean that a few mistyped years could drag up.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.times import day_of, days_between, time_literal, whole_days_between
 from lanewise.models.additive import AdditiveModel, Factor, GroupNumbers, with_fitted
-from lanewise.operators.joins import lookup
 from lanewise.operators.percentiles import (
     bounds,
     key_total,
@@ -26,7 +25,7 @@ from lanewise.operators.percentiles import (
 )
 from lanewise.periods import Period
 from lanewise.schemas import LANE_CHANNEL
-from lanewise.storage.scratch import checkpoint
+from lanewise.storage.scratch import Checkpoint, checkpoint
 
 _CHANNEL = ["is_from_supplier"]
 _HALF_LIFE_DAYS = 30
@@ -136,22 +135,28 @@ class RangeModel:
         banded = self._located(orders).join(F.broadcast(bands), _CHANNEL, "left")
         return banded.select(*orders.columns, in_days("days_from"), in_days("days_to"))
 
-    def chances_of_exceeding(self, orders: DataFrame, **limits: Column) -> DataFrame:
-        """Add one column per keyword: the chance that the lead time is more than so many days."""
+    def chances_of_exceeding(
+        self, orders: DataFrame, *also: tuple[Checkpoint, Sequence[str]], **limits: Column
+    ) -> DataFrame:
+        """Add one column per keyword: the chance that the lead time is more than so many days.
+
+        ``also`` are tables and their keys. Their columns are added along with the effects, and limits may use them.
+        """
         count = F.col("deliveries")
         from_here_on = 1 - (running_total(count, _CHANNEL, "step") - count) / key_total(count, _CHANNEL)
         previous = F.lag("step", default=-_LAST_STEP - 1).over(Window.partitionBy(*_CHANNEL).orderBy("step"))
         tails = self.errors.withColumns({"chance": from_here_on, "steps": F.sequence(previous + 1, "step")})
         every_step = F.broadcast(tails.select(*_CHANNEL, F.explode("steps").alias("step"), "chance"))
 
-        rows = self._located(orders)
+        rows = self._located(orders, *also)
         for name, limit in limits.items():
             # Lead times are whole days, so the line lies midway between the last one within and the first beyond.
             needed = _in_steps(F.log(F.floor(limit) + 0.5) - F.col("level"))
             chance = F.when(limit < 1, 1.0).when(limit >= 1, F.coalesce("chance", F.lit(0.0)))
             found = rows.withColumn("step", needed).join(every_step, [*_CHANNEL, "step"], "left")
             rows = found.withColumn(name, chance).drop("step", "chance")
-        return rows.select(*orders.columns, *limits)
+        added = [column for table, keys in also for column in table.rows.columns if column not in keys]
+        return rows.select(*orders.columns, *added, *limits)
 
     def risk_while_open(self, orders: DataFrame, as_of: datetime) -> DataFrame:
         """Add ``age_days`` and the ``risk`` of exceeding ``days_to``, given that a line is still open at ``as_of``."""
@@ -161,8 +166,8 @@ class RangeModel:
         risk = F.when(late >= still_open, 1.0).otherwise(F.try_divide(late, still_open))
         return chances.select(*aged.columns, risk.alias("risk"))
 
-    def _located(self, orders: DataFrame) -> DataFrame:
-        return with_fitted(orders.select("*", _order_weekday()), level=self.level, spread=self.spread)
+    def _located(self, orders: DataFrame, *also: tuple[Checkpoint, Sequence[str]]) -> DataFrame:
+        return with_fitted(orders.select("*", _order_weekday()), *also, level=self.level, spread=self.spread)
 
 
 @dataclass(frozen=True)
@@ -189,7 +194,9 @@ class LatenessModel:
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add ``days_to`` and the ``risk`` of exceeding it. Rows on lanes unknown in training are left out."""
-        return self.ranges.chances_of_exceeding(lookup(orders, self.upper_bounds, LANE_CHANNEL), risk=F.col("days_to"))
+        upper_bounds = checkpoint(self.upper_bounds), LANE_CHANNEL
+        scored = self.ranges.chances_of_exceeding(orders, upper_bounds, risk=F.col("days_to"))
+        return scored.where(F.isnotnull("days_to")).select(*LANE_CHANNEL, *scored.drop(*LANE_CHANNEL).columns)
 
 
 def _fit_level(training: DataFrame) -> tuple[AdditiveModel, GroupNumbers, DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lanewise import examples
 from lanewise.models.end_effects import adjusted_lead_times
-from lanewise.models.forecast import LeadTimeModel, RangeModel, training_rows
+from lanewise.models.forecast import LatenessModel, LeadTimeModel, RangeModel, training_rows
 from lanewise.models.new_lanes import NewLaneModel, supplier_lane_medians
 from lanewise.models.service_classes import service_classes
 from lanewise.plans import learning
@@ -146,6 +146,17 @@ def test_training_rows_meet_the_item_effects_once_and_without_their_lane_guids(s
     assert sorted("fabricator_guid" in columns for columns in of_rows) == [False, True, True]
 
 
+def test_upper_bounds_are_looked_up_in_the_same_shuffle_as_the_lane_effects(spark, configure, bytes_shuffled):
+    orders = busy_lanes(spark)
+    model = LatenessModel.fit(training_rows(orders, datetime(2024, 5, 1)))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+
+    def cost(predict):
+        return bytes_shuffled(lambda: predict(orders).write.format("noop").mode("append").save())
+
+    assert 0 < cost(model.predict) < 1.2 * cost(model.ranges.predict)
+
+
 def test_unseen_lanes_beat_the_overall_median(spark, data_dir, out):
     estimates = learning.unseen_lane_estimates(spark, data_dir, out.path)
     assert_same_rows(estimates.drop("estimated_days"), query(data_dir, SUPPLIER_LANES))
