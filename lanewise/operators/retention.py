@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.functions.times import month_of
 from lanewise.operators.prepare import parse_times
 from lanewise.periods import DAY, Period, moved
 from lanewise.rules import SUPPLIER
@@ -16,11 +17,15 @@ from lanewise.rules import SUPPLIER
 
 @dataclass(frozen=True)
 class Extent:
-    """How many deliveries there are, and their earliest and latest readable receipts."""
+    """How many deliveries there are, and their earliest and latest readable receipts.
+
+    ``parts`` are the extents that it spans. Measuring deliveries gives one per receipt month, and one for the undated.
+    """
 
     rows: int = 0
     first: datetime | None = None
     last: datetime | None = None
+    parts: tuple[Extent, ...] = field(default=(), compare=False, repr=False)
 
     @staticmethod
     def aggregates() -> list[Column]:
@@ -30,7 +35,7 @@ class Extent:
     @classmethod
     def of(cls, deliveries: DataFrame) -> Extent:
         """Measure typed deliveries."""
-        return cls(*deliveries.agg(*cls.aggregates()).first())
+        return cls.spanning(cls(*measures) for measures in _monthly_measures(deliveries))
 
     @classmethod
     def of_text(cls, deliveries: DataFrame) -> Extent:
@@ -45,6 +50,7 @@ class Extent:
             sum(extent.rows for extent in extents),
             min((extent.first for extent in extents if extent.first), default=None),
             max((extent.last for extent in extents if extent.last), default=None),
+            tuple(extents),
         )
 
     def to_json(self) -> list:
@@ -83,8 +89,9 @@ class Slide:
     def plan(cls, history: Extent, batch: DataFrame, forward_only: bool = False) -> Slide:
         """Measure a batch of typed deliveries against a history."""
         suppliers = F.count_if(F.col("is_from_supplier") == SUPPLIER)
-        *measures, supplier_rows = batch.agg(*Extent.aggregates(), suppliers).first()
-        return cls(history, Extent(*measures), supplier_rows, forward_only)
+        months = _monthly_measures(batch, suppliers)
+        extent = Extent.spanning(Extent(*measures) for *measures, _ in months)
+        return cls(history, extent, sum(supplier_rows for *_, supplier_rows in months), forward_only)
 
     @property
     def is_new_data(self) -> bool:
@@ -109,3 +116,9 @@ class Slide:
         if not self.is_new_data:
             return history
         return history.where(Period(start=self.cutoff).holds("date_receipt")).unionByName(batch)
+
+
+def _monthly_measures(deliveries: DataFrame, *more: Column) -> list[list]:
+    """Per receipt month, the aggregates of an extent followed by ``more``."""
+    months = deliveries.groupBy(month_of("date_receipt")).agg(*Extent.aggregates(), *more)
+    return [measures for _, *measures in months.collect()]

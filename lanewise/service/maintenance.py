@@ -84,7 +84,7 @@ def slide_history(
     if screen:
         screen(store.read(), Period(start=slide.cutoff), batch)
     expired = slide.cutoff and Period.before(slide.cutoff)
-    store.revise(label, add=batch, drop=expired, drop_undated=True, outcome=asdict(refresh))
+    store.revise(label, add=batch, add_extent=slide.batch, drop=expired, drop_undated=True, outcome=asdict(refresh))
     log.info("%s: added %d rows and dropped those received before %s", label, refresh.added_rows, slide.cutoff)
     return refresh
 

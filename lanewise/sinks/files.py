@@ -70,7 +70,8 @@ def write_shards(report: DataFrame, location: Location, document_size: int | Non
 def shard_documents(stored: DataFrame, rows: int, document_size: int | None = DOCUMENT_SIZE) -> DataFrame:
     """:func:`record_documents` for a report that is read straight from the files of :func:`write_shards`.
 
-    A full file is a shard already, and is cut into documents where it is read. Only the rest is shuffled.
+    A full file is a shard already, and is cut into documents where it is read. Only the other files, as a rule
+    one per writing task, are opened again and shuffled.
     """
     full = _shard_size(document_size)
     if not 0 < full < rows:
@@ -78,11 +79,12 @@ def shard_documents(stored: DataFrame, rows: int, document_size: int | None = DO
     file = F.col("_metadata.file_name").alias("file")
     # A file counts as full only if one task reads all of it.
     blocks = stored.select(file, "_metadata.file_block_start").groupBy("file", "file_block_start").count()
-    shards = checkpoint(blocks.where(F.col("count") == full).select("file"))
+    is_full = F.col("count") == full
+    counted = checkpoint(blocks, shards=F.count_if(is_full), others=F.collect_set(F.when(~is_full, F.col("file"))))
     records = stored.select(file, F.col("_metadata.row_index").alias("place"), _record())
-    in_place = records.join(F.broadcast(shards.rows), "file", "left_semi")
-    rest = stored.select(file, F.struct("*").alias("row")).join(F.broadcast(shards.rows), "file", "left_anti")
-    pooled = record_documents(rest.select("row.*"), rows - shards.count * full, document_size)
+    in_place = records.join(F.broadcast(counted.rows.where(is_full)), "file", "left_semi")
+    rest = stored.where(F.col("_metadata.file_name").isin(*counted.measures["others"]))
+    pooled = record_documents(rest, rows - counted.measures["shards"] * full, document_size)
     return _cut_into_documents(in_place, F.md5("file"), document_size).unionByName(pooled)
 
 

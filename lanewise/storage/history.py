@@ -1,13 +1,15 @@
 """The stored delivery history: typed, versioned and split by receipt month."""
 
+from collections.abc import Iterable
 from contextlib import nullcontext
+from datetime import datetime
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lanewise.functions.times import month_name, month_of
+from lanewise.functions.times import format_time, month_name
 from lanewise.operators.prepare import parse_times
 from lanewise.operators.retention import Extent
 from lanewise.operators.screening import faulty_arrivals, is_faulty_arrival
@@ -83,20 +85,33 @@ class HistoryStore:
         return faulty_arrivals(self._faults.read(_fault_folders(self._table.version())))
 
     def difference(self, earlier: str, later: str) -> tuple[DataFrame, DataFrame]:
-        """The rows to add to one revision, and those to take from it, to get another. A few may be in both."""
-        old, new = (set(self._version(label).folders) for label in (earlier, later))
-        return self._table.read(sorted(new - old)), self._table.read(sorted(old - new))
+        """The rows to add to one revision, and those to take from it, to get another.
+
+        From a revision to the next these are just the rows that came and went. Over a longer way, or across an
+        undoing, rows that were only rewritten are in both.
+        """
+        before, after = self._version(earlier), self._version(later)
+        old, new = set(before.folders), set(after.folders)
+        added, removed = self._table.read(sorted(new - old)), self._table.read(sorted(old - new))
+        if after.number == before.number + 1 and (dropped := _dropped(after)):
+            added = added.where(F.col("load_id") == later)
+            removed = removed.where(dropped.holds("date_receipt") | F.isnull("date_receipt"))
+        return added, removed
 
     def revise(
         self,
         label: str,
         *,
         add: DataFrame | None = None,
+        add_extent: Extent | None = None,
         drop: Period | None = None,
         drop_undated: bool = False,
         outcome: dict[str, Any] | None = None,
     ) -> None:
-        """Drop the stored rows received in a period and add typed deliveries: all or nothing, once per label."""
+        """Drop the stored rows received in a period and add typed deliveries: all or nothing, once per label.
+
+        A caller that has measured ``add`` passes the result as ``add_extent``, and nothing written is read back.
+        """
         if self._table.has(label):
             return
         base = self._table.version()
@@ -107,6 +122,10 @@ class HistoryStore:
         rows = _routed(old, receipt_month(None if drop_undated else UNKNOWN_MONTH), arriving=not base)
         if add is not None:
             rows = rows.unionByName(_routed(_loaded_by(add, label), receipt_month(), arriving=True))
+        # What is left of the months in which the period begins and ends shows only as they are written.
+        edges, remainders = _edge_months(drop), Observation()
+        if edges:
+            rows = rows.observe(remainders, *map(_extent_within, edges))
 
         # Each task sorts and writes its own rows. Without a shuffle, a crowded month burdens no single task.
         with nullcontext() if base else reading_at_most(rows.sparkSession, _SEED_BYTES_PER_TASK):
@@ -114,10 +133,17 @@ class HistoryStore:
         faults = [folder for folder in written if _month(folder) == _FAULTY]
         for folder in faults:
             (self._table.location / folder).move_to(self._faults.location / folder)
-        measured = self._measure([folder for folder in written if folder not in faults])
+        known = {}
+        if add_extent and add_extent.parts:
+            copied, _ = _sort_out({} if base else _by_month(self._seed_extent.parts), drop, drop_undated)
+            known = _by_month([*copied.values(), *add_extent.parts])
+        if any(_month(folder) in edges for folder in written):
+            known |= {month: Extent.from_json(values) for month, values in remainders.get.items()}
+        measured = self._measure([folder for folder in written if folder not in faults], known)
         extents = {folder: part.to_json() for folder, part in (untouched | measured).items()}
         notes = {"extents": extents, "quarantine": _fault_folders(base) + faults, "outcome": outcome or {}}
-        self._table.commit(base, list(extents), label, notes)
+        dropped = drop and [bound and bound.isoformat() for bound in (drop.start, drop.end)]
+        self._table.commit(base, list(extents), label, {**notes, "dropped": dropped})
 
     def take_in_seed(self) -> None:
         """Store the seed as it is, unless a history is stored already."""
@@ -131,7 +157,7 @@ class HistoryStore:
         """
         latest, undoing = self._table.version(), f"undo-{label}"
         if latest.label == label and (earlier := self._table.before(latest)):
-            self._table.commit(latest, earlier.folders, undoing, {**earlier.notes, "outcome": {}})
+            self._table.commit(latest, earlier.folders, undoing, {**earlier.notes, "outcome": {}, "dropped": None})
         return self._table.has(undoing)
 
     @cached_property
@@ -148,14 +174,11 @@ class HistoryStore:
             raise KeyError(f"The history has no revision {label!r}")
         return version
 
-    def _measure(self, folders: list[str]) -> dict[str, Extent]:
-        """The extents of folders that each hold a different month. Only their receipt times are read."""
-        months = self._table.read(folders).groupBy(month_of("date_receipt")).agg(*Extent.aggregates())
-        extents = {
-            month.isoformat().removesuffix("-01") if month else UNKNOWN_MONTH: Extent(*measures)
-            for month, *measures in months.collect()
-        }
-        return {folder: extents[_month(folder)] for folder in folders}
+    def _measure(self, folders: list[str], known: dict[str, Extent]) -> dict[str, Extent]:
+        """The extents of folders that each hold a different month. Receipt times are read unless it is ``known``."""
+        if unknown := [folder for folder in folders if _month(folder) not in known]:
+            known = known | _by_month(Extent.of(self._table.read(unknown)).parts)
+        return {folder: known[_month(folder)] for folder in folders}
 
 
 def _routed(deliveries: DataFrame, month: Column, arriving: bool) -> DataFrame:
@@ -168,6 +191,33 @@ def _month(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _month_at(moment: datetime | None) -> str:
+    return moment.isoformat()[: len("yyyy-MM")] if moment else UNKNOWN_MONTH
+
+
+def _by_month(parts: Iterable[Extent]) -> dict[str, Extent]:
+    """Add up extents that each lie within one month."""
+    months: dict[str, list[Extent]] = {}
+    for part in parts:
+        months.setdefault(_month_at(part.first), []).append(part)
+    return {month: Extent.spanning(alike) for month, alike in months.items()}
+
+
+def _edge_months(period: Period | None) -> list[str]:
+    return sorted({_month_at(bound) for bound in (period.start, period.end) if bound}) if period else []
+
+
+def _extent_within(month: str) -> Column:
+    """The aggregate that gives the extent of the rows routed to a month, as plain values."""
+    receipt = F.when(F.col("receipt_month") == month, F.col("date_receipt"))
+    return F.struct(F.count(receipt), format_time(F.min(receipt)), format_time(F.max(receipt))).alias(month)
+
+
+def _dropped(version: Version) -> Period | None:
+    bounds = version.notes.get("dropped")
+    return Period(*[bound and datetime.fromisoformat(bound) for bound in bounds]) if bounds else None
+
+
 def _loaded_by(deliveries: DataFrame, label: str) -> DataFrame:
     return deliveries.select(*TYPED_DELIVERY_COLUMNS, F.lit(label).alias("load_id"))
 

@@ -15,6 +15,9 @@ from lanewise.service.weekly import Service
 from lanewise.session import run_together
 from lanewise.storage.versioned import Version, VersionedTable
 
+# Rows with an unreadable receipt are staged under this name instead of a week, and go on to the quarantine.
+_UNDATED = "undated"
+
 
 class WeeklyBatches:
     """Gathers feed rows by the week in which they were posted, and runs the service once per finished week.
@@ -36,12 +39,14 @@ class WeeklyBatches:
     def absorb(self, batch: DataFrame, label: str) -> None:
         """Put feed rows in the inbox, or in the quarantine if their receipt is unreadable, and run the sealed weeks."""
         rows = parse_times(tag_channel(batch.where(self._posted.holds("posted_at"))))
-        self.quarantine.append(rows.where(F.isnull("date_receipt")), label)
         if not self._inbox.has(label):
             inbox = self._inbox.version()
             week = F.greatest(monday_of("posted_at"), F.lit(_first_open(inbox).isoformat()).cast("date"))
-            dated = rows.where(F.isnotnull("date_receipt")).withColumn("week", week)
-            waiting = _folders(inbox) + self._inbox.stage(dated, partition_by="week")
+            routed = rows.withColumn("week", F.when(F.isnull("date_receipt"), _UNDATED).otherwise(week.cast("string")))
+            staged = self._inbox.stage(routed, partition_by="week")
+            undated = [folder for folder in staged if folder.endswith(f"={_UNDATED}")]
+            self.quarantine.append(VersionedTable(self._inbox.location, self.quarantine.schema).read(undated), label)
+            waiting = _folders(inbox) + [folder for folder in staged if folder not in undated]
             self._record(inbox, waiting, max(map(_week, waiting), default=date.min), label)
         self._run_sealed_weeks()
 

@@ -81,6 +81,25 @@ def bytes_shuffled(spark):
     return run
 
 
+@pytest.fixture
+def rows_read(spark):
+    """Carry out an action and return how many rows its tasks read from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def by_stage():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(200)
+        return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+
+    def run(action):
+        before = max(by_stage(), default=-1)
+        action()
+        return sum(rows for stage, rows in by_stage().items() if stage > before)
+
+    return run
+
+
 @pytest.fixture
 def despite_stops(monkeypatch):
     """Run a job again and again, stopping it after a few commits each time, until it gets to its end.

@@ -81,6 +81,16 @@ def test_documents_keep_their_size_and_ignore_partitioning(spark, size, most_doc
     assert_same_rows(files.record_documents(report.repartition(5), 200, size), documents)
 
 
+@pytest.mark.parametrize("left_over", [0, 7])
+def test_full_shards_are_not_opened_for_the_leftovers(spark, out, rows_read, left_over):
+    rows = 300 + left_over
+    report = spark.range(0, rows, 1, 1).selectExpr("nullif(id % 100, 0) AS id")
+    files.write_shards(report, out, 10)
+    stored, lines = spark.read.parquet(out.path), []
+    assert rows_read(lambda: lines.extend(files.shard_documents(stored, rows, 10).collect())) <= 2 * rows + left_over
+    assert_same_rows([(json.loads(line.strip("[],"))["id"],) for _, line in lines], report)
+
+
 def test_large_documents_are_never_gathered_in_one_value(spark, out, plans_run, configure):
     configure({"spark.sql.files.maxPartitionBytes": "100k", "spark.sql.files.openCostInBytes": "1"})
     report = spark.range(50_000).selectExpr("'a \"key\", [odd]' AS key", "id")

@@ -23,6 +23,7 @@ from lanewise.sinks.quarantine import MalformedInput
 from lanewise.sinks.targets import FolderTarget, OfflineTarget
 from lanewise.sources.feed import FeedError, TableFeed
 from lanewise.storage.history import HistoryStore
+from lanewise.storage.versioned import VersionedTable
 from tests.building import as_tuples, delivery, posted, text, typed, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -145,6 +146,36 @@ def test_slide_rewrites_only_the_month_of_the_cutoff(spark, out):
     assert_same_rows(as_text(store.read(label="import")), as_tuples(year))
 
 
+def test_slide_does_not_read_back_what_it_wrote(spark, store, rows_read):
+    in_the_cut_month = len(HISTORY) if store.exists() else 0
+    batch = typed(spark, [delivery("2020-12-30T00:00:00"), delivery("2021-01-12T18:00:00")])
+    assert rows_read(lambda: maintenance.slide_history(store, batch, "batch")) == in_the_cut_month
+
+
+@pytest.mark.parametrize("last", ["2021-01-10T12:00:00", "2021-01-12T18:00:00", "9999-12-31T23:59:59"])
+def test_slide_notes_the_true_extent_of_every_folder(spark, out, store, last):
+    batch = [delivery("0001-01-01T00:00:00", date_orders=None), HISTORY[0], HISTORY[0], delivery(last), *UNDATED]
+    maintenance.slide_history(store, typed(spark, batch), "batch")
+    table = VersionedTable(out / "history" / "deliveries", "date_receipt timestamp_ntz")
+    for folder, noted in table.version().notes["extents"].items():
+        assert Extent.from_json(noted) == Extent(*table.read([folder]).agg(*Extent.aggregates()).first())
+
+
+def test_difference_to_the_next_revision_holds_no_retained_row(spark, out):
+    store = HistoryStore(out, text(spark, HISTORY + HISTORY + UNDATED))
+    store.revise("import")
+    batch = [HISTORY[0], HISTORY[3], delivery("2021-01-12T18:00:00", origin=None), UNDATED[0]]
+    maintenance.slide_history(store, typed(spark, batch), "batch")
+    for rows, expected in zip(store.difference("import", "batch"), (batch, HISTORY[:2] * 2 + UNDATED)):
+        assert_same_rows(as_text(rows), as_tuples(expected))
+
+    maintenance.slide_history(store, typed(spark, [delivery("2021-01-15T18:00:00")]), "more")
+    store.undo("more")
+    for earlier, later in (("import", "more"), ("more", "undo-more"), ("more", "batch")):
+        added, removed = store.difference(earlier, later)
+        assert_same_rows(store.read(label=earlier).union(added), store.read(label=later).union(removed))
+
+
 def test_every_stored_file_is_in_receipt_order(spark, awkward_dir, out):
     jobs.history_monthly_snapshot(spark, awkward_dir, out.path)
     for file in HistoryStore(out).read(Period()).inputFiles():

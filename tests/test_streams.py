@@ -11,6 +11,7 @@ from lanewise.catalog import EXAMPLES
 from lanewise.operators.chart import CHART_REPORT
 from lanewise.operators.prepare import parse_times
 from lanewise.operators.ranges import RANGE_REPORT
+from lanewise.service.weekly import Service
 from lanewise.sinks.targets import folder_targets, held_records
 from lanewise.sources.tables import read_table, stream_table
 from lanewise.storage import versioned
@@ -18,6 +19,7 @@ from lanewise.storage.history import HistoryStore
 from lanewise.streaming import jobs, runner
 from lanewise.streaming.page_ingest import PageIngest
 from lanewise.streaming.receiving_sessions import ReceivingSessions
+from lanewise.streaming.weekly_batches import WeeklyBatches
 from tests.building import as_tuples, awkward_tables, delivery, posted, typed, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
@@ -167,6 +169,20 @@ def test_straggler_of_a_sealed_week_goes_with_the_next(spark, tmp_path, out):
     assert_same_rows(quarantine.read(), [("soon",)])
 
 
+@pytest.mark.parametrize("readable, unreadable", [(20, ["soon", "soon", None]), (20, []), (0, ["soon"])])
+def test_postings_are_read_once_for_inbox_and_quarantine(spark, tmp_path, out, rows_read, readable, unreadable):
+    # The damaged input is made up for the test.
+    at = "2024-07-02T12:00:00"
+    feed = [posted(delivery(time, date_orders=None), at) for time in [at] * readable + unreadable]
+    batch = read_table(spark, write_tables(tmp_path, feed_deliveries=feed), "feed_deliveries")
+    weeks = WeeklyBatches(Service(out), datetime(2024, 7, 1))
+    assert rows_read(lambda: weeks.absorb(batch, "batch-0")) <= len(feed) + len(unreadable)
+    assert rows_read(lambda: weeks.absorb(batch, "batch-0")) == 0
+    quarantined = weeks.quarantine.read().select("unparsed_receipt", "posted_at")
+    assert_same_rows(quarantined, [(time, datetime.fromisoformat(at)) for time in unreadable])
+    assert versioned.load_table(out / "inbox").count() == readable
+
+
 @pytest.mark.parametrize("name", ["stream_order_matching", "stream_receiving_sessions"])
 def test_late_row_opens_and_rewrites_only_its_own_month(spark, tmp_path, out, monkeypatch, name):
     monkeypatch.setattr(versioned, "COMPACT_AT", 1)
