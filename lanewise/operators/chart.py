@@ -13,6 +13,7 @@ from lanewise.operators.prepare import in_channel, usable_deliveries
 from lanewise.periods import epoch_millis
 from lanewise.rules import SUPPLIER
 from lanewise.schemas import LANE
+from lanewise.session import shuffle_partitions
 
 CHART_KEYS = [*LANE, "warehouse_id"]
 CHART_SUMMARY = "fabricator_guid string, warehouse_guid string, warehouse_id bigint, lead bigint, deliveries bigint"
@@ -39,10 +40,15 @@ def chart_summary(deliveries: DataFrame) -> DataFrame:
 
 
 def updated_summary(summary: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
-    """The summary of a history after the typed deliveries ``added`` came and ``removed`` went."""
+    """The summary of a history after the typed deliveries ``added`` came and ``removed`` went.
+
+    The counts are merged lane by lane, and stay so when stored. A report then shuffles one row per key instead of one
+    per key and file. However busy a lane is, it has only a count per code and lead time.
+    """
     taken_back = chart_summary(removed).withColumn("deliveries", -F.col("deliveries"))
-    merged = regroup(summary.unionByName(chart_summary(added)).unionByName(taken_back), *CHART_KEYS)
-    return merged.where(F.col("deliveries") != 0)
+    counts = summary.unionByName(chart_summary(added)).unionByName(taken_back)
+    by_lane = counts.repartition(shuffle_partitions(summary.sparkSession), *LANE)
+    return regroup(by_lane, *CHART_KEYS).where(F.col("deliveries") != 0)
 
 
 def lane_measures(histogram: DataFrame, keys: list[str]) -> DataFrame:

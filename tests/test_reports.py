@@ -7,11 +7,12 @@ from pathlib import Path
 import pytest
 
 from lanewise import examples
-from lanewise.operators.chart import chart_report
+from lanewise.operators.chart import chart_from_summary, chart_report, chart_summary, updated_summary
 from lanewise.operators.lane_studies import decile_profiles
 from lanewise.operators.ranges import range_report
 from lanewise.plans import reports
 from lanewise.rules import PLACEHOLDER_GUID
+from lanewise.schemas import LANE
 from lanewise.sinks.quarantine import MalformedInput
 from lanewise.storage.versioned import load_table
 from tests.building import delivery, typed, write_tables
@@ -136,3 +137,23 @@ def test_upsert_writes_its_changes_and_can_be_repeated(spark, awkward_dir, out):
 def test_chart_update_survives_stops(spark, awkward_dir, out, despite_stops):
     chart = despite_stops(lambda: examples.incremental_chart_update(spark, awkward_dir, out.path))
     assert_matches_sql(chart, "incremental_chart_update", awkward_dir)
+
+
+def test_updated_summary_is_stored_with_each_lane_in_one_file(spark, out, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [delivery(lead=lead, origin=f"S{lane}") for lane in range(20) for lead in range(1, 11)]
+    summary = updated_summary(chart_summary(typed(spark, rows)), typed(spark, rows[::3]), typed(spark, rows[::7]))
+    summary.write.parquet(out.path)
+    places = spark.read.parquet(out.path).select(*LANE, "_metadata.file_name").distinct()
+    assert places.count() == 20 and len(places.inputFiles()) > 1
+
+
+def test_updated_summary_of_odd_rows_gives_the_chart_of_those_that_remain(spark):
+    # The damaged input is made up for the test.
+    odd = [delivery(origin=None), delivery(destination=None), delivery(date_orders=None), delivery(channel=None)]
+    codes = [delivery(lead=5, warehouse_id=code) for code in (None, "", "north", "1", " 01", "2")]
+    kept, gone = odd + codes + [delivery()] * 2, odd + codes + [delivery(), *[delivery(origin="closed")] * 2]
+    summary = chart_summary(typed(spark, kept + gone))
+    for added, removed, left in ((kept, gone, kept * 2), ([], [], kept + gone), ([], kept + gone, [])):
+        chart = chart_from_summary(updated_summary(summary, typed(spark, added), typed(spark, removed)), REPORT_DATE)
+        assert_same_rows(chart, chart_from_summary(chart_summary(typed(spark, left)), REPORT_DATE))
