@@ -3,6 +3,7 @@
 Deliveries are first counted per lane, day and lead time. What follows grows with the calendar, not with volume.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -46,8 +47,15 @@ def range_versions(usable: DataFrame, first_monday: date, last_monday: date) ->
 def backtest(usable: DataFrame) -> DataFrame:
     """Per lane, how its deliveries fared against the range of the Monday before they were ordered."""
     counts = checkpoint(_daily_histogram(usable, monday_of("date_orders").alias("monday"))).rows
-    keys = [*LANE_CHANNEL, "monday"]
-    judged = regroup(counts, *keys).join(_monday_ranges(counts), keys, "left")
+    # A count is repeated for every Monday that looks back on it only once its lane is together, so the repeats are not
+    # shuffled. That many times more tasks keep each task's share as small as the session intends.
+    tasks = shuffle_partitions(usable.sparkSession) * math.ceil(LOOKBACK_DAYS / 7)
+    ranges = _monday_ranges(counts.repartition(tasks, *LANE_CHANNEL))
+    # A join would scatter the lanes by Monday. A window hands each range to the orders of its week within the lane.
+    by_lane = counts.unionByName(ranges, allowMissingColumns=True).repartition(tasks, *LANE_CHANNEL)
+    week = Window.partitionBy(*LANE_CHANNEL, "monday")
+    promised = by_lane.withColumns({bound: F.max(bound).over(week) for bound in ("days_from", "days_to")})
+    judged = promised.where(F.isnotnull("deliveries"))
     lead, lower, upper = F.col("lead"), F.col("days_from"), F.col("days_to")
     lanes = judged.groupBy(*LANE_CHANNEL).agg(
         _deliveries_where(upper.isNull()).alias("unpromised"),

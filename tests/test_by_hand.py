@@ -66,6 +66,15 @@ def test_backtest_uses_the_range_of_the_monday_of_the_order(run):
     )
 
 
+def test_backtest_counts_repeats_and_leaves_out_unusable_rows(run):
+    # The damaged input is made up for the test.
+    missing = [delivery(**{column: None}) for column in ("origin", "destination", "channel", "date_orders")]
+    unusable = [*missing, delivery("soon", date_orders=""), delivery(lead=0), delivery(origin=PLACEHOLDER_GUID)]
+    assert run("promise_backtest").isEmpty() and run("promise_backtest", unusable).isEmpty()
+    repeated = with_leads(3, 3, received="2024-06-01T00:00:00") + [ordered("2024-06-04T00:00:00", 4, item=None)] * 3
+    assert_same_rows(run("promise_backtest", repeated + unusable), [(*SUPPLY, 2, 0, 0, 3, 1.0)])
+
+
 def test_lookbacks_include_their_first_moment(run):
     earlier = [delivery("2024-05-18T00:00:00", 2), delivery("2024-05-17T23:59:59", 12)]
     tests = with_leads(2, 11, 12, received="2024-06-01T00:00:00") + [delivery(origin="new")]

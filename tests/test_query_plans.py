@@ -64,6 +64,13 @@ def test_job_scans_once_and_aggregates_before_any_shuffle(spark, sample_dir, pla
     assert not re.search("Python|Join|Cartesian", plan)
 
 
+def test_backtest_shuffles_by_lane_and_before_it_repeats_counts_for_their_mondays(spark, sample_dir, plan_of):
+    plan = plan_of(EXAMPLES["promise_backtest"](spark, sample_dir))
+    shuffles = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(shuffles) == 2 and not any("monday" in line for line in shuffles)
+    assert "Generate" not in plan.rpartition("Exchange")[2] and "Join" not in plan
+
+
 def test_row_sample_takes_its_rows_in_one_scan_without_a_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(EXAMPLES["row_sample"](spark, sample_dir))
     assert plan.count("FileScan") == 1 and "TakeOrderedAndProject" in plan and "Exchange" not in plan
